@@ -24,9 +24,10 @@ TEST_LOAD_SERVICE = "loadgenerator"
 QUERY_OPERATION = "query"
 REMOTE_CALL_OPERATION = "RemoteFetch"
 
-# Names under which SQL users find the span view and the index of user-issued queries.
+# Names under which SQL users find the spans, the index of user-issued queries and the sessions.
 SPANS_VIEW = "otel_traces"
 ROOTS_VIEW = "otel_traces_trace_id_ts"
+SESSIONS_VIEW = "sessions"
 
 # Event types of the query log.
 QUERY_STARTED = 1

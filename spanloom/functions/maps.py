@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +19,9 @@ def text_at(attributes: ColumnOrName, key: str) -> Column:
 
 def with_entries(attributes: ColumnOrName, entries: Mapping[str, ColumnOrName]) -> Column:
     """The map with ``entries`` set, overwriting the keys that it already has."""
-    others = F.map_filter(attributes, lambda key, _: ~key.isin(*entries))
+    overwrites = reduce(or_, (F.map_contains_key(attributes, key) for key in entries))
+    without = F.map_filter(attributes, lambda key, _: ~key.isin(*entries))
+    others = F.when(overwrites, without).otherwise(as_column(attributes))
     added = [part for key, value in entries.items() for part in (F.lit(key), value)]
     return F.map_concat(others, F.create_map(*added))
 

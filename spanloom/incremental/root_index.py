@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -31,6 +31,7 @@ _QUERIES = schema_of(
     finish_time_us=LONG,
     event_time=TIMESTAMP,
     initial_query_id=TEXT,
+    was_root=BooleanType(),
     start_date=DATE,
     is_root=BooleanType(),
 )
@@ -85,16 +86,14 @@ class RootIndex:
             .select(*queries.columns, "link.*")
             .withColumns({"was_root": F.expr("is_root <=> true"), "is_root": ~is_child_query()})
         )
-
-        changes = Observation()
-        counted = relinked.hint("rebalance", "start_date").observe(
-            changes,
-            F.expr("count_if(is_root AND NOT was_root) AS inserted"),
-            F.expr("count_if(was_root AND NOT is_root) AS deleted"),
+        rows = relinked.select(_QUERIES.names).hint("rebalance", "start_date")
+        written = self._queries.replace(
+            rows.sortWithinPartitions("start_date", "is_root", "query_id"), stale_folders, load
+        )
+        changes = self._queries.read(written).selectExpr(
+            "count_if(is_root AND NOT was_root)", "count_if(was_root AND NOT is_root)"
         )
-        rows = counted.select(_QUERIES.names).sortWithinPartitions("start_date", "is_root", "query_id")
-        self._queries.replace(rows, stale_folders, load)
-        report = MergeReport(**changes.get)
+        report = MergeReport(*changes.first())
         logger.info("merged %s into %s: %s", load, self._queries.root, report)
         return report
 

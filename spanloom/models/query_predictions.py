@@ -7,14 +7,13 @@ optimizer's passes run over distinct kinds of query instead of over the log.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,41 +36,50 @@ _KNOWN_AT_START = ["trace_id", "span_id", "statement", "hostname", "start_time_u
 
 @dataclass(frozen=True)
 class QueryModel:
-    """A fitted model. Without a ``regression`` the training labels left only a constant to learn."""
-
-    regression: PipelineModel | None
-    estimate: Column
-
-    def score(self, queries: DataFrame, name: str) -> DataFrame:
-        """Add the estimate to rows that have ``statement``, ``hostname`` and ``start_time_us``."""
-        scored = queries
-        if self.regression:
-            scored = self.regression.transform(queries.withColumn("terms", _terms()))
-        return scored.select(*queries.columns, self.estimate.alias(name))
-
-
-def fit_log_duration(examples: DataFrame) -> QueryModel:
-    """Learn the logarithm of ``actual_ms``; estimates stay within the range seen in training."""
-    regression = LinearRegression(weightCol="weight", standardization=False, solver="normal")
-    return _fit(
-        examples,
-        F.log("actual_ms"),
-        regression,
-        lambda least, greatest: F.least(F.greatest("prediction", least), greatest),
-        keep_labels=False,
+    """An intercept, a weight per term, and the range of the labels, which is None without any.
+
+    Its expressions read the columns ``statement``, ``hostname`` and ``start_time_us``.
+    """
+
+    intercept: float
+    weights: dict[str, float]
+    least: float | None
+    greatest: float | None
+
+    def duration_ms(self) -> Column:
+        """The estimate of a model from :func:`fit_duration`."""
+        return F.exp(self._within_labels(self._margin()))
+
+    def risk(self) -> Column:
+        """The estimate of a model from :func:`fit_failure_risk`."""
+        return self._within_labels(1 / (1 + F.exp(-self._margin())))
+
+    def _margin(self) -> Column:
+        weights = F.from_json(F.lit(json.dumps(self.weights)), "map<string,double>")
+        return F.aggregate(
+            _terms(),
+            F.lit(self.intercept),
+            lambda total, term: total + F.coalesce(weights[term], F.lit(0.0)),
+        )
+
+    def _within_labels(self, estimate: Column) -> Column:
+        if self.least is None:
+            return F.lit(None).cast("double")
+        return F.least(F.greatest(estimate, F.lit(self.least)), F.lit(self.greatest))
+
+
+def fit_duration(examples: DataFrame) -> QueryModel:
+    """Learn the logarithm of ``actual_ms``."""
+    merged = examples.groupBy(_terms().alias("terms")).agg(
+        F.avg(F.log("actual_ms")).alias("label"), F.count("*").alias("count")
     )
+    return _fit(merged, LinearRegression(solver="normal"))
 
 
 def fit_failure_risk(examples: DataFrame) -> QueryModel:
     """Learn the probability of ``failed``."""
-    regression = LogisticRegression(weightCol="weight", standardization=False, maxIter=50, tol=1e-4)
-    return _fit(
-        examples,
-        F.col("failed").cast("double"),
-        regression,
-        lambda least, greatest: vector_to_array("probability")[1],
-        keep_labels=True,
-    )
+    merged = examples.groupBy(_terms().alias("terms"), F.expr("double(failed) AS label")).count()
+    return _fit(merged, LogisticRegression(maxIter=50, tol=1e-4))
 
 
 def predict_query_duration(log: DataFrame, train_before: datetime) -> DataFrame:
@@ -82,8 +90,8 @@ def predict_query_duration(log: DataFrame, train_before: datetime) -> DataFrame:
         .where("statement <> '' AND actual_ms > 0")
     )
     is_past = F.col("start_time_us") < epoch_us(train_before)
-    scored = fit_log_duration(examples.where(is_past)).score(examples.where(~is_past), "log_ms")
-    return scored.select("trace_id", "span_id", "actual_ms", F.exp("log_ms").alias("predicted_ms"))
+    predicted_ms = fit_duration(examples.where(is_past)).duration_ms().alias("predicted_ms")
+    return examples.where(~is_past).select("trace_id", "span_id", "actual_ms", predicted_ms)
 
 
 def predict_query_failure(log: DataFrame, query_log: DataFrame, train_before: datetime) -> DataFrame:
@@ -100,8 +108,8 @@ def predict_query_failure(log: DataFrame, query_log: DataFrame, train_before: da
         .select(*_KNOWN_AT_START, (F.col("type") > QUERY_FINISHED).alias("failed"))
     )
     is_past = F.col("start_time_us") < epoch_us(train_before)
-    scored = fit_failure_risk(examples.where(is_past)).score(examples.where(~is_past), "risk")
-    return scored.select("trace_id", "span_id", "failed", "risk")
+    risk = fit_failure_risk(examples.where(is_past)).risk().alias("risk")
+    return examples.where(~is_past).select("trace_id", "span_id", "failed", risk)
 
 
 def _terms() -> Column:
@@ -111,26 +119,17 @@ def _terms() -> Column:
     return F.sort_array(F.array_union(words, context))
 
 
-def _fit(
-    examples: DataFrame,
-    label: Column,
-    regression: Estimator,
-    estimate: Callable[[Column, Column], Column],
-    keep_labels: bool,
-) -> QueryModel:
-    """Fit on one weighted row per set of terms, or per set and label if ``keep_labels``."""
-    labelled = examples.select(_terms().alias("terms"), label.alias("outcome"))
+def _fit(merged: DataFrame, regression: Estimator) -> QueryModel:
+    """Fit on rows of ``terms``, ``label`` and ``count``; equal labels leave nothing to learn."""
     merged, labels = stage_measured(
-        labelled.groupBy(["terms", "outcome"] if keep_labels else ["terms"]).agg(
-            F.avg("outcome").alias("label"), F.count("*").alias("weight")
-        ),
-        count=F.sum("weight"),
-        least=F.min("label"),
-        greatest=F.max("label"),
+        merged, count=F.sum("count"), least=F.min("label"), greatest=F.max("label")
     )
-    least, greatest = (F.lit(labels[bound]).cast("double") for bound in ("least", "greatest"))
     if labels["least"] == labels["greatest"]:
-        return QueryModel(None, least)
+        return QueryModel(0.0, {}, labels["least"], labels["greatest"])
     vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    stages = [vectorizer, regression.setRegParam(PRIOR_EXAMPLES / labels["count"])]
-    return QueryModel(Pipeline(stages=stages).fit(merged), estimate(least, greatest))
+    regression.setParams(
+        weightCol="count", standardization=False, regParam=PRIOR_EXAMPLES / labels["count"]
+    )
+    terms, fitted = Pipeline(stages=[vectorizer, regression]).fit(merged).stages
+    weights = dict(zip(terms.vocabulary, fitted.coefficients.toArray().tolist()))
+    return QueryModel(fitted.intercept, weights, labels["least"], labels["greatest"])

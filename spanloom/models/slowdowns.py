@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spanloom import conventions
 from spanloom.functions.maps import text_at
-from spanloom.functions.spans import busy_us, statement
+from spanloom.functions.spans import busy_us
 from spanloom.functions.text import fingerprint
 from spanloom.functions.times import HOUR_US, MILLISECOND_US, floor_div
 from spanloom.operators.app_spans import has_failed, valid_app_spans, with_numeric_ids
@@ -32,8 +32,8 @@ ALARM_EVIDENCE = 8.0
 # A cause is listed if its slowdown is at least this many standard errors.
 LEAST_SCORE = 2.0
 
-# Keeps a series that never varies from turning every ripple into a certainty.
-_LEAST_VARIANCE = 0.01
+# A variance starts from this many steps of size 1, so that a handful of spans proves nothing.
+_PRIOR_STEPS = 5
 
 _SAME_WORK = ["service", "operation_name", "workload", "hostname"]
 _SUSPECT = ["service", "cause_kind", "cause"]
@@ -114,7 +114,8 @@ def _hourly_cells(app_spans: DataFrame, log: DataFrame, query_log: DataFrame) ->
         )
     )
     in_database = {"service": F.lit(conventions.DATABASE_SERVICE), "release": F.lit("")}
-    workload = F.xxhash64(fingerprint(statement()), text_at("attribute", conventions.TABLE))
+    attributes = F.col("attribute")
+    workload = F.xxhash64(fingerprint(attributes[conventions.STATEMENT]), attributes[conventions.TABLE])
     database = log.withColumns({**in_database, "workload": workload, "failed": F.lit(False)})
 
     extras = ["service", "release", "workload", "failed"]
@@ -168,17 +169,20 @@ def _hourly_series(cells: DataFrame) -> DataFrame:
     """Each suspect's residual by hour, and its ``variance`` per unit of weight.
 
     The variance comes from the steps between successive hours, which a lasting shift hardly
-    changes, and so includes whatever correlation there is among the suspect's cells.
+    changes, and so includes whatever correlation there is among the suspect's cells. A service's
+    releases share one variance, so that a new release is judged by the noise of the old ones.
     """
-    suspect = Window.partitionBy(*_SUSPECT)
-    step = F.col("residual") - F.lag("residual").over(suspect.orderBy("hour"))
-    spread = 1 / F.col("weight") + 1 / F.lag("weight").over(suspect.orderBy("hour"))
+    in_order = Window.partitionBy(*_SUSPECT).orderBy("hour")
+    alike = Window.partitionBy("service", "cause_kind", F.expr("if(cause_kind = 'release', '', cause)"))
+    step = F.col("residual") - F.lag("residual").over(in_order)
+    spread = 1 / F.col("weight") + 1 / F.lag("weight").over(in_order)
+    squares = F.coalesce(F.sum("square").over(alike), F.lit(0.0))
     return (
         cells.groupBy(*_SUSPECT, "hour")
         .agg(*_sums())
         .dropna(subset="residual")
-        .withColumn("variance", step * step / spread)
-        .withColumn("variance", F.greatest(F.avg("variance").over(suspect), F.lit(_LEAST_VARIANCE)))
+        .withColumn("square", step * step / spread)
+        .withColumn("variance", (squares + _PRIOR_STEPS) / (F.count("square").over(alike) + _PRIOR_STEPS))
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spanloom.functions.spans import busy_us, is_query
 from spanloom.functions.times import MILLISECOND_US
-from spanloom.sources.scratch import stage, stage_counted
+from spanloom.sources.scratch import stage
 
 FEATURES = ("span_count", "query_count", "host_count", "longest_ms")
 
@@ -37,12 +37,12 @@ def cluster_traces(log: DataFrame, classes: int = 8, seed: int = 1) -> DataFrame
     """
     traces = stage(trace_features(log))
     point = [F.log1p(feature) for feature in FEATURES]
-    cells, cell_count = stage_counted(
+    cells = stage(
         traces.groupBy(*[F.floor(axis / GRID_STEP) for axis in point])
         .agg(F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight"))
         .select(array_to_vector("mean").alias("features"), "weight")
     )
-    if min(cell_count, classes) < 2:
+    if min(cells.count(), classes) < 2:
         return traces.withColumn("cluster_id", F.lit(0))
     model = KMeans(k=classes, seed=seed, weightCol="weight", tol=GRID_STEP / 10).fit(cells)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions.spans import is_child_query
-from spanloom.operators.in_task import GROUP_ROW_LIMIT, Columns, codes, map_whole_groups
+from spanloom.operators.in_task import Columns, codes, map_whole_groups
 from spanloom.operators.query_traces import query_mentions
-from spanloom.operators.skew import lookup
-from spanloom.sources.scratch import stage, stage_counted
+from spanloom.operators.skew import GROUP_ROW_LIMIT, lookup
+from spanloom.sources.scratch import stage
 
 
 def linked_trace_groups(
@@ -55,8 +55,8 @@ def connected_components(edges: DataFrame, edge_limit: int = GROUP_ROW_LIMIT) ->
     merges = []
     for attempt in itertools.count():
         merges.append(stage(_least_neighbours(remaining, attempt)))
-        remaining, edge_count = stage_counted(_contract(remaining, merges[-1]))
-        if edge_count <= edge_limit:
+        remaining = stage(_contract(remaining, merges[-1]))
+        if remaining.count() <= edge_limit:
             break
 
     remnant = remaining.coalesce(1).withColumn("group", F.lit(0))

@@ -10,8 +10,7 @@ from spanloom.functions.ids import span_id_to_hex, trace_id_to_hex
 from spanloom.functions.maps import text_at
 from spanloom.functions.spans import duration_us
 from spanloom.functions.times import floor_div
-from spanloom.operators.in_task import GROUP_ROW_LIMIT
-from spanloom.operators.skew import number_rows, split_oversized, union_all
+from spanloom.operators.skew import GROUP_ROW_LIMIT, number_rows, split_oversized, union_all
 from spanloom.operators.span_views import attach_topology
 
 SPANS_PER_DOCUMENT = 1000

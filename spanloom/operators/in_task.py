@@ -18,9 +18,6 @@ import spanloom
 # Task code travels with the job, so executors need numpy and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(spanloom)
 
-# The largest group that one task is asked to hold. Larger ones are worked on with joins.
-GROUP_ROW_LIMIT = 100_000
-
 _CHUNK_ROWS = 50_000
 
 Columns = Mapping[str, Any]
@@ -31,11 +28,13 @@ def map_whole_groups(
     keys: Sequence[str],
     work: Callable[[pa.RecordBatch], Iterable[Columns]],
     schema: str,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Call ``work`` on chunks of whole groups, and gather the columns that it yields.
 
-    ``rows`` must be partitioned by the non-null ``keys``, and its groups known to be small.
-    A chunk holds thousands of groups, which avoids the cost per group of ``applyInArrow``.
+    ``rows`` must be partitioned by the non-null ``keys``, and its groups known to be small. Each
+    group is sorted by ``order``. A chunk holds thousands of groups, which avoids the cost per group
+    of ``applyInArrow``.
     """
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
@@ -45,7 +44,7 @@ def map_whole_groups(
             for columns in work(chunk):
                 yield pa.RecordBatch.from_pydict(dict(columns), schema=arrow_schema)
 
-    return rows.sortWithinPartitions(*keys).mapInArrow(run, spark_schema)
+    return rows.sortWithinPartitions(*keys, *order).mapInArrow(run, spark_schema)
 
 
 def whole_groups(

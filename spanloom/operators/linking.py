@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.conventions import INITIAL_QUERY_ID
+from spanloom.conventions import INITIAL_QUERY_ID, QUERY_OPERATION
 from spanloom.functions.spans import is_child_query, is_ending, is_query, own_query_id
 from spanloom.functions.times import HOUR_US, MINUTE_US, SECOND_US, ceil_to, days_before
 from spanloom.operators.timeline import join_next
@@ -73,7 +73,9 @@ def link_queries(log: DataFrame, endings: DataFrame, time_col: str = WHOLE_SECON
     Other spans, which are most of the log, get nulls and are not shuffled.
     """
     linked = attach_ending(query_spans(log), endings, time_col=time_col)
-    return linked.unionByName(log.where(~is_query()), allowMissingColumns=True)
+    # In this form the optimizer drops the whole branch when a reader wants only query spans.
+    others = log.where(~F.col("operation_name").eqNullSafe(QUERY_OPERATION))
+    return linked.unionByName(others, allowMissingColumns=True)
 
 
 def link_queries_precise(log: DataFrame, endings: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from spanloom.conventions import REMOTE_CALL_OPERATION, SERVER_ADDRESS
 from spanloom.functions.spans import duration_us, is_query
 from spanloom.functions.times import MINUTE_US, utc_hour
+from spanloom.operators.skew import GROUP_ROW_LIMIT
 from spanloom.operators.quantiles import exact_quantiles
 from spanloom.operators.timeline import aggregate_earlier
-from spanloom.operators.traces import join_parents, keyed_spans, latest_versions
+from spanloom.operators.traces import AskParent, keyed_spans, latest_versions, per_trace
 from spanloom.sources.scratch import stage
 
 TRAILING_HOURS = 24
@@ -114,24 +115,31 @@ def node_stragglers(log: DataFrame) -> DataFrame:
     )
 
 
-def node_call_skew(log: DataFrame) -> DataFrame:
+def node_call_skew(log: DataFrame, trace_limit: int = GROUP_ROW_LIMIT) -> DataFrame:
     """Per ordered pair of nodes: their calls, and the median offset between span midpoints.
 
     Remote work tends to lie in the middle of its call, so the offset estimates how far the child's
     clock is ahead. ``outside_count`` counts the children that stick out of their parent.
     """
-    calls = stage(
-        join_parents(latest_versions(keyed_spans(log)))
-        .where("hostname <> parent_host")
-        .selectExpr(
-            "parent_host",
-            "hostname AS child_host",
-            "start_time_us < parent_start_us OR finish_time_us > parent_finish_us AS outside",
-            "(start_time_us - parent_start_us) + (finish_time_us - parent_finish_us) AS twice_offset",
-        )
-    )
+    calls = stage(per_trace(keyed_spans(log), _calls_between_hosts, trace_limit))
     hosts = ["parent_host", "child_host"]
     totals = {"call_count": (F.sum, F.lit(1)), "outside_count": (F.sum, F.expr("int(outside)"))}
     return exact_quantiles(calls, hosts, "twice_offset", {"twice_median": 50}, totals).select(
         *hosts, *totals, (F.col("twice_median") / 2).alias("median_offset_us")
     )
+
+
+def _calls_between_hosts(rows: DataFrame, ask_parent: AskParent) -> DataFrame:
+    caller = F.struct("hostname", "start_time_us", "finish_time_us")
+    starts_after = F.expr("start_time_us - parent.start_time_us")
+    ends_after = F.expr("finish_time_us - parent.finish_time_us")
+    return (
+        ask_parent(latest_versions(rows), F.max, caller)
+        .where("hostname <> parent.hostname")
+        .select(
+            F.col("parent.hostname").alias("parent_host"),
+            F.col("hostname").alias("child_host"),
+            ((starts_after < 0) | (ends_after > 0)).alias("outside"),
+            (starts_after + ends_after).alias("twice_offset"),
+        )
+    )

@@ -37,19 +37,19 @@ def exact_quantiles(
     binned = rows.withColumn("_bin", F.coalesce(F.floor(magnitude * _BINS_PER_E), F.lit(_NULL_BIN)))
     targets = broadcast_if_small(_locate(binned, keys, value, percents, totals))
 
-    bin_key = [*keys, "_bin"]
-    up_to_here = F.sum("count").over(Window.partitionBy(*bin_key).orderBy(value))
+    up_to_here = F.sum("count").over(Window.partitionBy(*keys, "_percent").orderBy(value))
     ranked = (
-        lookup(binned.select(*bin_key, value), targets, bin_key, "left_semi")
-        .groupBy(*bin_key, value)
+        lookup(binned.select(*keys, "_bin", value), targets, [*keys, "_bin"])
+        .groupBy(*targets.columns, value)
         .count()
+        .repartition(*keys)
         .withColumn("_up_to", up_to_here)
     )
     quantiles = [
         F.min(F.when(F.expr(f"_percent = {percent} AND _up_to >= _rank"), F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
-    return ranked.join(targets, bin_key).groupBy(*keys, *totals).agg(*quantiles)
+    return ranked.groupBy(*keys, *totals).agg(*quantiles)
 
 
 def _locate(

@@ -10,45 +10,16 @@ from pyspark.sql import functions as F
 from spanloom.conventions import INITIAL_QUERY_ID, QUERY_ID
 from spanloom.functions.maps import as_tags
 from spanloom.functions.spans import duration_us, own_query_id
-from spanloom.functions.times import utc_date
+from spanloom.functions.times import millisecond_timestamp, utc_date
 from spanloom.operators.linking import QUERY_KEY, query_spans, recent_finished_queries
-from spanloom.operators.skew import broadcast_if_small, first_per_group, lookup
-from spanloom.operators.span_views import normalize_spans
+from spanloom.operators.skew import KeySet, broadcast_if_small, first_per_group, lookup, prune_to_keys
+from spanloom.operators.span_views import normalize_spans, root_queries
 from spanloom.operators.traces import trace_extents
 from spanloom.sources.scratch import stage
 
 VIEWER_SPAN_LIMIT = 1000
 
-
-def spans_around_query(
-    log: DataFrame, query_log: DataFrame, query_id: str, now: datetime | None = None
-) -> DataFrame:
-    """The part of the main span view that can matter to one query id.
-
-    It holds every trace with a span that names the id, or whose own id has an ending that does.
-    Lookups of that id give the same answer on it as on the whole view, but only these traces
-    are linked, and the logs are scanned without being shuffled.
-    """
-    _require_id(query_id)
-    endings = recent_finished_queries(query_log, now)
-    children = broadcast_if_small(
-        endings.where(F.col("initial_query_id") == query_id)
-        .select(*QUERY_KEY, F.lit(True).alias("is_child"))
-        .distinct()
-    )
-    trace_ids = (
-        lookup(log.withColumn("query_id", own_query_id()), children, QUERY_KEY, "left")
-        .where(
-            F.col("is_child")
-            | (F.col("query_id") == query_id)
-            | (F.col("attribute")[INITIAL_QUERY_ID] == query_id)
-        )
-        .select("trace_id")
-        .distinct()
-    )
-    nearby = stage(lookup(log, broadcast_if_small(trace_ids), ["trace_id"], "left_semi"))
-    nearby_endings = lookup(endings, query_spans(nearby).select(QUERY_KEY), QUERY_KEY, "left_semi")
-    return stage(normalize_spans(nearby, nearby_endings, now=now))
+_VIEWER_ORDER = ["Timestamp", "TraceId", "SpanId", "Duration", "ParentSpanId"]
 
 
 def trace_ids_of_query(spans: DataFrame, query_id: str) -> DataFrame:
@@ -82,8 +53,7 @@ def trace_view_rows(spans: DataFrame) -> DataFrame:
 
 def trace_detail(spans: DataFrame, query_id: str, limit: int = VIEWER_SPAN_LIMIT) -> DataFrame:
     """The earliest spans of all the query's traces, shaped for a trace viewer."""
-    order = ["Timestamp", "TraceId", "SpanId", "Duration", "ParentSpanId"]
-    return trace_view_rows(spans_of_query(spans, query_id).orderBy(*order).limit(limit))
+    return trace_view_rows(spans_of_query(spans, query_id).orderBy(*_VIEWER_ORDER).limit(limit))
 
 
 def query_bounds(roots: DataFrame, query_id: str) -> DataFrame:
@@ -94,23 +64,66 @@ def query_bounds(roots: DataFrame, query_id: str) -> DataFrame:
     )
 
 
-def spans_within_query_bounds(
-    spans: DataFrame, roots: DataFrame, query_id: str, same_finish_date: bool = True
-) -> DataFrame:
-    """The spans of the query's traces that start within its bounds, with those bounds added.
+class QueryLookup:
+    """The answers above for one query id, straight from the logs and without building the view.
 
-    ``same_finish_date`` also drops the spans that did not finish on the query's last day.
+    One scan finds the leads: spans that name the id, or whose own id has an ending that does.
+    Linking just those settles which traces match. A second scan fetches the traces, and only the
+    spans that are returned get linked. Unless the id is very common, the log is never shuffled.
     """
-    bounds = query_bounds(roots, query_id).select(F.struct("trace_start", "trace_end")).scalar()
-    within = (
-        spans_of_query(spans, query_id)
-        .withColumn("bounds", bounds)
-        .select(*spans.columns, "bounds.*")
-        .where("Timestamp BETWEEN trace_start AND trace_end")
-    )
-    if same_finish_date:
-        return within.where(F.col("FinishDate") == utc_date(F.unix_micros("trace_end")))
-    return within
+
+    def __init__(self, log: DataFrame, query_log: DataFrame, query_id: str, now: datetime | None = None):
+        _require_id(query_id)
+        self._log, self._query_id, self._now = log, query_id, now
+        self._endings = recent_finished_queries(query_log, now)
+        children = KeySet(self._endings.where(F.col("initial_query_id") == query_id), QUERY_KEY)
+        leads = children.flag(log.withColumn("query_id", own_query_id()), "is_child").where(
+            F.col("is_child")
+            | (F.col("query_id") == query_id)
+            | (F.col("attribute")[INITIAL_QUERY_ID] == query_id)
+        )
+        self._leads = self._normalize(leads.select(log.columns))
+
+    def trace_ids(self) -> DataFrame:
+        """The result of :func:`trace_ids_of_query`."""
+        return trace_ids_of_query(self._leads, self._query_id)
+
+    def spans(self) -> DataFrame:
+        """The result of :func:`spans_of_query`."""
+        return self._normalize(self._logged_spans())
+
+    def detail(self, limit: int = VIEWER_SPAN_LIMIT) -> DataFrame:
+        """The result of :func:`trace_detail`."""
+        start = millisecond_timestamp("start_time_us")
+        order = [start, "trace_id", "span_id", duration_us(), "parent_span_id"]
+        earliest = self._normalize(self._logged_spans().orderBy(*order).limit(limit))
+        return trace_view_rows(earliest.orderBy(*_VIEWER_ORDER).limit(limit))
+
+    def spans_within_bounds(self, same_finish_date: bool = True) -> DataFrame:
+        """The logged spans of the query's traces that start within its :func:`query_bounds`.
+
+        ``same_finish_date`` also drops the spans that did not finish on the query's last day.
+        """
+        bounds = query_bounds(root_queries(self._leads), self._query_id)
+        within = (
+            self._logged_spans()
+            .withColumn("bounds", bounds.select(F.struct("trace_start", "trace_end")).scalar())
+            .withColumn("start_time", millisecond_timestamp("start_time_us"))
+            .select(*self._log.columns, "start_time", "bounds.*")
+            .where("start_time BETWEEN trace_start AND trace_end")
+        )
+        if same_finish_date:
+            return within.where(F.col("finish_date") == utc_date(F.unix_micros("trace_end")))
+        return within
+
+    def _logged_spans(self) -> DataFrame:
+        trace_ids = broadcast_if_small(self.trace_ids().toDF("trace_id"))
+        return lookup(self._log, trace_ids, ["trace_id"], "left_semi")
+
+    def _normalize(self, spans: DataFrame) -> DataFrame:
+        staged = stage(spans)
+        endings = prune_to_keys(self._endings, query_spans(staged), QUERY_KEY)
+        return normalize_spans(staged, endings, now=self._now)
 
 
 def query_mentions(log: DataFrame) -> DataFrame:

@@ -7,11 +7,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructType
 
-from spanloom.sources.scratch import stage, stage_measured
+from spanloom.sources.scratch import stage, stage_sized
 
-BROADCAST_LIMIT_BYTES = 64 * 2**20
+# The largest group that one task is asked to handle. Larger ones are spread over many.
+GROUP_ROW_LIMIT = 100_000
+
+BROADCAST_LIMIT_BYTES = 32 * 2**20
+LISTED_KEYS_LIMIT = 4096
 RANKING_SALTS = 256
 
 
@@ -36,25 +39,62 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     )
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark, judging by the size of the input files, would broadcast all of ``rows``.
+
+    No group of such input can overload a task, so a pass to measure or prune it would not pay.
+    """
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Stage ``rows``, measure them, and mark them for broadcast only if they fit the limit.
 
     Deciding before the join is planned spares the large side its shuffle, which adaptive
     execution would already have started. Beyond the limit the join shuffles as usual.
     """
-    staged, measured = stage_measured(rows, size=F.sum(_row_bytes(rows.schema)))
-    return F.broadcast(staged) if (measured["size"] or 0) <= limit_bytes else staged
+    staged, size = stage_sized(rows)
+    return F.broadcast(staged) if size <= limit_bytes else staged
+
 
+class KeySet:
+    """The keys that occur in ``chosen``, to pick rows from a much larger table.
+
+    A few keys become a plain filter, more a broadcast join, and any number a shuffled join. Keys
+    are held as 64-bit hashes, so use it only where a stray extra key would do no harm.
+    """
 
-def _row_bytes(schema: StructType) -> Column:
-    """A generous estimate of a row's size in a hash table."""
-    size = F.lit(32 + 24 * len(schema)).cast("bigint")
-    for field in schema:
-        if not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"cannot measure the nested column {field.name}")
-        if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return size
+    def __init__(self, chosen: DataFrame, keys: Sequence[str], list_limit: int = LISTED_KEYS_LIMIT):
+        self._hash = F.xxhash64(*keys)
+        hashes = chosen.select(self._hash.alias("_hash"))
+        first = hashes.take(list_limit + 1)
+        self._listed = sorted({row["_hash"] for row in first})
+        self._table = broadcast_if_small(hashes.distinct()) if len(first) > list_limit else None
+
+    def __bool__(self) -> bool:
+        return bool(self._listed)
+
+    def flag(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that tells whether a row's key is in the set."""
+        hashed = rows.withColumn("_hash", self._hash)
+        if self._table is not None:
+            hashed = lookup(hashed, self._table.withColumn(name, F.lit(True)), ["_hash"], "left")
+            is_member = F.col(name).isNotNull()
+        elif self._listed:
+            is_member = F.expr(f"_hash IN ({', '.join(f'{value}L' for value in self._listed)})")
+        else:
+            is_member = F.lit(False)
+        return hashed.select(*rows.columns, is_member.alias(name))
+
+    def select(self, rows: DataFrame, inside: bool = True) -> DataFrame:
+        """The rows whose key is in the set, or those whose key is not."""
+        return self.flag(rows, "_inside").where(F.col("_inside") == inside).drop("_inside")
+
+
+def prune_to_keys(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a later join the rows whose key is not in ``chosen``. Some of those may remain."""
+    return rows if is_small(rows) else KeySet(chosen, keys).select(rows)
 
 
 def split_oversized(
@@ -62,18 +102,13 @@ def split_oversized(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Separate the groups of at most ``limit`` rows from the rest, which is None if empty.
 
-    Groups are counted by the hash of their keys. A collision can only move a small group to the
+    This costs one pass over the key columns. A hash collision can only move a small group to the
     oversized side, which handles groups of any size.
     """
-    hashed = rows.withColumn("_group", F.xxhash64(*keys))
-    sizes = hashed.groupBy("_group").count()
-    oversized = broadcast_if_small(sizes.where(F.col("count") > limit).select("_group"))
-    if oversized.isEmpty():
+    oversized = KeySet(rows.groupBy(*keys).count().where(F.col("count") > limit), keys)
+    if not oversized:
         return rows, None
-    return (
-        lookup(hashed, oversized, ["_group"], "left_anti").drop("_group"),
-        lookup(hashed, oversized, ["_group"], "left_semi").drop("_group"),
-    )
+    return oversized.select(rows, inside=False), oversized.select(rows)
 
 
 def first_per_group(

@@ -49,12 +49,13 @@ def heavy_tags(log: DataFrame, one_row_in: int = 500, buckets: int = TAG_BUCKETS
     its bucket, so a second pass needs to count only the items of the few heavy buckets. No heavy
     item is missed, and the reported counts are exact.
     """
-    items = log.selectExpr(
-        "inline(array_prepend("
-        "  transform(map_entries(attribute),"
-        "    entry -> struct('attribute.' || entry.key AS field, entry.value AS field_value)),"
-        "  struct('trace_id' AS field, trace_id AS field_value)))"
-    ).withColumn("bucket", F.pmod(F.xxhash64("field", "field_value"), F.lit(buckets)))
+    traces = log.selectExpr("'trace_id' AS field", "trace_id AS field_value")
+    attributes = log.select(F.explode("attribute")).selectExpr(
+        "'attribute.' || key AS field", "value AS field_value"
+    )
+    items = traces.unionByName(attributes).withColumn(
+        "bucket", F.pmod(F.xxhash64("field", "field_value"), F.lit(buckets))
+    )
 
     loads, measured = stage_measured(
         items.groupBy("bucket").agg(

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanloom.functions.times import floor_to
-from spanloom.operators.skew import lookup
+from spanloom.operators.skew import GROUP_ROW_LIMIT, is_small, lookup, split_oversized
+from spanloom.sources.scratch import stage
 
 
 def aggregate_earlier(
@@ -66,38 +67,48 @@ def join_next(
     values: Sequence[str],
     *,
     slice_width: int,
+    key_limit: int = GROUP_ROW_LIMIT,
 ) -> DataFrame:
     """Forward as-of left join: add ``values`` of the earliest right row at or after each left row.
 
     Times are integers. Among right rows of one instant the least by ``values`` wins. Every left
     row appears once, with nulls if nothing follows it.
 
-    Both sides are reduced to one timeline of distinct instants per key, on which the matches are
-    found. The left rows themselves, however wide or repeated, only take part in an equi-join.
+    Ordinary keys take one shuffle, after which both sides are scanned together from late to early.
+    Keys with more than ``key_limit`` rows are spread over tasks by time.
     """
-    timed = left.withColumn("_time", left_time)
-    questions = timed.select(*keys, "_time", F.lit(True).alias("_asked"))
     events = right.withColumn("_time", right_time).select(
         *keys, "_time", F.struct("_time", *values).alias("_event")
     )
-    instants = (
-        questions.unionByName(events, allowMissingColumns=True)
-        .groupBy(*keys, "_time")
-        .agg(F.min("_event").alias("_event"), F.max("_asked").alias("_asked"))
+    both = left.withColumn("_time", left_time).unionByName(events, allowMissingColumns=True)
+    ordinary, hot = (both, None) if is_small(both) else split_oversized(both, keys, key_limit)
+
+    late_to_early = Window.partitionBy(*keys).orderBy(F.desc("_time"), F.desc_nulls_last("_event"))
+    nearest = F.last("_event", ignorenulls=True).over(
+        late_to_early.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    answers = (
-        aggregate_earlier(
-            instants,
-            keys,
-            -F.col("_time"),
-            F.col("_event"),
-            F.min,
-            name="_later",
-            slice_width=slice_width,
-            keep=F.col("_asked"),
-        )
-        .select(*keys, "_time", F.coalesce("_event", "_later").alias("_match"))
-        .where("_match IS NOT NULL")
-        .select(*keys, "_time", *[f"_match.{value}" for value in values])
+    matched = ordinary.withColumn("_match", nearest).where("_event IS NULL")
+    if hot is not None:
+        matched = matched.unionByName(_match_hot_keys(stage(hot), keys, slice_width))
+    return matched.select(*left.columns, *[f"_match.{value}" for value in values])
+
+
+def _match_hot_keys(both: DataFrame, keys: Sequence[str], slice_width: int) -> DataFrame:
+    """Find the matches on a timeline of distinct instants, and join the left rows to it.
+
+    The left rows, however often one is repeated, thus take part only in an equi-join.
+    """
+    instants = both.groupBy(*keys, "_time").agg(
+        F.min("_event").alias("_event"), F.bool_or(F.isnull("_event")).alias("_asked")
     )
-    return lookup(timed, answers, [*keys, "_time"], "left").select(*left.columns, *values)
+    answers = aggregate_earlier(
+        instants,
+        keys,
+        -F.col("_time"),
+        F.col("_event"),
+        F.min,
+        name="_later",
+        slice_width=slice_width,
+        keep=F.col("_asked"),
+    ).select(*keys, "_time", F.coalesce("_event", "_later").alias("_match"))
+    return lookup(both.where("_event IS NULL"), answers, [*keys, "_time"], "left")

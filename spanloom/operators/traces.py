@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanloom.functions.ids import span_id_to_key
 from spanloom.functions.times import MILLISECOND_US, SECOND_US, floor_div
-from spanloom.operators.skew import lookup
+from spanloom.operators.skew import GROUP_ROW_LIMIT, lookup, split_oversized
+from spanloom.sources.scratch import stage
 
 SPAN_KEY = ["trace_id", "span_key"]
 PARENT_KEY = ["trace_id", "parent_key"]
@@ -17,6 +18,9 @@ PARENT_KEY = ["trace_id", "parent_key"]
 # Among rows of one span, the greatest by these columns counts.
 _VERSION_ORDER = ["finish_time_us", "start_time_us", "parent_key", "operation_name", "hostname"]
 
+Aggregate = Callable[[Column], Column]
+AskParent = Callable[[DataFrame, Aggregate, Column], DataFrame]
+
 
 def keyed_spans(log: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """Ids as ``bigint`` keys, null for no parent, with times, operation, host and ``extras``."""
@@ -29,16 +33,54 @@ def keyed_spans(log: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     ).select(*SPAN_KEY, *_VERSION_ORDER, *extras)
 
 
+def version_order(spans: DataFrame) -> list[str]:
+    """The columns that rank the rows of one keyed span; any extras break the last ties."""
+    return _VERSION_ORDER + [name for name in spans.columns if name not in SPAN_KEY + _VERSION_ORDER]
+
+
 def latest_versions(spans: DataFrame) -> DataFrame:
     """One row per keyed span. Where a span was logged twice, the later finish wins."""
-    others = spans.drop(*SPAN_KEY, *_VERSION_ORDER).columns
     return (
         spans.groupBy(*SPAN_KEY)
-        .agg(F.max(F.struct(*_VERSION_ORDER, *others)).alias("latest"))
+        .agg(F.max(F.struct(*version_order(spans))).alias("latest"))
         .select(*SPAN_KEY, "latest.*")
     )
 
 
+def per_trace(
+    spans: DataFrame,
+    job: Callable[[DataFrame, AskParent], DataFrame],
+    trace_limit: int = GROUP_ROW_LIMIT,
+) -> DataFrame:
+    """Run a job that relates keyed spans to their parents, and never looks beyond a trace.
+
+    The job gets spans and a function that adds, under ``parent``, an aggregate over the rows of
+    each span's parent. Ordinary traces are shuffled once, after which that function and any
+    grouping that includes the trace stay local. Oversized traces are spread by span instead.
+    """
+    ordinary, oversized = split_oversized(spans, ["trace_id"], trace_limit)
+    result = job(ordinary.repartition("trace_id"), _ask_parent_nearby)
+    return result if oversized is None else result.unionByName(job(stage(oversized), _ask_parent_by_join))
+
+
+def _ask_parent_nearby(spans: DataFrame, aggregate: Aggregate, fact: Column) -> DataFrame:
+    """Each row appears once under its own key, to answer, and once under its parent's, to ask."""
+    answer = aggregate(F.when(F.col("_asks") == 0, fact)).over(Window.partitionBy("trace_id", "_about"))
+    return (
+        spans.select("*", F.posexplode(F.array("span_key", "parent_key")).alias("_asks", "_about"))
+        .withColumn("parent", answer)
+        .where("_asks = 1")
+        .drop("_asks", "_about")
+    )
+
+
+def _ask_parent_by_join(spans: DataFrame, aggregate: Aggregate, fact: Column) -> DataFrame:
+    answers = spans.groupBy("trace_id", F.col("span_key").alias("parent_key")).agg(
+        aggregate(fact).alias("parent")
+    )
+    return lookup(spans, answers, PARENT_KEY, "left")
+
+
 def join_parents(spans: DataFrame, how: str = "inner") -> DataFrame:
     """Add the parent's start, finish and host to distinct keyed spans."""
     parents = spans.selectExpr(
@@ -85,19 +127,21 @@ def trace_bounds(log: DataFrame) -> DataFrame:
     )
 
 
-def trace_integrity(log: DataFrame) -> DataFrame:
+def trace_integrity(log: DataFrame, trace_limit: int = GROUP_ROW_LIMIT) -> DataFrame:
     """Per trace, how many spans are repeated, conflicting, roots, orphans or run backwards."""
-    rows = keyed_spans(log)
-    logged = rows.selectExpr("trace_id", "span_key AS parent_key", "true AS has_parent").distinct()
-    version = F.struct(*_VERSION_ORDER)
+    return per_trace(keyed_spans(log), _audit, trace_limit)
+
+
+def _audit(rows: DataFrame, ask_parent: AskParent) -> DataFrame:
+    versions = rows.groupBy(*SPAN_KEY, *_VERSION_ORDER).count()
     spans = (
-        lookup(rows, logged, PARENT_KEY, "left")
+        ask_parent(versions, F.max, F.lit(True))
         .groupBy(*SPAN_KEY)
         .agg(
-            F.count("*").alias("row_count"),
-            (F.min(version) != F.max(version)).alias("conflicting"),
+            F.sum("count").alias("row_count"),
+            F.expr("count(*) > 1 AS conflicting"),
             F.expr("bool_or(parent_key IS NULL) AS root"),
-            F.expr("bool_or(parent_key IS NOT NULL AND has_parent IS NULL) AS orphan"),
+            F.expr("bool_or(parent_key IS NOT NULL AND parent IS NULL) AS orphan"),
             F.expr("bool_or(finish_time_us < start_time_us) AS backward"),
         )
     )

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from spanloom.functions.ids import span_id_from_key
 from spanloom.functions.spans import busy_us
 from spanloom.functions.times import SECOND_US
-from spanloom.operators.in_task import GROUP_ROW_LIMIT, Columns
-from spanloom.operators.skew import lookup
+from spanloom.operators.in_task import Columns
+from spanloom.operators.skew import GROUP_ROW_LIMIT, lookup
 from spanloom.operators.timeline import join_next
 from spanloom.operators.traces import PARENT_KEY, SPAN_KEY, clipped_children
 from spanloom.operators.trees.forest import Forest
 from spanloom.operators.trees.traversal import climb, measure_trees
-from spanloom.sources.scratch import stage, stage_counted
+from spanloom.sources.scratch import stage
 
 _MARKS = (
     "trace_id string, span_key long, operation_name string, hostname string, depth int, "
@@ -125,10 +125,8 @@ def _choose_with_joins(children: DataFrame) -> DataFrame:
     first_choice = F.min_by("span_key", F.struct(-F.col("to_us"), "span_key")).alias("span_key")
     chosen = stage(children.groupBy(*PARENT_KEY).agg(first_choice).select(SPAN_KEY))
     while True:
-        reached, count = stage_counted(
-            lookup(chosen, jumps, SPAN_KEY).selectExpr("trace_id", "target AS span_key")
-        )
-        if not count:
+        reached = stage(lookup(chosen, jumps, SPAN_KEY).selectExpr("trace_id", "target AS span_key"))
+        if reached.isEmpty():
             return lookup(children, chosen, SPAN_KEY, "left_semi")
         chosen = chosen.unionByName(reached)
         onward = jumps.selectExpr("trace_id", "span_key AS target", "target AS beyond")

@@ -15,10 +15,14 @@ NO_PARENT = -1
 
 
 class Forest:
-    """Distinct keyed spans, grouped by trace. Spans are addressed by their row in the chunk."""
+    """The distinct spans of a chunk, addressed by their row.
 
-    def __init__(self, spans: pa.RecordBatch):
-        self.spans = spans
+    The chunk must be grouped by trace and span, with the version that counts last.
+    """
+
+    def __init__(self, chunk: pa.RecordBatch):
+        is_last_version = np.diff(group_numbers(chunk, ["trace_id", "span_key"]), append=-1) != 0
+        self.spans = spans = chunk.filter(is_last_version)
         self.size = len(spans)
         self.key = spans["span_key"].to_numpy()
         self.start = spans["start_time_us"].to_numpy()

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from spanloom.functions.ids import span_id_from_key
 from spanloom.functions.spans import busy_us
-from spanloom.operators.in_task import GROUP_ROW_LIMIT, Columns
-from spanloom.operators.skew import lookup
+from spanloom.operators.in_task import Columns
+from spanloom.operators.skew import GROUP_ROW_LIMIT, lookup
 from spanloom.operators.traces import SPAN_KEY
 from spanloom.operators.trees.forest import Forest
 from spanloom.operators.trees.traversal import TREE_KEY, climb, measure_trees

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from spanloom.functions.ids import span_id_from_key
 from spanloom.functions.spans import busy_us
 from spanloom.functions.times import SECOND_US
-from spanloom.operators.in_task import GROUP_ROW_LIMIT, Columns
-from spanloom.operators.skew import lookup
+from spanloom.operators.in_task import Columns
+from spanloom.operators.skew import GROUP_ROW_LIMIT, lookup
 from spanloom.operators.timeline import aggregate_earlier
 from spanloom.operators.traces import PARENT_KEY, SPAN_KEY, clipped_children, keyed_spans
 from spanloom.operators.trees.forest import Forest

@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.operators.in_task import Columns, map_whole_groups
-from spanloom.operators.skew import lookup, split_oversized, union_all
-from spanloom.operators.traces import keyed_spans, latest_versions
+from spanloom.operators.skew import broadcast_if_small, lookup, split_oversized, union_all
+from spanloom.operators.traces import keyed_spans, latest_versions, version_order
 from spanloom.operators.trees.forest import Forest
 from spanloom.sources.scratch import stage, stage_measured
 
 TREE_KEY = ["trace_id", "root_key"]
 
+# When a pass leaves fewer than one span in this many unfinished, they are a few deep trees.
+_STRAGGLER_RATIO = 5
+
 ForestMeasure = Callable[[Forest], Iterable[Columns]]
 
 
@@ -35,26 +38,26 @@ def measure_trees(
     parts = [map_forests(ordinary, ["trace_id"], in_task, schema)]
     if oversized is not None:
         trees, giants = split_oversized(_isolate_cycles(climb(oversized)), TREE_KEY, tree_limit)
-        parts.append(map_forests(trees.repartition(*TREE_KEY), TREE_KEY, in_task, schema))
+        parts.append(map_forests(trees, TREE_KEY, in_task, schema))
         if giants is not None:
             parts.append(with_joins(stage(giants)).select(parts[0].columns))
     return union_all(parts)
 
 
 def split_traces(spans: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """Distinct spans of ordinary traces, partitioned by trace, and those of oversized traces."""
+    """The rows of ordinary traces, and the distinct spans of oversized ones, if there are any."""
     ordinary, oversized = split_oversized(spans, ["trace_id"], limit)
-    return (
-        latest_versions(ordinary.repartition("trace_id")),
-        None if oversized is None else stage(latest_versions(oversized)),
-    )
+    return ordinary, None if oversized is None else stage(latest_versions(oversized))
 
 
 def map_forests(
     spans: DataFrame, keys: Sequence[str], measure: ForestMeasure, schema: str
 ) -> DataFrame:
-    """Apply an array measure to distinct spans that are partitioned into small groups."""
-    return map_whole_groups(spans, keys, lambda chunk: measure(Forest(chunk)), schema)
+    """Apply an array measure to keyed spans whose groups by ``keys`` are small and hold whole trees."""
+    order = ["span_key", *version_order(spans)]
+    return map_whole_groups(
+        spans.repartition(*keys), keys, lambda chunk: measure(Forest(chunk)), schema, order
+    )
 
 
 def climb(spans: DataFrame, trail: Column | None = None) -> DataFrame:
@@ -75,14 +78,20 @@ def climb(spans: DataFrame, trail: Column | None = None) -> DataFrame:
         progress["trail"] = trail
         advance["trail"] = F.coalesce(F.concat("_above.trail", "trail"), "trail")
 
+    def as_ancestors(rows: DataFrame) -> DataFrame:
+        return rows.select(
+            "trace_id", F.col("span_key").alias("_next"), F.struct(*progress).alias("_above")
+        )
+
+    target = ["trace_id", "_next"]
     finished: list[DataFrame] = []
+    settled: list[DataFrame] = []
     latest = spans.withColumns(progress)
     while True:
-        ancestors = union_all([*finished, latest]).select(
-            "trace_id", F.col("span_key").alias("_next"), F.struct(*progress).alias("_above")
-        )
+        ancestors = union_all([*settled, as_ancestors(latest)])
+        climbing = lookup(latest.where("_next IS NOT NULL"), ancestors, target, "left")
         finished.append(latest.where("_next IS NULL"))
-        climbing = lookup(latest.where("_next IS NOT NULL"), ancestors, ["trace_id", "_next"], "left")
+        settled.append(as_ancestors(finished[-1]))
         latest, counts = stage_measured(
             climbing.withColumns(advance).drop("_above"),
             climbed=F.count("*"),
@@ -91,6 +100,10 @@ def climb(spans: DataFrame, trail: Column | None = None) -> DataFrame:
         if counts["unfinished"] in (0, counts["climbed"]):
             root = F.when(F.col("_next").isNull(), F.col("root_key"))
             return union_all([*finished, latest]).withColumn("root_key", root).drop("_next")
+        if counts["unfinished"] * _STRAGGLER_RATIO < counts["climbed"]:
+            # Later targets are copied from the present ones, so other finished spans can go.
+            targets = broadcast_if_small(latest.select(target).distinct())
+            settled = [stage(lookup(union_all(settled), targets, target, "left_semi"))]
 
 
 def _isolate_cycles(climbed: DataFrame) -> DataFrame:

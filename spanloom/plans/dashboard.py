@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanloom.functions.spans import own_query_id
+from spanloom.functions.spans import is_query, own_query_id
 from spanloom.functions.times import instant
 from spanloom.operators import dashboard, query_traces
 from spanloom.operators.skew import union_all
@@ -35,22 +35,21 @@ def trace_detail(
     limit: int = query_traces.VIEWER_SPAN_LIMIT,
 ) -> DataFrame:
     """Everything that happened for one query: the earliest spans of its traces, for a viewer."""
-    return query_traces.trace_detail(_spans_around(Inputs(spark, data_dir), query_id, now), query_id, limit)
+    return _look_up(Inputs(spark, data_dir), query_id, now).detail(limit)
 
 
 def spans_of_query(
     spark: SparkSession, data_dir: str, query_id: str = QUERY_ID, now: datetime = NOW
 ) -> DataFrame:
     """All spans of one query's traces, shaped for a viewer but not cut to its limit."""
-    spans = _spans_around(Inputs(spark, data_dir), query_id, now)
-    return query_traces.trace_view_rows(query_traces.spans_of_query(spans, query_id))
+    return query_traces.trace_view_rows(_look_up(Inputs(spark, data_dir), query_id, now).spans())
 
 
 def trace_ids_of_query(
     spark: SparkSession, data_dir: str, query_id: str = QUERY_ID, now: datetime = NOW
 ) -> DataFrame:
     """The traces in which a query or one of its children ran."""
-    return query_traces.trace_ids_of_query(_spans_around(Inputs(spark, data_dir), query_id, now), query_id)
+    return _look_up(Inputs(spark, data_dir), query_id, now).trace_ids()
 
 
 def query_bounds(
@@ -64,15 +63,9 @@ def spans_within_query_bounds(
     spark: SparkSession, data_dir: str, query_id: str = QUERY_ID, now: datetime = NOW
 ) -> DataFrame:
     """The spans of one query's traces that start within its bounds and finish on its last day."""
-    spans = _spans_around(Inputs(spark, data_dir), query_id, now)
-    return query_traces.spans_within_query_bounds(spans, root_queries(spans), query_id).selectExpr(
-        "TraceId AS trace_id",
-        "SpanId AS span_id",
-        "SpanName AS operation_name",
-        "Timestamp AS start_time",
-        "FinishDate AS finish_date",
-        "trace_start",
-        "trace_end",
+    spans = _look_up(Inputs(spark, data_dir), query_id, now).spans_within_bounds()
+    return spans.select(
+        "trace_id", "span_id", "operation_name", "start_time", "finish_date", "trace_start", "trace_end"
     )
 
 
@@ -146,7 +139,7 @@ def dashboard_snapshot(
     store = store or new_folder(spark, "snapshot")
     start, end = time_range(now, start, end)
     with scratch_scope(spark):
-        detail = query_traces.trace_detail(_spans_around(inputs, query_id, now), query_id)
+        detail = _look_up(inputs, query_id, now).detail()
         roots = stage(root_queries(normalize_spans(inputs.span_log, inputs.query_log, now=now)))
         panels = {
             "span_rate_series": dashboard.span_rate_series(inputs.span_log, start, end),
@@ -169,13 +162,13 @@ def slow_query_trace_details(spark: SparkSession, data_dir: str, query_count: in
     return query_traces.slow_query_trace_details(Inputs(spark, data_dir).span_log, query_count)
 
 
-def _spans_around(inputs: Inputs, query_id: str, now: datetime) -> DataFrame:
-    return query_traces.spans_around_query(inputs.span_log, inputs.query_log, query_id, now)
+def _look_up(inputs: Inputs, query_id: str, now: datetime) -> query_traces.QueryLookup:
+    return query_traces.QueryLookup(inputs.span_log, inputs.query_log, query_id, now)
 
 
 def _roots_of(inputs: Inputs, query_id: str, now: datetime) -> DataFrame:
     """The root index of one id; links never cross ids, so both logs are filtered first."""
-    log = inputs.span_log.where(own_query_id() == query_id)
+    log = stage(inputs.span_log.where(is_query() & (own_query_id() == query_id)))
     events = inputs.query_log.where(F.col("query_id") == query_id)
     return root_queries(normalize_spans(log, events, now=now))
 

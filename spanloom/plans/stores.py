@@ -8,56 +8,27 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanloom.conventions import ROOTS_VIEW, SPANS_VIEW
 from spanloom.functions.spans import duration_us
 from spanloom.incremental import trace_bounds
 from spanloom.incremental.root_index import RootIndex
-from spanloom.operators.sessions import users_by_last_session
 from spanloom.operators.skew import union_all
-from spanloom.operators.span_views import normalize_spans, register_views
 from spanloom.plans.defaults import NOW
 from spanloom.sources import app_span_store, node_logs, span_store
 from spanloom.sources.readers import Inputs
 from spanloom.sources.scratch import new_folder
-from spanloom.sources.session_store import replace_sessions, session_store
-from spanloom.sources.sinks import drain
 from spanloom.sources.tables import Load
-
-SESSIONS_VIEW = "sessions"
-
-
-def set_up_store(spark: SparkSession, data_dir: str, store: str, now: datetime = NOW) -> dict[str, DataFrame]:
-    """Reload the span and session tables, define the views, and run the sample session query.
-
-    Running it again gives the same state. The first step that fails raises its error.
-    Returns the store's relations by name.
-    """
-    inputs = Inputs(spark, data_dir, check=True)
-    log, query_log, topology = inputs.span_log, inputs.query_log, inputs.topology
-    new_sessions = inputs.user_sessions
-
-    spans = span_store.span_store(spark, f"{store}/span_log")
-    spans.create()
-    spans.truncate()
-    span_store.write_span_log(log, spans)
-
-    sessions = session_store(spark, f"{store}/sessions")
-    replace_sessions(new_sessions, sessions)
-    sessions.read().createOrReplaceTempView(SESSIONS_VIEW)
-    register_views(normalize_spans(spans.read(), query_log, topology, now))
-
-    sample_query = users_by_last_session(spark.table(SESSIONS_VIEW))
-    drain(sample_query)
-    views = {name: spark.table(name) for name in (SESSIONS_VIEW, SPANS_VIEW, ROOTS_VIEW)}
-    return {"span_log": spans.read(), **views, "sample_query": sample_query}
+from spanloom.sources.trace_store import set_up_store
 
 
 def setup_trace_store(
-    spark: SparkSession, data_dir: str, store: str | None = None, now: datetime = NOW, runs: int = 2
+    spark: SparkSession, data_dir: str, store: str | None = None, now: datetime = NOW, repeat: bool = True
 ) -> DataFrame:
-    """Set up the trace store and count each relation. A second run shows that nothing doubles."""
+    """Set up the trace store and count each relation. ``repeat`` runs it twice, to the same effect."""
     store = store or new_folder(spark, "trace-store")
-    relations = [set_up_store(spark, data_dir, store, now) for _ in range(runs)][-1]
+    inputs = Inputs(spark, data_dir, check=True)
+    relations = set_up_store(inputs, store, now)
+    if repeat:
+        relations = set_up_store(inputs, store, now)
     return union_all(
         [
             rows.agg(F.lit(name).alias("relation"), F.count("*").alias("row_count"))

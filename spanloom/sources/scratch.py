@@ -12,8 +12,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from spanloom.sources.files import Files
 
@@ -58,20 +57,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and return them as a table."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, new_folder(rows.sparkSession, "stage"))
+
+
+def stage_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Stage ``rows`` without compression, so that the returned size of the files is the data's."""
+    folder = new_folder(rows.sparkSession, "stage")
+    staged = _write_and_read(rows, folder, compression="none", **{"parquet.enable.dictionary": "false"})
+    return staged, Files(rows.sparkSession, folder).size(folder)
 
 
 def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Stage ``rows`` and evaluate aggregates over them in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return stage(rows.observe(observation, *named)), observation.get
+    """Stage ``rows``, and evaluate the named aggregates over the staged table."""
+    staged = stage(rows)
+    return staged, dict(zip(measures, staged.agg(*measures.values()).first()))
 
 
-def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Stage ``rows`` and count them in the same pass."""
-    staged, measured = stage_measured(rows, row_count=F.count("*"))
-    return staged, measured["row_count"]
+def _write_and_read(rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

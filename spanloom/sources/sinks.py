@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
@@ -42,8 +44,13 @@ def publish_snapshot(spark: SparkSession, root: str, parts: Mapping[str, DataFra
     """Write each part to a folder of its own, then replace the previous snapshot with all at once."""
     location = VersionedFolder(spark, root)
     draft = location.draft()
-    for name, rows in parts.items():
-        rows.write.parquet(f"{location.root}/{draft}/{name}")
+
+    def write(name: str) -> None:
+        parts[name].write.parquet(f"{location.root}/{draft}/{name}")
+
+    with ThreadPoolExecutor() as pool:
+        for job in [pool.submit(inheritable_thread_target(spark)(write), name) for name in parts]:
+            job.result()
     location.publish({f"{draft}/{name}": 1 for name in parts}, drop=location.current().folders)
 
 

@@ -214,6 +214,13 @@ class MergeTable(Table):
         self.publish(dict.fromkeys(self._write(self.combine(rows)), writes), absorbed, load)
         return True
 
+    def consolidate(self) -> None:
+        """Store exactly one row per key, which makes reads plain scans until the next upsert."""
+        folders = self.current().folders
+        if len(folders) > 1:
+            written = self._write(self.read(folders))
+            self.publish(dict.fromkeys(written, sum(folders.values())), folders)
+
 
 def reset_table(spark: SparkSession, root: str, like: Table) -> Table:
     """An empty table at ``root`` with the schema and partitioning of ``like``, ready to load."""

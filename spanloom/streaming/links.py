@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.functions.spans import is_ending
 from spanloom.operators.linking import QUERY_KEY, attach_ending, query_spans, recent_finished_queries
-from spanloom.operators.skew import broadcast_if_small, lookup
+from spanloom.operators.skew import prune_to_keys
 from spanloom.sources.schemas import DATE, INT, LONG, SPAN_ID, TEXT, TIMESTAMP, schema_of
 from spanloom.sources.scratch import stage_measured
 from spanloom.sources.tables import Load, MergeTable
@@ -52,18 +52,18 @@ class QueryLinks:
         first_start, first_event = (
             F.timestamp_micros(F.lit(earliest[name]).cast("bigint")) for name in ("start", "event")
         )
-        self._endings.upsert(recent_finished_queries(arrivals, now).select(_ENDINGS.names), load)
+        new_endings = recent_finished_queries(arrivals, now).select(_ENDINGS.names)
+        self._endings.upsert(new_endings, load)
 
-        mentioned = broadcast_if_small(arrivals.select(QUERY_KEY).distinct())
         improvable = self._links.read_uncombined().where(
             F.col("event_time").isNull() | (F.col("event_time") >= first_event)
         )
-        spans = lookup(improvable, mentioned, QUERY_KEY, "left_semi").select(*_SPAN)
+        spans = prune_to_keys(improvable, new_endings, QUERY_KEY).select(*_SPAN)
         new_spans = arrivals.where("trace_id IS NOT NULL").select(*_SPAN)
         endings = recent_finished_queries(self._endings.read_uncombined(), now).where(
             F.col("event_time") >= F.least(first_start, first_event)
         )
-        relevant = lookup(endings, mentioned, QUERY_KEY, "left_semi")
+        relevant = prune_to_keys(endings, arrivals, QUERY_KEY)
         self._links.upsert(attach_ending(spans.unionByName(new_spans), relevant, list(_LINK)), load)
 
 
