@@ -12,7 +12,6 @@ SERVER_REPLICA = "server.replica"
 
 # Attribute keys on application spans.
 SERVICE_VERSION = "service.version"
-DEPLOYMENT_ZONE = "deployment.zone"
 HTTP_STATUS_CODE = "http.status_code"
 
 # Service names: the database in views, the database in exports, and the sender of test load.

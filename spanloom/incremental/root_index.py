@@ -13,7 +13,12 @@ from pyspark.sql.types import BooleanType
 from spanloom.conventions import INITIAL_QUERY_ID
 from spanloom.functions.spans import is_child_query, statement
 from spanloom.functions.times import millisecond_timestamp, utc_date
-from spanloom.operators.linking import QUERY_KEY, attach_ending, query_spans, recent_finished_queries
+from spanloom.operators.linking import (
+    QUERY_KEY,
+    attach_ending,
+    query_spans,
+    recent_finished_queries,
+)
 from spanloom.operators.skew import lookup
 from spanloom.sources.schemas import DATE, LONG, QUERY_LOG, TEXT, TIMESTAMP, schema_of
 from spanloom.sources.tables import Load, Table

@@ -94,7 +94,9 @@ def predict_query_duration(log: DataFrame, train_before: datetime) -> DataFrame:
     return examples.where(~is_past).select("trace_id", "span_id", "actual_ms", predicted_ms)
 
 
-def predict_query_failure(log: DataFrame, query_log: DataFrame, train_before: datetime) -> DataFrame:
+def predict_query_failure(
+    log: DataFrame, query_log: DataFrame, train_before: datetime
+) -> DataFrame:
     """Train on the ended queries that start before a moment, and give the rest a ``risk``."""
     queries = (
         query_spans(log)

@@ -115,7 +115,9 @@ def _hourly_cells(app_spans: DataFrame, log: DataFrame, query_log: DataFrame) ->
     )
     in_database = {"service": F.lit(conventions.DATABASE_SERVICE), "release": F.lit("")}
     attributes = F.col("attribute")
-    workload = F.xxhash64(fingerprint(attributes[conventions.STATEMENT]), attributes[conventions.TABLE])
+    workload = F.xxhash64(
+        fingerprint(attributes[conventions.STATEMENT]), attributes[conventions.TABLE]
+    )
     database = log.withColumns({**in_database, "workload": workload, "failed": F.lit(False)})
 
     extras = ["service", "release", "workload", "failed"]
@@ -144,14 +146,18 @@ def _weighted_mean(column: str) -> Column:
 
 
 def _sums() -> list[Column]:
-    totals = [F.sum(name).alias(name) for name in ("weight", "span_count", "failed_count", "self_us")]
+    totals = [
+        F.sum(name).alias(name) for name in ("weight", "span_count", "failed_count", "self_us")
+    ]
     return [_weighted_mean("residual").alias("residual"), *totals]
 
 
 def _residuals(cells: DataFrame, baseline: DataFrame, measure: str) -> DataFrame:
     """Add how far each cell's measure lies above that of the same work in ``baseline``."""
     usual = baseline.groupBy(*_SAME_WORK).agg(_weighted_mean(measure).alias("usual"))
-    return lookup(cells, usual, _SAME_WORK, "left").withColumn("residual", F.col(measure) - F.col("usual"))
+    return lookup(cells, usual, _SAME_WORK, "left").withColumn(
+        "residual", F.col(measure) - F.col("usual")
+    )
 
 
 def _per_suspect(cells: DataFrame) -> DataFrame:
@@ -162,7 +168,9 @@ def _per_suspect(cells: DataFrame) -> DataFrame:
         'operation', service || ' ' || operation_name,
         'node', nullif(hostname, ''),
         'shard', shard)"""
-    return cells.select("*", F.explode(F.expr(causes)).alias("cause_kind", "cause")).dropna(subset="cause")
+    return cells.select("*", F.explode(F.expr(causes)).alias("cause_kind", "cause")).dropna(
+        subset="cause"
+    )
 
 
 def _hourly_series(cells: DataFrame) -> DataFrame:
@@ -173,7 +181,9 @@ def _hourly_series(cells: DataFrame) -> DataFrame:
     releases share one variance, so that a new release is judged by the noise of the old ones.
     """
     in_order = Window.partitionBy(*_SUSPECT).orderBy("hour")
-    alike = Window.partitionBy("service", "cause_kind", F.expr("if(cause_kind = 'release', '', cause)"))
+    alike = Window.partitionBy(
+        "service", "cause_kind", F.expr("if(cause_kind = 'release', '', cause)")
+    )
     step = F.col("residual") - F.lag("residual").over(in_order)
     spread = 1 / F.col("weight") + 1 / F.lag("weight").over(in_order)
     squares = F.coalesce(F.sum("square").over(alike), F.lit(0.0))
@@ -182,7 +192,9 @@ def _hourly_series(cells: DataFrame) -> DataFrame:
         .agg(*_sums())
         .dropna(subset="residual")
         .withColumn("square", step * step / spread)
-        .withColumn("variance", (squares + _PRIOR_STEPS) / (F.count("square").over(alike) + _PRIOR_STEPS))
+        .withColumn(
+            "variance", (squares + _PRIOR_STEPS) / (F.count("square").over(alike) + _PRIOR_STEPS)
+        )
     )
 
 
@@ -194,10 +206,14 @@ def _slow_hours(cells: DataFrame) -> DataFrame:
     watched = _per_suspect(_residuals(cells, cells, "log_self")).unionByName(end_to_end)
     hours = (
         _alarms(_hourly_series(watched))
-        .selectExpr("service AS affected_service", "explode(sequence(first_hour, last_hour)) AS hour")
+        .selectExpr(
+            "service AS affected_service", "explode(sequence(first_hour, last_hour)) AS hour"
+        )
         .distinct()
     )
-    run = F.col("hour") - F.row_number().over(Window.partitionBy("affected_service").orderBy("hour"))
+    run = F.col("hour") - F.row_number().over(
+        Window.partitionBy("affected_service").orderBy("hour")
+    )
     period = Window.partitionBy("affected_service", "run")
     return hours.withColumn("run", run).select(
         "affected_service",

@@ -42,7 +42,8 @@ def cluster_traces(log: DataFrame, classes: int = 8, seed: int = 1) -> DataFrame
         .agg(F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight"))
         .select(array_to_vector("mean").alias("features"), "weight")
     )
-    if min(cells.count(), classes) < 2:
+    classes = min(classes, cells.count())
+    if classes < 2:
         return traces.withColumn("cluster_id", F.lit(0))
     model = KMeans(k=classes, seed=seed, weightCol="weight", tol=GRID_STEP / 10).fit(cells)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
@@ -54,5 +55,8 @@ def _nearest(centres: Sequence[Sequence[float]]) -> Column:
         " + ".join(f"pow(log1p({name}) - {at!r}D, 2)" for name, at in zip(FEATURES, centre))
         for centre in centres
     ]
-    choices = [F.struct(F.expr(text).alias("distance"), F.lit(number).alias("number")) for number, text in enumerate(distances)]
+    choices = [
+        F.struct(F.expr(text).alias("distance"), F.lit(number).alias("number"))
+        for number, text in enumerate(distances)
+    ]
     return F.array_min(F.array(*choices))["number"]

@@ -77,7 +77,9 @@ def app_span_records(raw: DataFrame) -> DataFrame:
 
 def with_numeric_ids(valid: DataFrame) -> DataFrame:
     """Valid application spans with the ids as numbers, as in the span log; 0 is no parent."""
-    return valid.withColumns({name: span_id_from_hex(name) for name in ("span_id", "parent_span_id")})
+    return valid.withColumns(
+        {name: span_id_from_hex(name) for name in ("span_id", "parent_span_id")}
+    )
 
 
 def unify_spans(app_spans: DataFrame, log: DataFrame) -> DataFrame:

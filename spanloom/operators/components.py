@@ -26,7 +26,9 @@ def linked_trace_groups(
     named after its least trace id.
     """
     trace_node = F.concat(F.lit("t"), "trace_id")
-    query_node, initial_node = (F.concat(F.lit("q"), name) for name in ("query_id", "initial_query_id"))
+    query_node, initial_node = (
+        F.concat(F.lit("q"), name) for name in ("query_id", "initial_query_id")
+    )
     mentions = query_mentions(log).select(trace_node.alias("one"), query_node.alias("other"))
     causes = query_log.where(is_child_query() & (F.col("query_id") != "")).select(
         query_node.alias("one"), initial_node.alias("other")
@@ -35,7 +37,9 @@ def linked_trace_groups(
 
     traces = log.select("trace_id").distinct().withColumn("node", trace_node)
     members = stage(
-        traces.join(labels, "node", "left").select("trace_id", F.coalesce("label", "node").alias("label"))
+        traces.join(labels, "node", "left").select(
+            "trace_id", F.coalesce("label", "node").alias("label")
+        )
     )
     groups = members.groupBy("label").agg(
         F.min("trace_id").alias("group_id"), F.count("*").alias("group_size")
@@ -44,7 +48,7 @@ def linked_trace_groups(
 
 
 def connected_components(edges: DataFrame, edge_limit: int = GROUP_ROW_LIMIT) -> DataFrame:
-    """Give each ``node`` of the undirected text edges (``one``, ``other``) its component's ``label``.
+    """Each ``node`` of the undirected edges (``one``, ``other``) with its component's ``label``.
 
     This is randomized contraction (Boegeholz, Brand and Todor, 2020): every node merges into the
     neighbour with the least hash, which shrinks the graph by a constant factor per pass whatever
@@ -55,11 +59,11 @@ def connected_components(edges: DataFrame, edge_limit: int = GROUP_ROW_LIMIT) ->
     merges = []
     for attempt in itertools.count():
         merges.append(stage(_least_neighbours(remaining, attempt)))
-        remaining = stage(_contract(remaining, merges[-1]))
+        remaining = stage(_merge_ends(remaining, merges[-1]))
         if remaining.count() <= edge_limit:
             break
 
-    remnant = remaining.coalesce(1).withColumn("group", F.lit(0))
+    remnant = remaining.withColumn("group", F.lit(0))
     labels = map_whole_groups(remnant, ["group"], _label_in_task, "node string, label string")
     for merged in reversed(merges):
         onward = labels.selectExpr("node AS label", "label AS final")
@@ -74,11 +78,13 @@ def _least_neighbours(edges: DataFrame, attempt: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(attempt), end).alias("rank"), F.col(end).alias("label"))
         for end in ("one", "other")
     ]
-    offers = edges.select(F.explode(F.array("one", "other")).alias("node"), F.least(*ends).alias("offer"))
+    offers = edges.select(
+        F.explode(F.array("one", "other")).alias("node"), F.least(*ends).alias("offer")
+    )
     return offers.groupBy("node").agg(F.min("offer")["label"].alias("label"))
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+def _merge_ends(edges: DataFrame, merged: DataFrame) -> DataFrame:
     for end in ("one", "other"):
         renamed = lookup(edges, merged.withColumnRenamed("node", end), [end])
         edges = renamed.drop(end).withColumnRenamed("label", end)
@@ -95,7 +101,9 @@ def _label_in_task(edges: pa.RecordBatch) -> Iterator[Columns]:
     one, other = ends.reshape(2, -1)
     label = np.arange(len(nodes))
     while (label[one] != label[other]).any():
-        np.minimum.at(label, np.maximum(label[one], label[other]), np.minimum(label[one], label[other]))
+        np.minimum.at(
+            label, np.maximum(label[one], label[other]), np.minimum(label[one], label[other])
+        )
         while (label[label] != label).any():
             label = label[label]
     yield {"node": nodes, "label": nodes.take(label)}

@@ -24,7 +24,9 @@ def export_spans(log: DataFrame, pad_ids: bool = False) -> DataFrame:
     return log.select(_record_fields(pad_ids))
 
 
-def export_spans_with_nodes(log: DataFrame, topology: DataFrame, pad_ids: bool = False) -> DataFrame:
+def export_spans_with_nodes(
+    log: DataFrame, topology: DataFrame, pad_ids: bool = False
+) -> DataFrame:
     """:func:`export_spans` plus the host, shard and replica that logged each span."""
     return attach_topology(log, topology).select(
         *_record_fields(pad_ids), "hostname", "shard_num", "replica_num"
@@ -43,7 +45,9 @@ def export_trace_batches(
     position = F.row_number().over(Window.partitionBy(*trace).orderBy(*order)) - 1
     numbered = [export_spans(ordinary, pad_ids=True).withColumn("position", position)]
     if oversized is not None:
-        numbered.append(number_rows(export_spans(oversized, pad_ids=True), trace, order, "position"))
+        numbered.append(
+            number_rows(export_spans(oversized, pad_ids=True), trace, order, "position")
+        )
     return union_all([_pack(records, batch_size) for records in numbered])
 
 

@@ -32,9 +32,8 @@ def map_whole_groups(
 ) -> DataFrame:
     """Call ``work`` on chunks of whole groups, and gather the columns that it yields.
 
-    ``rows`` must be partitioned by the non-null ``keys``, and its groups known to be small. Each
-    group is sorted by ``order``. A chunk holds thousands of groups, which avoids the cost per group
-    of ``applyInArrow``.
+    The ``keys`` must not be null, and their groups known to be small. Each group is sorted by
+    ``order``. A chunk holds thousands of groups, which avoids ``applyInArrow``'s cost per group.
     """
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
@@ -44,7 +43,7 @@ def map_whole_groups(
             for columns in work(chunk):
                 yield pa.RecordBatch.from_pydict(dict(columns), schema=arrow_schema)
 
-    return rows.sortWithinPartitions(*keys, *order).mapInArrow(run, spark_schema)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, spark_schema)
 
 
 def whole_groups(

@@ -117,7 +117,9 @@ def service_health_series(app_spans: DataFrame) -> DataFrame:
     )
 
 
-def latency_anomalies(app_spans: DataFrame, threshold: float = 10, min_spans: int = 10) -> DataFrame:
+def latency_anomalies(
+    app_spans: DataFrame, threshold: float = 10, min_spans: int = 10
+) -> DataFrame:
     """Spans that lie more than ``threshold`` median absolute deviations above their usual time.
 
     The medians are exact and taken per service and operation with at least ``min_spans`` spans.

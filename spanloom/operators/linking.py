@@ -79,8 +79,10 @@ def link_queries(log: DataFrame, endings: DataFrame, time_col: str = WHOLE_SECON
 
 
 def link_queries_precise(log: DataFrame, endings: DataFrame) -> DataFrame:
-    """Each query span with its ending by exact time, so that short child queries keep their link."""
-    queries = query_spans(log).select("trace_id", "span_id", "hostname", "start_time_us", "query_id")
+    """Each query span with its ending by exact time, so short child queries keep their link."""
+    queries = query_spans(log).select(
+        "trace_id", "span_id", "hostname", "start_time_us", "query_id"
+    )
     return (
         attach_ending(queries, endings, [EXACT_TIME, "initial_query_id", "type"], EXACT_TIME)
         .withColumnsRenamed({EXACT_TIME: "ended_at", "type": "end_type"})

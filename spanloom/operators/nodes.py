@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from spanloom.conventions import REMOTE_CALL_OPERATION, SERVER_ADDRESS
 from spanloom.functions.spans import duration_us, is_query
 from spanloom.functions.times import MINUTE_US, utc_hour
-from spanloom.operators.skew import GROUP_ROW_LIMIT
 from spanloom.operators.quantiles import exact_quantiles
+from spanloom.operators.skew import GROUP_ROW_LIMIT
 from spanloom.operators.timeline import aggregate_earlier
 from spanloom.operators.traces import AskParent, keyed_spans, latest_versions, per_trace
 from spanloom.sources.scratch import stage
@@ -31,7 +31,9 @@ def node_hourly_load(log: DataFrame, topology: DataFrame) -> DataFrame:
     The windows see one row per hour, however many spans there are.
     """
     counts = stage(hourly_span_counts(log))
-    hours = counts.selectExpr("sequence(min(hour_start), max(hour_start), INTERVAL 1 HOUR)").scalar()
+    hours = counts.selectExpr(
+        "sequence(min(hour_start), max(hour_start), INTERVAL 1 HOUR)"
+    ).scalar()
     grid = topology.select("hostname", hours.alias("hours")).select(
         "hostname", F.explode("hours").alias("hour_start")
     )
@@ -45,7 +47,9 @@ def node_hourly_load(log: DataFrame, topology: DataFrame) -> DataFrame:
             "hostname",
             "hour_start",
             "span_count",
-            F.avg("span_count").over(history.rowsBetween(-TRAILING_HOURS, -1)).alias("trailing_mean"),
+            F.avg("span_count").over(history.rowsBetween(-TRAILING_HOURS, -1)).alias(
+                "trailing_mean"
+            ),
             (F.col("hour_number") - last_active).alias("silent_hours"),
         )
     )
@@ -62,7 +66,9 @@ def node_query_concurrency(log: DataFrame) -> DataFrame:
         .distinct()
     )
     instants = (
-        runs.selectExpr("hostname", "stack(2, start_time_us, 1, finish_time_us, -1) AS (time_us, step)")
+        runs.selectExpr(
+            "hostname", "stack(2, start_time_us, 1, finish_time_us, -1) AS (time_us, step)"
+        )
         .groupBy("hostname", "time_us")
         .agg(F.sum("step").alias("change"), F.expr("count_if(step > 0) AS started"))
     )
@@ -89,13 +95,17 @@ def node_stragglers(log: DataFrame) -> DataFrame:
     Calls are first reduced to one answer per peer, so a window holds at most one row per machine.
     """
     answers = (
-        log.where((F.col("operation_name") == REMOTE_CALL_OPERATION) & (F.col("parent_span_id") != 0))
+        log.where(
+            (F.col("operation_name") == REMOTE_CALL_OPERATION) & (F.col("parent_span_id") != 0)
+        )
         .withColumn("peer", F.col("attribute")[SERVER_ADDRESS])
         .where("peer <> ''")
         .groupBy("trace_id", "parent_span_id", "peer")
         .agg(F.max("finish_time_us").alias("answered_us"))
     )
-    last_first = Window.partitionBy("trace_id", "parent_span_id").orderBy(F.desc("answered_us"), "peer")
+    last_first = Window.partitionBy("trace_id", "parent_span_id").orderBy(
+        F.desc("answered_us"), "peer"
+    )
     ranked = answers.withColumns(
         {
             "is_last": F.row_number().over(last_first) == 1,

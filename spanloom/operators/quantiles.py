@@ -7,7 +7,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanloom.operators.skew import broadcast_if_small, lookup
+from spanloom.operators.skew import GROUP_ROW_LIMIT, broadcast_if_small, lookup
+from spanloom.operators.timeline import aggregate_earlier
 
 # Bins per factor of e. A bin spans under 1% of its values, and 64-bit integers need 11,200 bins.
 _BINS_PER_E = 128
@@ -22,6 +23,7 @@ def exact_quantiles(
     value: str,
     percents: Mapping[str, int],
     totals: Mapping[str, Total] | None = None,
+    bin_limit: int = GROUP_ROW_LIMIT,
 ) -> DataFrame:
     """One row per group of non-null ``keys``, with a column for each of ``percents``.
 
@@ -29,26 +31,39 @@ def exact_quantiles(
     ``totals`` adds aggregates that combine their own results, such as ``(F.sum, column)``.
 
     A first pass builds a logarithmic histogram per group, which locates the bin and the rank in it
-    of each percentile. A second pass ranks the distinct values of just those bins. ``rows`` is
-    read twice, so stage it first if it is expensive.
+    of each percentile. A second pass ranks the distinct values of just those bins, in slices if a
+    bin has over ``bin_limit`` rows. ``rows`` is read twice, so stage it first if it is expensive.
     """
     totals = totals or {}
     magnitude = F.signum(value) * F.log1p(F.abs(F.col(value).cast("double")))
     binned = rows.withColumn("_bin", F.coalesce(F.floor(magnitude * _BINS_PER_E), F.lit(_NULL_BIN)))
     targets = broadcast_if_small(_locate(binned, keys, value, percents, totals))
 
-    up_to_here = F.sum("count").over(Window.partitionBy(*keys, "_percent").orderBy(value))
-    ranked = (
+    target = [*keys, "_percent"]
+    candidates = (
         lookup(binned.select(*keys, "_bin", value), targets, [*keys, "_bin"])
         .groupBy(*targets.columns, value)
         .count()
-        .repartition(*keys)
-        .withColumn("_up_to", up_to_here)
     )
-    quantiles = [
-        F.min(F.when(F.expr(f"_percent = {percent} AND _up_to >= _rank"), F.col(value))).alias(name)
-        for name, percent in percents.items()
-    ]
+    if targets.where(F.col("_size") > bin_limit).isEmpty():
+        below = F.sum("count").over(Window.partitionBy(*target).orderBy(value)) - F.col("count")
+        ranked = candidates.repartition(*keys).withColumn("_below", below)
+    else:
+        ranked = aggregate_earlier(
+            candidates,
+            target,
+            F.col(value),
+            F.col("count"),
+            F.sum,
+            name="_below",
+            slice_width=bin_limit,
+        )
+
+    def quantile(percent: int) -> Column:
+        reaches_rank = F.expr(f"_percent = {percent} AND coalesce(_below, 0) + count >= _rank")
+        return F.min(F.when(reaches_rank, F.col(value)))
+
+    quantiles = [quantile(percent).alias(name) for name, percent in percents.items()]
     return ranked.groupBy(*keys, *totals).agg(*quantiles)
 
 
@@ -76,5 +91,5 @@ def _locate(
         .withColumn("_percent", F.explode(F.lit(sorted(set(percents.values())))))
         .withColumn("_rank", F.expr("greatest((_all * _percent + 99) div 100, 1) - _before"))
         .where("_rank BETWEEN 1 AND _size OR _all = 0")
-        .select(*keys, "_bin", "_percent", "_rank", *totals)
+        .select(*keys, "_bin", "_size", "_percent", "_rank", *totals)
     )

@@ -25,7 +25,7 @@ _OUTCOMES = {
 
 
 def query_fanout(query_log: DataFrame) -> DataFrame:
-    """Per user-issued query id: its child queries, their hosts and failures, and its own outcome."""
+    """Per user-issued query id: its child queries, their hosts and failures, and its outcome."""
     endings = query_log.where(is_ending())
     children = (
         endings.where(is_child_query())

@@ -12,7 +12,13 @@ from spanloom.functions.maps import as_tags
 from spanloom.functions.spans import duration_us, own_query_id
 from spanloom.functions.times import millisecond_timestamp, utc_date
 from spanloom.operators.linking import QUERY_KEY, query_spans, recent_finished_queries
-from spanloom.operators.skew import KeySet, broadcast_if_small, first_per_group, lookup, prune_to_keys
+from spanloom.operators.skew import (
+    KeySet,
+    broadcast_if_small,
+    first_per_group,
+    lookup,
+    prune_to_keys,
+)
 from spanloom.operators.span_views import normalize_spans, root_queries
 from spanloom.operators.traces import trace_extents
 from spanloom.sources.scratch import stage
@@ -72,7 +78,9 @@ class QueryLookup:
     spans that are returned get linked. Unless the id is very common, the log is never shuffled.
     """
 
-    def __init__(self, log: DataFrame, query_log: DataFrame, query_id: str, now: datetime | None = None):
+    def __init__(
+        self, log: DataFrame, query_log: DataFrame, query_id: str, now: datetime | None = None
+    ):
         _require_id(query_id)
         self._log, self._query_id, self._now = log, query_id, now
         self._endings = recent_finished_queries(query_log, now)
@@ -162,7 +170,9 @@ def slow_query_trace_details(
         .orderBy(F.desc("query_duration_us"), "query_id")
         .limit(query_count)
     )
-    chosen = broadcast_if_small(queries.select("query_id", "trace_id").join(slowest, "query_id").distinct())
+    chosen = broadcast_if_small(
+        queries.select("query_id", "trace_id").join(F.broadcast(slowest), "query_id").distinct()
+    )
 
     columns = ["trace_id", "span_id", "operation_name", "hostname", "start_time_us", "duration_us"]
     order = ["start_time_us", "trace_id", "span_id", "duration_us", "operation_name", "hostname"]

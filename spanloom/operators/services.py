@@ -86,7 +86,7 @@ def service_reach(app_spans: DataFrame, trace_limit: int = GROUP_ROW_LIMIT) -> D
     ordinary, oversized = split_oversized(
         spans.select(*ID_COLUMNS, "service_name").fillna(""), ["trace_id"], trace_limit
     )
-    pairs = map_whole_groups(ordinary.repartition("trace_id"), ["trace_id"], _reach_in_task, _REACH)
+    pairs = map_whole_groups(ordinary, ["trace_id"], _reach_in_task, _REACH)
     if oversized is not None:
         pairs = pairs.unionByName(_reach_with_joins(stage(oversized.distinct())))
     return (

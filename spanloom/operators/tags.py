@@ -31,7 +31,9 @@ def attribute_catalog(log: DataFrame, app_spans: DataFrame) -> DataFrame:
         ]
     )
     values = entries.groupBy("source", "key", F.expr("nullif(value, '') AS value")).count()
-    commonest = F.min(F.when(F.col("value").isNotNull(), F.struct(-F.col("count"), "value", "count")))
+    commonest = F.min(
+        F.when(F.col("value").isNotNull(), F.struct(-F.col("count"), "value", "count"))
+    )
     return values.groupBy("source", F.col("key").alias("attribute_key")).agg(
         F.sum("count").alias("entry_count"),
         F.expr("sum(if(value IS NULL, count, 0)) AS blank_count"),
@@ -121,7 +123,9 @@ def failure_tag_patterns(
 def _tag_sets(app_spans: DataFrame) -> DataFrame:
     """Spans and failures per distinct list of tags. The status code only restates the outcome."""
     entries = F.flatten(
-        F.array_compact(F.array(F.map_entries("span_attributes"), F.map_entries("resource_attributes")))
+        F.array_compact(
+            F.array(F.map_entries("span_attributes"), F.map_entries("resource_attributes"))
+        )
     )
     usable = F.filter(entries, lambda e: e["value"].isNotNull() & (e["key"] != HTTP_STATUS_CODE))
     tags = F.transform(usable, lambda e: F.concat_ws("=", e["key"], e["value"]))

@@ -24,5 +24,7 @@ def spans_started_between(log: DataFrame, start: datetime, end: datetime) -> Dat
     first_ms = -(-epoch_us(start) // MILLISECOND_US)
     last_ms = epoch_us(end) // MILLISECOND_US
     return log.where(
-        F.col("start_time_us").between(first_ms * MILLISECOND_US, (last_ms + 1) * MILLISECOND_US - 1)
+        F.col("start_time_us").between(
+            first_ms * MILLISECOND_US, (last_ms + 1) * MILLISECOND_US - 1
+        )
     )

@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanloom.functions.times import floor_to
 from spanloom.operators.skew import GROUP_ROW_LIMIT, is_small, lookup, split_oversized
 from spanloom.sources.scratch import stage
 
@@ -21,21 +20,21 @@ def aggregate_earlier(
     *,
     name: str,
     slice_width: int,
-    keep: Column,
+    keep: Column | None = None,
 ) -> DataFrame:
-    """Give each point that meets ``keep`` the aggregate of ``value`` over its key's earlier points.
+    """Give the points, or those to ``keep``, the aggregate of their key's earlier values.
 
-    ``points`` has one row per key and integer position, so a slice of the position axis holds at
-    most ``slice_width`` of a key's rows. Slices are scanned independently. Each is seeded with one
-    row that sums up the slices before it, and only those summaries meet in a window per key.
+    ``points`` has one row per key and integer position, so ``slice_width`` bounds the rows that a
+    key has in one slice of the position axis. Slices are scanned independently. Each is seeded with
+    a row that sums up the slices before it, and only those summaries meet in a window per key.
     ``aggregate`` must be able to combine its own results, as sum, min and max can.
     """
     sliced = points.withColumns(
         {
             "_position": position,
-            "_slice": floor_to(position, slice_width),
+            "_slice": F.call_function("div", position, F.lit(slice_width)),
             "_value": value,
-            "_keep": keep,
+            "_keep": F.lit(True) if keep is None else keep,
         }
     )
 

@@ -35,7 +35,9 @@ def keyed_spans(log: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
 
 def version_order(spans: DataFrame) -> list[str]:
     """The columns that rank the rows of one keyed span; any extras break the last ties."""
-    return _VERSION_ORDER + [name for name in spans.columns if name not in SPAN_KEY + _VERSION_ORDER]
+    return _VERSION_ORDER + [
+        name for name in spans.columns if name not in SPAN_KEY + _VERSION_ORDER
+    ]
 
 
 def latest_versions(spans: DataFrame) -> DataFrame:
@@ -60,12 +62,18 @@ def per_trace(
     """
     ordinary, oversized = split_oversized(spans, ["trace_id"], trace_limit)
     result = job(ordinary.repartition("trace_id"), _ask_parent_nearby)
-    return result if oversized is None else result.unionByName(job(stage(oversized), _ask_parent_by_join))
+    return (
+        result
+        if oversized is None
+        else result.unionByName(job(stage(oversized), _ask_parent_by_join))
+    )
 
 
 def _ask_parent_nearby(spans: DataFrame, aggregate: Aggregate, fact: Column) -> DataFrame:
     """Each row appears once under its own key, to answer, and once under its parent's, to ask."""
-    answer = aggregate(F.when(F.col("_asks") == 0, fact)).over(Window.partitionBy("trace_id", "_about"))
+    answer = aggregate(F.when(F.col("_asks") == 0, fact)).over(
+        Window.partitionBy("trace_id", "_about")
+    )
     return (
         spans.select("*", F.posexplode(F.array("span_key", "parent_key")).alias("_asks", "_about"))
         .withColumn("parent", answer)

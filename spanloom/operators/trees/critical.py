@@ -92,7 +92,9 @@ def _choose_in_task(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
 def _mark_with_joins(spans: DataFrame) -> DataFrame:
     chosen = stage(_choose_with_joins(stage(clipped_children(spans))))
     roots = spans.where("depth = 0").select(SPAN_KEY)
-    chosen_links = chosen.select(*SPAN_KEY, "parent_key").unionByName(roots, allowMissingColumns=True)
+    chosen_links = chosen.select(*SPAN_KEY, "parent_key").unionByName(
+        roots, allowMissingColumns=True
+    )
     tops = climb(chosen_links).select(*SPAN_KEY, F.col("root_key").alias("top_key"))
     covered = chosen.groupBy("trace_id", F.col("parent_key").alias("span_key")).agg(
         F.expr("sum(to_us - from_us) AS covered_us")
@@ -125,7 +127,9 @@ def _choose_with_joins(children: DataFrame) -> DataFrame:
     first_choice = F.min_by("span_key", F.struct(-F.col("to_us"), "span_key")).alias("span_key")
     chosen = stage(children.groupBy(*PARENT_KEY).agg(first_choice).select(SPAN_KEY))
     while True:
-        reached = stage(lookup(chosen, jumps, SPAN_KEY).selectExpr("trace_id", "target AS span_key"))
+        reached = stage(
+            lookup(chosen, jumps, SPAN_KEY).selectExpr("trace_id", "target AS span_key")
+        )
         if reached.isEmpty():
             return lookup(children, chosen, SPAN_KEY, "left_semi")
         chosen = chosen.unionByName(reached)

@@ -62,7 +62,9 @@ def _places_in_task(forest: Forest) -> Iterator[Columns]:
 
 
 def _places_with_joins(spans: DataFrame) -> DataFrame:
-    roots = spans.where("depth = 0").select(*TREE_KEY, F.col("start_time_us").alias("root_start_us"))
+    roots = spans.where("depth = 0").select(
+        *TREE_KEY, F.col("start_time_us").alias("root_start_us")
+    )
     climbed = climb(spans, trail=F.array(span_id_from_key("span_key").cast("string")))
     return lookup(climbed, roots, TREE_KEY).withColumns(
         {

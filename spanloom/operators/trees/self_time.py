@@ -69,7 +69,6 @@ def _cover_with_joins(spans: DataFrame) -> DataFrame:
         F.max,
         name="reached_us",
         slice_width=SECOND_US,
-        keep=F.lit(True),
     ).selectExpr(*PARENT_KEY, "greatest(to_us - greatest(from_us, reached_us), 0) AS gain_us")
     children = spans.where("parent_key <> span_key").selectExpr(*PARENT_KEY, "span_key AS child")
     families = (

@@ -65,9 +65,9 @@ def _digest_in_task(forest: Forest) -> Iterator[Columns]:
 
 
 def _digest_with_joins(spans: DataFrame) -> DataFrame:
-    """Contract each tree into its root by rake and compress (Miller and Reif, 1985).
+    """Fold each tree into its root by rake and compress (Miller and Reif, 1985).
 
-    Every choice depends on structure alone, so trees of one shape contract in the same way.
+    Every choice depends on structure alone, so trees of one shape fold in the same way.
     """
     nodes = spans.select(
         *SPAN_KEY,
@@ -88,7 +88,7 @@ def _digest_with_joins(spans: DataFrame) -> DataFrame:
 
 
 def _compress_chains(nodes: DataFrame, attempt: int) -> DataFrame:
-    """Fold some nodes with a single child into that child; coins keep neighbours from both going."""
+    """Fold some nodes into their only child; coin flips keep two neighbours from both going."""
 
     def heads(depth: str) -> Column:
         return F.xxhash64(F.lit(attempt), depth) >= 0

@@ -53,11 +53,9 @@ def split_traces(spans: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | N
 def map_forests(
     spans: DataFrame, keys: Sequence[str], measure: ForestMeasure, schema: str
 ) -> DataFrame:
-    """Apply an array measure to keyed spans whose groups by ``keys`` are small and hold whole trees."""
+    """Apply an array measure to keyed spans whose groups are small and hold whole trees."""
     order = ["span_key", *version_order(spans)]
-    return map_whole_groups(
-        spans.repartition(*keys), keys, lambda chunk: measure(Forest(chunk)), schema, order
-    )
+    return map_whole_groups(spans, keys, lambda chunk: measure(Forest(chunk)), schema, order)
 
 
 def climb(spans: DataFrame, trail: Column | None = None) -> DataFrame:

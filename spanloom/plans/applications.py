@@ -64,7 +64,9 @@ def match_spans(
     matches_only: bool = False,
 ) -> DataFrame:
     """Flag the spans with a given service, name and tags, as a trace viewer's filter does."""
-    flagged = search.match_spans(Inputs(spark, data_dir).app_spans, service, name, with_tags, matches_only)
+    flagged = search.match_spans(
+        Inputs(spark, data_dir).app_spans, service, name, with_tags, matches_only
+    )
     return flagged.select(*_SPAN_COLUMNS, "is_match")
 
 

@@ -20,7 +20,18 @@ from spanloom.plans import (
     views,
 )
 
-_MODULES = (views, dashboard, stores, exports, users, applications, cluster, structure, learning, streams)
+_MODULES = (
+    views,
+    dashboard,
+    stores,
+    exports,
+    users,
+    applications,
+    cluster,
+    structure,
+    learning,
+    streams,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

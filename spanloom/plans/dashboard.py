@@ -64,9 +64,21 @@ def spans_within_query_bounds(
 ) -> DataFrame:
     """The spans of one query's traces that start within its bounds and finish on its last day."""
     spans = _look_up(Inputs(spark, data_dir), query_id, now).spans_within_bounds()
-    return spans.select(
-        "trace_id", "span_id", "operation_name", "start_time", "finish_date", "trace_start", "trace_end"
-    )
+    times = ["start_time", "finish_date", "trace_start", "trace_end"]
+    return spans.select("trace_id", "span_id", "operation_name", *times)
+
+
+def trace_view_rows(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Every span of the log, shaped for a trace viewer."""
+    inputs = Inputs(spark, data_dir)
+    return query_traces.trace_view_rows(normalize_spans(inputs.span_log, inputs.query_log, now=now))
+
+
+def span_rate(
+    spark: SparkSession, data_dir: str, step_s: int = dashboard.RATE_STEP_SECONDS
+) -> DataFrame:
+    """Spans per time bucket over the whole log."""
+    return dashboard.span_rate(Inputs(spark, data_dir).span_log, step_s)
 
 
 def span_rate_series(
@@ -122,7 +134,9 @@ def traced_query(
 def query_ids(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The id of every user-issued query, for the dashboard's picker."""
     inputs = Inputs(spark, data_dir)
-    return dashboard.query_ids(root_queries(normalize_spans(inputs.span_log, inputs.query_log, now=now)))
+    return dashboard.query_ids(
+        root_queries(normalize_spans(inputs.span_log, inputs.query_log, now=now))
+    )
 
 
 def dashboard_snapshot(
@@ -149,7 +163,9 @@ def dashboard_snapshot(
             "query_ids": dashboard.query_ids(roots),
         }
         publish_snapshot(spark, store, panels)
-    return union_all([_panel_summary(name, rows) for name, rows in read_snapshot(spark, store).items()])
+    return union_all(
+        [_panel_summary(name, rows) for name, rows in read_snapshot(spark, store).items()]
+    )
 
 
 def query_trace_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +173,9 @@ def query_trace_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return query_traces.query_trace_sizes(Inputs(spark, data_dir).span_log)
 
 
-def slow_query_trace_details(spark: SparkSession, data_dir: str, query_count: int = 100) -> DataFrame:
+def slow_query_trace_details(
+    spark: SparkSession, data_dir: str, query_count: int = 100
+) -> DataFrame:
     """The earliest spans of the traces of each of the slowest queries."""
     return query_traces.slow_query_trace_details(Inputs(spark, data_dir).span_log, query_count)
 

@@ -12,16 +12,18 @@ TRACE_IDS_OF_QUERY = f"""
        OR resources['{conventions.INITIAL_QUERY_ID}'] = {_ID}
 """
 
-SPANS_OF_QUERY = f"""
+TRACE_VIEW_ROWS = f"""
     SELECT trace_id AS traceID, span_id AS spanID, parent_span_id AS parentSpanID,
            '{conventions.DATABASE_SERVICE}' AS serviceName, operation_name AS operationName,
            {shared.START_MS} AS startTime, {shared.DURATION_US} / 1000 AS duration,
            [MAP {{'key': tag.key, 'value': tag.value}}
             FOR tag IN list_sort(map_entries(attribute))] AS tags,
            resources AS serviceTags
-    FROM {shared.LINKED_SPANS} WHERE trace_id IN ({TRACE_IDS_OF_QUERY})
+    FROM {shared.LINKED_SPANS}
 """
 
+SPANS_OF_QUERY = f"{TRACE_VIEW_ROWS} WHERE trace_id IN ({TRACE_IDS_OF_QUERY})"
+
 TRACE_DETAIL = f"""
     {SPANS_OF_QUERY} ORDER BY startTime, traceID, spanID, duration, parentSpanID LIMIT 1000
 """
@@ -38,6 +40,10 @@ SPANS_WITHIN_QUERY_BOUNDS = f"""
     WHERE trace_id IN ({TRACE_IDS_OF_QUERY}) AND start_time BETWEEN trace_start AND trace_end
 """
 
+SPAN_RATE = """
+    SELECT start_time_us // 5000000 * 5000 AS t, count(*) AS span_count FROM span_log GROUP BY t
+"""
+
 SPAN_RATE_SERIES = f"""
     SELECT start_time_us // 5000000 * 5000 AS t, count(*) AS span_count
     FROM span_log WHERE {shared.STARTS_IN_RANGE} GROUP BY t ORDER BY t

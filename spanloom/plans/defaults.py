@@ -19,7 +19,9 @@ TRAIN_BEFORE = datetime(2025, 3, 4, tzinfo=timezone.utc)
 FORECAST_FROM = datetime(2025, 3, 3, tzinfo=timezone.utc)
 
 
-def time_range(now: datetime, start: datetime | None, end: datetime | None) -> tuple[datetime, datetime]:
+def time_range(
+    now: datetime, start: datetime | None, end: datetime | None
+) -> tuple[datetime, datetime]:
     """Complete a time range: it ends now and lasts three hours unless told otherwise."""
     end = end or now
     return start or end - DASHBOARD_RANGE, end

@@ -31,7 +31,9 @@ def cluster_traces(spark: SparkSession, data_dir: str, classes: int = 8) -> Data
     return workload_classes.cluster_traces(Inputs(spark, data_dir).span_log, classes)
 
 
-def forecast_span_rate(spark: SparkSession, data_dir: str, start: datetime = FORECAST_FROM) -> DataFrame:
+def forecast_span_rate(
+    spark: SparkSession, data_dir: str, start: datetime = FORECAST_FROM
+) -> DataFrame:
     """Each node's forecast and actual hourly span count for one week."""
     return forecast.forecast_span_rate(Inputs(spark, data_dir).span_log, start)
 

@@ -21,9 +21,13 @@ from spanloom.sources.trace_store import set_up_store
 
 
 def setup_trace_store(
-    spark: SparkSession, data_dir: str, store: str | None = None, now: datetime = NOW, repeat: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    now: datetime = NOW,
+    repeat: bool = True,
 ) -> DataFrame:
-    """Set up the trace store and count each relation. ``repeat`` runs it twice, to the same effect."""
+    """Set up the trace store and count each relation. To ``repeat`` it changes nothing."""
     store = store or new_folder(spark, "trace-store")
     inputs = Inputs(spark, data_dir, check=True)
     relations = set_up_store(inputs, store, now)
@@ -67,7 +71,7 @@ def store_span_log(
 def compact_span_log(
     spark: SparkSession, data_dir: str, store: str | None = None, files_per_task: int = 2
 ) -> DataFrame:
-    """Land the span log unsorted in small files, compact the store, and compare before and after."""
+    """Land the span log in small unsorted files, compact them, and compare before and after."""
     table = span_store.span_store(spark, store or new_folder(spark, "span-store"))
     log = span_store.with_finish_month(Inputs(spark, data_dir).span_log)
     flushes = files_per_task * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -109,12 +113,18 @@ def merge_trace_bounds(
     data_dir: str,
     store: str | None = None,
     load_dates: Sequence[date] = (date(2025, 2, 25), date(2025, 3, 1)),
+    first_load: int = 1,
 ) -> DataFrame:
-    """Build the table of trace bounds load by load. The last load is resubmitted, to no effect."""
+    """Build the table of trace bounds load by load. The last load is resubmitted, to no effect.
+
+    Loads are numbered from ``first_load``. To add to an existing store, go on from its last number.
+    """
     table = trace_bounds.trace_bounds_table(spark, store or new_folder(spark, "trace-bounds"))
-    loads = list(enumerate(_loads(Inputs(spark, data_dir).span_log, "finish_date", load_dates), 1))
+    log = Inputs(spark, data_dir).span_log
+    loads = list(enumerate(_loads(log, "finish_date", load_dates), first_load))
     for number, load in [*loads, loads[-1]]:
         trace_bounds.merge_trace_bounds(table, load, number)
+    table.consolidate()
     return table.read()
 
 

@@ -41,6 +41,7 @@ def stream_span_rate(spark: SparkSession, data_dir: str, store: str | None = Non
     """Keep the five-second span counts current, however late spans arrive."""
     table = span_rate.span_rate_table(spark, store or new_folder(spark, "span-rate"))
     replay([Inputs(spark, data_dir).span_log], partial(span_rate.stream_span_rate, table=table))
+    table.consolidate()
     return table.read()
 
 
@@ -54,11 +55,15 @@ def stream_span_rate_watermarked(
     return table.report()
 
 
-def stream_app_span_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_app_span_upsert(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Keep one current row per application span, although senders repeat and revise them."""
     store = store or new_folder(spark, "app-spans")
     replay([Inputs(spark, data_dir).app_spans], partial(ingest.stream_app_span_upsert, root=store))
-    return ingest.current_app_spans(spark, store).read().select(
+    table = ingest.current_app_spans(spark, store)
+    table.consolidate()
+    return table.read().select(
         "trace_id",
         "span_id",
         "parent_span_id",
@@ -78,7 +83,11 @@ def stream_link_queries(
     """Link query spans to their initial query while both logs stream in."""
     inputs = Inputs(spark, data_dir)
     table = links.QueryLinks(spark, store or new_folder(spark, "query-links"))
-    replay([inputs.span_log, inputs.query_log], partial(links.stream_link_queries, links=table, now=now))
+    replay(
+        [inputs.span_log, inputs.query_log],
+        partial(links.stream_link_queries, links=table, now=now),
+    )
+    table.consolidate()
     return table.read()
 
 
@@ -86,6 +95,7 @@ def stream_trace_bursts(spark: SparkSession, data_dir: str, store: str | None =
     """Assemble arriving spans into bursts of activity per trace."""
     table = bursts.bursts_table(spark, store or new_folder(spark, "bursts"))
     replay([Inputs(spark, data_dir).span_log], partial(bursts.stream_trace_bursts, table=table))
+    table.consolidate()
     return table.read()
 
 
@@ -96,4 +106,5 @@ def stream_users_by_last_session(
     table = users.users_table(spark, store or new_folder(spark, "users"))
     job = partial(users.stream_users_by_last_session, table=table)
     replay([Inputs(spark, data_dir).user_sessions], job)
+    table.consolidate()
     return users.current_users(table)

@@ -1,5 +1,6 @@
 """The results of :mod:`spanloom.plans.streams`, once all input has arrived, in DuckDB SQL."""
 
+from spanloom.plans import dashboard_sql
 from spanloom.plans import shared_sql as shared
 
 STREAM_SPAN_LOG = f"""
@@ -10,9 +11,7 @@ STREAM_SPAN_LOG = f"""
     FROM span_log GROUP BY ALL
 """
 
-STREAM_SPAN_RATE = """
-    SELECT start_time_us // 5000000 * 5000 AS t, count(*) AS span_count FROM span_log GROUP BY t
-"""
+STREAM_SPAN_RATE = dashboard_sql.SPAN_RATE
 
 STREAM_APP_SPAN_UPSERT = f"""
     SELECT trace_id, span_id, parent_span_id, service_name, span_name, started_at, duration_ns,

@@ -39,7 +39,9 @@ def normalize_spans(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
 def root_queries(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The index of user-issued queries; also registers it as a SQL view."""
     inputs = Inputs(spark, data_dir)
-    roots = span_views.root_queries(span_views.normalize_spans(inputs.span_log, inputs.query_log, now=now))
+    roots = span_views.root_queries(
+        span_views.normalize_spans(inputs.span_log, inputs.query_log, now=now)
+    )
     roots.createOrReplaceTempView(ROOTS_VIEW)
     return roots
 
@@ -47,9 +49,11 @@ def root_queries(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Dat
 def query_views(
     spark: SparkSession, data_dir: str, query_id: str = REPORT_QUERY_ID, now: datetime = NOW
 ) -> DataFrame:
-    """A SQL report with bound values: one query's spans per shard and operation, beside all spans."""
+    """A SQL report with bound values: one query's share of the spans per shard and operation."""
     normalize_spans(spark, data_dir, now)
-    return span_views.query_views(spark, SPANS_BY_SHARD_REPORT, spans_view=SPANS_VIEW, query_id=query_id)
+    return span_views.query_views(
+        spark, SPANS_BY_SHARD_REPORT, spans_view=SPANS_VIEW, query_id=query_id
+    )
 
 
 def spans_unlinked(spark: SparkSession, data_dir: str) -> DataFrame:

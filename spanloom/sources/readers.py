@@ -11,7 +11,9 @@ from pyspark.sql.types import StructType
 from spanloom.sources import schemas
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType, check: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, schema: StructType, check: bool = False
+) -> DataFrame:
     """Read Parquet with a declared schema.
 
     Spark fills a column that the files lack with nulls. ``check`` compares the footers of all

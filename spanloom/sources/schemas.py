@@ -79,6 +79,15 @@ USER_SESSIONS = schema_of(
 
 TOPOLOGY = schema_of(hostname=TEXT, shard_num=INT, replica_num=INT, shard=TEXT, replica=TEXT)
 
+INPUT_TABLES = {
+    "span_log": SPAN_LOG,
+    "query_log": QUERY_LOG,
+    "app_spans": APP_SPANS,
+    "client_requests": CLIENT_REQUESTS,
+    "user_sessions": USER_SESSIONS,
+    "topology": TOPOLOGY,
+}
+
 
 def require_schema(found: StructType, declared: StructType) -> None:
     """Raise :class:`SchemaMismatch` unless both have the same columns and types, in any order."""

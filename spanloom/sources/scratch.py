@@ -63,7 +63,9 @@ def stage(rows: DataFrame) -> DataFrame:
 def stage_sized(rows: DataFrame) -> tuple[DataFrame, int]:
     """Stage ``rows`` without compression, so that the returned size of the files is the data's."""
     folder = new_folder(rows.sparkSession, "stage")
-    staged = _write_and_read(rows, folder, compression="none", **{"parquet.enable.dictionary": "false"})
+    staged = _write_and_read(
+        rows, folder, compression="none", **{"parquet.enable.dictionary": "false"}
+    )
     return staged, Files(rows.sparkSession, folder).size(folder)
 
 

@@ -41,7 +41,7 @@ def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 
 
 def publish_snapshot(spark: SparkSession, root: str, parts: Mapping[str, DataFrame]) -> None:
-    """Write each part to a folder of its own, then replace the previous snapshot with all at once."""
+    """Write each part to its own folder, then replace the previous snapshot with all at once."""
     location = VersionedFolder(spark, root)
     draft = location.draft()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,12 @@ def span_store(spark: SparkSession, root: str) -> Table:
     return Table(spark, root, StructType([*SPAN_LOG, StructField(MONTH, INT)]), [MONTH])
 
 
+def spans_finished_between(store: Table, first: date, last: date) -> DataFrame:
+    """The stored spans with a finish date in the range; other months are not opened."""
+    months = F.col(MONTH).between(month_number(F.lit(first)), month_number(F.lit(last)))
+    return store.read().where(months & F.col("finish_date").between(first, last)).drop(MONTH)
+
+
 def with_finish_month(log: DataFrame) -> DataFrame:
     """Add the partition column."""
     return log.withColumn(MONTH, month_number("finish_date"))
@@ -45,13 +52,21 @@ def distinct_spans(log: DataFrame) -> DataFrame:
     return entries.distinct().withColumn("attribute", F.map_from_entries("attribute"))
 
 
-def compact_span_log(store: Table, months: Collection[int] | None = None) -> None:
+def compact_span_log(
+    store: Table, months: Collection[int] | None = None, only_new: bool = False
+) -> None:
     """Rewrite months, by default all, into large files in one overall order, without repeats.
 
-    Each month is swapped in when it is complete. A job that stops has lost nothing, and spans
-    that are appended meanwhile stay.
+    Each month is swapped in when it is complete. A job that stops has lost nothing and resumes
+    with the next month, and spans that are appended meanwhile stay.
+
+    ``only_new`` merges just the loads since the last compaction. That is cheap enough to run
+    often, but leaves their repeats of older rows for a full run.
     """
     for month, folders in sorted(store.partitions().items()):
-        if months is None or int(month) in months:
-            spans = distinct_spans(store.read(folders)).repartitionByRange(*ROW_ORDER)
-            store.replace(spans.sortWithinPartitions(MONTH, *ROW_ORDER), folders)
+        writes = store.current().folders
+        new = [folder for folder in folders if writes.get(folder) == 1]
+        chosen = new if only_new else folders
+        if (new or len(chosen) > 1) and (months is None or int(month) in months):
+            spans = distinct_spans(store.read(chosen)).repartitionByRange(*ROW_ORDER)
+            store.replace(spans.sortWithinPartitions(MONTH, *ROW_ORDER), chosen)

@@ -4,6 +4,9 @@ Spark writes each change to a new folder. A small version file then names the fo
 up the table and the loads that it has taken in. A job that dies before that last step has changed
 nothing, and a load that is submitted again is recognized. No file is ever overwritten or removed,
 so a reader keeps the state that it started with.
+
+Several jobs may write to one table where renaming onto an existing file fails, as on HDFS.
+Elsewhere, two that publish in the same instant could miss each other.
 """
 
 from __future__ import annotations
@@ -127,7 +130,9 @@ class Table(VersionedFolder):
             return self.spark.range(0).select(*nulls).limit(0)
         stored = StructType([*self.schema, StructField(_WRITE_COLUMN, TEXT)])
         reader = self.spark.read.schema(stored).option("basePath", self.root)
-        return reader.parquet(*[f"{self.root}/{name}" for name in folders]).select(self.schema.names)
+        return reader.parquet(*[f"{self.root}/{name}" for name in folders]).select(
+            self.schema.names
+        )
 
     def partitions(self) -> dict[str, list[str]]:
         """The live folders under each value of the first partition column."""
@@ -156,8 +161,10 @@ class Table(VersionedFolder):
         version = self.current()
         if version.has_applied(load):
             return []
+        folders = version.folders if folders is None else folders
+        writes = 1 + sum(version.folders.get(name, 0) for name in folders)
         written = self._write(rows)
-        self.publish(dict.fromkeys(written, 1), version.folders if folders is None else folders, load)
+        self.publish(dict.fromkeys(written, writes), folders, load)
         return written
 
     def _write(self, rows: DataFrame) -> list[str]:
@@ -166,7 +173,9 @@ class Table(VersionedFolder):
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.root}/{draft}")
         if not self.partition_by:
             return [draft]
-        return [f"{draft}/{name}" for name in self.files.names(f"{self.root}/{draft}") if "=" in name]
+        return [
+            f"{draft}/{name}" for name in self.files.names(f"{self.root}/{draft}") if "=" in name
+        ]
 
 
 class MergeTable(Table):

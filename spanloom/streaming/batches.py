@@ -34,7 +34,11 @@ def for_each_batch(
         with scratch_scope(spark):
             write(batch, Load(spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY), number))
 
-    trigger = {"availableNow": True} if flush_ms is None else {"processingTime": f"{flush_ms} milliseconds"}
+    trigger = (
+        {"availableNow": True}
+        if flush_ms is None
+        else {"processingTime": f"{flush_ms} milliseconds"}
+    )
     return (
         stream.writeStream.foreachBatch(handle)
         .outputMode(output_mode)

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.functions.spans import is_ending
-from spanloom.operators.linking import QUERY_KEY, attach_ending, query_spans, recent_finished_queries
+from spanloom.operators.linking import (
+    QUERY_KEY,
+    attach_ending,
+    query_spans,
+    recent_finished_queries,
+)
 from spanloom.operators.skew import prune_to_keys
 from spanloom.sources.schemas import DATE, INT, LONG, SPAN_ID, TEXT, TIMESTAMP, schema_of
 from spanloom.sources.scratch import stage_measured
@@ -42,6 +47,10 @@ class QueryLinks:
         """One row per span; ``event_time`` and ``initial_query_id`` are null while unlinked."""
         return self._links.read()
 
+    def consolidate(self) -> None:
+        """Store exactly one row per span."""
+        self._links.consolidate()
+
     def merge(self, arrivals: DataFrame, load: Load, now: datetime | None = None) -> None:
         """Take in a batch that holds both query spans and query events."""
         if self._links.current().has_applied(load):
@@ -79,7 +88,9 @@ def stream_link_queries(
     arrivals = (
         query_spans(spans)
         .select(*_SPAN)
-        .unionByName(query_events.where(is_ending()).select(_ENDINGS.names), allowMissingColumns=True)
+        .unionByName(
+            query_events.where(is_ending()).select(_ENDINGS.names), allowMissingColumns=True
+        )
     )
     return for_each_batch(
         arrivals, lambda batch, load: links.merge(batch, load, now), checkpoint, flush_ms

@@ -11,6 +11,7 @@ from pyspark.sql.types import BooleanType
 
 from spanloom.functions.times import MILLISECOND_US, SECOND_US
 from spanloom.operators.dashboard import RATE_STEP_SECONDS, rate_bucket, span_rate
+from spanloom.session import setting
 from spanloom.sources.files import Files
 from spanloom.sources.schemas import LONG, SPAN_ID, TEXT, schema_of
 from spanloom.sources.tables import Load, MergeTable, Table
@@ -18,6 +19,9 @@ from spanloom.streaming.batches import FLUSH_INTERVAL_MS, for_each_batch
 
 LATENESS = "10 minutes"
 
+# The state is a few hundred open buckets at any volume, and every partition commits every batch.
+STATE_PARTITIONS = 4
+
 SPAN_RATE = schema_of(t=LONG, span_count=LONG)
 
 _LATE_SPAN = {"trace_id": TEXT, "span_id": SPAN_ID, "hostname": TEXT, "start_time_us": LONG}
@@ -26,7 +30,9 @@ _LATE_SPAN = {"trace_id": TEXT, "span_id": SPAN_ID, "hostname": TEXT, "start_tim
 def span_rate_table(spark: SparkSession, root: str) -> MergeTable:
     """The current count of every time bucket."""
     return MergeTable(
-        spark, root, SPAN_RATE, lambda rows: rows.groupBy("t").agg(F.sum("span_count").alias("span_count"))
+        spark, root, SPAN_RATE, lambda rows: rows.groupBy("t").agg(
+            F.sum("span_count").alias("span_count")
+        )
     )
 
 
@@ -39,7 +45,9 @@ def stream_span_rate(
 ) -> StreamingQuery:
     """Add each batch's counts to the table. No span is too late, and no state grows in memory."""
     return for_each_batch(
-        spans, lambda batch, load: table.upsert(span_rate(batch, step_s), load), checkpoint, flush_ms
+        spans, lambda batch, load: table.upsert(
+            span_rate(batch, step_s), load
+        ), checkpoint, flush_ms
     )
 
 
@@ -61,7 +69,9 @@ class FinalSpanRate(Table):
     def report(self) -> DataFrame:
         """Per closed bucket, the spans that were counted and those that came too late."""
         return self.read().groupBy("t").agg(
-            F.expr("coalesce(sum(span_count), 0) AS span_count"), F.count_if("is_late").alias("late_count")
+            F.expr(
+                "coalesce(sum(span_count), 0) AS span_count"
+            ), F.count_if("is_late").alias("late_count")
         )
 
 
@@ -93,7 +103,8 @@ def stream_span_rate_watermarked(
         table.append(batch.where(~F.col("is_late") | closed), load)
 
     both = counts.unionByName(arrivals, allowMissingColumns=True)
-    return for_each_batch(both, write, checkpoint, flush_ms)
+    with setting(spans.sparkSession, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+        return for_each_batch(both, write, checkpoint, flush_ms)
 
 
 def _late_watermark_ms(spark: SparkSession, checkpoint: str, batch_number: int) -> int:

@@ -26,20 +26,28 @@ def users_table(spark: SparkSession, root: str) -> MergeTable:
 
 
 def stream_users_by_last_session(
-    arriving: DataFrame, table: MergeTable, checkpoint: str, flush_ms: int | None = FLUSH_INTERVAL_MS
+    arriving: DataFrame,
+    table: MergeTable,
+    checkpoint: str,
+    flush_ms: int | None = FLUSH_INTERVAL_MS,
 ) -> StreamingQuery:
     """Keep the summaries current. An old session that arrives late adds only to the totals."""
     return for_each_batch(sessions.user_activity(arriving), table.upsert, checkpoint, flush_ms)
 
 
 def current_users(
-    table: MergeTable, clicks: int = sessions.SAMPLE_CLICKS, platform: str = sessions.SAMPLE_PLATFORM
+    table: MergeTable,
+    clicks: int = sessions.SAMPLE_CLICKS,
+    platform: str = sessions.SAMPLE_PLATFORM,
 ) -> DataFrame:
     """Every user's totals and latest session, and whether that session has both values."""
     return table.read().select(
         "user_id",
         "session_count",
         "total_clicks",
-        *[F.col(f"latest.{name}").alias(f"last_{name}") for name in ("created_at", "clicks", "platform")],
+        *[
+            F.col(f"latest.{name}").alias(f"last_{name}")
+            for name in ("created_at", "clicks", "platform")
+        ],
         sessions.latest_session_is(clicks, platform).alias("is_match"),
     )

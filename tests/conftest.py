@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from spanloom.session import build_session
+from spanloom.session import build_session, setting
 from spanloom.sources.scratch import scratch_scope
 from tests.support import awkward_tables
 
@@ -42,19 +43,13 @@ def spark(session: SparkSession) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for the length of one test."""
-    before: dict[str, str | None] = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+
+        def apply(settings: dict[str, str]) -> None:
+            for key, value in settings.items():
+                changes.enter_context(setting(spark, key, value))
+
+        yield apply
 
 
 @pytest.fixture

@@ -22,7 +22,15 @@ TOPOLOGY = [
     rows.node("silent", 4, shard="02", replica="02"),
 ]
 SPAN_IDS = [0, 1, 2, 3, 4, 5, 6, 10, 256, 2**63 - 1, 2**63, 2**64 - 2, 2**64 - 1]
-QUERY_IDS = [defaults.QUERY_ID, defaults.QUERY_ID.upper(), defaults.REPORT_QUERY_ID, "", "p", "q", "ü"]
+QUERY_IDS = [
+    defaults.QUERY_ID,
+    defaults.QUERY_ID.upper(),
+    defaults.REPORT_QUERY_ID,
+    "",
+    "p",
+    "q",
+    "ü",
+]
 OPERATIONS = ["query"] * 3 + [conventions.REMOTE_CALL_OPERATION] * 2 + ["Query", "a;b", "a:b", ""]
 STATEMENTS = [
     "SELECT 1",
@@ -59,7 +67,10 @@ def write(folder: Path, seed: int = 7) -> str:
 def _with_repeats(random: Random, table: list[dict]) -> list[dict]:
     """Repeat a tenth of the rows, with their map entries in reverse order."""
     copies = [
-        {name: dict(reversed(value.items())) if isinstance(value, dict) else value for name, value in row.items()}
+        {
+            name: dict(reversed(value.items())) if isinstance(value, dict) else value
+            for name, value in row.items()
+        }
         for row in random.sample(table, len(table) // 10)
     ]
     return random.sample(table + copies, len(table) + len(copies))
@@ -70,7 +81,11 @@ def _time(random: Random) -> int:
 
 
 def _some(random: Random, choices: dict[str, tuple[float, list]]) -> dict:
-    return {key: random.choice(values) for key, (share, values) in choices.items() if random.random() < share}
+    return {
+        key: random.choice(values)
+        for key, (share, values) in choices.items()
+        if random.random() < share
+    }
 
 
 def _span(random: Random) -> dict:
@@ -98,12 +113,19 @@ def _span(random: Random) -> dict:
 
 def _event(random: Random) -> dict:
     own, initial = random.choices(QUERY_IDS, k=2)
-    return rows.event(own, initial, _time(random), random.choice([1, 1, 2, 3, 4]), random.choice(HOSTS))
+    return rows.event(
+        own, initial, _time(random), random.choice([1, 1, 2, 3, 4]), random.choice(HOSTS)
+    )
 
 
 def _app_span(random: Random) -> dict:
-    service = random.choice([*defaults.SERVICES, "till ", "", "währung", conventions.DATABASE_SERVICE])
-    tags = {key: (0.5, [value] * 9 + ["other"] * 5 + ["", None]) for key, value in defaults.MATCH_TAGS.items()}
+    service = random.choice(
+        [*defaults.SERVICES, "till ", "", "währung", conventions.DATABASE_SERVICE]
+    )
+    tags = {
+        key: (0.5, [value] * 9 + ["other"] * 5 + ["", None])
+        for key, value in defaults.MATCH_TAGS.items()
+    }
     row = rows.app_span(
         random.choice(SPAN_IDS),
         random.choice(SPAN_IDS),
@@ -125,9 +147,19 @@ def _app_span(random: Random) -> dict:
 
 
 def _request(random: Random, number: int) -> dict:
-    version, flags = random.choice(["00", "00", "01", "ff"]), random.choice(["00", "01", "0a", "0b"])
+    version, flags = random.choice(["00", "00", "01", "ff"]), random.choice(
+        ["00", "01", "0a", "0b"]
+    )
     header = f"{version}-{random.randrange(30):032x}-{random.choice(SPAN_IDS):016x}-{flags}"
-    damaged = [None, "", header[:20], header.upper(), f" {header}", f"{header}\n", f"{header},{header}"]
+    damaged = [
+        None,
+        "",
+        header[:20],
+        header.upper(),
+        f" {header}",
+        f"{header}\n",
+        f"{header},{header}",
+    ]
     return {
         "request_id": number,
         "received_at": rows.moment(_time(random)),

@@ -90,7 +90,9 @@ def span_self_time(nodes: list[Node]) -> list[tuple]:
     result = []
     for node in nodes:
         covered = len({tick for child in node.children for tick in range(*node.clip(child))})
-        result.append((*node.key, node.name, len(node.children), node.busy, covered, node.busy - covered))
+        result.append(
+            (*node.key, node.name, len(node.children), node.busy, covered, node.busy - covered)
+        )
     return result
 
 
@@ -126,7 +128,9 @@ def subtree_totals(nodes: list[Node]) -> list[tuple]:
         hosts = len({span.host for span in below})
         leaf_time = sum(span.busy for span in below if not span.children)
         last_finish = max(span.finish for span in below)
-        result.append((*query.key, len(below), hosts, max(map(len, paths)) - 1, leaf_time, last_finish))
+        result.append(
+            (*query.key, len(below), hosts, max(map(len, paths)) - 1, leaf_time, last_finish)
+        )
     return result
 
 
@@ -167,7 +171,9 @@ def linked_trace_groups(log: list[dict], query_log: list[dict]) -> list[tuple]:
     ties = [(("query", row["query_id"]), ("query", row["initial_query_id"])) for row in query_log]
     for row in log:
         for key in (conventions.QUERY_ID, conventions.INITIAL_QUERY_ID):
-            ties.append((("trace", row["trace_id"]), ("query", dict(row["attribute"]).get(key, ""))))
+            ties.append(
+                (("trace", row["trace_id"]), ("query", dict(row["attribute"]).get(key, "")))
+            )
     neighbours = defaultdict(set)
     for one, other in ties:
         if one[1] and other[1]:

@@ -10,15 +10,17 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("span_log", "query_log", "app_spans", "client_requests", "user_sessions", "topology")
+from spanloom.sources.schemas import INPUT_TABLES
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table."""
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in INPUT_TABLES:
         path = Path(data_dir) / f"{table}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        connection.read_parquet(
+            str(path / "*.parquet" if path.is_dir() else path)
+        ).create_view(table)
     return connection
 
 
@@ -28,7 +30,9 @@ def plain_rows(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*map(_plain_column, table.columns)))
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]
+) -> None:
     """Both hold the same rows equally often. Floats may differ in their last digits."""
     actual, expected = (
         sorted(plain_rows(rows) if isinstance(rows, DataFrame) else rows, key=_order)
@@ -44,7 +48,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, of the same numeric types, and the same rows."""
     assert actual.column_names == expected.column_names, f"got columns {actual.column_names}"
     for have, want in zip(actual.schema, expected.schema):
-        if pa.types.is_integer(want.type) or pa.types.is_floating(want.type) or pa.types.is_decimal(want.type):
+        if pa.types.is_integer(
+            want.type
+        ) or pa.types.is_floating(want.type) or pa.types.is_decimal(want.type):
             assert have.type == want.type, f"{have.name} is {have.type}, expected {want.type}"
     assert_same_rows(plain_rows(actual), plain_rows(expected))
 
@@ -68,7 +74,9 @@ def _plain_value(value, kind: pa.DataType):
 
 
 def _order(row: tuple) -> tuple:
-    return tuple((value is None, repr(value) if isinstance(value, tuple) else value) for value in row)
+    return tuple(
+        (value is None, repr(value) if isinstance(value, tuple) else value) for value in row
+    )
 
 
 def _close(have, want) -> bool:

@@ -17,16 +17,7 @@ from pyspark.sql.types import StructType
 from spanloom import conventions
 from spanloom.functions.times import EPOCH, SECOND_US, epoch_us
 from spanloom.plans.defaults import NOW
-from spanloom.sources import schemas
-
-SCHEMAS = {
-    "span_log": schemas.SPAN_LOG,
-    "query_log": schemas.QUERY_LOG,
-    "app_spans": schemas.APP_SPANS,
-    "client_requests": schemas.CLIENT_REQUESTS,
-    "user_sessions": schemas.USER_SESSIONS,
-    "topology": schemas.TOPOLOGY,
-}
+from spanloom.sources.schemas import INPUT_TABLES
 
 NOW_US = epoch_us(NOW)
 
@@ -86,7 +77,9 @@ def event(query_id: str, initial: str, micros: int, kind: int = 2, host: str = "
     }
 
 
-def app_span(number: int, parent: int = 0, service: str = "shop", in_trace: int = 1, **others) -> dict:
+def app_span(
+    number: int, parent: int = 0, service: str = "shop", in_trace: int = 1, **others
+) -> dict:
     return {
         "trace_id": trace(in_trace),
         "span_id": f"{number:016x}",
@@ -103,7 +96,9 @@ def app_span(number: int, parent: int = 0, service: str = "shop", in_trace: int
     }
 
 
-def user_session(user: str, second: int, clicks: int, platform: str, number: int = 1, app="Red") -> dict:
+def user_session(
+    user: str, second: int, clicks: int, platform: str, number: int = 1, app="Red"
+) -> dict:
     return {
         "app": app,
         "user_id": user,
@@ -115,7 +110,13 @@ def user_session(user: str, second: int, clicks: int, platform: str, number: int
 
 
 def node(host: str, shard_num: int, shard: str = "01", replica: str = "01") -> dict:
-    return {"hostname": host, "shard_num": shard_num, "replica_num": 1, "shard": shard, "replica": replica}
+    return {
+        "hostname": host,
+        "shard_num": shard_num,
+        "replica_num": 1,
+        "shard": shard,
+        "replica": replica,
+    }
 
 
 def arrow_table(rows: Iterable[dict], schema: StructType) -> pa.Table:
@@ -124,16 +125,16 @@ def arrow_table(rows: Iterable[dict], schema: StructType) -> pa.Table:
 
 def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
     """Rows as a DataFrame with an input table's schema."""
-    return spark.createDataFrame(arrow_table(rows, SCHEMAS[table]), SCHEMAS[table])
+    return spark.createDataFrame(arrow_table(rows, INPUT_TABLES[table]), INPUT_TABLES[table])
 
 
 def write_file(path: Path, table: str, rows: Iterable[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, SCHEMAS[table]), path)
+    pq.write_table(arrow_table(rows, INPUT_TABLES[table]), path)
 
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Write all input tables, empty unless given, and return their folder."""
-    for table in SCHEMAS:
+    for table in INPUT_TABLES:
         write_file(folder / f"{table}.parquet", table, tables.get(table, []))
     return str(folder)
