@@ -8,38 +8,32 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
-from spanloom.conventions import INITIAL_QUERY_ID
-from spanloom.functions.spans import is_child_query, statement
-from spanloom.functions.times import millisecond_timestamp, utc_date
+from spanloom.functions.spans import is_child_query
+from spanloom.functions.times import utc_date
 from spanloom.operators.linking import (
     QUERY_KEY,
     attach_ending,
-    query_spans,
     recent_finished_queries,
+    root_candidates,
 )
 from spanloom.operators.skew import lookup
-from spanloom.sources.schemas import DATE, LONG, QUERY_LOG, TEXT, TIMESTAMP, schema_of
+from spanloom.operators.span_views import root_index_rows
+from spanloom.sources.schemas import DATE, FLAG, LONG, QUERY_LOG, TEXT, TIMESTAMP, schema_of
 from spanloom.sources.tables import Load, Table
 
 logger = logging.getLogger(__name__)
 
-_LINK = ["event_time", "initial_query_id"]
-
-_QUERIES = schema_of(
-    query_id=TEXT,
-    hostname=TEXT,
-    trace_id=TEXT,
-    query=TEXT,
-    start_time_us=LONG,
-    finish_time_us=LONG,
-    event_time=TIMESTAMP,
-    initial_query_id=TEXT,
-    was_root=BooleanType(),
-    start_date=DATE,
-    is_root=BooleanType(),
-)
+_SPAN = {
+    "query_id": TEXT,
+    "hostname": TEXT,
+    "trace_id": TEXT,
+    "query": TEXT,
+    "start_time_us": LONG,
+    "finish_time_us": LONG,
+}
+_LINK = {"event_time": TIMESTAMP, "initial_query_id": TEXT}
+_QUERIES = schema_of(**_SPAN, **_LINK, was_root=FLAG, start_date=DATE, is_root=FLAG)
 
 
 @dataclass(frozen=True)
@@ -63,15 +57,7 @@ class RootIndex:
 
     def read(self) -> DataFrame:
         """The index, with the columns of the root view."""
-        roots = self._queries.read().where("is_root")
-        return roots.select(
-            F.col("hostname").alias("Replica"),
-            F.col("trace_id").alias("TraceId"),
-            "query_id",
-            "query",
-            millisecond_timestamp("start_time_us").alias("Start"),
-            millisecond_timestamp("finish_time_us").alias("End"),
-        )
+        return root_index_rows(self._queries.read().where("is_root"))
 
     def merge(
         self, log: DataFrame, query_log: DataFrame, load: Load, now: datetime | None = None
@@ -84,9 +70,10 @@ class RootIndex:
         stale_folders = self._folders_affected_by(new_endings)
 
         known = self._queries.read(stale_folders).withColumn("old_link", _link()).drop(*_LINK)
-        queries = known.unionByName(_candidates(log), allowMissingColumns=True)
+        new = root_candidates(log).select(*_SPAN, utc_date("start_time_us").alias("start_date"))
+        queries = known.unionByName(new, allowMissingColumns=True)
         relinked = (
-            attach_ending(queries, recent_finished_queries(self._endings.read(), now), _LINK)
+            attach_ending(queries, recent_finished_queries(self._endings.read(), now), list(_LINK))
             .withColumn("link", F.least("old_link", _link()))
             .select(*queries.columns, "link.*")
             .withColumns({"was_root": F.expr("is_root <=> true"), "is_root": ~is_child_query()})
@@ -122,19 +109,3 @@ class RootIndex:
 
 def _link() -> Column:
     return F.when(F.col("event_time").isNotNull(), F.struct(*_LINK))
-
-
-def _candidates(log: DataFrame) -> DataFrame:
-    """The query spans that do not declare an initial query themselves."""
-    return (
-        query_spans(log)
-        .where(~F.map_contains_key("attribute", INITIAL_QUERY_ID))
-        .select(
-            *QUERY_KEY,
-            "trace_id",
-            statement().alias("query"),
-            "start_time_us",
-            "finish_time_us",
-            utc_date("start_time_us").alias("start_date"),
-        )
-    )

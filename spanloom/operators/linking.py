@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.conventions import INITIAL_QUERY_ID, QUERY_OPERATION
-from spanloom.functions.spans import is_child_query, is_ending, is_query, own_query_id
+from spanloom.functions.spans import is_child_query, is_ending, is_query, own_query_id, statement
 from spanloom.functions.times import HOUR_US, MINUTE_US, SECOND_US, ceil_to, days_before
 from spanloom.operators.timeline import join_next
 from spanloom.sources.scratch import stage
@@ -44,6 +44,16 @@ def query_spans(log: DataFrame) -> DataFrame:
     return log.where(is_query()).withColumn("query_id", own_query_id())
 
 
+def root_candidates(log: DataFrame) -> DataFrame:
+    """The query spans that declare no initial query, not even '', with their SQL in ``query``."""
+    return (
+        query_spans(log)
+        .where(~F.map_contains_key("attribute", INITIAL_QUERY_ID))
+        .withColumn("query", statement())
+        .drop("attribute")
+    )
+
+
 def attach_ending(
     queries: DataFrame,
     endings: DataFrame,
@@ -78,6 +88,12 @@ def link_queries(log: DataFrame, endings: DataFrame, time_col: str = WHOLE_SECON
     return linked.unionByName(others, allowMissingColumns=True)
 
 
+def root_spans(log: DataFrame, endings: DataFrame) -> DataFrame:
+    """The root candidates that no link exposes as a child query."""
+    linked = attach_ending(root_candidates(log), endings)
+    return linked.where(~is_child_query()).drop("initial_query_id")
+
+
 def link_queries_precise(log: DataFrame, endings: DataFrame) -> DataFrame:
     """Each query span with its ending by exact time, so short child queries keep their link."""
     queries = query_spans(log).select(
@@ -99,11 +115,8 @@ def false_root_queries(
     if the coarse event time hid it.
     """
     columns = ["trace_id", "span_id", "hostname", "query_id"]
-    unmarked = query_spans(log).where(~F.map_contains_key("attribute", INITIAL_QUERY_ID))
-    linked = attach_ending(
-        unmarked.select(*columns, "start_time_us"), recent_finished_queries(query_log, now, days)
-    )
-    roots = stage(linked.where(~is_child_query()).drop("initial_query_id"))
+    endings = recent_finished_queries(query_log, now, days)
+    roots = stage(root_spans(log, endings).select(*columns, "start_time_us"))
     exact = attach_ending(
         roots, query_log.where(is_ending()), ["initial_query_id", "event_date"], EXACT_TIME
     )

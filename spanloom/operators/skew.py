@@ -40,12 +40,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark, judging by the size of the input files, would broadcast all of ``rows``.
+    """Whether all files that ``rows`` reads are, together, within Spark's broadcast threshold.
 
     No group of such input can overload a task, so a pass to measure or prune it would not pay.
     """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return sum(int(str(size)) for size in sizes) <= threshold
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

@@ -12,7 +12,12 @@ from spanloom import conventions
 from spanloom.functions.maps import text_at, with_entries
 from spanloom.functions.spans import duration_ms, duration_us, is_child_query
 from spanloom.functions.times import MILLISECOND_US, SECOND_US, millisecond_timestamp
-from spanloom.operators.linking import WHOLE_SECONDS, link_queries, recent_finished_queries
+from spanloom.operators.linking import (
+    WHOLE_SECONDS,
+    link_queries,
+    recent_finished_queries,
+    root_spans,
+)
 
 
 def attach_topology(rows: DataFrame, topology: DataFrame) -> DataFrame:
@@ -75,6 +80,23 @@ def root_queries(spans: DataFrame) -> DataFrame:
     )
 
 
+def root_index(log: DataFrame, query_log: DataFrame, now: datetime | None = None) -> DataFrame:
+    """The result of :func:`root_queries`, straight from the logs and without shuffling any map."""
+    return root_index_rows(root_spans(log, recent_finished_queries(query_log, now)))
+
+
+def root_index_rows(roots: DataFrame) -> DataFrame:
+    """Root spans with the columns of the index."""
+    return roots.select(
+        F.col("hostname").alias("Replica"),
+        F.col("trace_id").alias("TraceId"),
+        "query_id",
+        "query",
+        millisecond_timestamp("start_time_us").alias("Start"),
+        millisecond_timestamp("finish_time_us").alias("End"),
+    )
+
+
 def spans_unlinked(log: DataFrame, topology: DataFrame) -> DataFrame:
     """The cluster-wide span view without a query log; ``Timestamp`` keeps its microseconds."""
     return _cluster_spans(log, topology, F.timestamp_micros("start_time_us"))

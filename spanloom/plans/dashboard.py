@@ -11,7 +11,7 @@ from spanloom.functions.spans import is_query, own_query_id
 from spanloom.functions.times import instant
 from spanloom.operators import dashboard, query_traces
 from spanloom.operators.skew import union_all
-from spanloom.operators.span_views import normalize_spans, root_queries
+from spanloom.operators.span_views import normalize_spans, root_index
 from spanloom.operators.time_range import spans_started_between
 from spanloom.plans.defaults import NOW, QUERY_ID, time_range
 from spanloom.sources.readers import Inputs
@@ -121,7 +121,7 @@ def traced_queries(
     start, end = time_range(now, start, end)
     log = spans_started_between(inputs.span_log, start, end)
     events = inputs.query_log.where(F.col("event_time") >= instant(start))
-    return dashboard.traced_queries(root_queries(normalize_spans(log, events, now=now)), start, end)
+    return dashboard.traced_queries(root_index(log, events, now), start, end)
 
 
 def traced_query(
@@ -134,9 +134,7 @@ def traced_query(
 def query_ids(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The id of every user-issued query, for the dashboard's picker."""
     inputs = Inputs(spark, data_dir)
-    return dashboard.query_ids(
-        root_queries(normalize_spans(inputs.span_log, inputs.query_log, now=now))
-    )
+    return dashboard.query_ids(root_index(inputs.span_log, inputs.query_log, now))
 
 
 def dashboard_snapshot(
@@ -154,7 +152,7 @@ def dashboard_snapshot(
     start, end = time_range(now, start, end)
     with scratch_scope(spark):
         detail = _look_up(inputs, query_id, now).detail()
-        roots = stage(root_queries(normalize_spans(inputs.span_log, inputs.query_log, now=now)))
+        roots = stage(root_index(inputs.span_log, inputs.query_log, now))
         panels = {
             "span_rate_series": dashboard.span_rate_series(inputs.span_log, start, end),
             "traced_queries": dashboard.traced_queries(roots, start, end),
@@ -188,7 +186,7 @@ def _roots_of(inputs: Inputs, query_id: str, now: datetime) -> DataFrame:
     """The root index of one id; links never cross ids, so both logs are filtered first."""
     log = stage(inputs.span_log.where(is_query() & (own_query_id() == query_id)))
     events = inputs.query_log.where(F.col("query_id") == query_id)
-    return root_queries(normalize_spans(log, events, now=now))
+    return root_index(log, events, now)
 
 
 def _panel_summary(panel: str, rows: DataFrame) -> DataFrame:

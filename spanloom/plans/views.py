@@ -39,9 +39,7 @@ def normalize_spans(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
 def root_queries(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The index of user-issued queries; also registers it as a SQL view."""
     inputs = Inputs(spark, data_dir)
-    roots = span_views.root_queries(
-        span_views.normalize_spans(inputs.span_log, inputs.query_log, now=now)
-    )
+    roots = span_views.root_index(inputs.span_log, inputs.query_log, now)
     roots.createOrReplaceTempView(ROOTS_VIEW)
     return roots
 

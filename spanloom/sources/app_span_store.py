@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from spanloom.operators.app_spans import app_span_records, rejected_app_spans
+from spanloom.session import run_together
 from spanloom.sources import schemas
 from spanloom.sources.tables import Load, Table
 
@@ -60,10 +61,18 @@ def ingest_app_spans(raw: DataFrame, root: str, load: Load | None = None) -> Ing
     With a ``load`` id, a run that failed halfway can be repeated without adding anything twice.
     """
     schemas.require_schema(raw.schema, schemas.APP_SPANS)
-    accepted, rejected = app_span_store(raw.sparkSession, root), quarantine(raw.sparkSession, root)
-    quarantined = rejected.read(rejected.append(rejected_app_spans(raw), load))
-    inserted = accepted.read(accepted.append(app_span_records(raw), load))
-    spans, traces = inserted.agg(F.count("*"), F.count_distinct("TraceId")).first()
-    report = IngestReport(spans, traces, quarantined.count())
+    spark = raw.sparkSession
+
+    def insert() -> Row:
+        table = app_span_store(spark, root)
+        inserted = table.read(table.append(app_span_records(raw), load))
+        return inserted.agg(F.count("*"), F.count_distinct("TraceId")).first()
+
+    def reject() -> int:
+        table = quarantine(spark, root)
+        return table.read(table.append(rejected_app_spans(raw), load)).count()
+
+    (spans, traces), rejected = run_together(spark, [insert, reject])
+    report = IngestReport(spans, traces, rejected)
     logger.info("ingested application spans into %s: %s", root, report)
     return report

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
+from spanloom.session import run_together
 from spanloom.sources.schemas import INT, LONG, TEXT, schema_of
 from spanloom.sources.tables import VersionedFolder
 
@@ -44,13 +44,11 @@ def publish_snapshot(spark: SparkSession, root: str, parts: Mapping[str, DataFra
     """Write each part to its own folder, then replace the previous snapshot with all at once."""
     location = VersionedFolder(spark, root)
     draft = location.draft()
-
-    def write(name: str) -> None:
-        parts[name].write.parquet(f"{location.root}/{draft}/{name}")
-
-    with ThreadPoolExecutor() as pool:
-        for job in [pool.submit(inheritable_thread_target(spark)(write), name) for name in parts]:
-            job.result()
+    writes = [
+        partial(rows.write.parquet, f"{location.root}/{draft}/{name}")
+        for name, rows in parts.items()
+    ]
+    run_together(spark, writes)
     location.publish({f"{draft}/{name}": 1 for name in parts}, drop=location.current().folders)
 
 

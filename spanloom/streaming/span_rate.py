@@ -7,13 +7,12 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType
 
 from spanloom.functions.times import MILLISECOND_US, SECOND_US
 from spanloom.operators.dashboard import RATE_STEP_SECONDS, rate_bucket, span_rate
 from spanloom.session import setting
 from spanloom.sources.files import Files
-from spanloom.sources.schemas import LONG, SPAN_ID, TEXT, schema_of
+from spanloom.sources.schemas import FLAG, LONG, SPAN_ID, TEXT, schema_of
 from spanloom.sources.tables import Load, MergeTable, Table
 from spanloom.streaming.batches import FLUSH_INTERVAL_MS, for_each_batch
 
@@ -55,7 +54,7 @@ class FinalSpanRate(Table):
     """Final bucket counts and the spans that missed them, in one table so that they agree."""
 
     def __init__(self, spark: SparkSession, root: str):
-        schema = schema_of(t=LONG, span_count=LONG, **_LATE_SPAN, is_late=BooleanType())
+        schema = schema_of(t=LONG, span_count=LONG, **_LATE_SPAN, is_late=FLAG)
         super().__init__(spark, root, schema, ["is_late"])
 
     def counts(self) -> DataFrame:
