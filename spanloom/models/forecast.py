@@ -47,9 +47,7 @@ def forecast_span_rate(log: DataFrame, start: datetime, hours: int = WEEK_HOURS)
         "hostname",
         F.timestamp_micros(F.col("offset") * HOUR_US + epoch_us(start)).alias("hour_start"),
         F.coalesce("span_count", F.lit(0)).alias("actual_count"),
-        (
-            F.col("level") * F.get(F.from_json(F.lit(str(rhythm)), "array<double>"), _week_hour())
-        ).alias("forecast"),
+        (F.col("level") * F.get(F.lit(rhythm), _week_hour())).alias("forecast"),
     )
 
 

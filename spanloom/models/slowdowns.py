@@ -20,8 +20,8 @@ from spanloom.functions.times import HOUR_US, MILLISECOND_US, floor_div
 from spanloom.operators.app_spans import has_failed, valid_app_spans, with_numeric_ids
 from spanloom.operators.services import service_reach
 from spanloom.operators.skew import lookup
+from spanloom.operators.span_graph import keyed_spans
 from spanloom.operators.span_views import attach_topology
-from spanloom.operators.traces import keyed_spans
 from spanloom.operators.trees.self_time import with_self_time
 from spanloom.sources.scratch import stage
 
@@ -168,9 +168,8 @@ def _per_suspect(cells: DataFrame) -> DataFrame:
         'operation', service || ' ' || operation_name,
         'node', nullif(hostname, ''),
         'shard', shard)"""
-    return cells.select("*", F.explode(F.expr(causes)).alias("cause_kind", "cause")).dropna(
-        subset="cause"
-    )
+    repeated = cells.select("*", F.explode(F.expr(causes)).alias("cause_kind", "cause"))
+    return repeated.where("cause IS NOT NULL")
 
 
 def _hourly_series(cells: DataFrame) -> DataFrame:

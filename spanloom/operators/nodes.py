@@ -10,8 +10,8 @@ from spanloom.functions.spans import duration_us, is_query
 from spanloom.functions.times import MINUTE_US, utc_hour
 from spanloom.operators.quantiles import exact_quantiles
 from spanloom.operators.skew import GROUP_ROW_LIMIT
+from spanloom.operators.span_graph import AskParent, keyed_spans, latest_versions, per_trace
 from spanloom.operators.timeline import aggregate_earlier
-from spanloom.operators.traces import AskParent, keyed_spans, latest_versions, per_trace
 from spanloom.sources.scratch import stage
 
 TRAILING_HOURS = 24
@@ -38,6 +38,7 @@ def node_hourly_load(log: DataFrame, topology: DataFrame) -> DataFrame:
         "hostname", F.explode("hours").alias("hour_start")
     )
     history = Window.partitionBy("hostname").orderBy("hour_start")
+    trailing = history.rowsBetween(-TRAILING_HOURS, -1)
     last_active = F.max(F.expr("if(span_count > 0, hour_number, 0)")).over(history)
     return (
         grid.join(counts, ["hostname", "hour_start"], "left")
@@ -47,9 +48,7 @@ def node_hourly_load(log: DataFrame, topology: DataFrame) -> DataFrame:
             "hostname",
             "hour_start",
             "span_count",
-            F.avg("span_count").over(history.rowsBetween(-TRAILING_HOURS, -1)).alias(
-                "trailing_mean"
-            ),
+            F.avg("span_count").over(trailing).alias("trailing_mean"),
             (F.col("hour_number") - last_active).alias("silent_hours"),
         )
     )

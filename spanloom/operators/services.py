@@ -14,7 +14,7 @@ from spanloom.functions.text import ascii_lower
 from spanloom.operators.app_spans import ID_COLUMNS, has_failed
 from spanloom.operators.in_task import Columns, codes, group_numbers, map_whole_groups
 from spanloom.operators.skew import GROUP_ROW_LIMIT, lookup, split_oversized
-from spanloom.operators.traces import PARENT_KEY, SPAN_KEY
+from spanloom.operators.span_graph import PARENT_KEY, SPAN_KEY
 from spanloom.sources.scratch import stage, stage_measured
 
 _SERVICE_PAIR = ["upstream_service", "downstream_service"]

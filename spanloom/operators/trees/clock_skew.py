@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spanloom.functions.ids import span_id_from_key
 from spanloom.operators.in_task import Columns, codes
 from spanloom.operators.skew import GROUP_ROW_LIMIT
-from spanloom.operators.traces import join_parents
+from spanloom.operators.span_graph import join_parents
 from spanloom.operators.trees.forest import Forest
 from spanloom.operators.trees.traversal import climb, measure_trees
 from spanloom.sources.scratch import stage

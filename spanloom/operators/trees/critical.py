@@ -19,10 +19,10 @@ from spanloom.functions.spans import busy_us
 from spanloom.functions.times import SECOND_US
 from spanloom.operators.in_task import Columns
 from spanloom.operators.skew import GROUP_ROW_LIMIT, lookup
+from spanloom.operators.span_graph import PARENT_KEY, SPAN_KEY, clipped_children
 from spanloom.operators.timeline import join_next
-from spanloom.operators.traces import PARENT_KEY, SPAN_KEY, clipped_children
 from spanloom.operators.trees.forest import Forest
-from spanloom.operators.trees.traversal import climb, measure_trees
+from spanloom.operators.trees.traversal import climb, double_jumps, measure_trees
 from spanloom.sources.scratch import stage
 
 _MARKS = (
@@ -133,7 +133,4 @@ def _choose_with_joins(children: DataFrame) -> DataFrame:
         if reached.isEmpty():
             return lookup(children, chosen, SPAN_KEY, "left_semi")
         chosen = chosen.unionByName(reached)
-        onward = jumps.selectExpr("trace_id", "span_key AS target", "target AS beyond")
-        jumps = stage(
-            lookup(jumps, onward, ["trace_id", "target"]).selectExpr(*SPAN_KEY, "beyond AS target")
-        )
+        jumps = double_jumps(jumps)

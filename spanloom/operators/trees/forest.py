@@ -76,9 +76,8 @@ class Forest:
         yield above, paths
         for rows in self.levels[1:]:
             inherited = paths.take(np.searchsorted(above, self.parent[rows]))
-            above, paths = rows, pc.binary_join_element_wise(
-                inherited, labels.take(rows), separator
-            )
+            paths = pc.binary_join_element_wise(inherited, labels.take(rows), separator)
+            above = rows
             yield rows, paths
 
     def _find_parents(self) -> np.ndarray:

@@ -13,8 +13,8 @@ from spanloom.functions.spans import busy_us
 from spanloom.functions.times import SECOND_US
 from spanloom.operators.in_task import Columns
 from spanloom.operators.skew import GROUP_ROW_LIMIT, lookup
+from spanloom.operators.span_graph import PARENT_KEY, SPAN_KEY, clipped_children, keyed_spans
 from spanloom.operators.timeline import aggregate_earlier
-from spanloom.operators.traces import PARENT_KEY, SPAN_KEY, clipped_children, keyed_spans
 from spanloom.operators.trees.forest import Forest
 from spanloom.operators.trees.traversal import map_forests, split_traces
 

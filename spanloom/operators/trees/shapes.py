@@ -20,7 +20,7 @@ from spanloom.functions.ids import span_id_from_key
 from spanloom.functions.spans import duration_us
 from spanloom.operators.in_task import Columns, codes
 from spanloom.operators.skew import GROUP_ROW_LIMIT, lookup
-from spanloom.operators.traces import PARENT_KEY, SPAN_KEY
+from spanloom.operators.span_graph import PARENT_KEY, SPAN_KEY
 from spanloom.operators.trees.forest import Forest
 from spanloom.operators.trees.traversal import measure_trees
 from spanloom.sources.scratch import stage, stage_measured

@@ -14,9 +14,10 @@ from spanloom.functions.ids import span_id_from_key
 from spanloom.functions.spans import busy_us, is_query
 from spanloom.operators.in_task import Columns, codes
 from spanloom.operators.skew import GROUP_ROW_LIMIT, lookup
-from spanloom.operators.traces import SPAN_KEY
+from spanloom.operators.span_graph import SPAN_KEY
 from spanloom.operators.trees.forest import Forest
-from spanloom.operators.trees.traversal import climb, measure_trees
+from spanloom.operators.trees.traversal import double_jumps, measure_trees
+from spanloom.sources.scratch import stage
 
 _TOTALS = (
     "trace_id string, span_key long, span_count long, host_count long, height int, "
@@ -72,27 +73,37 @@ def _distinct_hosts_below(forest: Forest) -> np.ndarray:
 
 
 def _total_with_joins(spans: DataFrame) -> DataFrame:
-    """Total the work directly under each query per host, then pass it to the queries above."""
+    """Pass totals per host up the tree, over a distance that doubles.
+
+    Before pass k a span's totals cover 2^k levels. It then receives the totals of the spans exactly
+    2^k levels below it, so no span is ever paired with each of its ancestors.
+    """
+    combined = [
+        F.sum("span_count").alias("span_count"),
+        F.max("deepest").alias("deepest"),
+        F.min("depth").alias("depth"),
+        F.sum("leaf_time_us").alias("leaf_time_us"),
+        F.max("last_finish_us").alias("last_finish_us"),
+    ]
     parents = spans.selectExpr("trace_id", "parent_key AS span_key", "true AS is_parent").distinct()
-    enclosing = F.array_compact(F.array(F.when(is_query(), F.struct("span_key", "depth"))))
-    direct = (
-        lookup(climb(spans, trail=enclosing), parents, SPAN_KEY, "left")
-        .groupBy("trace_id", "trail", "hostname")
-        .agg(
-            F.count("*").alias("span_count"),
-            F.max("depth").alias("deepest"),
-            F.sum(F.when(F.col("is_parent"), 0).otherwise(busy_us())).alias("leaf_time_us"),
-            F.max("finish_time_us").alias("last_finish_us"),
-        )
+    totals = lookup(spans, parents, SPAN_KEY, "left").select(
+        *SPAN_KEY,
+        "hostname",
+        F.lit(1).alias("span_count"),
+        F.col("depth").alias("deepest"),
+        "depth",
+        F.when(F.col("is_parent"), 0).otherwise(busy_us()).alias("leaf_time_us"),
+        F.col("finish_time_us").alias("last_finish_us"),
     )
+    jumps = spans.where("depth > 0").selectExpr(*SPAN_KEY, "parent_key AS target")
+    while not jumps.isEmpty():
+        raised = lookup(totals, jumps, SPAN_KEY).withColumn("span_key", F.col("target"))
+        both = totals.unionByName(raised.drop("target"))
+        totals = stage(both.groupBy(*SPAN_KEY, "hostname").agg(*combined))
+        jumps = double_jumps(jumps)
     return (
-        direct.select("*", F.inline("trail"))
+        lookup(totals, spans.where(is_query()), SPAN_KEY, "left_semi")
         .groupBy(*SPAN_KEY)
-        .agg(
-            F.sum("span_count").alias("span_count"),
-            F.count_distinct("hostname").alias("host_count"),
-            F.expr("max(deepest - depth) AS height"),
-            F.sum("leaf_time_us").alias("leaf_time_us"),
-            F.max("last_finish_us").alias("last_finish_us"),
-        )
+        .agg(*combined, F.count("*").alias("host_count"))
+        .withColumn("height", F.expr("deepest - depth"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spanloom.operators.in_task import Columns, map_whole_groups
 from spanloom.operators.skew import broadcast_if_small, lookup, split_oversized, union_all
-from spanloom.operators.traces import keyed_spans, latest_versions, version_order
+from spanloom.operators.span_graph import SPAN_KEY, keyed_spans, latest_versions, version_order
 from spanloom.operators.trees.forest import Forest
 from spanloom.sources.scratch import stage, stage_measured
 
@@ -104,6 +104,13 @@ def climb(spans: DataFrame, trail: Column | None = None) -> DataFrame:
             settled = [stage(lookup(union_all(settled), targets, target, "left_semi"))]
 
 
+def double_jumps(jumps: DataFrame) -> DataFrame:
+    """From spans that point to a ``target``, stage those that point to their target's target."""
+    onward = jumps.selectExpr("trace_id", "span_key AS target", "target AS beyond")
+    doubled = lookup(jumps, onward, ["trace_id", "target"])
+    return stage(doubled.selectExpr(*SPAN_KEY, "beyond AS target"))
+
+
 def _isolate_cycles(climbed: DataFrame) -> DataFrame:
     """Make each span without a root a cycle of its own, so that together they form no hot group."""
     return climbed.withColumns(

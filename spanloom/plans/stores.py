@@ -13,12 +13,16 @@ from spanloom.incremental import trace_bounds
 from spanloom.incremental.root_index import RootIndex
 from spanloom.operators.skew import union_all
 from spanloom.plans.defaults import NOW
+from spanloom.session import setting
 from spanloom.sources import app_span_store, node_logs, span_store
 from spanloom.sources.readers import Inputs
 from spanloom.sources.scratch import new_folder
 from spanloom.sources.tables import Load
 from spanloom.sources.trace_store import set_up_store
 
+LEAST_FLUSHES = 24
+MOST_ROWS_PER_FLUSH = 100_000
+
 
 def setup_trace_store(
     spark: SparkSession,
@@ -68,14 +72,16 @@ def store_span_log(
     )
 
 
-def compact_span_log(
-    spark: SparkSession, data_dir: str, store: str | None = None, files_per_task: int = 2
-) -> DataFrame:
-    """Land the span log in small unsorted files, compact them, and compare before and after."""
+def compact_span_log(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Land the span log in small unsorted files, compact them, and compare before and after.
+
+    The files are what a node's frequent flushes leave behind: spans in order of arrival.
+    """
     table = span_store.span_store(spark, store or new_folder(spark, "span-store"))
     log = span_store.with_finish_month(Inputs(spark, data_dir).span_log)
-    flushes = files_per_task * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table.append(log.repartition(flushes))
+    flush_rows = min(log.count() // LEAST_FLUSHES + 1, MOST_ROWS_PER_FLUSH)
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", str(flush_rows)):
+        table.append(log)
 
     keys = ["finish_date", "hostname"]
     before = table.read().groupBy(*keys).agg(F.count("*").alias("rows_before"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from spanloom.sources.files import Files
-from spanloom.sources.schemas import TEXT, require_schema
+from spanloom.sources.schemas import TEXT, SchemaMismatch, require_schema
 
 _WRITE_COLUMN = "write"
 
@@ -44,11 +44,13 @@ class Version:
 
     ``folders`` maps each live folder, oldest first, to the number of writes merged into it.
     ``loads`` maps each source to the number of its last applied load.
+    ``columns`` is the schema that the store was created with, if it has one.
     """
 
     number: int = 0
     folders: dict[str, int] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
+    columns: str = ""
 
     def has_applied(self, load: Load | None) -> bool:
         return load is not None and self.loads.get(load.source, -1) >= load.number
@@ -57,11 +59,11 @@ class Version:
 class VersionedFolder:
     """A location that publishes its subfolders through numbered version files."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, columns: str = ""):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.files = Files(spark, self.root)
-        self._version = Version()
+        self._version = Version(columns=columns)
 
     def current(self) -> Version:
         """The latest version, found in logarithmically many probes and without a listing."""
@@ -72,7 +74,10 @@ class VersionedFolder:
             else:
                 step //= 2
         if number != self._version.number:
-            self._version = Version(**json.loads(self.files.read_text(self._version_file(number))))
+            found = Version(**json.loads(self.files.read_text(self._version_file(number))))
+            if found.columns != self._version.columns:
+                raise SchemaMismatch(f"{self.root} is a different kind of store: {found.columns}")
+            self._version = found
         return self._version
 
     def draft(self) -> str:
@@ -88,7 +93,7 @@ class VersionedFolder:
                 raise ConcurrentChange(f"{self.root} was rewritten by another job")
             kept = {name: writes for name, writes in base.folders.items() if name not in drop}
             loads = {**base.loads, load.source: load.number} if load else base.loads
-            version = Version(base.number + 1, {**kept, **add}, loads)
+            version = Version(base.number + 1, {**kept, **add}, loads, base.columns)
             path = self._version_file(version.number)
             try:
                 self.files.create_text(path, json.dumps(asdict(version)))
@@ -118,7 +123,7 @@ class Table(VersionedFolder):
     def __init__(
         self, spark: SparkSession, root: str, schema: StructType, partition_by: Sequence[str] = ()
     ):
-        super().__init__(spark, root)
+        super().__init__(spark, root, schema.simpleString())
         self.schema = schema
         self.partition_by = list(partition_by)
 
@@ -142,7 +147,7 @@ class Table(VersionedFolder):
         return by_value
 
     def create(self) -> None:
-        """Create the table, empty, unless it exists."""
+        """Record the table and its schema, without rows, unless it exists."""
         if not self.current().number:
             self.publish({})
 

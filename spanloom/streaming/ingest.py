@@ -54,9 +54,8 @@ def stream_app_span_upsert(
 
     Revisions are ranked by their content, so the order of arrival does not matter.
     """
-    current, rejected = current_app_spans(raw.sparkSession, root), quarantine(
-        raw.sparkSession, root
-    )
+    current = current_app_spans(raw.sparkSession, root)
+    rejected = quarantine(raw.sparkSession, root)
 
     def write(batch: DataFrame, load: Load) -> None:
         rejected.append(rejected_app_spans(batch), load)

@@ -85,13 +85,8 @@ def stream_link_queries(
     now: datetime | None = None,
 ) -> StreamingQuery:
     """Keep ``links`` current. A better match replaces an earlier one, whenever it arrives."""
-    arrivals = (
-        query_spans(spans)
-        .select(*_SPAN)
-        .unionByName(
-            query_events.where(is_ending()).select(_ENDINGS.names), allowMissingColumns=True
-        )
-    )
+    endings = query_events.where(is_ending()).select(_ENDINGS.names)
+    arrivals = query_spans(spans).select(*_SPAN).unionByName(endings, allowMissingColumns=True)
     return for_each_batch(
         arrivals, lambda batch, load: links.merge(batch, load, now), checkpoint, flush_ms
     )

@@ -28,11 +28,11 @@ _LATE_SPAN = {"trace_id": TEXT, "span_id": SPAN_ID, "hostname": TEXT, "start_tim
 
 def span_rate_table(spark: SparkSession, root: str) -> MergeTable:
     """The current count of every time bucket."""
-    return MergeTable(
-        spark, root, SPAN_RATE, lambda rows: rows.groupBy("t").agg(
-            F.sum("span_count").alias("span_count")
-        )
-    )
+    return MergeTable(spark, root, SPAN_RATE, _add_up)
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("t").agg(F.sum("span_count").alias("span_count"))
 
 
 def stream_span_rate(
@@ -43,11 +43,11 @@ def stream_span_rate(
     step_s: int = RATE_STEP_SECONDS,
 ) -> StreamingQuery:
     """Add each batch's counts to the table. No span is too late, and no state grows in memory."""
-    return for_each_batch(
-        spans, lambda batch, load: table.upsert(
-            span_rate(batch, step_s), load
-        ), checkpoint, flush_ms
-    )
+
+    def write(batch: DataFrame, load: Load) -> None:
+        table.upsert(span_rate(batch, step_s), load)
+
+    return for_each_batch(spans, write, checkpoint, flush_ms)
 
 
 class FinalSpanRate(Table):
@@ -67,11 +67,8 @@ class FinalSpanRate(Table):
 
     def report(self) -> DataFrame:
         """Per closed bucket, the spans that were counted and those that came too late."""
-        return self.read().groupBy("t").agg(
-            F.expr(
-                "coalesce(sum(span_count), 0) AS span_count"
-            ), F.count_if("is_late").alias("late_count")
-        )
+        counted = F.expr("coalesce(sum(span_count), 0) AS span_count")
+        return self.read().groupBy("t").agg(counted, F.count_if("is_late").alias("late_count"))
 
 
 def stream_span_rate_watermarked(

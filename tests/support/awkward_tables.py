@@ -147,9 +147,8 @@ def _app_span(random: Random) -> dict:
 
 
 def _request(random: Random, number: int) -> dict:
-    version, flags = random.choice(["00", "00", "01", "ff"]), random.choice(
-        ["00", "01", "0a", "0b"]
-    )
+    version = random.choice(["00", "00", "01", "ff"])
+    flags = random.choice(["00", "01", "0a", "0b"])
     header = f"{version}-{random.randrange(30):032x}-{random.choice(SPAN_IDS):016x}-{flags}"
     damaged = [
         None,

@@ -77,11 +77,8 @@ def test_scored_outcomes_do_not_leak_into_predictions(spark, sample_dir):
             f"if(start_time_us < {SPLIT_US}, finish_time_us, 2 * finish_time_us - start_time_us)"
         ),
     )
-    failing = inputs.query_log.withColumn(
-        "type", F.expr(
-            f"if(type = 2 AND unix_micros(event_time) > {SPLIT_US + 3 * DAY_US}, 4, type)"
-        )
-    )
+    is_later = f"unix_micros(event_time) > {SPLIT_US + 3 * DAY_US}"
+    failing = inputs.query_log.withColumn("type", F.expr(f"if(type = 2 AND {is_later}, 4, type)"))
 
     def predictions(log, query_log) -> list[float]:
         durations = query_predictions.predict_query_duration(log, TRAIN_BEFORE).drop("actual_ms")

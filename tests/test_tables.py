@@ -73,6 +73,12 @@ def test_rows_of_another_schema_are_refused(spark, open_table):
         open_table().append(spark.range(1).selectExpr("int(id) AS id"))
 
 
+def test_a_store_cannot_be_opened_as_another_kind(spark, open_table, tmp_path):
+    open_table().create()
+    with pytest.raises(SchemaMismatch, match="different kind of store"):
+        Table(spark, str(tmp_path), schema_of(other=LONG)).truncate()
+
+
 def test_reset_creates_or_empties_a_table_like_another(spark, open_table, tmp_path):
     for _ in range(2):
         copy = reset_table(spark, str(tmp_path / "copy"), like=open_table())

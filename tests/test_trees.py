@@ -91,13 +91,8 @@ def test_shapes_differ_by_grouping_but_not_by_sibling_order(spark, tree_limit):
                 for i, leaf in enumerate(leaves)
             ]
     shapes = trees.trace_shapes(frame(spark, "span_log", log), tree_limit)
-    assert_same_rows(
-        shapes.select("example_trace_id", "tree_count"), [
-            (trace(1), 2),
-            (trace(3), 1),
-            (trace(4), 1),
-        ]
-    )
+    expected = [(trace(1), 2), (trace(3), 1), (trace(4), 1)]
+    assert_same_rows(shapes.select("example_trace_id", "tree_count"), expected)
 
 
 def test_critical_path_skips_work_that_overlaps_a_later_sibling(spark):
