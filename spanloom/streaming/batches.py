@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,9 @@ FLUSH_INTERVAL_MS = 7500
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
+# PySpark sets up its callbacks on first use, which is not safe from several threads at once.
+_REGISTERING = threading.Lock()
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -39,10 +43,6 @@ def for_each_batch(
         if flush_ms is None
         else {"processingTime": f"{flush_ms} milliseconds"}
     )
-    return (
-        stream.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    with _REGISTERING:
+        writer = stream.writeStream.foreachBatch(handle)
+    return writer.trigger(**trigger).start(outputMode=output_mode, checkpointLocation=checkpoint)

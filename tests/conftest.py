@@ -12,7 +12,15 @@ from pyspark.sql import SparkSession
 
 from spanloom.session import build_session, setting
 from spanloom.sources.scratch import scratch_scope
-from tests.support import awkward_tables
+from tests.support import awkward_tables, parallel
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    if not pyfuncitem.get_closest_marker("in_parallel"):
+        return None
+    parallel.finish_case(pyfuncitem)
+    return True
 
 
 @pytest.fixture(scope="session")

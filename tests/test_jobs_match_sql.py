@@ -24,20 +24,28 @@ def assert_matches_sql(spark, name: str, data_dir: str) -> int:
     return len(result)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return rows.write_tables(tmp_path_factory.mktemp("empty"), topology=[rows.node("a", 1)])
+
+
+@pytest.mark.in_parallel
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_on_awkward_tables(spark, awkward_dir, name):
     assert assert_matches_sql(spark, name, awkward_dir) > 0
 
 
+@pytest.mark.in_parallel
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_sample_tables(spark, as_if_large, sample_dir, name):
+def test_on_sample_tables_as_if_they_were_large(spark, sample_dir, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_matches_sql(spark, name, sample_dir("sf0.001"))
 
 
+@pytest.mark.in_parallel
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, tmp_path, name):
-    data_dir = rows.write_tables(tmp_path, topology=[rows.node("a", 1)])
+def test_on_empty_tables(spark, empty_dir, name):
     if sql_of(name):
-        assert_matches_sql(spark, name, data_dir)
+        assert_matches_sql(spark, name, empty_dir)
     else:
-        assert not any(any(row) for row in JOBS[name](spark, data_dir).collect())
+        assert not any(any(row) for row in JOBS[name](spark, empty_dir).collect())

@@ -31,6 +31,7 @@ def area_under_roc(scored: pd.DataFrame) -> float:
     return (rank_sum - failures * (failures + 1) / 2) / failures / (len(scored) - failures)
 
 
+@pytest.mark.in_parallel
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_durations_beat_the_training_median(spark, sample_dir, scale):
     examples = f"""
@@ -49,6 +50,7 @@ def test_durations_beat_the_training_median(spark, sample_dir, scale):
     assert error <= 0.6 * baseline
 
 
+@pytest.mark.in_parallel
 @pytest.mark.parametrize(("scale", "least_area"), [("sf0.01", 0.65), ("sf0.1", 0.75)])
 def test_risk_separates_failures(spark, sample_dir, scale, least_area):
     folder = sample_dir(scale)
@@ -114,6 +116,7 @@ def test_models_give_finite_answers_on_awkward_tables(spark, awkward_dir):
         assert len(answers) and np.isfinite(answers).all() and (answers >= 0).all()
 
 
+@pytest.mark.in_parallel
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
 def test_classes_explain_most_of_the_spread(spark, sample_dir, scale):
     classified = learning.cluster_traces(spark, sample_dir(scale))

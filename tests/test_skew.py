@@ -199,6 +199,7 @@ def test_whole_groups_never_splits_a_group_or_loses_a_row():
     assert set(Counter(key for chunk in chunks for key in set(chunk)).values()) == {1}
 
 
+@pytest.mark.in_parallel
 @pytest.mark.parametrize(
     ("table", "job"),
     [

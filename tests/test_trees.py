@@ -64,6 +64,7 @@ def odd_forest() -> list[dict]:
     return random.sample(log, len(log))
 
 
+@pytest.mark.in_parallel
 @pytest.mark.parametrize("route", ROUTES)
 @pytest.mark.parametrize("measure", trees.__all__)
 def test_matches_brute_force(spark, measure, route):
