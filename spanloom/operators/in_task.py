@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -21,34 +22,57 @@ cloudpickle.register_pickle_by_value(spanloom)
 _CHUNK_ROWS = 50_000
 
 Columns = Mapping[str, Any]
+Work = Callable[[pa.RecordBatch], Iterable[Columns]]
+Batches = Iterable[pa.RecordBatch]
 
 
 def map_whole_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    work: Callable[[pa.RecordBatch], Iterable[Columns]],
-    schema: str,
-    order: Sequence[str] = (),
+    rows: DataFrame, keys: Sequence[str], work: Work, schema: str, order: Sequence[str] = ()
 ) -> DataFrame:
     """Call ``work`` on chunks of whole groups, and gather the columns that it yields.
 
     The ``keys`` must not be null, and their groups known to be small. Each group is sorted by
     ``order``. A chunk holds thousands of groups, which avoids ``applyInArrow``'s cost per group.
     """
+    grouped = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return _map_chunks(grouped, partial(whole_groups, keys=keys), work, schema)
+
+
+def map_sorted_runs(
+    rows: DataFrame, order: Sequence[str], run_rows: int, work: Work, schema: str
+) -> DataFrame:
+    """Call ``work`` on runs of at most ``run_rows`` rows that are neighbours in ``order``."""
+    return _map_chunks(rows.orderBy(*order), partial(runs, run_rows=run_rows), work, schema)
+
+
+def _map_chunks(
+    rows: DataFrame, recut: Callable[[Batches], Batches], work: Work, schema: str
+) -> DataFrame:
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in whole_groups(batches, keys):
+    def run(batches: Batches) -> Batches:
+        for chunk in recut(batches):
             for columns in work(chunk):
                 yield pa.RecordBatch.from_pydict(dict(columns), schema=arrow_schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, spark_schema)
+    return rows.mapInArrow(run, spark_schema)
+
+
+def runs(batches: Batches, run_rows: int) -> Batches:
+    """Recut batches to ``run_rows`` rows each; the last may have fewer."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        while sum(map(len, held)) >= run_rows:
+            chunk = pa.concat_batches(held)
+            yield chunk.slice(0, run_rows)
+            held = [chunk.slice(run_rows)]
+    if sum(map(len, held)):
+        yield pa.concat_batches(held)
 
 
-def whole_groups(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str], chunk_rows: int = _CHUNK_ROWS
-) -> Iterator[pa.RecordBatch]:
+def whole_groups(batches: Batches, keys: Sequence[str], chunk_rows: int = _CHUNK_ROWS) -> Batches:
     """Recut batches that are sorted by ``keys`` so that no group is split between two."""
     held: list[pa.RecordBatch] = []
     for batch in batches:

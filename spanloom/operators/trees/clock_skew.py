@@ -12,8 +12,9 @@ from spanloom.functions.ids import span_id_from_key
 from spanloom.operators.in_task import Columns, codes
 from spanloom.operators.skew import GROUP_ROW_LIMIT
 from spanloom.operators.span_graph import join_parents
+from spanloom.operators.trees.ancestors import climb
 from spanloom.operators.trees.forest import Forest
-from spanloom.operators.trees.traversal import climb, measure_trees
+from spanloom.operators.trees.traversal import measure_trees
 from spanloom.sources.scratch import stage
 
 _SHIFTS = "trace_id string, span_key long, start_time_us long, finish_time_us long, shift_us long"

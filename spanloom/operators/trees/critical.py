@@ -21,8 +21,9 @@ from spanloom.operators.in_task import Columns
 from spanloom.operators.skew import GROUP_ROW_LIMIT, lookup
 from spanloom.operators.span_graph import PARENT_KEY, SPAN_KEY, clipped_children
 from spanloom.operators.timeline import join_next
+from spanloom.operators.trees.ancestors import climb, double_jumps
 from spanloom.operators.trees.forest import Forest
-from spanloom.operators.trees.traversal import climb, double_jumps, measure_trees
+from spanloom.operators.trees.traversal import measure_trees
 from spanloom.sources.scratch import stage
 
 _MARKS = (

@@ -15,8 +15,9 @@ from spanloom.functions.spans import busy_us
 from spanloom.operators.in_task import Columns
 from spanloom.operators.skew import GROUP_ROW_LIMIT, lookup
 from spanloom.operators.span_graph import SPAN_KEY
+from spanloom.operators.trees.ancestors import climb
 from spanloom.operators.trees.forest import Forest
-from spanloom.operators.trees.traversal import TREE_KEY, climb, measure_trees
+from spanloom.operators.trees.traversal import TREE_KEY, measure_trees
 
 PATH_SEPARATOR = "/"
 STACK_SEPARATOR = ";"

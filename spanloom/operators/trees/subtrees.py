@@ -15,8 +15,9 @@ from spanloom.functions.spans import busy_us, is_query
 from spanloom.operators.in_task import Columns, codes
 from spanloom.operators.skew import GROUP_ROW_LIMIT, lookup
 from spanloom.operators.span_graph import SPAN_KEY
+from spanloom.operators.trees.ancestors import double_jumps
 from spanloom.operators.trees.forest import Forest
-from spanloom.operators.trees.traversal import double_jumps, measure_trees
+from spanloom.operators.trees.traversal import measure_trees
 from spanloom.sources.scratch import stage
 
 _TOTALS = (

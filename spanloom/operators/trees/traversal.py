@@ -4,20 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.operators.in_task import Columns, map_whole_groups
-from spanloom.operators.skew import broadcast_if_small, lookup, split_oversized, union_all
-from spanloom.operators.span_graph import SPAN_KEY, keyed_spans, latest_versions, version_order
+from spanloom.operators.skew import split_oversized, union_all
+from spanloom.operators.span_graph import keyed_spans, latest_versions, version_order
+from spanloom.operators.trees.ancestors import find_roots
 from spanloom.operators.trees.forest import Forest
-from spanloom.sources.scratch import stage, stage_measured
+from spanloom.sources.scratch import stage
 
 TREE_KEY = ["trace_id", "root_key"]
 
-# When a pass leaves fewer than one span in this many unfinished, they are a few deep trees.
-_STRAGGLER_RATIO = 5
-
 ForestMeasure = Callable[[Forest], Iterable[Columns]]
 
 
@@ -37,7 +35,8 @@ def measure_trees(
     ordinary, oversized = split_traces(keyed_spans(log), tree_limit)
     parts = [map_forests(ordinary, ["trace_id"], in_task, schema)]
     if oversized is not None:
-        trees, giants = split_oversized(_isolate_cycles(climb(oversized)), TREE_KEY, tree_limit)
+        rooted = _isolate_cycles(find_roots(oversized, tree_limit))
+        trees, giants = split_oversized(rooted, TREE_KEY, tree_limit)
         parts.append(map_forests(trees, TREE_KEY, in_task, schema))
         if giants is not None:
             parts.append(with_joins(stage(giants)).select(parts[0].columns))
@@ -58,59 +57,6 @@ def map_forests(
     return map_whole_groups(spans, keys, lambda chunk: measure(Forest(chunk)), schema, order)
 
 
-def climb(spans: DataFrame, trail: Column | None = None) -> DataFrame:
-    """Add each distinct span's ``root_key`` and ``depth``; the root is null in or below a cycle.
-
-    If ``trail`` gives each span an array, the column ``trail`` joins those of all spans from the
-    root down. In each pass a span takes over the progress of the ancestor it has reached, which
-    doubles the distance covered. The highest unfinished span of any tree finishes in every pass,
-    so a pass that finishes none has only cycles left.
-    """
-    progress = {"root_key": F.col("span_key"), "depth": F.lit(0), "_next": F.col("parent_key")}
-    advance = {
-        "root_key": F.coalesce("_above.root_key", "root_key"),
-        "depth": F.expr("depth + coalesce(_above.depth + 1, 0)"),
-        "_next": F.col("_above._next"),
-    }
-    if trail is not None:
-        progress["trail"] = trail
-        advance["trail"] = F.coalesce(F.concat("_above.trail", "trail"), "trail")
-
-    def as_ancestors(rows: DataFrame) -> DataFrame:
-        return rows.select(
-            "trace_id", F.col("span_key").alias("_next"), F.struct(*progress).alias("_above")
-        )
-
-    target = ["trace_id", "_next"]
-    finished: list[DataFrame] = []
-    settled: list[DataFrame] = []
-    latest = spans.withColumns(progress)
-    while True:
-        ancestors = union_all([*settled, as_ancestors(latest)])
-        climbing = lookup(latest.where("_next IS NOT NULL"), ancestors, target, "left")
-        finished.append(latest.where("_next IS NULL"))
-        settled.append(as_ancestors(finished[-1]))
-        latest, counts = stage_measured(
-            climbing.withColumns(advance).drop("_above"),
-            climbed=F.count("*"),
-            unfinished=F.count("_next"),
-        )
-        if counts["unfinished"] in (0, counts["climbed"]):
-            root = F.when(F.col("_next").isNull(), F.col("root_key"))
-            return union_all([*finished, latest]).withColumn("root_key", root).drop("_next")
-        if counts["unfinished"] * _STRAGGLER_RATIO < counts["climbed"]:
-            # Later targets are copied from the present ones, so other finished spans can go.
-            targets = broadcast_if_small(latest.select(target).distinct())
-            settled = [stage(lookup(union_all(settled), targets, target, "left_semi"))]
-
-
-def double_jumps(jumps: DataFrame) -> DataFrame:
-    """From spans that point to a ``target``, stage those that point to their target's target."""
-    onward = jumps.selectExpr("trace_id", "span_key AS target", "target AS beyond")
-    doubled = lookup(jumps, onward, ["trace_id", "target"])
-    return stage(doubled.selectExpr(*SPAN_KEY, "beyond AS target"))
-
-
 def _isolate_cycles(climbed: DataFrame) -> DataFrame:
     """Make each span without a root a cycle of its own, so that together they form no hot group."""
     return climbed.withColumns(

@@ -4,8 +4,12 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from spanloom.functions.ids import span_id_from_key
 from spanloom.operators import trees
+from spanloom.operators.span_graph import keyed_spans, latest_versions
+from spanloom.operators.trees.ancestors import find_roots
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, plain_rows
 from tests.support.plans import shuffles
@@ -73,6 +77,20 @@ def test_matches_brute_force(spark, measure, route):
     assert_same_rows(actual, getattr(brute_force, measure)(brute_force.nodes_of(log)))
 
 
+@pytest.mark.in_parallel
+@pytest.mark.parametrize("run_rows", [1, 3, 10_000])
+def test_roots_do_not_depend_on_where_runs_are_cut(spark, run_rows):
+    log = odd_forest()
+    spans = latest_versions(keyed_spans(frame(spark, "span_log", log)))
+    found = find_roots(spans, run_rows).select(
+        "trace_id",
+        span_id_from_key("span_key"),
+        span_id_from_key("root_key"),
+        F.expr("if(root_key IS NULL, NULL, depth)"),
+    )
+    assert_same_rows(found, [row[:4] for row in brute_force.span_tree(brute_force.nodes_of(log))])
+
+
 def test_shapes_of_sample_traces_match_brute_force(spark, sample_dir):
     path = f"{sample_dir('sf0.01')}/span_log.parquet"
     nodes = brute_force.nodes_of(pq.read_table(path).drop_columns("attribute").to_pylist())
