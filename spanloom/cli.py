@@ -74,6 +74,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     name, output, show = (options.pop(key, None) for key in ("command", "output", "show"))
     logging.basicConfig(format="%(message)s")
     logger.setLevel(logging.DEBUG if options.pop("verbose") else logging.INFO)
+    if "store" in options and not options["store"]:
+        logger.warning("no --store given: what %s stores is discarded when it ends", name)
     try:
         spark = SparkSession.getActiveSession() or build_session(f"spanloom {name}")
         with scratch_scope(spark):

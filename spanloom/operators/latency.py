@@ -43,22 +43,31 @@ def operation_latency(log: DataFrame) -> DataFrame:
     )
 
 
-def approx_latency_quantiles(log: DataFrame, accuracy: int = 2000) -> DataFrame:
+def approx_latency_quantiles(log: DataFrame, sketch_size: int = 2000) -> DataFrame:
     """Duration percentiles per operation and day, and per operation with a null day, in one pass.
 
-    An estimate's rank is off by at most 1 / ``accuracy`` of the group.
+    Each day gets a KLL sketch, and the overall figures merge those. At the default size an
+    estimate's rank is within about 0.15% of the group, and may differ that much between runs.
     """
     keys = ["operation_name", "finish_date"]
-    fractions = [percent / 100 for percent in PERCENTILES.values()]
-    estimates = F.percentile_approx("duration_us", fractions, accuracy)
-    return (
+    sketches = (
         _forward_spans(log)
-        .groupingSets([keys, keys[:1]], *keys)
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("span_count"),
-            *[estimates[index].alias(name) for index, name in enumerate(PERCENTILES)],
+            F.kll_sketch_agg_bigint("duration_us", sketch_size).alias("sketch"),
+        )
+        .groupingSets([keys, keys[:1]], *keys)
+        .agg(
+            F.sum("span_count").alias("span_count"),
+            F.kll_merge_agg_bigint("sketch", sketch_size).alias("sketch"),
         )
     )
+    estimates = [
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)).alias(name)
+        for name, percent in PERCENTILES.items()
+    ]
+    return sketches.select(*keys, "span_count", *estimates)
 
 
 def _forward_spans(log: DataFrame) -> DataFrame:

@@ -9,46 +9,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.functions.ids import span_id_to_key
 from spanloom.functions.text import ascii_lower
 from spanloom.operators.app_spans import ID_COLUMNS, has_failed
 from spanloom.operators.in_task import Columns, codes, group_numbers, map_whole_groups
 from spanloom.operators.skew import GROUP_ROW_LIMIT, lookup, split_oversized
-from spanloom.operators.span_graph import PARENT_KEY, SPAN_KEY
+from spanloom.operators.span_graph import SPAN_KEY, AskParent, per_trace, with_keys
 from spanloom.sources.scratch import stage, stage_measured
 
+_CALL = ["parent_service", "child_service"]
 _SERVICE_PAIR = ["upstream_service", "downstream_service"]
 _REACH = "upstream_service string, downstream_service string, min_steps int, trace_count long"
 
 
-def service_dependencies(unified: DataFrame) -> DataFrame:
+def service_dependencies(unified: DataFrame, trace_limit: int = GROUP_ROW_LIMIT) -> DataFrame:
     """Calls, failed calls and traces for each service that directly calls another.
 
     ``unified`` holds application and database spans in one model. Repeated rows count once.
     """
-    callers = unified.select(
-        "trace_id",
-        span_id_to_key("span_id").alias("parent_key"),
-        F.col("service_name").alias("parent_service"),
-    ).distinct()
-    callees = unified.where("parent_span_id <> 0").select(
-        "trace_id",
-        span_id_to_key("span_id").alias("span_key"),
-        span_id_to_key("parent_span_id").alias("parent_key"),
-        F.col("service_name").alias("child_service"),
-        "failed",
+    spans = with_keys(unified).select(*SPAN_KEY, "parent_key", "service_name", "failed")
+    return (
+        per_trace(spans, _calls_per_trace, trace_limit)
+        .groupBy(*_CALL)
+        .agg(
+            F.sum("call_count").alias("call_count"),
+            F.sum("failed_count").alias("failed_count"),
+            F.count("*").alias("trace_count"),
+        )
     )
-    services = ["parent_service", "child_service"]
-    calls = (
-        lookup(callees, callers, PARENT_KEY)
+
+
+def _calls_per_trace(spans: DataFrame, ask_parent: AskParent) -> DataFrame:
+    """Rows that share a span id may name different services, so a parent can have several."""
+    return (
+        ask_parent(spans, F.collect_set, F.col("service_name"))
+        .withColumn("parent_service", F.explode("parent"))
+        .withColumnRenamed("service_name", "child_service")
         .where("parent_service <> child_service")
-        .groupBy(*services, *SPAN_KEY)
+        .groupBy(*SPAN_KEY, *_CALL)
         .agg(F.bool_or("failed").alias("failed"))
-    )
-    return calls.groupBy(*services).agg(
-        F.count("*").alias("call_count"),
-        F.count_if("failed").alias("failed_count"),
-        F.count_distinct("trace_id").alias("trace_count"),
+        .groupBy("trace_id", *_CALL)
+        .agg(F.count("*").alias("call_count"), F.count_if("failed").alias("failed_count"))
     )
 
 

@@ -21,15 +21,20 @@ Aggregate = Callable[[Column], Column]
 AskParent = Callable[[DataFrame, Aggregate, Column], DataFrame]
 
 
-def keyed_spans(log: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
-    """Ids as ``bigint`` keys, null for no parent, with times, operation, host and ``extras``."""
+def with_keys(spans: DataFrame) -> DataFrame:
+    """Add both ids as ``bigint`` keys; ``parent_key`` is null for no parent."""
     has_parent = F.col("parent_span_id") != 0
-    return log.withColumns(
+    return spans.withColumns(
         {
             "span_key": span_id_to_key("span_id"),
             "parent_key": F.when(has_parent, span_id_to_key("parent_span_id")),
         }
-    ).select(*SPAN_KEY, *_VERSION_ORDER, *extras)
+    )
+
+
+def keyed_spans(log: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
+    """The log reduced to its keys, times, operation, host and ``extras``."""
+    return with_keys(log).select(*SPAN_KEY, *_VERSION_ORDER, *extras)
 
 
 def version_order(spans: DataFrame) -> list[str]:

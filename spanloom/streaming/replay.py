@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spanloom.operators.skew import broadcast_if_small
 from spanloom.sources.files import Files
 from spanloom.sources.readers import read_stream
 from spanloom.sources.scratch import new_folder, scratch_scope
 
 DELIVERIES = 3
 
+_SAMPLED_PLACES = 1000
+
 
 def replay(
     tables: Sequence[DataFrame], job: Callable[..., StreamingQuery], deliveries: int = DELIVERIES
@@ -44,19 +45,16 @@ def replay(
 
 
 def _with_delivery(table: DataFrame, deliveries: int) -> DataFrame:
-    """Cut the rows, in order of file name and place in the file, into parts of equal size."""
-    located = table.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
-    # One row per input file, which is no more than the listing that Spark holds to plan the scan.
-    in_order = Window.orderBy("_file")
-    offsets = (
-        located.groupBy("_file")
-        .count()
-        .select(
-            "_file",
-            (F.sum("count").over(in_order) - F.col("count")).alias("_before"),
-            F.expr("sum(count) OVER () AS _total"),
-        )
-    )
-    return located.join(broadcast_if_small(offsets), "_file").selectExpr(
-        *table.columns, f"(_before + _row) * {deliveries} div _total AS delivery"
-    )
+    """Cut all rows, in order of file name and place in the file, into parts of about equal size.
+
+    As in a range shuffle, the cuts are chosen from a sample of fixed size.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    share = min(_SAMPLED_PLACES / max(table.count(), 1), 1.0)
+    sampled = sorted(row[0] for row in table.select(place).sample(share, seed=0).collect())
+    delivery = F.lit(0)
+    for number in range(1, deliveries if sampled else 1):
+        file_path, row_index = sampled[len(sampled) * number // deliveries]
+        first = F.struct(F.lit(file_path), F.lit(row_index).cast("bigint"))
+        delivery += (place >= first).cast("int")
+    return table.withColumn("delivery", delivery)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spanloom.operators import export, nodes, services, traces
+from spanloom.operators.app_spans import unify_spans
 from spanloom.operators.in_task import whole_groups
 from spanloom.operators.quantiles import exact_quantiles
 from spanloom.operators.skew import (
@@ -213,6 +214,12 @@ def test_oversized_traces_give_the_same_result(spark, awkward_dir, table, job):
     assert_same_rows(job(rows, trace_limit=6), job(rows))
 
 
+def test_oversized_traces_give_the_same_dependencies(spark, awkward_dir):
+    inputs = Inputs(spark, awkward_dir)
+    spans = unify_spans(inputs.app_spans, inputs.span_log)
+    assert_same_rows(services.service_dependencies(spans, 14), services.service_dependencies(spans))
+
+
 def test_oversized_traces_are_packed_into_the_same_documents(spark, awkward_dir):
     def documents(trace_limit: int):
         packed = export.export_trace_batches(Inputs(spark, awkward_dir).span_log, 4, trace_limit)
