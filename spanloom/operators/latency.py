@@ -114,14 +114,14 @@ def service_health_series(app_spans: DataFrame) -> DataFrame:
         "span_count": (F.sum, F.lit(1)),
         "failed_count": (F.sum, F.col("failed")),
         "timed_count": (F.sum, F.expr("int(duration_ns IS NOT NULL)")),
-        "total_ms": (F.sum, F.col("duration_ns") / MILLISECOND_NS),
+        "total_ns": (F.sum, F.col("duration_ns").cast("decimal(19,0)")),
     }
     keys = ["service_name", "version", "hour_start"]
     return exact_quantiles(spans, keys, "duration_ns", {"p95_ns": 95}, totals).select(
         *keys,
         "span_count",
         "failed_count",
-        F.try_divide("total_ms", "timed_count").alias("mean_ms"),
+        (F.expr("try_divide(double(total_ns), timed_count)") / MILLISECOND_NS).alias("mean_ms"),
         (F.col("p95_ns") / MILLISECOND_NS).alias("p95_ms"),
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spanloom.conventions import INITIAL_QUERY_ID, QUERY_ID
 from spanloom.functions.maps import as_tags
-from spanloom.functions.spans import duration_us, own_query_id
+from spanloom.functions.spans import duration_us, is_query, own_query_id
 from spanloom.functions.times import millisecond_timestamp, utc_date
 from spanloom.operators.linking import QUERY_KEY, query_spans, recent_finished_queries
 from spanloom.operators.skew import (
@@ -85,11 +85,10 @@ class QueryLookup:
         self._log, self._query_id, self._now = log, query_id, now
         self._endings = recent_finished_queries(query_log, now)
         children = KeySet(self._endings.where(F.col("initial_query_id") == query_id), QUERY_KEY)
-        leads = children.flag(log.withColumn("query_id", own_query_id()), "is_child").where(
-            F.col("is_child")
-            | (F.col("query_id") == query_id)
-            | (F.col("attribute")[INITIAL_QUERY_ID] == query_id)
-        )
+        attributes = F.col("attribute")
+        names_id = (attributes[QUERY_ID] == query_id) | (attributes[INITIAL_QUERY_ID] == query_id)
+        possible = log.where(is_query() | names_id).withColumn("query_id", own_query_id())
+        leads = children.flag(possible, "is_child").where(F.col("is_child") | names_id)
         self._leads = self._normalize(leads.select(log.columns))
 
     def trace_ids(self) -> DataFrame:

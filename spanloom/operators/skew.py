@@ -42,7 +42,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def is_small(rows: DataFrame) -> bool:
     """Whether all files that ``rows`` reads are, together, within Spark's broadcast threshold.
 
-    No group of such input can overload a task, so a pass to measure or prune it would not pay.
+    That is less than one scan task reads, so a pass to measure or prune it would not pay.
     """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()

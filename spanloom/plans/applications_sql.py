@@ -146,8 +146,8 @@ SERVICE_HEALTH_SERIES = f"""
            coalesce(resource_attributes['{conventions.SERVICE_VERSION}'], '') AS version,
            date_trunc('hour', make_timestamp(epoch_us(started_at))) AS hour_start,
            count(*) AS span_count, count(*) FILTER (status_code = 2) AS failed_count,
-           avg(ms) AS mean_ms, {shared.percentile("ms", 95)} AS p95_ms
-    FROM (SELECT *, CASE WHEN duration_ns >= 0 THEN duration_ns / 1000000 END AS ms FROM app_spans)
+           avg(ns) / 1000000 AS mean_ms, {shared.percentile("ns", 95)} / 1000000 AS p95_ms
+    FROM (SELECT *, CASE WHEN duration_ns >= 0 THEN duration_ns END AS ns FROM app_spans)
     WHERE service_name <> '{conventions.TEST_LOAD_SERVICE}' AND started_at IS NOT NULL
     GROUP BY ALL
 """

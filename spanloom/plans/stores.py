@@ -144,7 +144,8 @@ def merge_root_index(
 ) -> DataFrame:
     """Build the root index in two loads. The second is resubmitted, to no effect.
 
-    The first load's query log lags behind its spans, so the second has roots to withdraw.
+    The first load's query log lags behind its spans, so the second has roots to withdraw. Loads
+    are known by their folder: to add to an existing store, bring new logs in a new ``data_dir``.
     """
     inputs = Inputs(spark, data_dir)
     index = RootIndex(spark, store or new_folder(spark, "root-index"))

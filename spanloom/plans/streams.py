@@ -1,7 +1,7 @@
 """Jobs that backfill a streaming table by replaying stored input through its stream.
 
-Each stream is stopped and resumed between batches. To follow live input instead, start the
-function of the same name in :mod:`spanloom.streaming` on a folder that files arrive in.
+Each stream is stopped and resumed between batches. A replay adds to what its store already holds.
+To follow files as they arrive instead, use :func:`spanloom.streaming.live.follow`.
 """
 
 from __future__ import annotations

@@ -135,9 +135,8 @@ class Table(VersionedFolder):
             return self.spark.range(0).select(*nulls).limit(0)
         stored = StructType([*self.schema, StructField(_WRITE_COLUMN, TEXT)])
         reader = self.spark.read.schema(stored).option("basePath", self.root)
-        return reader.parquet(*[f"{self.root}/{name}" for name in folders]).select(
-            self.schema.names
-        )
+        paths = [f"{self.root}/{name}" for name in folders]
+        return reader.parquet(*paths).select(self.schema.names)
 
     def partitions(self) -> dict[str, list[str]]:
         """The live folders under each value of the first partition column."""
@@ -178,9 +177,8 @@ class Table(VersionedFolder):
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.root}/{draft}")
         if not self.partition_by:
             return [draft]
-        return [
-            f"{draft}/{name}" for name in self.files.names(f"{self.root}/{draft}") if "=" in name
-        ]
+        entries = self.files.names(f"{self.root}/{draft}")
+        return [f"{draft}/{name}" for name in entries if "=" in name]
 
 
 class MergeTable(Table):
