@@ -96,7 +96,7 @@ class KeySet:
 
 def prune_to_keys(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spare a later join the rows whose key is not in ``chosen``. Some of those may remain."""
-    return rows if is_small(rows) else KeySet(chosen, keys).select(rows)
+    return rows if is_small(rows) else stage(KeySet(chosen, keys).select(rows))
 
 
 def split_oversized(

@@ -148,13 +148,14 @@ def dashboard_snapshot(
 ) -> DataFrame:
     """Publish all panels from one state of the logs, and return each one's size and time span."""
     inputs = Inputs(spark, data_dir)
+    log, query_log = inputs.span_log, inputs.query_log
     store = store or new_folder(spark, "snapshot")
     start, end = time_range(now, start, end)
     with scratch_scope(spark):
         detail = _look_up(inputs, query_id, now).detail()
-        roots = stage(root_index(inputs.span_log, inputs.query_log, now))
+        roots = stage(root_index(log, query_log, now))
         panels = {
-            "span_rate_series": dashboard.span_rate_series(inputs.span_log, start, end),
+            "span_rate_series": dashboard.span_rate_series(log, start, end),
             "traced_queries": dashboard.traced_queries(roots, start, end),
             "traced_query": dashboard.traced_query(roots, query_id),
             "trace_detail": detail,
