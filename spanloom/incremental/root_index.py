@@ -104,6 +104,7 @@ class RootIndex:
             .select("start_date")
             .distinct()
         )
+        # At most one row for each of the table's daily partitions.
         return [folder for (day,) in affected.collect() for folder in days[day.isoformat()]]
 
 

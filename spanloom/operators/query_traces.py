@@ -169,6 +169,7 @@ def slow_query_trace_details(
         .orderBy(F.desc("query_duration_us"), "query_id")
         .limit(query_count)
     )
+    # The ids are bounded by ``query_count``; their traces are not, so those get measured.
     chosen = broadcast_if_small(
         queries.select("query_id", "trace_id").join(F.broadcast(slowest), "query_id").distinct()
     )
