@@ -64,7 +64,8 @@ def connected_components(edges: DataFrame, edge_limit: int = GROUP_ROW_LIMIT) ->
             break
 
     remnant = remaining.withColumn("group", F.lit(0))
-    labels = map_whole_groups(remnant, ["group"], _label_in_task, "node string, label string")
+    kind = edges.schema["one"].dataType.simpleString()
+    labels = map_whole_groups(remnant, ["group"], _label_in_task, f"node {kind}, label {kind}")
     for merged in reversed(merges):
         onward = labels.selectExpr("node AS label", "label AS final")
         labels = lookup(merged, onward, ["label"], "left").select(
