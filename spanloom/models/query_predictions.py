@@ -7,13 +7,13 @@ optimizer's passes run over distinct kinds of query instead of over the log.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,47 +25,34 @@ from spanloom.functions.times import DAY_US, HOUR_US, epoch_us, floor_div
 from spanloom.operators.linking import EXACT_TIME, attach_ending, query_spans
 from spanloom.sources.scratch import stage, stage_measured
 
-VOCABULARY_SIZE = 1000
+# Every term is hashed to two of this many features, so two terms hardly ever share both.
+HASHED_FEATURES = 2**20
 DAY_PART_US = 6 * HOUR_US
 
-# The penalty on a coefficient weighs as much as this many examples.
-PRIOR_EXAMPLES = 2.0
+# The penalty on a coefficient weighs as much as this many examples. One duration tells much more
+# than one success.
+PRIOR_EXAMPLES = {"duration": 0.2, "failure": 4.0}
 
 _KNOWN_AT_START = ["trace_id", "span_id", "statement", "hostname", "start_time_us"]
 
 
 @dataclass(frozen=True)
 class QueryModel:
-    """An intercept, a weight per term, and the range of the labels, which is None without any.
+    """A fitted regression, None if all labels were equal, and their range, None without any."""
 
-    Its expressions read the columns ``statement``, ``hostname`` and ``start_time_us``.
-    """
-
-    intercept: float
-    weights: dict[str, float]
+    fitted: PipelineModel | None
     least: float | None
     greatest: float | None
 
-    def duration_ms(self) -> Column:
-        """The estimate of a model from :func:`fit_duration`."""
-        return F.exp(self._within_labels(self._margin()))
-
-    def risk(self) -> Column:
-        """The estimate of a model from :func:`fit_failure_risk`."""
-        return self._within_labels(1 / (1 + F.exp(-self._margin())))
-
-    def _margin(self) -> Column:
-        weights = F.from_json(F.lit(json.dumps(self.weights)), "map<string,double>")
-        return F.aggregate(
-            _terms(),
-            F.lit(self.intercept),
-            lambda total, term: total + F.coalesce(weights[term], F.lit(0.0)),
-        )
-
-    def _within_labels(self, estimate: Column) -> Column:
-        if self.least is None:
-            return F.lit(None).cast("double")
-        return F.least(F.greatest(estimate, F.lit(self.least)), F.lit(self.greatest))
+    def estimate(self, queries: DataFrame) -> DataFrame:
+        """Add an ``estimate`` of the label, from ``statement``, ``hostname`` and ``start_time_us``."""
+        if self.fitted is None:
+            return queries.withColumn("estimate", F.lit(self.least).cast("double"))
+        scored = self.fitted.transform(queries.withColumn("terms", _terms()))
+        is_classifier = "probability" in scored.columns
+        raw = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
+        within_labels = F.least(F.greatest(raw, F.lit(self.least)), F.lit(self.greatest))
+        return scored.select(*queries.columns, within_labels.alias("estimate"))
 
 
 def fit_duration(examples: DataFrame) -> QueryModel:
@@ -73,13 +60,13 @@ def fit_duration(examples: DataFrame) -> QueryModel:
     merged = examples.groupBy(_terms().alias("terms")).agg(
         F.avg(F.log("actual_ms")).alias("label"), F.count("*").alias("count")
     )
-    return _fit(merged, LinearRegression(solver="normal"))
+    return _fit(merged, LinearRegression(solver="l-bfgs", maxIter=200, tol=1e-6), "duration")
 
 
 def fit_failure_risk(examples: DataFrame) -> QueryModel:
     """Learn the probability of ``failed``."""
     merged = examples.groupBy(_terms().alias("terms"), F.expr("double(failed) AS label")).count()
-    return _fit(merged, LogisticRegression(maxIter=50, tol=1e-4))
+    return _fit(merged, LogisticRegression(maxIter=50, tol=1e-4), "failure")
 
 
 def predict_query_duration(log: DataFrame, train_before: datetime) -> DataFrame:
@@ -90,8 +77,8 @@ def predict_query_duration(log: DataFrame, train_before: datetime) -> DataFrame:
         .where("statement <> '' AND actual_ms > 0")
     )
     is_past = F.col("start_time_us") < epoch_us(train_before)
-    predicted_ms = fit_duration(examples.where(is_past)).duration_ms().alias("predicted_ms")
-    return examples.where(~is_past).select("trace_id", "span_id", "actual_ms", predicted_ms)
+    estimated = fit_duration(examples.where(is_past)).estimate(examples.where(~is_past))
+    return estimated.selectExpr("trace_id", "span_id", "actual_ms", "exp(estimate) AS predicted_ms")
 
 
 def predict_query_failure(
@@ -110,28 +97,33 @@ def predict_query_failure(
         .select(*_KNOWN_AT_START, (F.col("type") > QUERY_FINISHED).alias("failed"))
     )
     is_past = F.col("start_time_us") < epoch_us(train_before)
-    risk = fit_failure_risk(examples.where(is_past)).risk().alias("risk")
-    return examples.where(~is_past).select("trace_id", "span_id", "failed", risk)
+    estimated = fit_failure_risk(examples.where(is_past)).estimate(examples.where(~is_past))
+    return estimated.selectExpr("trace_id", "span_id", "failed", "estimate AS risk")
 
 
 def _terms() -> Column:
     words = F.regexp_extract_all(fingerprint("statement"), F.lit(r"[\p{L}_][\p{L}\p{N}_]*"), 0)
     day_part = floor_div(F.col("start_time_us") % DAY_US, DAY_PART_US)
     context = F.array(F.concat(F.lit("host:"), "hostname"), F.concat(F.lit("part:"), day_part))
-    return F.sort_array(F.array_union(words, context))
 
+    def features(term: Column) -> Column:
+        hashes = (F.xxhash64(term, F.lit(seed)) for seed in range(2))
+        return F.array(*(F.pmod(value, F.lit(HASHED_FEATURES)) for value in hashes))
 
-def _fit(merged: DataFrame, regression: Estimator) -> QueryModel:
+    hashed = F.flatten(F.transform(F.array_union(words, context), features))
+    return F.sort_array(hashed).cast("array<string>")
+
+
+def _fit(merged: DataFrame, regression: Estimator, target: str) -> QueryModel:
     """Fit on rows of ``terms``, ``label`` and ``count``; equal labels leave nothing to learn."""
     merged, labels = stage_measured(
         merged, count=F.sum("count"), least=F.min("label"), greatest=F.max("label")
     )
     if labels["least"] == labels["greatest"]:
-        return QueryModel(0.0, {}, labels["least"], labels["greatest"])
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    regression.setParams(
-        weightCol="count", standardization=False, regParam=PRIOR_EXAMPLES / labels["count"]
-    )
-    terms, fitted = Pipeline(stages=[vectorizer, regression]).fit(merged).stages
-    weights = dict(zip(terms.vocabulary, fitted.coefficients.toArray().tolist()))
-    return QueryModel(fitted.intercept, weights, labels["least"], labels["greatest"])
+        return QueryModel(None, labels["least"], labels["greatest"])
+    # There is room for every feature. Numbering those that occur only keeps the optimizer quick.
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=HASHED_FEATURES)
+    penalty = PRIOR_EXAMPLES[target] / labels["count"]
+    regression.setParams(weightCol="count", standardization=False, regParam=penalty)
+    fitted = Pipeline(stages=[vectorizer, regression]).fit(merged)
+    return QueryModel(fitted, labels["least"], labels["greatest"])

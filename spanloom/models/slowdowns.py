@@ -41,13 +41,9 @@ _PERIOD = ["affected_service", "first_hour", "last_hour"]
 
 
 def rank_slowdown_causes(
-    app_spans: DataFrame,
-    log: DataFrame,
-    query_log: DataFrame,
-    topology: DataFrame,
-    causes_per_period: int = 10,
+    app_spans: DataFrame, log: DataFrame, query_log: DataFrame, topology: DataFrame
 ) -> DataFrame:
-    """For each slow period of a service, its likeliest causes, best first.
+    """For each slow period of a service, every suspect that was slow too, likeliest first.
 
     Suspects are the services, releases, nodes, data shards and operations of the affected service,
     of the services that it reaches, and of the database. ``slowdown`` is a suspect's own time in
@@ -75,7 +71,6 @@ def rank_slowdown_causes(
     return (
         evidence.where(F.col("score") >= LEAST_SCORE)
         .withColumn("cause_rank", F.row_number().over(best_first))
-        .where(F.col("cause_rank") <= causes_per_period)
         .select(
             "affected_service",
             F.timestamp_micros(F.col("first_hour") * HOUR_US).alias("period_start"),

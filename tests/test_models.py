@@ -216,3 +216,36 @@ def test_planted_slowdowns_are_found_and_blamed_correctly(spark, tmp_path):
     for service, hours in {"pay": (20, 30), conventions.DATABASE_SERVICE: (60, 66)}.items():
         found = first.period_start[service], first.period_end[service]
         assert found == tuple(FORECAST_FROM + timedelta(hours=hour) for hour in hours)
+
+
+@pytest.mark.in_parallel
+@pytest.mark.parametrize("factor", [1, 4], ids=["quiet", "all nodes slow"])
+def test_every_slow_node_is_listed_and_quiet_data_raises_no_alarm(spark, tmp_path_factory, factor):
+    random, hosts, log = Random(1), [f"node {number}" for number in range(14)], []
+    for number in range(72 * 70):
+        hour = number // 70
+        start = FORECAST_US + hour * HOUR_US
+        length = round(random.lognormvariate(7, 0.3) * (factor if 40 <= hour < 46 else 1))
+        log.append(rows.span(1, 0, start, start + length, "query", hosts[number % 14], number))
+    folder = rows.write_tables(tmp_path_factory.mktemp(f"factor-{factor}-"), span_log=log)
+    causes = learning.rank_slowdown_causes(spark, folder).collect()
+    blamed = {row.cause for row in causes if row.cause_kind == "node"}
+    assert (blamed, bool(causes)) == ((set(hosts), True) if factor > 1 else (set(), False))
+
+
+def test_the_rarest_of_thousands_of_tables_is_predicted_well(spark):
+    random = Random(2)
+    lengths = {f"table_{n}": random.choice([1_000, 10_000, 100_000]) for n in range(6000)}
+
+    def run(table: str, start: int) -> dict:
+        text = {conventions.STATEMENT: f"SELECT x FROM {table}"}
+        return rows.query_span(1, "q", start, text, finish=start + lengths[table])
+
+    log = [run(table, start) for table in lengths for start in (SPLIT_US - DAY_US, SPLIT_US)]
+    log += [run("table_0", SPLIT_US - DAY_US)] * 5000
+    predicted = query_predictions.predict_query_duration(
+        rows.frame(spark, "span_log", log), TRAIN_BEFORE
+    )
+    errors = predicted.select(F.abs(F.log(F.col("predicted_ms") / F.col("actual_ms"))).alias("ln"))
+    count, mean, worst = errors.agg(F.count("*"), F.avg("ln"), F.max("ln")).first()
+    assert count == 6000 and mean < 0.2 and worst < 0.5
