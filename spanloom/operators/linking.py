@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from spanloom.conventions import INITIAL_QUERY_ID, QUERY_OPERATION
 from spanloom.functions.spans import is_child_query, is_ending, is_query, own_query_id, statement
-from spanloom.functions.times import HOUR_US, MINUTE_US, SECOND_US, ceil_to, days_before
+from spanloom.functions.times import MINUTE_US, SECOND_US, ceil_to, days_before
 from spanloom.operators.timeline import join_next
-from spanloom.sources.scratch import stage
 
 LOOK_BACK_DAYS = 14
 
@@ -26,9 +25,10 @@ QUERY_KEY = ["query_id", "hostname"]
 WHOLE_SECONDS = "event_time"
 EXACT_TIME = "event_time_microseconds"
 
-# Per time column of the query log: its resolution, and the stretch of one query id that a single
-# task scans.
-_RESOLUTION_AND_SLICE_US = {WHOLE_SECONDS: (SECOND_US, HOUR_US), EXACT_TIME: (1, MINUTE_US)}
+_RESOLUTION_US = {WHOLE_SECONDS: SECOND_US, EXACT_TIME: 1}
+
+# The stretch of one query id on one node that a single task scans.
+_SLICE_US = MINUTE_US
 
 
 def recent_finished_queries(
@@ -65,15 +65,14 @@ def attach_ending(
     Ids are reused, so the ending is chosen by time; ties go to the least ``values``. By whole
     seconds, a query that ends within its starting second misses its own ending.
     """
-    resolution, slice_width = _RESOLUTION_AND_SLICE_US[time_col]
     return join_next(
         queries,
         endings,
         QUERY_KEY,
-        ceil_to("start_time_us", resolution),
+        ceil_to("start_time_us", _RESOLUTION_US[time_col]),
         F.unix_micros(time_col),
         values,
-        slice_width=slice_width,
+        slice_width=_SLICE_US,
     )
 
 
@@ -88,10 +87,10 @@ def link_queries(log: DataFrame, endings: DataFrame, time_col: str = WHOLE_SECON
     return linked.unionByName(others, allowMissingColumns=True)
 
 
-def root_spans(log: DataFrame, endings: DataFrame) -> DataFrame:
-    """The root candidates that no link exposes as a child query."""
-    linked = attach_ending(root_candidates(log), endings)
-    return linked.where(~is_child_query()).drop("initial_query_id")
+def root_spans(log: DataFrame, endings: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The root candidates that no link exposes as a child query: key, start and ``columns``."""
+    candidates = root_candidates(log).select(*QUERY_KEY, "start_time_us", *columns)
+    return attach_ending(candidates, endings).where(~is_child_query()).drop("initial_query_id")
 
 
 def link_queries_precise(log: DataFrame, endings: DataFrame) -> DataFrame:
@@ -116,7 +115,7 @@ def false_root_queries(
     """
     columns = ["trace_id", "span_id", "hostname", "query_id"]
     endings = recent_finished_queries(query_log, now, days)
-    roots = stage(root_spans(log, endings).select(*columns, "start_time_us"))
+    roots = root_spans(log, endings, ["trace_id", "span_id"])
     exact = attach_ending(
         roots, query_log.where(is_ending()), ["initial_query_id", "event_date"], EXACT_TIME
     )

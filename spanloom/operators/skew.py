@@ -39,17 +39,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     )
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all files that ``rows`` reads are, together, within Spark's broadcast threshold.
-
-    That is less than one scan task reads, so a pass to measure or prune it would not pay.
-    """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return sum(int(str(size)) for size in sizes) <= threshold
-
-
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Stage ``rows``, measure them, and mark them for broadcast only if they fit the limit.
 
@@ -94,9 +83,31 @@ class KeySet:
         return self.flag(rows, "_inside").where(F.col("_inside") == inside).drop("_inside")
 
 
-def prune_to_keys(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spare a later join the rows whose key is not in ``chosen``. Some of those may remain."""
-    return rows if is_small(rows) else stage(KeySet(chosen, keys).select(rows))
+def hold(rows: DataFrame, row_limit: int = LISTED_KEYS_LIMIT) -> DataFrame:
+    """Compute ``rows`` for repeated use: in memory up to ``row_limit`` of them, else staged."""
+    # A limit before a shuffle is taken in one job, instead of in ever larger trial runs.
+    first = rows.limit(row_limit + 1).coalesce(1).toArrow()
+    if len(first) > row_limit:
+        return stage(rows)
+    return rows.sparkSession.createDataFrame(first, rows.schema)
+
+
+def rows_matching(
+    rows: DataFrame, chosen: DataFrame, column: str, list_limit: int = LISTED_KEYS_LIMIT
+) -> DataFrame:
+    """The rows whose text ``column`` has a value that it also has in ``chosen``.
+
+    A short list becomes a filter, which reaches Parquet's statistics, dictionaries and Bloom
+    filters. A longer one is staged and joined.
+    """
+    wanted = chosen.select(column).where(F.col(column).isNotNull())
+    first = wanted.take(list_limit + 1)
+    if len(first) > list_limit:
+        matching = lookup(rows, broadcast_if_small(wanted.distinct()), [column], "left_semi")
+        return matching.select(rows.columns)
+    # In hex no value needs escaping, and one expression is far quicker to build than many literals.
+    listed = ", ".join(sorted({f"string(X'{value.encode().hex()}')" for (value,) in first}))
+    return rows.where(f"{column} IN ({listed})" if listed else "false")
 
 
 def split_oversized(

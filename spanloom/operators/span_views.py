@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from typing import Any
 
@@ -19,6 +20,11 @@ from spanloom.operators.linking import (
     root_spans,
 )
 
+Views = Mapping[str, DataFrame]
+
+# For each session whose views follow a store, how to define them from its current state.
+_live_views: dict[SparkSession, Callable[[], Views]] = {}
+
 
 def attach_topology(rows: DataFrame, topology: DataFrame) -> DataFrame:
     """Add each host's shard and replica; rows of unlisted hosts stay, with nulls.
@@ -82,7 +88,8 @@ def root_queries(spans: DataFrame) -> DataFrame:
 
 def root_index(log: DataFrame, query_log: DataFrame, now: datetime | None = None) -> DataFrame:
     """The result of :func:`root_queries`, straight from the logs and without shuffling any map."""
-    return root_index_rows(root_spans(log, recent_finished_queries(query_log, now)))
+    endings = recent_finished_queries(query_log, now)
+    return root_index_rows(root_spans(log, endings, ["trace_id", "query", "finish_time_us"]))
 
 
 def root_index_rows(roots: DataFrame) -> DataFrame:
@@ -119,10 +126,22 @@ def spans_epoch_seconds(log: DataFrame, topology: DataFrame) -> DataFrame:
     )
 
 
-def register_views(spans: DataFrame) -> None:
-    """Offer the main span view and its root index to SQL users, replacing earlier definitions."""
-    spans.createOrReplaceTempView(conventions.SPANS_VIEW)
-    root_queries(spans).createOrReplaceTempView(conventions.ROOTS_VIEW)
+def span_views(spans: DataFrame) -> Views:
+    """The main span view and its root index, under the names by which SQL users know them."""
+    return {conventions.SPANS_VIEW: spans, conventions.ROOTS_VIEW: root_queries(spans)}
+
+
+def register_views(spark: SparkSession, views: Views | Callable[[], Views]) -> None:
+    """Offer views to SQL users, replacing earlier definitions.
+
+    Views that are given as a function are defined anew by every :func:`query_views`.
+    """
+    _live_views.pop(spark, None)
+    if callable(views):
+        _live_views[spark] = views
+        views = views()
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
 
 
 def query_views(spark: SparkSession, sql: str, /, **values: Any) -> DataFrame:
@@ -130,6 +149,8 @@ def query_views(spark: SparkSession, sql: str, /, **values: Any) -> DataFrame:
 
     Write ``:name`` for a value and ``IDENTIFIER(:name)`` for the name of a view.
     """
+    if spark in _live_views:
+        register_views(spark, _live_views[spark])
     return spark.sql(sql, args=values)
 
 

@@ -7,9 +7,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanloom.operators.skew import GROUP_ROW_LIMIT, is_small, lookup, split_oversized
-from spanloom.sources.scratch import stage
-
 
 def aggregate_earlier(
     points: DataFrame,
@@ -66,48 +63,60 @@ def join_next(
     values: Sequence[str],
     *,
     slice_width: int,
-    key_limit: int = GROUP_ROW_LIMIT,
 ) -> DataFrame:
     """Forward as-of left join: add ``values`` of the earliest right row at or after each left row.
 
     Times are integers. Among right rows of one instant the least by ``values`` wins. Every left
     row appears once, with nulls if nothing follows it.
 
-    Ordinary keys take one shuffle, after which both sides are scanned together from late to early.
-    Keys with more than ``key_limit`` rows are spread over tasks by time.
+    Both sides are shuffled once, by key and time slice, so a hot key is spread over its slices. Each
+    slice is scanned from late to early. Rows that find nothing there take the earliest right row of
+    a later slice, which is carried back through one summary row per slice. The plan is lazy and the
+    same at every size. It carries all columns of ``left``, so pass only those that are needed.
     """
+    others = [name for name in left.columns if name not in keys]
+    # Neither column can be null and the rest travels as one, so the optimizer finds nothing to
+    # filter or prune differently for the summaries, and they read the same shuffle.
+    key = [F.xxhash64(*keys).alias("_hash"), F.struct(*keys).alias("_key")]
+    asking = left.select(*key, left_time.alias("_time"), F.struct(*others).alias("_row"))
     events = right.withColumn("_time", right_time).select(
-        *keys, "_time", F.struct("_time", *values).alias("_event")
+        *key, "_time", F.struct("_time", *values).alias("_event")
     )
-    both = left.withColumn("_time", left_time).unionByName(events, allowMissingColumns=True)
-    ordinary, hot = (both, None) if is_small(both) else split_oversized(both, keys, key_limit)
-
-    late_to_early = Window.partitionBy(*keys).orderBy(F.desc("_time"), F.desc_nulls_last("_event"))
-    nearest = F.last("_event", ignorenulls=True).over(
-        late_to_early.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    place = ["_hash", "_key", "_slice"]
+    time_slice = F.call_function("div", F.col("_time"), F.lit(slice_width))
+    late_to_early = (
+        Window.partitionBy(*place)
+        .orderBy(F.desc("_time"), F.desc_nulls_last("_event"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    scanned = (
+        asking.unionByName(events.where("_time IS NOT NULL"), allowMissingColumns=True)
+        .withColumn("_slice", F.coalesce(time_slice, F.lit(-(2**63))))
+        .select(
+            "*",
+            F.last("_event", ignorenulls=True).over(late_to_early).alias("_nearby"),
+            F.count("_row").over(late_to_early).alias("_asked"),
+        )
     )
-    matched = ordinary.withColumn("_match", nearest).where("_event IS NULL")
-    if hot is not None:
-        matched = matched.unionByName(_match_hot_keys(stage(hot), keys, slice_width))
-    return matched.select(*left.columns, *[f"_match.{value}" for value in values])
-
-
-def _match_hot_keys(both: DataFrame, keys: Sequence[str], slice_width: int) -> DataFrame:
-    """Find the matches on a timeline of distinct instants, and join the left rows to it.
 
-    The left rows, however often one is repeated, thus take part only in an equi-join.
-    """
-    instants = both.groupBy(*keys, "_time").agg(
-        F.min("_event").alias("_event"), F.bool_or(F.isnull("_event")).alias("_asked")
+    later_slices = (
+        Window.partitionBy("_hash", "_key")
+        .orderBy(F.desc("_slice"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried = (
+        scanned.groupBy(*place)
+        .agg(F.min("_event").alias("_first"), F.max("_asked").alias("_asked"))
+        .withColumn("_carried", F.min("_first").over(later_slices))
+        .where("_asked > 0 AND _carried IS NOT NULL")
+        .select(*place, "_carried")
+    )
+    match = F.coalesce("_nearby", "_carried")
+    return (
+        scanned.where("_row IS NOT NULL")
+        .join(carried.hint("merge"), place, "left")
+        .select(
+            *[f"{'_key' if name in keys else '_row'}.{name}" for name in left.columns],
+            *[match[value].alias(value) for value in values],
+        )
     )
-    answers = aggregate_earlier(
-        instants,
-        keys,
-        -F.col("_time"),
-        F.col("_event"),
-        F.min,
-        name="_later",
-        slice_width=slice_width,
-        keep=F.col("_asked"),
-    ).select(*keys, "_time", F.coalesce("_event", "_later").alias("_match"))
-    return lookup(both.where("_event IS NULL"), answers, [*keys, "_time"], "left")

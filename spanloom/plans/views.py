@@ -32,7 +32,7 @@ def normalize_spans(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
     """Every node's spans in one model, with child queries linked; also registers the SQL views."""
     inputs = Inputs(spark, data_dir)
     spans = span_views.normalize_spans(inputs.span_log, inputs.query_log, inputs.topology, now)
-    span_views.register_views(spans)
+    span_views.register_views(spark, span_views.span_views(spans))
     return spans
 
 
@@ -40,7 +40,7 @@ def root_queries(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Dat
     """The index of user-issued queries; also registers it as a SQL view."""
     inputs = Inputs(spark, data_dir)
     roots = span_views.root_index(inputs.span_log, inputs.query_log, now)
-    roots.createOrReplaceTempView(ROOTS_VIEW)
+    span_views.register_views(spark, {ROOTS_VIEW: roots})
     return roots
 
 

@@ -34,6 +34,7 @@ def session(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and not by whole hours, since no result may depend on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -64,7 +65,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Make no table count as small, so that jobs take the routes they take on a cluster."""
+    """Let Spark broadcast nothing unasked, so that joins run as they do on a cluster."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 

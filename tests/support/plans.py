@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import io
 import re
+import uuid
+from collections.abc import Callable
 from contextlib import redirect_stdout
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -28,3 +30,25 @@ def shuffles(rows: DataFrame) -> int:
 def scan_details(rows: DataFrame, label: str) -> str:
     """All of the scans' lines with a label, such as ``PushedFilters`` or ``ReadSchema``."""
     return "\n".join(re.findall(rf"^{label}: .*", plan_of(rows, "formatted"), re.MULTILINE))
+
+
+def jobs_started(spark: SparkSession, action: Callable[[], object]) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted by a test")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """What a local session's file systems deliver while the action runs."""
+
+    def so_far() -> int:
+        systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getBytesRead() for system in systems)
+
+    before = so_far()
+    action()
+    return so_far() - before

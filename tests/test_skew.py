@@ -3,6 +3,7 @@
 from collections import Counter
 from math import ceil
 from random import Random
+from time import monotonic
 
 import pyarrow as pa
 import pytest
@@ -16,15 +17,16 @@ from spanloom.operators.skew import (
     KeySet,
     broadcast_if_small,
     first_per_group,
-    is_small,
+    hold,
     lookup,
     number_rows,
+    rows_matching,
     split_oversized,
 )
 from spanloom.operators.timeline import aggregate_earlier, join_next
 from spanloom.sources.readers import Inputs
 from tests.support.compare import assert_same_rows, plain_rows
-from tests.support.plans import final_plan_of, plan_of, shuffles
+from tests.support.plans import final_plan_of, plan_of
 from tests.support.rows import app_span, frame
 
 
@@ -67,10 +69,14 @@ def test_compressible_rows_are_measured_at_their_full_size(spark, as_if_large):
     )
 
 
-def test_small_means_within_the_broadcast_threshold(spark):
-    assert is_small(spark.range(1000))
-    assert not is_small(spark.range(10**9))
-    assert not is_small(spark.range(10**15).join(spark.range(10**15), "id"))
+@pytest.mark.parametrize("limit", [100, 2], ids=["listed", "joined"])
+def test_few_or_many_values_pick_the_same_rows(spark, limit):
+    # Values that are made up to break quoting.
+    values = ["it's", "back\\slash'", "${x}", "ü", ""]
+    rows = table_of(spark, "id name", list(enumerate([*values, "other", None])))
+    chosen = hold(table_of(spark, "name", [(value,) for value in [*values, "ü", None]]), limit)
+    assert bool(chosen.inputFiles()) == (limit == 2)
+    assert_same_rows(rows_matching(rows, chosen, "name", limit), list(enumerate(values)))
 
 
 @pytest.mark.parametrize("list_limit", [100, 3])
@@ -127,10 +133,8 @@ def test_aggregate_earlier_carries_across_slices(spark):
     assert_same_rows(summed, [(*point, before(*point[:2])) for point in points if point[2] > 2])
 
 
-@pytest.mark.parametrize(
-    "key_limit", [10_000, 100, 0], ids=["no hot key", "one hot key", "all hot"]
-)
-def test_join_next_matches_brute_force(spark, as_if_large, key_limit):
+@pytest.mark.parametrize("slice_width", [1, 8, 1000])
+def test_join_next_matches_brute_force(spark, slice_width):
     random = Random(5)
     keys = ["hot"] * 10 + list("abcdefghijklmnopqrst")
     left = [(random.choice([*keys, "unmatched"]), random.randint(-60, 60)) for _ in range(400)]
@@ -145,8 +149,7 @@ def test_join_next_matches_brute_force(spark, as_if_large, key_limit):
         F.col("time"),
         F.col("at"),
         ["at", "value"],
-        slice_width=8,
-        key_limit=key_limit,
+        slice_width=slice_width,
     )
     expected = [
         (
@@ -158,10 +161,19 @@ def test_join_next_matches_brute_force(spark, as_if_large, key_limit):
         )
         for key, time in left
     ]
-    assert (shuffles(joined) == 1) == (key_limit == 10_000)
     assert_same_rows(joined, expected)
 
 
+def test_join_next_spreads_a_hot_key_over_all_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    left = spark.range(80_000).selectExpr("'hot' AS key", "id AS time")
+    right = table_of(spark, "key at", [("hot", 10**6)])
+    joined = join_next(left, right, ["key"], F.col("time"), F.col("at"), ["at"], slice_width=100)
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("at").alias("matched"))
+    sizes = [row.matched for row in per_task.collect()]
+    assert sum(sizes) == 80_000 and max(sizes) < 15_000
+
+
 @pytest.mark.parametrize("bin_limit", [10_000, 100], ids=["whole bins", "sliced bins"])
 def test_exact_quantiles_match_sorting(spark, bin_limit):
     random = Random(9)
@@ -236,3 +248,15 @@ def test_service_reach_follows_a_long_cycle(spark, trace_limit):
     reach = services.service_reach(frame(spark, "app_spans", ring), trace_limit)
     steps = {(upstream, downstream): count for upstream, downstream, count, _ in plain_rows(reach)}
     assert (steps["first", "far"], steps["far", "first"], len(steps)) == (39, 31, 6)
+
+
+def test_service_reach_walks_a_very_long_chain_in_seconds(spark):
+    services_at = {1: "first", 50_000: "last"}
+    chain = [app_span(n, n - 1, services_at.get(n, "between")) for n in range(1, 50_001)]
+    spans = frame(spark, "app_spans", chain)
+    started = monotonic()
+    reach = plain_rows(services.service_reach(spans))
+    assert monotonic() - started < 30
+    expected = [("first", "between", 1, 1), ("between", "last", 1, 1), ("first", "last", 49_999, 1)]
+    assert_same_rows(reach, expected)
+    assert_same_rows(services.service_reach(spans, trace_limit=1000), expected)
