@@ -14,13 +14,13 @@ from typing import Any, get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from spanloom.functions.times import in_utc
-from spanloom.operators.span_views import query_views
-from spanloom.plans import views
+from spanloom.operators.span_views import query_views, register_views
 from spanloom.plans.catalog import JOBS
 from spanloom.plans.defaults import NOW
 from spanloom.session import build_session
 from spanloom.sources.scratch import scratch_scope
 from spanloom.sources.span_store import compact_span_log, span_store
+from spanloom.sources.trace_store import folder_views
 from spanloom.streaming import live
 from spanloom.streaming.batches import FLUSH_INTERVAL_MS
 
@@ -34,8 +34,8 @@ def sql(
     bind: Mapping[str, str] | None = None,
     now: datetime = NOW,
 ) -> DataFrame:
-    """Run SQL over the span views, with values bound to its :names."""
-    views.normalize_spans(spark, data_dir, now)
+    """Run SQL over the span views and sessions of a folder or store, with bound :names."""
+    register_views(spark, folder_views(spark, data_dir, now))
     return query_views(spark, text, **(bind or {}))
 
 
@@ -45,7 +45,7 @@ def follow(
     data_dir: str,
     store: str,
     flush_ms: int = FLUSH_INTERVAL_MS,
-    max_bytes_per_batch: str | None = None,
+    max_bytes_per_batch: int | None = None,
     once: bool = False,
 ) -> None:
     """Keep a store current with arriving files; --once stops when it has caught up."""

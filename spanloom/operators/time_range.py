@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions.times import MILLISECOND_US, epoch_us, instant
@@ -28,3 +29,12 @@ def spans_started_between(log: DataFrame, start: datetime, end: datetime) -> Dat
             first_ms * MILLISECOND_US, (last_ms + 1) * MILLISECOND_US - 1
         )
     )
+
+
+def divide_by_date(rows: DataFrame, day: Column, first_days: Sequence[date]) -> list[DataFrame]:
+    """Divide all rows into consecutive parts, of which all but the first begin on a given day."""
+    parts = []
+    for first_day in sorted(first_days):
+        parts.append(rows.where(day < first_day))
+        rows = rows.where((day >= first_day) | day.isNull())
+    return [*parts, rows]

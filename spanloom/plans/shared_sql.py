@@ -66,12 +66,13 @@ MENTIONS = f"""(
     ) WHERE query_id <> ''
 )"""
 
-KEPT_SPANS = """(
-    SELECT * EXCLUDE (attribute) FROM span_log
+KEPT_SPANS = f"""(
+    SELECT * EXCLUDE (attribute), coalesce(attribute['{conventions.THREAD_NUM}'], '') AS thread
+    FROM span_log
     QUALIFY row_number() OVER (
         PARTITION BY trace_id, span_id
         ORDER BY finish_time_us DESC, start_time_us DESC, parent_span_id DESC,
-                 operation_name DESC, hostname DESC
+                 operation_name DESC, hostname DESC, thread DESC
     ) = 1
 )"""
 
@@ -123,3 +124,11 @@ SAMPLING_DRAW = "('0x' || left(md5(trace_id), 8))::BIGINT / 2 ** 32"
 def percentile(value: str, percent: int) -> str:
     """The ceil(percent * n / 100)-th smallest of a group's non-null values."""
     return f"list({value} ORDER BY {value} NULLS LAST)[(count({value}) * {percent} + 99) // 100]"
+
+
+def over_rows(statement: str, **tables: str) -> str:
+    """A statement that reads, in place of each named table, the rows that a clause leaves of it."""
+    shadows = ", ".join(
+        f"{name} AS (SELECT * FROM main.{name} {clause})" for name, clause in tables.items()
+    )
+    return f"(WITH {shadows} SELECT * FROM ({statement}))"

@@ -1,4 +1,8 @@
-"""Jobs that load and maintain stored tables, and account for what those hold afterwards."""
+"""Jobs that load and maintain stored tables, and account for what those hold afterwards.
+
+A load is known by its ``load_id``, by default its data folder. A job that stopped can therefore be
+run again: what the store already holds is skipped, with a warning.
+"""
 
 from __future__ import annotations
 
@@ -8,30 +12,53 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanloom.conventions import ROOTS_VIEW, SESSIONS_VIEW, SPANS_VIEW
 from spanloom.functions.spans import duration_us
+from spanloom.functions.times import utc_date
 from spanloom.incremental import trace_bounds
 from spanloom.incremental.root_index import RootIndex
 from spanloom.operators.skew import union_all
+from spanloom.operators.time_range import divide_by_date
 from spanloom.plans.defaults import NOW
-from spanloom.session import setting
+from spanloom.session import setting, sibling_session
 from spanloom.sources import app_span_store, node_logs, span_store
 from spanloom.sources.readers import Inputs
 from spanloom.sources.scratch import new_folder
 from spanloom.sources.tables import Load
-from spanloom.sources.trace_store import set_up_store
+from spanloom.sources.trace_store import TraceStore, set_up_store
 
 LEAST_FLUSHES = 24
 MOST_ROWS_PER_FLUSH = 100_000
 
+DAILY_ACTIVITY_REPORT = f"""
+    WITH activity (moment, shard, spans, roots, sessions, clicks) AS (
+        SELECT Timestamp, Shard, 1, 0, 0, 0 FROM {SPANS_VIEW}
+        UNION ALL SELECT Start, NULL, 0, 1, 0, 0 FROM {ROOTS_VIEW}
+        UNION ALL SELECT created_at, NULL, 0, 0, 1, clicks FROM {SESSIONS_VIEW}
+    )
+    SELECT :stage AS stage,
+           date_from_unix_date(int(floor(unix_seconds(moment) / 86400))) AS day,
+           sum(spans) AS span_count,
+           count(DISTINCT shard) AS shard_count,
+           sum(roots) AS root_count,
+           sum(sessions) AS session_count,
+           sum(clicks) AS total_clicks
+    FROM activity GROUP BY day
+"""
+
 
 def setup_trace_store(
     spark: SparkSession,
     data_dir: str,
     store: str | None = None,
     now: datetime = NOW,
-    repeat: bool = True,
+    repeat: bool | None = None,
 ) -> DataFrame:
-    """Set up the trace store and count each relation. To ``repeat`` it changes nothing."""
+    """Set up the trace store and count each relation.
+
+    To ``repeat`` the setup changes nothing. Only a trial run, without a ``store``, does so unasked.
+    """
+    repeat = store is None if repeat is None else repeat
     store = store or new_folder(spark, "trace-store")
     inputs = Inputs(spark, data_dir, check=True)
     relations = set_up_store(inputs, store, now)
@@ -45,19 +72,57 @@ def setup_trace_store(
     )
 
 
+def query_trace_store(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    later_from: date = date(2025, 3, 5),
+    now: datetime = NOW,
+) -> DataFrame:
+    """Run one SQL report on a trace store after its setup, after more spans, and after all rows.
+
+    The reader knows only the store's location, and is opened once.
+    """
+    inputs = Inputs(spark, data_dir)
+    spans, events, sessions = (
+        divide_by_date(rows, day, [later_from])
+        for rows, day in (
+            (inputs.span_log, F.col("finish_date")),
+            (inputs.query_log, F.col("event_date")),
+            (inputs.user_sessions, utc_date(F.unix_micros("created_at"))),
+        )
+    )
+    writer = TraceStore(spark, store or new_folder(spark, "trace-store"))
+    writer.set_up(spans[0], events[0], inputs.topology, sessions[0])
+    reader = TraceStore(sibling_session(spark), writer.root, now)
+
+    arrivals = {
+        "setup": {},
+        "spans": {"log": spans[1]},
+        "all": {"query_log": events[1], "sessions": sessions[1]},
+    }
+    reports = []
+    for stage, rows in arrivals.items():
+        writer.append(**rows)
+        reports.append(reader.sql(DAILY_ACTIVITY_REPORT, stage=stage))
+    return union_all(reports)
+
+
 def store_span_log(
     spark: SparkSession,
     data_dir: str,
     store: str | None = None,
     load_dates: Sequence[date] = (date(2025, 2, 25),),
+    load_id: str | None = None,
 ) -> DataFrame:
     """Append the span log to the span store, and account for the store by day and node.
 
     A new load begins at each of ``load_dates``.
     """
     table = span_store.span_store(spark, store or new_folder(spark, "span-store"))
-    for load in _loads(Inputs(spark, data_dir, check=True).span_log, "finish_date", load_dates):
-        span_store.write_span_log(load, table)
+    log = Inputs(spark, data_dir, check=True).span_log
+    for number, part in enumerate(divide_by_date(log, F.col("finish_date"), load_dates)):
+        span_store.write_span_log(part, table, Load(load_id or data_dir, number))
     return (
         table.read()
         .groupBy("finish_date", "hostname", "finish_month")
@@ -72,16 +137,20 @@ def store_span_log(
     )
 
 
-def compact_span_log(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Land the span log in small unsorted files, compact them, and compare before and after.
+def compact_span_log(
+    spark: SparkSession, data_dir: str, store: str | None = None, land: bool | None = None
+) -> DataFrame:
+    """Compact a span store, and compare its rows before and after.
 
-    The files are what a node's frequent flushes leave behind: spans in order of arrival.
+    ``land`` first adds the span log as frequent flushes would: in small, unsorted files. Only a
+    trial run, without a ``store``, does so unasked.
     """
     table = span_store.span_store(spark, store or new_folder(spark, "span-store"))
-    log = span_store.with_finish_month(Inputs(spark, data_dir).span_log)
-    flush_rows = min(log.count() // LEAST_FLUSHES + 1, MOST_ROWS_PER_FLUSH)
-    with setting(spark, "spark.sql.files.maxRecordsPerFile", str(flush_rows)):
-        table.append(log)
+    if store is None if land is None else land:
+        log = span_store.with_finish_month(Inputs(spark, data_dir).span_log)
+        flush_rows = min(log.count() // LEAST_FLUSHES + 1, MOST_ROWS_PER_FLUSH)
+        with setting(spark, "spark.sql.files.maxRecordsPerFile", str(flush_rows)):
+            table.append(log, Load(data_dir))
 
     keys = ["finish_date", "hostname"]
     before = table.read().groupBy(*keys).agg(F.count("*").alias("rows_before"))
@@ -107,10 +176,13 @@ def union_replicas(spark: SparkSession, data_dir: str, store: str | None = None)
     return node_logs.union_replicas(spark, store)
 
 
-def ingest_app_spans(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def ingest_app_spans(
+    spark: SparkSession, data_dir: str, store: str | None = None, load_id: str | None = None
+) -> DataFrame:
     """Validate the application spans, append them to their table, and return that table."""
     store = store or new_folder(spark, "app-spans")
-    app_span_store.ingest_app_spans(Inputs(spark, data_dir, check=True).app_spans, store)
+    raw = Inputs(spark, data_dir, check=True).app_spans
+    app_span_store.ingest_app_spans(raw, store, Load(load_id or data_dir))
     return app_span_store.app_span_store(spark, store).read()
 
 
@@ -120,16 +192,17 @@ def merge_trace_bounds(
     store: str | None = None,
     load_dates: Sequence[date] = (date(2025, 2, 25), date(2025, 3, 1)),
     first_load: int = 1,
+    load_id: str | None = None,
 ) -> DataFrame:
-    """Build the table of trace bounds load by load. The last load is resubmitted, to no effect.
+    """Merge the span log into the table of trace bounds, in loads numbered from ``first_load``.
 
-    Loads are numbered from ``first_load``. To add to an existing store, go on from its last number.
+    A trial run, without a ``store``, resubmits the last load, to no effect.
     """
     table = trace_bounds.trace_bounds_table(spark, store or new_folder(spark, "trace-bounds"))
-    log = Inputs(spark, data_dir).span_log
-    loads = list(enumerate(_loads(log, "finish_date", load_dates), first_load))
-    for number, load in [*loads, loads[-1]]:
-        trace_bounds.merge_trace_bounds(table, load, number)
+    parts = divide_by_date(Inputs(spark, data_dir).span_log, F.col("finish_date"), load_dates)
+    loads = list(enumerate(parts, first_load))
+    for number, part in loads if store else [*loads, loads[-1]]:
+        trace_bounds.merge_trace_bounds(table, part, number, load_id or data_dir)
     table.consolidate()
     return table.read()
 
@@ -141,25 +214,17 @@ def merge_root_index(
     later_spans_from: date = date(2025, 3, 6),
     later_events_from: date = date(2025, 3, 3),
     now: datetime = NOW,
+    load_id: str | None = None,
 ) -> DataFrame:
-    """Build the root index in two loads. The second is resubmitted, to no effect.
+    """Merge both logs into the root index, in two loads.
 
-    The first load's query log lags behind its spans, so the second has roots to withdraw. Loads
-    are known by their folder: to add to an existing store, bring new logs in a new ``data_dir``.
+    The first load's query log lags behind its spans, so the second has roots to withdraw. A trial
+    run, without a ``store``, resubmits the second, to no effect.
     """
     inputs = Inputs(spark, data_dir)
     index = RootIndex(spark, store or new_folder(spark, "root-index"))
-    spans = _loads(inputs.span_log, "finish_date", [later_spans_from])
-    events = _loads(inputs.query_log, "event_date", [later_events_from])
-    for number in (0, 1, 1):
-        index.merge(spans[number], events[number], Load(data_dir, number), now)
+    spans = divide_by_date(inputs.span_log, F.col("finish_date"), [later_spans_from])
+    events = divide_by_date(inputs.query_log, F.col("event_date"), [later_events_from])
+    for number in (0, 1) if store else (0, 1, 1):
+        index.merge(spans[number], events[number], Load(load_id or data_dir, number), now)
     return index.read()
-
-
-def _loads(rows: DataFrame, column: str, first_days: Sequence[date]) -> list[DataFrame]:
-    """Divide all rows into consecutive loads, of which all but the first begin on a given day."""
-    loads = []
-    for day in sorted(first_days):
-        loads.append(rows.where(F.col(column) < day))
-        rows = rows.where((F.col(column) >= day) | F.col(column).isNull())
-    return [*loads, rows]

@@ -11,6 +11,39 @@ SETUP_TRACE_STORE = f"""
     UNION ALL SELECT 'sample_query', count(*) FROM {shared.LATEST_SESSIONS} WHERE is_match
 """
 
+_DAILY_ACTIVITY = f"""
+    SELECT day, coalesce(COLUMNS(* EXCLUDE day), 0)
+    FROM (
+        SELECT {shared.START_MS}::DATE AS day, count(*) AS span_count,
+               count(DISTINCT shard_num) AS shard_count
+        FROM span_log LEFT JOIN topology USING (hostname) GROUP BY day
+    )
+    FULL JOIN (
+        SELECT "Start"::DATE AS day, count(*) AS root_count FROM {shared.ROOTS} GROUP BY day
+    ) USING (day)
+    FULL JOIN (
+        SELECT make_timestamp(epoch_us(created_at))::DATE AS day, count(*) AS session_count,
+               sum(clicks)::BIGINT AS total_clicks
+        FROM user_sessions GROUP BY day
+    ) USING (day)
+"""
+
+_AT_SETUP = {
+    "span_log": "WHERE finish_date < DATE '2025-03-05'",
+    "query_log": "WHERE event_date < DATE '2025-03-05'",
+    "user_sessions": "WHERE make_timestamp(epoch_us(created_at)) < TIMESTAMP '2025-03-05'",
+}
+_STORED_BY_STAGE = {
+    "setup": _AT_SETUP,
+    "spans": {**_AT_SETUP, "span_log": ""},
+    "all": dict.fromkeys(_AT_SETUP, ""),
+}
+
+QUERY_TRACE_STORE = " UNION ALL ".join(
+    f"SELECT '{stage}' AS stage, * FROM {shared.over_rows(_DAILY_ACTIVITY, **stored)}"
+    for stage, stored in _STORED_BY_STAGE.items()
+)
+
 STORE_SPAN_LOG = """
     SELECT finish_date, hostname, strftime(finish_date, '%Y%m')::INTEGER AS finish_month,
            count(*) AS span_count, count(DISTINCT trace_id) AS trace_count,

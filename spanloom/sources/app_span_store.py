@@ -47,7 +47,7 @@ class IngestReport:
 
 def app_span_store(spark: SparkSession, root: str) -> Table:
     """The append-only application span table of the store at ``root``."""
-    return Table(spark, f"{root}/spans", APP_SPAN_RECORDS)
+    return Table(spark, f"{root}/spans", APP_SPAN_RECORDS, indexed="TraceId")
 
 
 def quarantine(spark: SparkSession, root: str) -> Table:

@@ -9,16 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spanloom.sources import schemas
+from spanloom.sources.files import Files
+from spanloom.sources.tables import find_table
 
 
 def read_table(
     spark: SparkSession, path: str, schema: StructType, check: bool = False
 ) -> DataFrame:
-    """Read Parquet with a declared schema.
+    """Read Parquet files, or the latest version of a stored table, with a declared schema.
 
     Spark fills a column that the files lack with nulls. ``check`` compares the footers of all
     files with the schema first, and refuses input that does not fit.
     """
+    if stored := find_table(spark, path):
+        present = [column for column in stored.schema if column.name in schema.names]
+        schemas.require_schema(StructType(present), schema)
+        return stored.read().select(schema.names)
     if check:
         schemas.require_schema(spark.read.parquet(path, mergeSchema=True).schema, schema)
     return spark.read.schema(schema).parquet(path)
@@ -35,11 +41,11 @@ def read_query_log(spark: SparkSession, path: str, check: bool = False) -> DataF
 
 
 def read_stream(
-    spark: SparkSession, inbox: str, schema: StructType, max_bytes_per_batch: str | None = None
+    spark: SparkSession, inbox: str, schema: StructType, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """Follow the Parquet files that appear anywhere below ``inbox``.
 
-    ``max_bytes_per_batch``, such as ``"50g"``, spreads a backlog over several batches.
+    ``max_bytes_per_batch`` spreads a backlog over several batches.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_bytes_per_batch:
@@ -49,7 +55,7 @@ def read_stream(
 
 @dataclass
 class Inputs:
-    """The input tables in one folder, each stored as ``<name>.parquet``.
+    """The input tables in one folder, each a file, a folder or a store named ``<name>.parquet``.
 
     A table's files are listed on first use, so all readers of one ``Inputs`` see the same state
     of it even while new files arrive.
@@ -86,5 +92,12 @@ class Inputs:
     def topology(self) -> DataFrame:
         return self._read("topology", schemas.TOPOLOGY)
 
+    @cached_property
+    def span_receipts(self) -> DataFrame:
+        return self._read("span_receipts", schemas.SPAN_RECEIPTS)
+
+    def has(self, table: str) -> bool:
+        return Files(self.spark, self.folder).exists(self.path(table))
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return read_table(self.spark, self.path(table), schema, self.check)

@@ -81,6 +81,8 @@ USER_SESSIONS = schema_of(
 
 TOPOLOGY = schema_of(hostname=TEXT, shard_num=INT, replica_num=INT, shard=TEXT, replica=TEXT)
 
+SPAN_RECEIPTS = schema_of(trace_id=TEXT, hostname=TEXT, start_time_us=LONG, received_at=TIMESTAMP)
+
 INPUT_TABLES = {
     "span_log": SPAN_LOG,
     "query_log": QUERY_LOG,
@@ -88,6 +90,7 @@ INPUT_TABLES = {
     "client_requests": CLIENT_REQUESTS,
     "user_sessions": USER_SESSIONS,
     "topology": TOPOLOGY,
+    "span_receipts": SPAN_RECEIPTS,
 }
 
 

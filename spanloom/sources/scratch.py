@@ -5,6 +5,8 @@ A written table cuts lineage, outlives any executor, and tells the optimizer its
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -20,14 +22,19 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The session's ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It gets a temporary folder until the process ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spanloom-"))
+    made = tempfile.mkdtemp(prefix="spanloom-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    context.setCheckpointDir(made)
     return context.getCheckpointDir()
 
 

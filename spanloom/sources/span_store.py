@@ -10,16 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from spanloom.functions.times import month_number
+from spanloom.sources.readers import Inputs
 from spanloom.sources.schemas import INT, SPAN_LOG, require_schema
-from spanloom.sources.tables import Load, Table
+from spanloom.sources.tables import ConcurrentChange, Load, Table, find_table, is_sealed
 
 MONTH = "finish_month"
 ROW_ORDER = ["finish_date", "finish_time_us", "trace_id"]
 
 
 def span_store(spark: SparkSession, root: str) -> Table:
-    """The span table at ``root``: the span log's columns plus ``finish_month``."""
-    return Table(spark, root, StructType([*SPAN_LOG, StructField(MONTH, INT)]), [MONTH])
+    """The span table at ``root``, or that of the trace store there.
+
+    It has the span log's columns plus ``finish_month``.
+    """
+    within_store = Inputs(spark, root).path("span_log")
+    root = within_store if find_table(spark, within_store) else root
+    schema = StructType([*SPAN_LOG, StructField(MONTH, INT)])
+    return Table(spark, root, schema, [MONTH], indexed="trace_id")
 
 
 def spans_finished_between(store: Table, first: date, last: date) -> DataFrame:
@@ -58,15 +65,24 @@ def compact_span_log(
     """Rewrite months, by default all, into large files in one overall order, without repeats.
 
     Each month is swapped in when it is complete. A job that stops has lost nothing and resumes
-    with the next month, and spans that are appended meanwhile stay.
+    with the next month, and spans that are appended meanwhile stay. Folders that a running stream
+    merges meanwhile are left for the next run.
 
     ``only_new`` merges just the loads since the last compaction. That is cheap enough to run
     often, but leaves their repeats of older rows for a full run.
     """
     for month, folders in sorted(store.partitions().items()):
-        writes = store.current().folders
-        new = [folder for folder in folders if writes.get(folder) == 1]
+        new = [folder for folder in folders if not is_sealed(folder)]
         chosen = new if only_new else folders
         if (new or len(chosen) > 1) and (months is None or int(month) in months):
-            spans = distinct_spans(store.read(chosen)).repartitionByRange(*ROW_ORDER)
-            store.replace(spans.sortWithinPartitions(MONTH, *ROW_ORDER), chosen)
+            _rewrite(store, chosen)
+
+
+def _rewrite(store: Table, folders: list[str]) -> None:
+    while folders:
+        spans = distinct_spans(store.read(folders)).repartitionByRange(*ROW_ORDER)
+        try:
+            store.replace(spans.sortWithinPartitions(MONTH, *ROW_ORDER), folders, seal=True)
+            return
+        except ConcurrentChange:
+            folders = [name for name in store.current().folders if name in folders]

@@ -12,8 +12,10 @@ Elsewhere, two that publish in the same instant could miss each other.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,15 @@ from pyspark.sql.types import StructField, StructType
 from spanloom.sources.files import Files
 from spanloom.sources.schemas import TEXT, SchemaMismatch, require_schema
 
+logger = logging.getLogger(__name__)
+
+# This many appended folders of like size are merged into one.
+MERGE_FAN_IN = 8
+
 _WRITE_COLUMN = "write"
+_SEALED = "sealed-"
+_INDEXED_ROW_GROUP_BYTES = 16 * 2**20
+_WRITE_BYTES = 32 * 2**10
 
 
 class ConcurrentChange(RuntimeError):
@@ -80,19 +90,30 @@ class VersionedFolder:
             self._version = found
         return self._version
 
-    def draft(self) -> str:
+    def skips(self, load: Load | None) -> bool:
+        """Whether the load was applied before, which is reported."""
+        if applied := self.current().has_applied(load):
+            logger.warning("skipped %s, which %s already holds", load, self.root)
+        return applied
+
+    def draft(self, label: str = "") -> str:
         """The name of a new subfolder, which stays invisible until it is published."""
-        return f"{_WRITE_COLUMN}={uuid.uuid4().hex}"
+        return f"{_WRITE_COLUMN}={label}{uuid.uuid4().hex}"
 
     def publish(
-        self, add: Mapping[str, int], drop: Collection[str] = (), load: Load | None = None
+        self,
+        add: Mapping[str, int],
+        drop: Collection[str] = (),
+        load: Load | None = None,
+        forget_loads: bool = False,
     ) -> None:
         """Swap folders in and out in one step, on top of what others have published meanwhile."""
         while not (base := self.current()).has_applied(load):
             if not set(drop) <= base.folders.keys():
                 raise ConcurrentChange(f"{self.root} was rewritten by another job")
             kept = {name: writes for name, writes in base.folders.items() if name not in drop}
-            loads = {**base.loads, load.source: load.number} if load else base.loads
+            loads = {} if forget_loads else base.loads
+            loads = {**loads, load.source: load.number} if load else loads
             version = Version(base.number + 1, {**kept, **add}, loads, base.columns)
             path = self._version_file(version.number)
             try:
@@ -114,18 +135,28 @@ class VersionedFolder:
         return [f"{self.root}/{name}" for name in writes if name not in live]
 
     def _version_file(self, number: int) -> str:
-        return f"{self.root}/_versions/{number:012d}.json"
+        return _version_file(self.root, number)
 
 
 class Table(VersionedFolder):
-    """A table with a declared schema, which includes its partition columns."""
+    """A table with a declared schema, which includes its partition columns.
+
+    The column ``indexed`` gets Bloom filters, so that a search for some of its values reads only the
+    row groups that hold them.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        indexed: str | None = None,
     ):
         super().__init__(spark, root, schema.simpleString())
         self.schema = schema
         self.partition_by = list(partition_by)
+        self.indexed = indexed
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The rows of the latest version, or of the given folders."""
@@ -138,6 +169,12 @@ class Table(VersionedFolder):
         paths = [f"{self.root}/{name}" for name in folders]
         return reader.parquet(*paths).select(self.schema.names)
 
+    def read_with_folder(self) -> DataFrame:
+        """The rows of a table that has some, each with the name of its ``folder``."""
+        name = f"{_WRITE_COLUMN}=[^/]+" + ("/[^/]+" if self.partition_by else "")
+        folder = F.regexp_extract("_metadata.file_path", f".*/({name})/", 1)
+        return Table.read(self).withColumn("folder", F.url_decode(folder))
+
     def partitions(self) -> dict[str, list[str]]:
         """The live folders under each value of the first partition column."""
         by_value: dict[str, list[str]] = {}
@@ -151,32 +188,68 @@ class Table(VersionedFolder):
             self.publish({})
 
     def truncate(self) -> None:
-        """Leave the table without rows."""
-        self.publish({}, drop=self.current().folders)
+        """Leave the table without rows, and ready to take in again the loads that it held."""
+        self.publish({}, drop=self.current().folders, forget_loads=True)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> list[str]:
         """Add rows without touching earlier ones, and return the new folders."""
         return self.replace(rows, folders=(), load=load)
 
     def replace(
-        self, rows: DataFrame, folders: Collection[str] | None = None, load: Load | None = None
+        self,
+        rows: DataFrame,
+        folders: Collection[str] | None = None,
+        load: Load | None = None,
+        seal: bool = False,
     ) -> list[str]:
-        """Put rows in the place of ``folders``, by default all, and return the new folders."""
-        version = self.current()
-        if version.has_applied(load):
+        """Put rows in the place of ``folders``, by default all, and return the new folders.
+
+        To ``seal`` them marks them as being in their final form; see :func:`is_sealed`.
+        """
+        if self.skips(load):
             return []
+        version = self.current()
         folders = version.folders if folders is None else folders
-        writes = 1 + sum(version.folders.get(name, 0) for name in folders)
-        written = self._write(rows)
-        self.publish(dict.fromkeys(written, writes), folders, load)
+        writes = sum(version.folders.get(name, 0) for name in folders)
+        written = self._write(rows, _SEALED if seal else "")
+        self.publish(dict.fromkeys(written, max(writes // max(len(written), 1), 1)), folders, load)
         return written
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def laid_out(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The rows in partitions of even size, each sorted as its files will be."""
+        ordering = [*self.partition_by, *order]
+        return rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*ordering)
+
+    def merge_small_folders(self, order: Sequence[str]) -> None:
+        """Merge each partition's unsealed folders of like size, once there are enough of them.
+
+        No row changes. Called after each of n appends, this rewrites a row about log8(n) times and
+        leaves seven times as many folders at most. It gives way to a concurrent rewrite.
+        """
+        with suppress(ConcurrentChange):
+            while due := self._mergeable_folders():
+                self.replace(self.laid_out(self.read(due), order), due)
+
+    def _mergeable_folders(self) -> list[str]:
+        alike: dict[tuple[str, int], list[str]] = {}
+        for name, writes in self.current().folders.items():
+            level = (writes.bit_length() - 1) // (MERGE_FAN_IN.bit_length() - 1)
+            if not is_sealed(name):
+                alike.setdefault((name.partition("/")[2], level), []).append(name)
+        return next((names for names in alike.values() if len(names) >= MERGE_FAN_IN), [])
+
+    def _write(self, rows: DataFrame, label: str = "") -> list[str]:
+        """Write a draft, and return its folders that hold rows."""
         require_schema(rows.schema, self.schema)
-        draft = self.draft()
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.root}/{draft}")
+        draft = self.draft(label)
+        writer = rows.write.partitionBy(*self.partition_by)
+        if self.indexed:
+            writer.option(f"parquet.bloom.filter.enabled#{self.indexed}", True)
+            writer.option("parquet.bloom.filter.adaptive.enabled", True)
+            writer.option("parquet.block.size", _INDEXED_ROW_GROUP_BYTES)
+        writer.parquet(f"{self.root}/{draft}")
         if not self.partition_by:
-            return [draft]
+            return [] if self.read([draft]).isEmpty() else [draft]
         entries = self.files.names(f"{self.root}/{draft}")
         return [f"{draft}/{name}" for name in entries if "=" in name]
 
@@ -185,9 +258,10 @@ class MergeTable(Table):
     """A table of one row per key, kept current by an associative ``combine`` function.
 
     ``combine`` reduces rows of the table's schema to one per key. An upsert combines the new rows
-    only with the newest folders that hold no more writes than it has gathered so far, the way a
-    binary counter carries. After n upserts there are at most log2(n) + 1 folders and no row was
-    rewritten more than log2(n) times, whereas rewriting the table would cost its size every time.
+    only with folders that hold no more writes than all newer ones together, the way a binary
+    counter carries. After n writes there are about log2(n) folders and no row was rewritten more
+    often, whereas rewriting the table would cost its size every time. A large write counts as many,
+    so the small ones that follow a backfill leave it alone.
     """
 
     def __init__(
@@ -196,15 +270,17 @@ class MergeTable(Table):
         root: str,
         schema: StructType,
         combine: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = (),
+        indexed: str | None = None,
     ):
-        super().__init__(spark, root, schema)
+        super().__init__(spark, root, schema, partition_by, indexed)
         self.combine = combine
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The current row of every key."""
         folders = self.current().folders if folders is None else folders
         rows = super().read(folders)
-        return self.combine(rows).select(self.schema.names) if len(folders) > 1 else rows
+        return self.combine(rows).select(self.schema.names) if len(_by_write(folders)) > 1 else rows
 
     def read_uncombined(self) -> DataFrame:
         """The stored rows without a shuffle; a key may have one row in each folder."""
@@ -212,26 +288,37 @@ class MergeTable(Table):
 
     def upsert(self, rows: DataFrame, load: Load | None = None) -> bool:
         """Insert new keys and update known ones. Return False if the load was applied before."""
-        version = self.current()
-        if version.has_applied(load):
+        if self.skips(load):
             return False
-        absorbed, writes = [], 1
-        for name, held in reversed(version.folders.items()):
-            if held > writes:
-                break
-            absorbed.append(name)
-            writes += held
+        folders = self.current().folders
+        absorbed, gathered, newer, newer_writes = [], 1, [], 1
+        for names in reversed(_by_write(folders)):
+            held, newer = folders[names[0]], newer + names
+            if held <= newer_writes:
+                absorbed, gathered = newer, newer_writes + held
+            newer_writes += held
         if absorbed:
             rows = rows.unionByName(super().read(absorbed))
-        self.publish(dict.fromkeys(self._write(self.combine(rows)), writes), absorbed, load)
+        written = self._write(self.combine(rows))
+        size = sum(self.files.size(f"{self.root}/{name}") for name in written)
+        self.publish(dict.fromkeys(written, max(gathered, size // _WRITE_BYTES)), absorbed, load)
         return True
 
     def consolidate(self) -> None:
         """Store exactly one row per key, which makes reads plain scans until the next upsert."""
         folders = self.current().folders
-        if len(folders) > 1:
-            written = self._write(self.read(folders))
-            self.publish(dict.fromkeys(written, sum(folders.values())), folders)
+        writes = [folders[names[0]] for names in _by_write(folders)]
+        if len(writes) > 1:
+            self.publish(dict.fromkeys(self._write(self.read(folders)), sum(writes)), folders)
+
+
+def find_table(spark: SparkSession, root: str) -> Table | None:
+    """The table at ``root``, if there is one, for reading with the schema that it records."""
+    files, first_version = Files(spark, root), _version_file(root, 1)
+    if not files.exists(first_version):
+        return None
+    columns = json.loads(files.read_text(first_version))["columns"]
+    return Table(spark, root, StructType.fromDDL(columns or "struct<>"))
 
 
 def reset_table(spark: SparkSession, root: str, like: Table) -> Table:
@@ -240,3 +327,20 @@ def reset_table(spark: SparkSession, root: str, like: Table) -> Table:
     table.create()
     table.truncate()
     return table
+
+
+def is_sealed(folder: str) -> bool:
+    """Whether a folder is the result of a compaction, which routine merges leave alone."""
+    return folder.startswith(f"{_WRITE_COLUMN}={_SEALED}")
+
+
+def _by_write(folders: Collection[str]) -> list[list[str]]:
+    """The folders that were written together, in their order."""
+    together: dict[str, list[str]] = {}
+    for name in folders:
+        together.setdefault(name.partition("/")[0], []).append(name)
+    return list(together.values())
+
+
+def _version_file(root: str, number: int) -> str:
+    return f"{root}/_versions/{number:012d}.json"

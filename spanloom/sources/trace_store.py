@@ -1,41 +1,114 @@
-"""Set up a whole trace store: its tables and the views over them."""
+"""A whole trace store: its tables, and SQL views that show every completed load.
+
+The store is laid out as a data folder, so every job can take its location as ``data_dir``.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
-from spanloom.conventions import ROOTS_VIEW, SESSIONS_VIEW, SPANS_VIEW
+from spanloom.conventions import SESSIONS_VIEW
+from spanloom.functions.times import month_number
 from spanloom.operators.sessions import users_by_last_session
-from spanloom.operators.span_views import normalize_spans, register_views
+from spanloom.operators.span_views import Views, normalize_spans, register_views, span_views
 from spanloom.sources.readers import Inputs
-from spanloom.sources.session_store import replace_sessions, session_store
+from spanloom.sources.schemas import INT, QUERY_LOG, TOPOLOGY
+from spanloom.sources.session_store import replace_sessions, session_store, write_sessions
 from spanloom.sources.sinks import drain
-from spanloom.sources.span_store import span_store, write_span_log
+from spanloom.sources.span_store import ROW_ORDER, span_store, write_span_log
+from spanloom.sources.tables import Load, Table
+
+_EVENT_MONTH = "event_month"
+_EVENT_ORDER = ["event_date", "query_id"]
+
+
+def folder_views(spark: SparkSession, data_dir: str, now: datetime | None = None) -> Views:
+    """The span views over the present state of a data folder, and its sessions if it has any."""
+    inputs = Inputs(spark, data_dir)
+    views = span_views(normalize_spans(inputs.span_log, inputs.query_log, inputs.topology, now))
+    return {**views, SESSIONS_VIEW: inputs.user_sessions} if inputs.has("user_sessions") else views
+
+
+class TraceStore:
+    """The store at ``root``. Opening it reads nothing, and needs nothing but its location.
+
+    Links look back from ``now``, by default from the time of each statement.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, now: datetime | None = None):
+        self.spark, self.root, self._now = spark, str(root), now
+        path = self.current().path
+        event_schema = StructType([*QUERY_LOG, StructField(_EVENT_MONTH, INT)])
+        self.spans = span_store(spark, path("span_log"))
+        self.events = Table(spark, path("query_log"), event_schema, [_EVENT_MONTH], "query_id")
+        self.topology = Table(spark, path("topology"), TOPOLOGY)
+        self.sessions = session_store(spark, path("user_sessions"))
+
+    def current(self) -> Inputs:
+        """The tables as they are now."""
+        return Inputs(self.spark, self.root)
+
+    def set_up(
+        self,
+        log: DataFrame,
+        query_log: DataFrame,
+        topology: DataFrame,
+        sessions: DataFrame | None = None,
+    ) -> None:
+        """Empty and reload both logs, and replace the topology and any sessions."""
+        for table in (self.spans, self.events):
+            table.create()
+            table.truncate()
+        self.append(log, query_log)
+        self.topology.replace(topology)
+        self.sessions.create()
+        if sessions is not None:
+            replace_sessions(sessions, self.sessions)
+
+    def append(
+        self,
+        log: DataFrame | None = None,
+        query_log: DataFrame | None = None,
+        sessions: DataFrame | None = None,
+        load: Load | None = None,
+    ) -> None:
+        """Add rows. With a ``load`` id, a call that failed halfway can be repeated."""
+        if log is not None:
+            write_span_log(log, self.spans, load)
+            self.spans.merge_small_folders(ROW_ORDER)
+        if query_log is not None:
+            events = query_log.withColumn(_EVENT_MONTH, month_number("event_date"))
+            self.events.append(self.events.laid_out(events, _EVENT_ORDER), load)
+            self.events.merge_small_folders(_EVENT_ORDER)
+        if sessions is not None:
+            write_sessions(sessions, self.sessions, load=load)
+
+    def register_views(self) -> None:
+        """Make ``query_views`` answer from this store, as it is at each statement."""
+        register_views(self.spark, partial(folder_views, self.spark, self.root, self._now))
+
+    def sql(self, text: str, /, **values: Any) -> DataFrame:
+        """Run SQL over the store's views. The result keeps the state that the store has now."""
+        self.register_views()
+        return self.spark.sql(text, args=values)
 
 
 def set_up_store(inputs: Inputs, root: str, now: datetime | None = None) -> dict[str, DataFrame]:
-    """Reload the span and session tables, define the views, and run the sample session query.
+    """Reload all tables, define the views, and run the sample session query.
 
     Running it again gives the same state. All inputs are opened before anything is emptied, and
     the first step that fails raises its error. Returns the store's relations by name.
     """
-    spark = inputs.spark
-    log, query_log, topology = inputs.span_log, inputs.query_log, inputs.topology
-    new_sessions = inputs.user_sessions
-
-    spans = span_store(spark, f"{root}/span_log")
-    spans.create()
-    spans.truncate()
-    write_span_log(log, spans)
-
-    sessions = session_store(spark, f"{root}/sessions")
-    replace_sessions(new_sessions, sessions)
-    sessions.read().createOrReplaceTempView(SESSIONS_VIEW)
-    register_views(normalize_spans(spans.read(), query_log, topology, now))
+    store = TraceStore(inputs.spark, root, now)
+    store.set_up(inputs.span_log, inputs.query_log, inputs.topology, inputs.user_sessions)
+    store.register_views()
 
-    sample_query = users_by_last_session(spark.table(SESSIONS_VIEW))
+    views = folder_views(inputs.spark, store.root, now)
+    sample_query = users_by_last_session(views[SESSIONS_VIEW])
     drain(sample_query)
-    views = {name: spark.table(name) for name in (SESSIONS_VIEW, SPANS_VIEW, ROOTS_VIEW)}
-    return {"span_log": spans.read(), **views, "sample_query": sample_query}
+    return {"span_log": store.spans.read(), **views, "sample_query": sample_query}

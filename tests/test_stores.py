@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from spanloom.functions.ids import span_id_from_hex, trace_id_from_hex
-from spanloom.plans import applications, exports
+from spanloom.plans import applications, exports, stores
 from spanloom.sources import app_span_store, node_logs, session_store, span_store
 from spanloom.sources.readers import Inputs, read_span_log
 from spanloom.sources.schemas import APP_SPANS, SchemaMismatch
-from spanloom.sources.tables import Load, Table
+from spanloom.sources.tables import Load, Table, VersionedFolder
 from spanloom.sources.trace_store import set_up_store
 from tests.support import rows
 from tests.support.compare import assert_same_rows, plain_rows
@@ -177,4 +177,46 @@ def test_setup_with_a_missing_input_fails_before_it_empties_anything(spark, inpu
     rows.write_file(tmp_path / "incomplete" / "span_log.parquet", "span_log", [])
     with pytest.raises(Exception, match="query_log"):
         set_up_store(Inputs(spark, str(tmp_path / "incomplete")), root)
-    assert span_store.span_store(spark, f"{root}/span_log").read().count() == loaded > 0
+    assert span_store.span_store(spark, root).read().count() == loaded > 0
+
+
+def test_compaction_gives_way_to_a_merge_of_its_folders(spark, spans, monkeypatch):
+    for number in (1, 1, 2):
+        span_store.write_span_log(rows.frame(spark, "span_log", [rows.span(number)]), spans)
+    last, publish = list(spans.current().folders)[-1:], spans.publish
+
+    def publish_after_a_merge(*arguments):
+        monkeypatch.undo()
+        spans.replace(spans.read(last), last)
+        publish(*arguments)
+
+    monkeypatch.setattr(spans, "publish", publish_after_a_merge)
+    span_store.compact_span_log(spans)
+    assert_same_rows(spans.read().select("span_id"), [(1,), (2,)])
+
+
+@pytest.mark.parametrize("job", [stores.store_span_log, stores.ingest_app_spans])
+def test_a_stopped_load_job_reruns_without_repeats(
+    spark, awkward_dir, tmp_path, monkeypatch, caplog, job
+):
+    attempts = iter([VersionedFolder.publish, lambda *_: 1 / 0])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(VersionedFolder, "publish", lambda *arguments: next(attempts)(*arguments))
+        job(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(job(spark, awkward_dir, str(tmp_path)), job(spark, awkward_dir))
+    assert caplog.text.count("skipped") == 1
+
+
+def test_bounds_take_in_a_new_folder_and_report_a_known_one(spark, tmp_path, caplog):
+    for name in ("monday", "tuesday", "monday"):
+        assert "skipped" not in caplog.text
+        folder = rows.write_tables(tmp_path / name, span_log=[rows.span(1)])
+        bounds = stores.merge_trace_bounds(spark, folder, str(tmp_path / "store"), load_dates=[])
+    assert_same_rows(bounds.select("span_count"), [(2,)])
+    assert "skipped" in caplog.text
+
+
+def test_compacting_a_named_store_adds_nothing_to_it(spark, awkward_dir, spans):
+    span_store.write_span_log(rows.frame(spark, "span_log", [rows.span(1)] * 2), spans)
+    report = stores.compact_span_log(spark, awkward_dir, spans.root)
+    assert_same_rows(report.select("rows_before", "rows_after"), [(2, 1)])

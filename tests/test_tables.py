@@ -86,6 +86,28 @@ def test_reset_creates_or_empties_a_table_like_another(spark, open_table, tmp_pa
         copy.append(spark.range(2))
 
 
+def test_a_load_lands_again_after_a_reset(spark, open_table, tmp_path):
+    for _ in range(2):
+        table = reset_table(spark, str(tmp_path), like=open_table())
+        table.append(spark.range(2), Load("nightly"))
+        assert ids_in(table) == [0, 1]
+
+
+def test_an_empty_append_adds_no_folder(spark, open_table):
+    assert open_table().append(spark.range(0), Load("a")) == []
+    assert open_table().current().has_applied(Load("a"))
+
+
+def test_folders_stay_few_over_two_hundred_appends(spark, tmp_path):
+    table, most = Table(spark, str(tmp_path), schema_of(id=LONG, part=LONG), ["part"]), 0
+    for number in range(200):
+        table.append(spark.sql(f"SELECT {number}L AS id, 0L AS part"))
+        table.merge_small_folders(["id"])
+        most = max(most, len(table.current().folders))
+    assert most <= 7 + 7 + 2
+    assert ids_in(table) == list(range(200))
+
+
 def test_upserts_keep_few_folders_and_one_row_per_key(spark, tmp_path):
     table = MergeTable(
         spark,
