@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from spanloom.functions.spans import is_child_query
 from spanloom.functions.times import utc_date
+from spanloom.incremental.endings import ENDING, LINK, Endings
 from spanloom.operators.linking import (
     QUERY_KEY,
     attach_ending,
     recent_finished_queries,
     root_candidates,
 )
-from spanloom.operators.skew import lookup
+from spanloom.operators.skew import lookup, rows_matching
 from spanloom.operators.span_views import root_index_rows
-from spanloom.sources.schemas import DATE, FLAG, LONG, QUERY_LOG, TEXT, TIMESTAMP, schema_of
+from spanloom.sources.schemas import DATE, FLAG, LONG, TEXT, schema_of
+from spanloom.sources.scratch import scratch_scope, stage
 from spanloom.sources.tables import Load, Table
 
 logger = logging.getLogger(__name__)
@@ -32,8 +34,7 @@ _SPAN = {
     "start_time_us": LONG,
     "finish_time_us": LONG,
 }
-_LINK = {"event_time": TIMESTAMP, "initial_query_id": TEXT}
-_QUERIES = schema_of(**_SPAN, **_LINK, was_root=FLAG, start_date=DATE, is_root=FLAG)
+_QUERIES = schema_of(**_SPAN, **LINK, was_root=FLAG, start_date=DATE, is_root=FLAG)
 
 
 @dataclass(frozen=True)
@@ -52,8 +53,9 @@ class RootIndex:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._queries = Table(spark, f"{root}/queries", _QUERIES, ["start_date", "is_root"])
-        self._endings = Table(spark, f"{root}/endings", QUERY_LOG)
+        partitions = ["start_date", "is_root"]
+        self._queries = Table(spark, f"{root}/queries", _QUERIES, partitions, "query_id")
+        self._endings = Endings(spark, f"{root}/endings")
 
     def read(self) -> DataFrame:
         """The index, with the columns of the root view."""
@@ -62,51 +64,64 @@ class RootIndex:
     def merge(
         self, log: DataFrame, query_log: DataFrame, load: Load, now: datetime | None = None
     ) -> MergeReport:
-        """Take in new rows of both logs, rewriting only the days that they affect."""
-        if self._queries.current().has_applied(load):
+        """Take in new rows of both logs, rewriting only the folders that they affect.
+
+        Stored queries meet only the new endings, and new ones only the stored endings of their ids.
+        """
+        if self._queries.skips(load):
             return MergeReport()
-        new_endings = recent_finished_queries(query_log, now)
-        self._endings.append(new_endings, load)
-        stale_folders = self._folders_affected_by(new_endings)
-
-        known = self._queries.read(stale_folders).withColumn("old_link", _link()).drop(*_LINK)
-        new = root_candidates(log).select(*_SPAN, utc_date("start_time_us").alias("start_date"))
-        queries = known.unionByName(new, allowMissingColumns=True)
-        relinked = (
-            attach_ending(queries, recent_finished_queries(self._endings.read(), now), list(_LINK))
-            .withColumn("link", F.least("old_link", _link()))
-            .select(*queries.columns, "link.*")
-            .withColumns({"was_root": F.expr("is_root <=> true"), "is_root": ~is_child_query()})
-        )
-        rows = relinked.select(_QUERIES.names).hint("rebalance", "start_date")
-        written = self._queries.replace(
-            rows.sortWithinPartitions("start_date", "is_root", "query_id"), stale_folders, load
-        )
+        with scratch_scope(log.sparkSession):
+            new = stage(
+                root_candidates(log).select(*_SPAN, utc_date("start_time_us").alias("start_date"))
+            )
+            new_endings = recent_finished_queries(query_log, now).select(*ENDING)
+            endings = new_endings.unionByName(self._endings.candidates_for(new, now))
+            self._endings.add(new_endings, load)
+            stale_folders = self._folders_affected_by(new_endings)
+            rows = _relink(self._queries.read(stale_folders), new, endings)
+            written = self._queries.replace(
+                self._queries.laid_out(rows, ["query_id"]), stale_folders, load
+            )
         changes = self._queries.read(written).selectExpr(
             "count_if(is_root AND NOT was_root)", "count_if(was_root AND NOT is_root)"
         )
         report = MergeReport(*changes.first())
+        self._queries.merge_small_folders(["query_id"])
         logger.info("merged %s into %s: %s", load, self._queries.root, report)
         return report
 
     def _folders_affected_by(self, endings: DataFrame) -> list[str]:
-        """The folders of the days with a query whose link the endings might improve."""
-        days = self._queries.partitions()
-        if not days:
+        """The folders with a query whose link the endings might improve."""
+        if not self._queries.current().folders:
             return []
         arrived = endings.groupBy(*QUERY_KEY).agg(
             F.min("event_time").alias("earliest"), F.max("event_time").alias("latest")
         )
+        first_us = F.lit(endings.agg(F.min(F.unix_micros("event_time"))).first()[0]).cast("bigint")
+        unsettled = self._queries.read_with_folder().where(
+            F.col("event_time").isNull() | (F.col("event_time") >= F.timestamp_micros(first_us))
+        )
         affected = (
-            lookup(self._queries.read(), arrived, QUERY_KEY)
+            lookup(rows_matching(unsettled, endings, "query_id"), arrived, QUERY_KEY)
             .where("start_time_us <= unix_micros(latest)")
             .where("event_time IS NULL OR event_time >= earliest")
-            .select("start_date")
-            .distinct()
         )
-        # At most one row for each of the table's daily partitions.
-        return [folder for (day,) in affected.collect() for folder in days[day.isoformat()]]
+        # At most one row for each of the table's folders.
+        return [folder for (folder,) in affected.select("folder").distinct().collect()]
+
+
+def _relink(known: DataFrame, new: DataFrame, endings: DataFrame) -> DataFrame:
+    """Known and new queries, each with the better of its stored link and one from ``endings``."""
+    queries = known.withColumn("old_link", _link()).drop(*LINK)
+    queries = queries.unionByName(new, allowMissingColumns=True)
+    return (
+        attach_ending(queries, endings, list(LINK))
+        .withColumn("link", F.least("old_link", _link()))
+        .select(*queries.columns, "link.*")
+        .withColumns({"was_root": F.expr("is_root <=> true"), "is_root": ~is_child_query()})
+        .select(_QUERIES.names)
+    )
 
 
 def _link() -> Column:
-    return F.when(F.col("event_time").isNotNull(), F.struct(*_LINK))
+    return F.when(F.col("event_time").isNotNull(), F.struct(*LINK))

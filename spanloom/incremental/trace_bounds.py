@@ -24,11 +24,13 @@ def trace_bounds_table(spark: SparkSession, root: str) -> MergeTable:
     return MergeTable(spark, root, TRACE_BOUNDS, _combine)
 
 
-def merge_trace_bounds(table: MergeTable, log: DataFrame, load_number: int) -> bool:
-    """Merge in one load of spans, in any order. Return False if that number was merged before."""
+def merge_trace_bounds(
+    table: MergeTable, log: DataFrame, load_number: int, source: str = "load"
+) -> bool:
+    """Merge in one of a source's loads, in any order. Return False if it was merged before."""
     number = F.lit(load_number)
     extents = trace_extents(log).withColumns({"first_load": number, "last_load": number})
-    return table.upsert(extents, Load(f"load {load_number}"))
+    return table.upsert(extents, Load(f"{source} {load_number}"))
 
 
 def _combine(bounds: DataFrame) -> DataFrame:

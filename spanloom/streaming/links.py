@@ -7,20 +7,18 @@ sides are kept in tables instead, and each batch revisits only the query ids tha
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.functions.spans import is_ending
-from spanloom.operators.linking import (
-    QUERY_KEY,
-    attach_ending,
-    query_spans,
-    recent_finished_queries,
-)
-from spanloom.operators.skew import prune_to_keys
-from spanloom.sources.schemas import DATE, INT, LONG, SPAN_ID, TEXT, TIMESTAMP, schema_of
+from spanloom.functions.times import utc_date
+from spanloom.incremental.endings import ENDING, LINK, Endings
+from spanloom.operators.linking import attach_ending, query_spans, recent_finished_queries
+from spanloom.operators.skew import rows_matching
+from spanloom.sources.schemas import DATE, LONG, SPAN_ID, TEXT, schema_of
 from spanloom.sources.scratch import stage_measured
 from spanloom.sources.tables import Load, MergeTable
 from spanloom.streaming.batches import FLUSH_INTERVAL_MS, for_each_batch
@@ -32,48 +30,53 @@ _SPAN = {
     "query_id": TEXT,
     "start_time_us": LONG,
 }
-_LINK = {"event_time": TIMESTAMP, "initial_query_id": TEXT}
-_ENDINGS = schema_of(query_id=TEXT, hostname=TEXT, **_LINK, event_date=DATE, type=INT)
+_LINKS = schema_of(**_SPAN, **LINK, link_day=DATE)
 
 
 class QueryLinks:
-    """The current link of every distinct query span, and the endings seen so far."""
+    """The current link of every distinct query span, and the endings seen so far.
+
+    Links are partitioned by the day of their ending, with unlinked spans apart, and indexed by query
+    id. An ending can improve only links that are not earlier, so settled history is never opened.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._links = MergeTable(spark, f"{root}/links", schema_of(**_SPAN, **_LINK), _best_links)
-        self._endings = MergeTable(spark, f"{root}/endings", _ENDINGS, lambda rows: rows.distinct())
+        self._links = MergeTable(
+            spark, f"{root}/links", _LINKS, _best_links, ["link_day"], indexed="query_id"
+        )
+        self._endings = Endings(spark, f"{root}/endings")
 
     def read(self) -> DataFrame:
         """One row per span; ``event_time`` and ``initial_query_id`` are null while unlinked."""
-        return self._links.read()
+        return self._links.read().drop("link_day")
 
     def consolidate(self) -> None:
         """Store exactly one row per span."""
         self._links.consolidate()
 
     def merge(self, arrivals: DataFrame, load: Load, now: datetime | None = None) -> None:
-        """Take in a batch that holds both query spans and query events."""
-        if self._links.current().has_applied(load):
+        """Take in a batch of :func:`arrivals`."""
+        if self._links.skips(load):
             return
-        arrivals, earliest = stage_measured(
-            arrivals, start=F.min("start_time_us"), event=F.min(F.unix_micros("event_time"))
-        )
-        first_start, first_event = (
-            F.timestamp_micros(F.lit(earliest[name]).cast("bigint")) for name in ("start", "event")
-        )
-        new_endings = recent_finished_queries(arrivals, now).select(_ENDINGS.names)
-        self._endings.upsert(new_endings, load)
+        arrivals, first = stage_measured(arrivals, event=F.min(F.unix_micros("event_time")))
+        first_us = F.lit(first["event"]).cast("bigint")
+        new_spans = arrivals.where("trace_id IS NOT NULL").select(*_SPAN)
+        new_endings = recent_finished_queries(arrivals, now).select(*ENDING)
+        endings = new_endings.unionByName(self._endings.candidates_for(new_spans, now))
+        self._endings.add(new_endings, load)
 
         improvable = self._links.read_uncombined().where(
-            F.col("event_time").isNull() | (F.col("event_time") >= first_event)
+            F.col("link_day").isNull() | (F.col("link_day") >= utc_date(first_us))
         )
-        spans = prune_to_keys(improvable, new_endings, QUERY_KEY).select(*_SPAN)
-        new_spans = arrivals.where("trace_id IS NOT NULL").select(*_SPAN)
-        endings = recent_finished_queries(self._endings.read_uncombined(), now).where(
-            F.col("event_time") >= F.least(first_start, first_event)
-        )
-        relevant = prune_to_keys(endings, arrivals, QUERY_KEY)
-        self._links.upsert(attach_ending(spans.unionByName(new_spans), relevant, list(_LINK)), load)
+        spans = rows_matching(improvable, new_endings, "query_id").select(*_SPAN)
+        linked = attach_ending(spans.unionByName(new_spans), endings, list(LINK))
+        self._links.upsert(_with_day(linked), load)
+
+
+def arrivals(spans: DataFrame, query_events: DataFrame) -> DataFrame:
+    """The query spans and the endings of both logs as one table or stream."""
+    endings = query_events.where(is_ending()).select(*ENDING)
+    return query_spans(spans).select(*_SPAN).unionByName(endings, allowMissingColumns=True)
 
 
 def stream_link_queries(
@@ -85,13 +88,14 @@ def stream_link_queries(
     now: datetime | None = None,
 ) -> StreamingQuery:
     """Keep ``links`` current. A better match replaces an earlier one, whenever it arrives."""
-    endings = query_events.where(is_ending()).select(_ENDINGS.names)
-    arrivals = query_spans(spans).select(*_SPAN).unionByName(endings, allowMissingColumns=True)
-    return for_each_batch(
-        arrivals, lambda batch, load: links.merge(batch, load, now), checkpoint, flush_ms
-    )
+    merge = partial(links.merge, now=now)
+    return for_each_batch(arrivals(spans, query_events), merge, checkpoint, flush_ms)
 
 
 def _best_links(links: DataFrame) -> DataFrame:
-    link = F.when(F.col("event_time").isNotNull(), F.struct(*_LINK))
-    return links.groupBy(*_SPAN).agg(F.min(link).alias("link")).select(*_SPAN, "link.*")
+    link = F.when(F.col("event_time").isNotNull(), F.struct(*LINK))
+    return _with_day(links.groupBy(*_SPAN).agg(F.min(link).alias("link")).select(*_SPAN, "link.*"))
+
+
+def _with_day(links: DataFrame) -> DataFrame:
+    return links.withColumn("link_day", utc_date(F.unix_micros("event_time")))

@@ -1,13 +1,18 @@
 """Stored results that later loads revise."""
 
 from datetime import timedelta
+from functools import partial
+
+import pytest
 
 from spanloom.functions.times import DAY_US
 from spanloom.incremental.root_index import MergeReport, RootIndex
 from spanloom.incremental.trace_bounds import merge_trace_bounds, trace_bounds_table
 from spanloom.plans.defaults import NOW
 from spanloom.sources.tables import Load
+from spanloom.streaming.links import QueryLinks, arrivals
 from tests.support.compare import assert_same_rows
+from tests.support.plans import bytes_read
 from tests.support.rows import at, event, frame, query_span, span, trace
 
 
@@ -53,3 +58,35 @@ def test_bounds_take_loads_in_any_order_and_once(spark, tmp_path):
         trace_bounds_table(spark, str(tmp_path)).read(),
         [(trace(1), 10, 90, 2, 1, 3), (trace(2), 1, 2, 1, 1, 1)],
     )
+
+
+def merge_roots(spark, root: str, log, query_log, load: Load) -> None:
+    RootIndex(spark, root).merge(log, query_log, load, NOW)
+
+
+def merge_links(spark, root: str, log, query_log, load: Load) -> None:
+    QueryLinks(spark, root).merge(arrivals(log, query_log), load, NOW)
+
+
+@pytest.mark.parametrize("merge", [merge_roots, merge_links])
+def test_a_small_batch_reads_about_as_much_against_ten_times_the_history(
+    spark, configure, tmp_path, merge
+):
+    # Vectored reads bypass the file system's counters.
+    configure({"parquet.hadoop.vectored.io.enabled": "false"})
+
+    def logs(numbers: range, start: int):
+        """Queries of which every tenth never ends."""
+        ids = {number: trace(number**9 % 2**128) for number in numbers}
+        spans = [query_span(1, ids[number], start + number, in_trace=number) for number in numbers]
+        events = [event(ids[n], ids[n], start + 10**6) for n in numbers if n % 10]
+        return frame(spark, "span_log", spans), frame(spark, "query_log", events)
+
+    costs, sizes = [], []
+    for history in (2_000, 20_000):
+        folder = tmp_path / str(history)
+        merge(spark, str(folder), *logs(range(10**5, 10**5 + history), at(0) - DAY_US), Load("old"))
+        sizes.append(sum(path.stat().st_size for path in folder.rglob("*.parquet")))
+        batch = logs(range(10**4, 10**4 + 20), at(0))
+        costs.append(bytes_read(spark, partial(merge, spark, str(folder), *batch, Load("new"))))
+    assert 0 < costs[1] < 1.5 * costs[0] and costs[1] - costs[0] < 0.05 * (sizes[1] - sizes[0])
