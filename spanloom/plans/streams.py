@@ -1,6 +1,7 @@
 """Jobs that backfill a streaming table by replaying stored input through its stream.
 
-Each stream is stopped and resumed between batches. A replay adds to what its store already holds.
+Each stream is stopped and resumed between batches. A replay adds its data folder to what the store
+already holds, once: run again on the same store, a job finishes what is left and repeats nothing.
 To follow files as they arrive instead, use :func:`spanloom.streaming.live.follow`.
 """
 
@@ -12,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanloom.functions.spans import duration_us
+from spanloom.functions.spans import duration_us, is_ending, is_query
 from spanloom.plans.defaults import NOW
 from spanloom.sources.readers import Inputs
 from spanloom.sources.scratch import new_folder
@@ -24,7 +25,8 @@ from spanloom.streaming.replay import replay
 def stream_span_log(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stream spans into the span store, and account for the store by month and node."""
     table = span_store(spark, store or new_folder(spark, "span-store"))
-    replay([Inputs(spark, data_dir).span_log], partial(ingest.stream_span_log, store=table))
+    job = partial(ingest.stream_span_log, store=table)
+    replay([Inputs(spark, data_dir).span_log], job, table.root, data_dir)
     return (
         table.read()
         .groupBy("finish_month", "hostname")
@@ -40,18 +42,31 @@ def stream_span_log(spark: SparkSession, data_dir: str, store: str | None = None
 def stream_span_rate(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Keep the five-second span counts current, however late spans arrive."""
     table = span_rate.span_rate_table(spark, store or new_folder(spark, "span-rate"))
-    replay([Inputs(spark, data_dir).span_log], partial(span_rate.stream_span_rate, table=table))
+    starts = Inputs(spark, data_dir).span_log.select("start_time_us")
+    replay([starts], partial(span_rate.stream_span_rate, table=table), table.root, data_dir)
     table.consolidate()
     return table.read()
 
 
 def stream_span_rate_watermarked(
-    spark: SparkSession, data_dir: str, store: str | None = None, lateness: str = span_rate.LATENESS
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    lateness_s: int = span_rate.LATENESS_S,
+    receipts: bool = False,
 ) -> DataFrame:
-    """Emit each five-second span count once, as final, beside the spans that came too late."""
+    """Emit each five-second span count once, as final, and account for every other span.
+
+    Per bucket ``t``, a span is in ``span_count`` if it was counted, in ``late_count`` if the bucket
+    had closed, in ``future_count`` if it is dated after its arrival, or else in ``open_count``.
+    ``receipts`` reads the collector's notes, which tell when each span arrived, instead of the log.
+    """
+    inputs = Inputs(spark, data_dir)
+    columns = ["trace_id", "span_id", "hostname", "start_time_us"]
+    spans = inputs.span_receipts if receipts else inputs.span_log.select(columns)
     table = span_rate.FinalSpanRate(spark, store or new_folder(spark, "final-span-rate"))
-    job = partial(span_rate.stream_span_rate_watermarked, table=table, lateness=lateness)
-    replay([Inputs(spark, data_dir).span_log], job)
+    job = partial(span_rate.stream_span_rate_watermarked, table=table, lateness_s=lateness_s)
+    replay([spans], job, table.root, data_dir)
     return table.report()
 
 
@@ -60,7 +75,8 @@ def stream_app_span_upsert(
 ) -> DataFrame:
     """Keep one current row per application span, although senders repeat and revise them."""
     store = store or new_folder(spark, "app-spans")
-    replay([Inputs(spark, data_dir).app_spans], partial(ingest.stream_app_span_upsert, root=store))
+    job = partial(ingest.stream_app_span_upsert, root=store)
+    replay([Inputs(spark, data_dir).app_spans], job, store, data_dir)
     table = ingest.current_app_spans(spark, store)
     table.consolidate()
     return table.read().select(
@@ -82,11 +98,10 @@ def stream_link_queries(
 ) -> DataFrame:
     """Link query spans to their initial query while both logs stream in."""
     inputs = Inputs(spark, data_dir)
-    table = links.QueryLinks(spark, store or new_folder(spark, "query-links"))
-    replay(
-        [inputs.span_log, inputs.query_log],
-        partial(links.stream_link_queries, links=table, now=now),
-    )
+    store = store or new_folder(spark, "query-links")
+    table = links.QueryLinks(spark, store)
+    logs = [inputs.span_log.where(is_query()), inputs.query_log.where(is_ending())]
+    replay(logs, partial(links.stream_link_queries, links=table, now=now), store, data_dir)
     table.consolidate()
     return table.read()
 
@@ -94,7 +109,9 @@ def stream_link_queries(
 def stream_trace_bursts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Assemble arriving spans into bursts of activity per trace."""
     table = bursts.bursts_table(spark, store or new_folder(spark, "bursts"))
-    replay([Inputs(spark, data_dir).span_log], partial(bursts.stream_trace_bursts, table=table))
+    log = Inputs(spark, data_dir).span_log
+    spans = log.select("trace_id", "operation_name", "start_time_us", "finish_time_us")
+    replay([spans], partial(bursts.stream_trace_bursts, table=table), table.root, data_dir)
     table.consolidate()
     return table.read()
 
@@ -105,6 +122,6 @@ def stream_users_by_last_session(
     """Keep each user's click total and latest session current as sessions arrive."""
     table = users.users_table(spark, store or new_folder(spark, "users"))
     job = partial(users.stream_users_by_last_session, table=table)
-    replay([Inputs(spark, data_dir).user_sessions], job)
+    replay([Inputs(spark, data_dir).user_sessions], job, table.root, data_dir)
     table.consolidate()
     return users.current_users(table)

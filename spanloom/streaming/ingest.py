@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from spanloom.operators.app_spans import rejected_app_spans, valid_app_spans
 from spanloom.sources.app_span_store import quarantine
 from spanloom.sources.schemas import APP_SPANS, DATE, TIMESTAMP, schema_of
-from spanloom.sources.span_store import write_span_log
+from spanloom.sources.span_store import ROW_ORDER, write_span_log
 from spanloom.sources.tables import Load, MergeTable, Table
 from spanloom.streaming.batches import FLUSH_INTERVAL_MS, for_each_batch
 
@@ -35,11 +35,15 @@ def stream_span_log(
 ) -> StreamingQuery:
     """Append arriving spans to the span store, however late they are.
 
-    Every flush adds a folder, so compact the store regularly; that can run alongside the stream.
+    Small flushes are merged as they pile up, so the store keeps few folders. Repeats stay until a
+    compaction, which can run alongside the stream.
     """
-    return for_each_batch(
-        spans, lambda batch, load: write_span_log(batch, store, load), checkpoint, flush_ms
-    )
+
+    def write(batch: DataFrame, load: Load) -> None:
+        write_span_log(batch, store, load)
+        store.merge_small_folders(ROW_ORDER)
+
+    return for_each_batch(spans, write, checkpoint, flush_ms)
 
 
 def current_app_spans(spark: SparkSession, root: str) -> MergeTable:
@@ -60,6 +64,7 @@ def stream_app_span_upsert(
     def write(batch: DataFrame, load: Load) -> None:
         rejected.append(rejected_app_spans(batch), load)
         current.upsert(valid_app_spans(batch), load)
+        rejected.merge_small_folders(["reason"])
 
     return for_each_batch(raw, write, checkpoint, flush_ms)
 

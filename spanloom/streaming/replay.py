@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import logging
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -10,38 +13,77 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.sources.files import Files
 from spanloom.sources.readers import read_stream
-from spanloom.sources.scratch import new_folder, scratch_scope
+
+logger = logging.getLogger(__name__)
 
 DELIVERIES = 3
+BYTES_PER_BATCH = 256 * 2**30
 
 _SAMPLED_PLACES = 1000
 
 
 def replay(
-    tables: Sequence[DataFrame], job: Callable[..., StreamingQuery], deliveries: int = DELIVERIES
+    tables: Sequence[DataFrame],
+    job: Callable[..., StreamingQuery],
+    store: str,
+    source: str,
+    deliveries: int = DELIVERIES,
 ) -> None:
     """Deliver each table in consecutive parts, in order of arrival, and run the job on each.
 
     ``tables`` must be read straight from files. ``job`` is called with one stream per table,
     ``checkpoint`` and ``flush_ms``. It stops after every part and resumes from its checkpoint.
+
+    The parts and the checkpoint are kept in the ``store``, under the name of their ``source``. A
+    replay that stopped therefore goes on where it was, and a finished one is skipped with a warning.
+    A source whose files have changed since is refused, as part of it would count twice.
     """
     spark = tables[0].sparkSession
-    with scratch_scope(spark):
-        folder = new_folder(spark, "replay")
-        files = Files(spark, folder)
-        streams = []
+    folder = f"{store}/_replays/{_digest([source.rstrip('/')])}"
+    files = Files(spark, folder)
+    contents = _digest([name for table in tables for name in sorted(table.inputFiles())])
+
+    own_copy = None
+    if not files.exists(f"{folder}/plan"):
+        own_copy = uuid.uuid4().hex
         for index, table in enumerate(tables):
-            parts = _with_delivery(table, deliveries)
-            parts.write.partitionBy("delivery").parquet(f"{folder}/pending/{index}")
-            files.make_folder(f"{folder}/inbox/{index}")
-            streams.append(read_stream(spark, f"{folder}/inbox/{index}", table.schema))
-
-        for delivery in range(deliveries):
-            for index in range(len(tables)):
-                part = f"{index}/delivery={delivery}"
-                if files.exists(f"{folder}/pending/{part}"):
-                    files.move(f"{folder}/pending/{part}", f"{folder}/inbox/{index}/{delivery}")
-            job(*streams, checkpoint=f"{folder}/checkpoint", flush_ms=None).awaitTermination()
+            parts = _with_delivery(table, deliveries).write.partitionBy("delivery")
+            parts.parquet(f"{folder}/{own_copy}/pending/{index}")
+            files.make_folder(f"{folder}/{own_copy}/inbox/{index}")
+        files.create_text(f"{folder}/plan", f"{own_copy} {contents}")
+
+    copy, planned_contents = files.read_text(f"{folder}/plan").split()
+    if planned_contents != contents:
+        raise ValueError(f"{source} has changed since it was replayed into {store}")
+    if files.exists(f"{folder}/done"):
+        logger.warning("skipped %s, which %s already holds", source, store)
+        return
+
+    _deliver(tables, job, f"{folder}/{copy}", deliveries)
+    files.create_text(f"{folder}/done", "")
+    if own_copy:
+        files.remove(f"{folder}/{own_copy}")
+
+
+def _deliver(
+    tables: Sequence[DataFrame], job: Callable[..., StreamingQuery], folder: str, deliveries: int
+) -> None:
+    spark = tables[0].sparkSession
+    files = Files(spark, folder)
+    streams = [
+        read_stream(spark, f"{folder}/inbox/{index}", table.schema, BYTES_PER_BATCH)
+        for index, table in enumerate(tables)
+    ]
+    for delivery in range(deliveries):
+        for index in range(len(tables)):
+            part = f"{folder}/pending/{index}/delivery={delivery}"
+            if files.exists(part):
+                files.move(part, f"{folder}/inbox/{index}/{delivery}")
+        job(*streams, checkpoint=f"{folder}/checkpoint", flush_ms=None).awaitTermination()
+
+
+def _digest(names: Sequence[str]) -> str:
+    return hashlib.sha256("\n".join(names).encode()).hexdigest()[:32]
 
 
 def _with_delivery(table: DataFrame, deliveries: int) -> DataFrame:

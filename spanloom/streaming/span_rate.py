@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
-import json
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.functions.times import MILLISECOND_US, SECOND_US
 from spanloom.operators.dashboard import RATE_STEP_SECONDS, rate_bucket, span_rate
-from spanloom.session import setting
-from spanloom.sources.files import Files
-from spanloom.sources.schemas import FLAG, LONG, SPAN_ID, TEXT, schema_of
+from spanloom.sources.schemas import LONG, SPAN_ID, TEXT, schema_of
+from spanloom.sources.scratch import stage
 from spanloom.sources.tables import Load, MergeTable, Table
 from spanloom.streaming.batches import FLUSH_INTERVAL_MS, for_each_batch
 
-LATENESS = "10 minutes"
+LATENESS_S = 600
 
-# The state is a few hundred open buckets at any volume, and every partition commits every batch.
-STATE_PARTITIONS = 4
+# A start further than this after the span's arrival is the work of a wrong clock.
+CLOCK_TOLERANCE_US = 60 * SECOND_US
+
+# The stream has reached a time once this many spans of a batch, and this share of it, start there.
+QUORUM_SPANS, QUORUM_SHARE = 2, 0.01
 
 SPAN_RATE = schema_of(t=LONG, span_count=LONG)
 
-_LATE_SPAN = {"trace_id": TEXT, "span_id": SPAN_ID, "hostname": TEXT, "start_time_us": LONG}
+_NAMED_SPAN = {"trace_id": TEXT, "span_id": SPAN_ID, "hostname": TEXT, "start_time_us": LONG}
+_COUNT_BY_STATE = {
+    "final": "span_count",
+    "late": "late_count",
+    "future": "future_count",
+    "open": "open_count",
+}
 
 
 def span_rate_table(spark: SparkSession, root: str) -> MergeTable:
@@ -51,24 +59,60 @@ def stream_span_rate(
 
 
 class FinalSpanRate(Table):
-    """Final bucket counts and the spans that missed them, in one table so that they agree."""
+    """Every span that has arrived, by ``state``, in one table so that each batch moves all at once.
+
+    ``final`` and ``open`` rows are counts of buckets, ``late`` and ``future`` rows single spans. The
+    one ``watermark`` row holds the first bucket that is still open.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        schema = schema_of(t=LONG, span_count=LONG, **_LATE_SPAN, is_late=FLAG)
-        super().__init__(spark, root, schema, ["is_late"])
+        schema = schema_of(t=LONG, span_count=LONG, **_NAMED_SPAN, state=TEXT)
+        super().__init__(spark, root, schema, ["state"])
 
     def counts(self) -> DataFrame:
         """Each closed bucket once."""
-        return self.read().where("NOT is_late").select("t", "span_count")
+        return self.read().where("state = 'final'").select("t", "span_count")
 
     def late_spans(self) -> DataFrame:
         """The spans that arrived after their bucket had closed."""
-        return self.read().where("is_late").select("t", *_LATE_SPAN)
+        return self.read().where("state = 'late'").select("t", *_NAMED_SPAN)
+
+    def future_spans(self) -> DataFrame:
+        """The spans that arrived well before they claim to have started."""
+        return self.read().where("state = 'future'").select("t", *_NAMED_SPAN)
 
     def report(self) -> DataFrame:
-        """Per closed bucket, the spans that were counted and those that came too late."""
-        counted = F.expr("coalesce(sum(span_count), 0) AS span_count")
-        return self.read().groupBy("t").agg(counted, F.count_if("is_late").alias("late_count"))
+        """Per bucket, the spans that were counted, late, dated ahead, or are still open."""
+        counts = (
+            F.sum(F.when(F.col("state") == state, F.col("span_count")).otherwise(0)).alias(name)
+            for state, name in _COUNT_BY_STATE.items()
+        )
+        return self.read().where("state <> 'watermark'").groupBy("t").agg(*counts)
+
+    def advance(self, batch: DataFrame, load: Load, step_s: int, lateness_s: int) -> None:
+        """Count a batch into the open buckets, and close those that the stream has left behind."""
+        if self.skips(load):
+            return
+        partitions = self.partitions()
+        open_folders, marks = (partitions.get(state, []) for state in ("open", "watermark"))
+        watermark = self.read(marks).agg(F.max("t")).first()[0]
+        arrived = stage(_classify(batch, step_s, watermark))
+
+        in_time = _add_up(arrived.where("state = 'open'"))
+        if (reached := _reached_bucket(in_time)) is not None:
+            allowed = reached - lateness_s * SECOND_US // MILLISECOND_US
+            watermark = allowed if watermark is None else max(watermark, allowed)
+
+        first_open = F.lit(watermark).cast("bigint")
+        buckets = _add_up(in_time.union(self.read(open_folders).select(SPAN_RATE.names)))
+        rows = arrived.where("state <> 'open'")
+        for part in (
+            buckets.withColumn("state", F.when(F.col("t") < first_open, "final").otherwise("open")),
+            batch.sparkSession.range(1).select(first_open.alias("t"), F.expr("'watermark' AS state")),
+        ):
+            rows = rows.unionByName(part, allowMissingColumns=True)
+        self.replace(self.laid_out(rows, ["t"]), open_folders + marks, load)
+        self.merge_small_folders(["t"])
 
 
 def stream_span_rate_watermarked(
@@ -77,35 +121,37 @@ def stream_span_rate_watermarked(
     checkpoint: str,
     flush_ms: int | None = FLUSH_INTERVAL_MS,
     step_s: int = RATE_STEP_SECONDS,
-    lateness: str = LATENESS,
+    lateness_s: int = LATENESS_S,
 ) -> StreamingQuery:
-    """Emit a bucket once the stream has moved ``lateness`` past it; only open buckets are state.
+    """Emit a bucket once the stream has moved ``lateness_s`` past it; only open buckets are state.
 
-    Spark discards late rows without naming them. The spans therefore also bypass the aggregation,
-    and those behind the watermark that it applied are stored as late.
+    Spark's own watermark follows the single latest row, so one wrong clock would make all others
+    late. This one needs a quorum, and ignores spans dated after their arrival: ``received_at`` if the
+    stream has it, and else the time of their batch.
     """
-    counts = (
-        spans.select(F.timestamp_micros("start_time_us").alias("started_at"))
-        .withWatermark("started_at", lateness)
-        .groupBy(F.window("started_at", f"{step_s} seconds"))
-        .count()
-        .selectExpr("unix_millis(window.start) AS t", "count AS span_count", "false AS is_late")
-    )
-    arrivals = spans.select(rate_bucket(step_s), *_LATE_SPAN, F.lit(True).alias("is_late"))
-    bucket_end_ms = F.col("t") + step_s * SECOND_US // MILLISECOND_US
+    advance = partial(table.advance, step_s=step_s, lateness_s=lateness_s)
+    return for_each_batch(spans, advance, checkpoint, flush_ms)
 
-    def write(batch: DataFrame, load: Load) -> None:
-        closed = bucket_end_ms <= _late_watermark_ms(batch.sparkSession, checkpoint, load.number)
-        table.append(batch.where(~F.col("is_late") | closed), load)
 
-    both = counts.unionByName(arrivals, allowMissingColumns=True)
-    with setting(spans.sparkSession, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
-        return for_each_batch(both, write, checkpoint, flush_ms)
+def _classify(spans: DataFrame, step_s: int, watermark: int | None) -> DataFrame:
+    def given(name: str, otherwise: Column) -> Column:
+        return F.col(name) if name in spans.columns else otherwise
+
+    arrival_us = F.unix_micros(given("received_at", F.current_timestamp()))
+    state = (
+        F.when(F.col("start_time_us") > arrival_us + CLOCK_TOLERANCE_US, "future")
+        .when(F.col("t") < F.lit(watermark), "late")
+        .otherwise("open")
+    )
+    names = (given(name, F.lit(None)).cast(kind).alias(name) for name, kind in _NAMED_SPAN.items())
+    return spans.withColumn("t", rate_bucket(step_s)).select(
+        "t", F.expr("1L AS span_count"), *names, state.alias("state")
+    )
 
 
-def _late_watermark_ms(spark: SparkSession, checkpoint: str, batch_number: int) -> int:
-    """Spark drops rows by the previous batch's watermark, which its checkpoint records."""
-    if batch_number == 0:
-        return 0
-    offsets = Files(spark, checkpoint).read_text(f"{checkpoint}/offsets/{batch_number - 1}")
-    return json.loads(offsets.splitlines()[1])["batchWatermarkMs"]
+def _reached_bucket(counts: DataFrame) -> int | None:
+    """The latest bucket from which on a quorum starts. The window has one row per bucket."""
+    from_here_on = F.sum("span_count").over(Window.orderBy(F.desc("t")))
+    everything = F.sum("span_count").over(Window.partitionBy())
+    has_quorum = from_here_on >= F.greatest(F.lit(QUORUM_SPANS), everything * QUORUM_SHARE)
+    return counts.select(F.when(has_quorum, F.col("t")).alias("t")).agg(F.max("t")).first()[0]

@@ -1,20 +1,22 @@
 """Streams under late data, restarts and failures."""
 
+from contextlib import suppress
 from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from spanloom.functions.times import HOUR_US, SECOND_US
+from spanloom.functions.times import DAY_US, HOUR_US, SECOND_US
 from spanloom.operators.dashboard import span_rate as batch_span_rate
 from spanloom.plans import streams
+from spanloom.plans.catalog import JOBS
 from spanloom.plans.defaults import NOW
 from spanloom.sources.app_span_store import quarantine
 from spanloom.sources.readers import Inputs, read_stream
 from spanloom.sources.schemas import INPUT_TABLES
 from spanloom.sources.span_store import compact_span_log, span_store
-from spanloom.sources.tables import VersionedFolder
+from spanloom.sources.tables import MERGE_FAN_IN, VersionedFolder
 from spanloom.streaming import bursts, ingest, links, span_rate, users
 from spanloom.streaming.batches import for_each_batch
 from spanloom.streaming.live import follow
@@ -92,28 +94,89 @@ def test_a_new_checkpoint_is_not_taken_for_a_repeat(spark, feed, tmp_path):
     assert store.read().count() == 2
 
 
+def test_flushes_are_merged_as_they_pile_up_and_keep_their_repeats(spark, feed):
+    query = follow(spark, "span_log", str(feed.inbox), feed.store, flush_ms=10)
+    try:
+        for _ in range(MERGE_FAN_IN + 1):
+            feed.deliver(span_log=[span(1)])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    store = span_store(spark, feed.store)
+    assert (len(store.current().folders), store.read().count()) == (2, MERGE_FAN_IN + 1)
+
+
 def test_final_counts_never_change_and_late_spans_are_named(spark, feed):
     table = span_rate.FinalSpanRate(spark, feed.store)
-    feed.run("final_span_rate", span_log=[span(1, start=at(0)), span(2, start=at(1000))])
+    feed.run("final_span_rate", span_log=[span(1, start=at(0)), *[span(2, start=at(1000))] * 2])
     assert_same_rows(table.counts(), [(at(0) // 1000, 1)])
 
     late = [span(3, start=at(1)), span(4, start=at(399.999))]
-    in_time = [span(5, start=at(400)), span(6, start=at(0) + 2 * HOUR_US)]
+    in_time = [span(5, start=at(400)), *[span(6, start=at(0) + 2 * HOUR_US)] * 2]
     feed.run("final_span_rate", span_log=late + in_time)
-    assert_same_rows(table.counts(), [(at(second) // 1000, 1) for second in (0, 400, 1000)])
+    closed = {0: 1, 400: 1, 1000: 2}
+    assert_same_rows(table.counts(), [(at(second) // 1000, n) for second, n in closed.items()])
     assert_same_rows(table.late_spans().select("span_id"), [(3,), (4,)])
 
 
-def test_every_span_of_a_closed_bucket_is_counted_or_reported_late(spark, sample_dir):
-    folder = sample_dir("sf0.01")
-    report = plain_rows(streams.stream_span_rate_watermarked(spark, folder))
-    log = Inputs(spark, folder).span_log
-    watermark_ms = log.selectExpr("max(start_time_us) div 1000 - 600000").first()[0]
-    closed = [
-        (t, spans) for t, spans in plain_rows(batch_span_rate(log)) if t + 5000 <= watermark_ms
-    ]
-    assert_same_rows([(t, counted + late) for t, counted, late in report], closed)
-    assert 0 < sum(late for _, _, late in report) < log.count() / 20
+def test_misdated_spans_make_no_other_span_late(spark, feed):
+    weeks_ahead = span(1, start=at(0) + 28 * DAY_US)
+    centuries_ahead = [span(2, start=at(0) + 80_000 * DAY_US)] * 3
+    feed.run("final_span_rate", span_log=[weeks_ahead, *centuries_ahead])
+    feed.run("final_span_rate", span_log=[span(3, start=at(0)), span(4, start=at(1))])
+    feed.run("final_span_rate", span_log=[span(5, start=at(900)), span(6, start=at(901))])
+    table = span_rate.FinalSpanRate(spark, feed.store)
+    assert_same_rows(table.report().drop("t").groupBy().sum(), [(2, 0, 3, 3)])
+    assert_same_rows(table.future_spans().select("span_id"), [(2,)] * 3)
+
+
+@pytest.mark.in_parallel
+@pytest.mark.parametrize("receipts", [False, True], ids=["span log", "receipts"])
+def test_counted_late_future_and_open_spans_add_up_to_the_input(spark, sample_dir, receipts):
+    inputs = Inputs(spark, sample_dir("sf0.01"))
+    spans = inputs.span_receipts if receipts else inputs.span_log
+    report = plain_rows(streams.stream_span_rate_watermarked(spark, inputs.folder, receipts=receipts))
+    assert_same_rows([(t, sum(counts)) for t, *counts in report], batch_span_rate(spans))
+    counted, late, future, still_open = (sum(column) for column in list(zip(*report))[1:])
+    assert 0 < late < counted / 19 and 0 < still_open < counted / 19 and bool(future) == receipts
+
+
+@pytest.fixture(scope="session")
+def crashing_stores():
+    """Make a store named ``stop-before`` or ``stop-after`` fail once, around each second batch."""
+    publish, failed = VersionedFolder.publish, set()
+
+    def publish_or_crash(table, add, drop=(), load=None, **options):
+        crashes = "/stop-" in table.root and load and load.number == 1 and table.root not in failed
+        if not (crashes and "/stop-before" in table.root):
+            publish(table, add, drop, load, **options)
+        if crashes:
+            failed.add(table.root)
+            raise OSError("lost the machine")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(VersionedFolder, "publish", publish_or_crash)
+        yield
+
+
+@pytest.mark.in_parallel
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_a_stopped_replay_resumes_to_the_uninterrupted_result(
+    spark, awkward_dir, tmp_path_factory, crashing_stores, name
+):
+    def run(store: Path) -> tuple[int, list[tuple], int]:
+        for stops in range(3):
+            with suppress(StreamingQueryException):
+                result = plain_rows(JOBS[name](spark, awkward_dir, str(store)))
+                return stops, result, quarantine(spark, str(store)).read().count()
+        raise AssertionError("the job never finished")
+
+    folder = tmp_path_factory.mktemp(name)
+    _, expected, n_rejected = run(folder / "steady")
+    for store, is_stopped in (("stop-before", True), ("stop-after", True), ("steady", False)):
+        stops, result, rejected = run(folder / store)
+        assert (stops > 0, rejected) == (is_stopped, n_rejected)
+        assert_same_rows(result, expected)
 
 
 def test_a_better_link_replaces_an_earlier_one_whenever_it_arrives(
@@ -181,5 +244,9 @@ def test_replay_delivers_all_rows_in_order_of_arrival(spark, feed):
 
         return for_each_batch(stream, keep, **options)
 
-    replay([Inputs(spark, str(feed.inbox)).span_log], record)
+    replay([Inputs(spark, str(feed.inbox)).span_log], record, feed.store, "inbox")
     assert batches == [[1, 2, 3], [4, 5, 6], [7, 8, 9]]
+
+    feed.deliver(span_log=[span(10)])
+    with pytest.raises(ValueError, match="has changed"):
+        replay([Inputs(spark, str(feed.inbox)).span_log], record, feed.store, "inbox")
