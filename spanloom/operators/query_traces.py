@@ -9,19 +9,27 @@ from pyspark.sql import functions as F
 
 from spanloom.conventions import INITIAL_QUERY_ID, QUERY_ID
 from spanloom.functions.maps import as_tags
-from spanloom.functions.spans import duration_us, is_query, own_query_id
+from spanloom.functions.spans import duration_us, is_child_query, is_query, own_query_id
 from spanloom.functions.times import millisecond_timestamp, utc_date
-from spanloom.operators.linking import QUERY_KEY, query_spans, recent_finished_queries
+from spanloom.operators.linking import (
+    QUERY_KEY,
+    attach_ending,
+    query_spans,
+    recent_finished_queries,
+)
+from spanloom.operators.search import SpanFilter
 from spanloom.operators.skew import (
+    LISTED_KEYS_LIMIT,
     KeySet,
     broadcast_if_small,
     first_per_group,
+    hold,
     lookup,
-    prune_to_keys,
+    rows_matching,
 )
-from spanloom.operators.span_views import normalize_spans, root_queries
+from spanloom.operators.span_views import normalize_spans, root_index
 from spanloom.operators.traces import trace_extents
-from spanloom.sources.scratch import stage
+from spanloom.operators.trees import critical_path
 
 VIEWER_SPAN_LIMIT = 1000
 
@@ -42,8 +50,8 @@ def spans_of_query(spans: DataFrame, query_id: str) -> DataFrame:
     return matching.select(spans.columns)
 
 
-def trace_view_rows(spans: DataFrame) -> DataFrame:
-    """Spans in the shape that a trace viewer draws."""
+def trace_view_rows(spans: DataFrame, *extras: str) -> DataFrame:
+    """Spans in the shape that a trace viewer draws, followed by the columns ``extras``."""
     return spans.select(
         F.col("TraceId").alias("traceID"),
         F.col("SpanId").alias("spanID"),
@@ -54,12 +62,18 @@ def trace_view_rows(spans: DataFrame) -> DataFrame:
         F.col("Duration").alias("duration"),
         as_tags("SpanAttributes").alias("tags"),
         F.col("ResourceAttributes").alias("serviceTags"),
+        *extras,
     )
 
 
+def earliest_for_viewer(spans: DataFrame, limit: int = VIEWER_SPAN_LIMIT) -> DataFrame:
+    """The earliest spans, in order and shaped for a trace viewer."""
+    return trace_view_rows(spans.orderBy(*_VIEWER_ORDER).limit(limit))
+
+
 def trace_detail(spans: DataFrame, query_id: str, limit: int = VIEWER_SPAN_LIMIT) -> DataFrame:
     """The earliest spans of all the query's traces, shaped for a trace viewer."""
-    return trace_view_rows(spans_of_query(spans, query_id).orderBy(*_VIEWER_ORDER).limit(limit))
+    return earliest_for_viewer(spans_of_query(spans, query_id), limit)
 
 
 def query_bounds(roots: DataFrame, query_id: str) -> DataFrame:
@@ -70,50 +84,87 @@ def query_bounds(roots: DataFrame, query_id: str) -> DataFrame:
     )
 
 
+def roots_of_query(
+    log: DataFrame, query_log: DataFrame, query_id: str, now: datetime | None = None
+) -> DataFrame:
+    """The root index of one id; links never cross ids, so both logs are filtered first."""
+    own_spans = log.where(is_query() & (own_query_id() == query_id))
+    return root_index(own_spans, query_log.where(F.col("query_id") == query_id), now)
+
+
 class QueryLookup:
     """The answers above for one query id, straight from the logs and without building the view.
 
-    One scan finds the leads: spans that name the id, or whose own id has an ending that does.
-    Linking just those settles which traces match. A second scan fetches the traces, and only the
-    spans that are returned get linked. Unless the id is very common, the log is never shuffled.
+    One scan finds the leads: spans that name the id, or whose own id has an ending that does. Only
+    leads in a trace that does not hold the id itself need linking to settle whether it matches. The
+    traces are then fetched by id, and only the spans that are returned get linked.
+
+    Up to ``list_limit`` ids are pushed into the scans as a list, and as many rows held in memory, so
+    a lookup writes nothing and shuffles neither log. A more common id takes joins instead.
     """
 
     def __init__(
-        self, log: DataFrame, query_log: DataFrame, query_id: str, now: datetime | None = None
+        self,
+        log: DataFrame,
+        query_log: DataFrame,
+        query_id: str,
+        now: datetime | None = None,
+        list_limit: int = LISTED_KEYS_LIMIT,
     ):
         _require_id(query_id)
-        self._log, self._query_id, self._now = log, query_id, now
+        self._log, self._query_id, self._now, self._list_limit = log, query_id, now, list_limit
         self._endings = recent_finished_queries(query_log, now)
-        children = KeySet(self._endings.where(F.col("initial_query_id") == query_id), QUERY_KEY)
-        attributes = F.col("attribute")
-        names_id = (attributes[QUERY_ID] == query_id) | (attributes[INITIAL_QUERY_ID] == query_id)
-        possible = log.where(is_query() | names_id).withColumn("query_id", own_query_id())
-        leads = children.flag(possible, "is_child").where(F.col("is_child") | names_id)
-        self._leads = self._normalize(leads.select(log.columns))
+        self._trace_ids = self._find_traces()
 
     def trace_ids(self) -> DataFrame:
         """The result of :func:`trace_ids_of_query`."""
-        return trace_ids_of_query(self._leads, self._query_id)
+        return self._trace_ids.toDF("TraceId")
+
+    def logged_spans(self) -> DataFrame:
+        """The rows of the log that belong to the query's traces."""
+        return rows_matching(self._log, self._trace_ids, "trace_id", self._list_limit)
 
     def spans(self) -> DataFrame:
         """The result of :func:`spans_of_query`."""
-        return self._normalize(self._logged_spans())
+        return self._normalize(self.logged_spans())
 
     def detail(self, limit: int = VIEWER_SPAN_LIMIT) -> DataFrame:
         """The result of :func:`trace_detail`."""
         start = millisecond_timestamp("start_time_us")
         order = [start, "trace_id", "span_id", duration_us(), "parent_span_id"]
-        earliest = self._normalize(self._logged_spans().orderBy(*order).limit(limit))
-        return trace_view_rows(earliest.orderBy(*_VIEWER_ORDER).limit(limit))
+        earliest = hold(self.logged_spans().orderBy(*order).limit(limit), self._list_limit)
+        return earliest_for_viewer(self._normalize(earliest), limit)
+
+    def filtered(
+        self,
+        wanted: SpanFilter = SpanFilter(),
+        matches_only: bool = False,
+        critical_only: bool = False,
+    ) -> DataFrame:
+        """:meth:`spans` with the flags ``is_match`` and ``is_critical``, or only the flagged ones.
+
+        The critical path is that of the whole traces, whatever the filter leaves of them.
+        """
+        logged = hold(self.logged_spans(), self._list_limit)
+        key = ["TraceId", "SpanId"]
+        on_path = critical_path(logged).select("trace_id", "span_id", F.lit(True)).toDF(*key, "on")
+        spans = self._normalize(logged)
+        is_match = wanted.holds("ServiceName", "SpanName", "SpanAttributes", "ResourceAttributes")
+        flagged = lookup(spans, on_path, key, "left").select(
+            *spans.columns, is_match.alias("is_match"), F.col("on").isNotNull().alias("is_critical")
+        )
+        flagged = flagged.where("is_match") if matches_only else flagged
+        return flagged.where("is_critical") if critical_only else flagged
 
     def spans_within_bounds(self, same_finish_date: bool = True) -> DataFrame:
         """The logged spans of the query's traces that start within its :func:`query_bounds`.
 
         ``same_finish_date`` also drops the spans that did not finish on the query's last day.
         """
-        bounds = query_bounds(root_queries(self._leads), self._query_id)
+        roots = roots_of_query(self.logged_spans(), self._endings, self._query_id, self._now)
+        bounds = query_bounds(roots, self._query_id)
         within = (
-            self._logged_spans()
+            self.logged_spans()
             .withColumn("bounds", bounds.select(F.struct("trace_start", "trace_end")).scalar())
             .withColumn("start_time", millisecond_timestamp("start_time_us"))
             .select(*self._log.columns, "start_time", "bounds.*")
@@ -123,14 +174,37 @@ class QueryLookup:
             return within.where(F.col("finish_date") == utc_date(F.unix_micros("trace_end")))
         return within
 
-    def _logged_spans(self) -> DataFrame:
-        trace_ids = broadcast_if_small(self.trace_ids().toDF("trace_id"))
-        return lookup(self._log, trace_ids, ["trace_id"], "left_semi")
+    def _find_traces(self) -> DataFrame:
+        wanted, attributes = self._query_id, F.col("attribute")
+        children = KeySet(
+            self._endings.where(F.col("initial_query_id") == wanted), QUERY_KEY, self._list_limit
+        )
+        is_own, declares = (attributes[key] == wanted for key in (QUERY_ID, INITIAL_QUERY_ID))
+        possible = self._log.where(is_query() | is_own | declares).select(
+            "trace_id",
+            "hostname",
+            "start_time_us",
+            own_query_id().alias("query_id"),
+            declares.alias("declares"),
+            # A link can overrule what a query span declares, but nothing else.
+            (is_own | (declares & ~is_query())).alias("is_sure"),
+        )
+        leads = children.flag(possible, "is_child").where("is_child OR declares OR is_sure")
+        leads = hold(leads, self._list_limit)
+
+        sure = leads.where("is_sure").select("trace_id")
+        doubtful = hold(lookup(leads, sure.distinct(), ["trace_id"], "left_anti"), self._list_limit)
+        if not doubtful.isEmpty():
+            names_id = F.when(is_child_query(), F.col("initial_query_id") == wanted)
+            linked = attach_ending(doubtful, self._endings_of(doubtful))
+            sure = sure.union(linked.where(names_id.otherwise(F.col("declares"))).select("trace_id"))
+        return hold(sure.distinct(), self._list_limit)
+
+    def _endings_of(self, queries: DataFrame) -> DataFrame:
+        return rows_matching(self._endings, queries, "query_id", self._list_limit)
 
     def _normalize(self, spans: DataFrame) -> DataFrame:
-        staged = stage(spans)
-        endings = prune_to_keys(self._endings, query_spans(staged), QUERY_KEY)
-        return normalize_spans(staged, endings, now=self._now)
+        return normalize_spans(spans, self._endings_of(query_spans(spans)), now=self._now)
 
 
 def query_mentions(log: DataFrame) -> DataFrame:

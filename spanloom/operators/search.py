@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.conventions import TEST_LOAD_SERVICE
@@ -16,6 +17,26 @@ from spanloom.operators.time_range import time_filter
 TraceIds = Collection[str] | DataFrame | None
 
 
+@dataclass(frozen=True)
+class SpanFilter:
+    """A trace viewer's filter. A condition that is None holds for every span."""
+
+    service: str | None = None
+    name: str | None = None
+    tags: Mapping[str, str] | None = None
+
+    def holds(self, service: str, name: str, own_tags: str, resource_tags: str) -> Column:
+        """Whether a span, given by the names of its columns, meets every condition; never null."""
+        is_match = F.lit(True)
+        for column, wanted in ((service, self.service), (name, self.name)):
+            if wanted is not None:
+                is_match &= F.col(column).eqNullSafe(wanted)
+        own, resource = F.col(own_tags), F.col(resource_tags)
+        for key, value in (self.tags or {}).items():
+            is_match &= own[key].eqNullSafe(value) | resource[key].eqNullSafe(value)
+        return is_match
+
+
 def search_spans(
     spans: DataFrame,
     services: Collection[str],
@@ -50,13 +71,9 @@ def match_spans(
 
     A tag may be a span attribute or a resource attribute. Nulls equal nothing.
     """
-    is_match = F.lit(True)
-    for column, wanted in (("service_name", service), ("span_name", name)):
-        if wanted is not None:
-            is_match &= F.col(column).eqNullSafe(wanted)
-    own, resource = F.col("span_attributes"), F.col("resource_attributes")
-    for key, value in (tags or {}).items():
-        is_match &= own[key].eqNullSafe(value) | resource[key].eqNullSafe(value)
+    is_match = SpanFilter(service, name, tags).holds(
+        "service_name", "span_name", "span_attributes", "resource_attributes"
+    )
     flagged = spans.withColumn("is_match", is_match)
     return flagged.where("is_match") if matches_only else flagged
 

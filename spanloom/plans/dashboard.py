@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Mapping
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanloom.functions.spans import is_query, own_query_id
+from spanloom.conventions import REMOTE_CALL_OPERATION
 from spanloom.functions.times import instant
 from spanloom.operators import dashboard, query_traces
+from spanloom.operators.linking import recent_finished_queries, root_spans
+from spanloom.operators.search import SpanFilter
 from spanloom.operators.skew import union_all
 from spanloom.operators.span_views import normalize_spans, root_index
-from spanloom.operators.time_range import spans_started_between
-from spanloom.plans.defaults import NOW, QUERY_ID, time_range
+from spanloom.operators.time_range import divide_by_date, spans_started_between
+from spanloom.plans.defaults import NOW, PANEL_TAGS, QUERY_ID, time_range
 from spanloom.sources.readers import Inputs
 from spanloom.sources.scratch import new_folder, scratch_scope, stage
 from spanloom.sources.sinks import publish_snapshot, read_snapshot
+from spanloom.sources.span_store import compact_span_log
+from spanloom.sources.trace_store import TraceStore
+from spanloom.streaming.ingest import stream_span_log
+from spanloom.streaming.replay import replay
 
 _PANEL_TIME_MS = {
     "span_rate_series": "t",
@@ -25,6 +33,7 @@ _PANEL_TIME_MS = {
     "trace_detail": "unix_millis(startTime)",
     "query_ids": "bigint(NULL)",
 }
+_SELECTIONS = {"matches": "is_match", "critical": "is_critical", "both": "is_match AND is_critical"}
 
 
 def trace_detail(
@@ -33,9 +42,40 @@ def trace_detail(
     query_id: str = QUERY_ID,
     now: datetime = NOW,
     limit: int = query_traces.VIEWER_SPAN_LIMIT,
+    service: str | None = None,
+    name: str | None = None,
+    with_tags: Mapping[str, str] | None = None,
+    matches_only: bool = False,
+    critical_only: bool = False,
 ) -> DataFrame:
-    """Everything that happened for one query: the earliest spans of its traces, for a viewer."""
-    return _look_up(Inputs(spark, data_dir), query_id, now).detail(limit)
+    """Everything that happened for one query: the earliest spans of its traces, for a viewer.
+
+    ``matches_only`` keeps just the spans with the given service, name and tags, and
+    ``critical_only`` those on the critical path. Both apply before the limit.
+    """
+    lookup = _look_up(Inputs(spark, data_dir), query_id, now)
+    if not (matches_only or critical_only):
+        return lookup.detail(limit)
+    kept = lookup.filtered(SpanFilter(service, name, with_tags), matches_only, critical_only)
+    return query_traces.earliest_for_viewer(kept, limit)
+
+
+def filter_trace_detail(
+    spark: SparkSession,
+    data_dir: str,
+    query_id: str = QUERY_ID,
+    now: datetime = NOW,
+    service: str | None = None,
+    name: str | None = REMOTE_CALL_OPERATION,
+    with_tags: Mapping[str, str] | None = PANEL_TAGS,
+) -> DataFrame:
+    """Three selections from all of one query's traces: ``matches``, ``critical`` and ``both``."""
+    wanted = SpanFilter(service, name, with_tags)
+    flagged = _look_up(Inputs(spark, data_dir), query_id, now).filtered(wanted)
+    selections = F.array(*(F.when(F.expr(test), label) for label, test in _SELECTIONS.items()))
+    return query_traces.trace_view_rows(flagged, "is_match", "is_critical").select(
+        F.explode(F.array_compact(selections)).alias("selection"), "*"
+    )
 
 
 def spans_of_query(
@@ -134,7 +174,8 @@ def traced_query(
 def query_ids(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The id of every user-issued query, for the dashboard's picker."""
     inputs = Inputs(spark, data_dir)
-    return dashboard.query_ids(root_index(inputs.span_log, inputs.query_log, now))
+    endings = recent_finished_queries(inputs.query_log, now)
+    return dashboard.query_ids(root_spans(inputs.span_log, endings))
 
 
 def dashboard_snapshot(
@@ -147,24 +188,60 @@ def dashboard_snapshot(
     now: datetime = NOW,
 ) -> DataFrame:
     """Publish all panels from one state of the logs, and return each one's size and time span."""
-    inputs = Inputs(spark, data_dir)
-    log, query_log = inputs.span_log, inputs.query_log
     store = store or new_folder(spark, "snapshot")
-    start, end = time_range(now, start, end)
     with scratch_scope(spark):
-        detail = _look_up(inputs, query_id, now).detail()
-        roots = stage(root_index(log, query_log, now))
-        panels = {
-            "span_rate_series": dashboard.span_rate_series(log, start, end),
-            "traced_queries": dashboard.traced_queries(roots, start, end),
-            "traced_query": dashboard.traced_query(roots, query_id),
-            "trace_detail": detail,
-            "query_ids": dashboard.query_ids(roots),
-        }
+        panels = _panels(Inputs(spark, data_dir), query_id, *time_range(now, start, end), now)
         publish_snapshot(spark, store, panels)
-    return union_all(
-        [_panel_summary(name, rows) for name, rows in read_snapshot(spark, store).items()]
-    )
+    return _panel_summaries(read_snapshot(spark, store))
+
+
+def live_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    stream_from: date = date(2025, 2, 26),
+    query_id: str = QUERY_ID,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    now: datetime = NOW,
+) -> DataFrame:
+    """Load a trace store, stream the later spans into it and compact it, with panels after each.
+
+    The panels are answered from the store alone, and kept in it under ``panels/<stage>``. A stage
+    whose panels are there is not run again. To answer them from a store at any other time, pass it
+    to ``dashboard_snapshot`` as its data folder.
+    """
+    inputs = Inputs(spark, data_dir)
+    traces = TraceStore(spark, store or new_folder(spark, "trace-store"), now)
+    earlier, later = divide_by_date(inputs.span_log, F.col("finish_date"), [stream_from])
+    stream = partial(stream_span_log, store=traces.spans)
+    steps = {
+        "loaded": partial(traces.set_up, earlier, inputs.query_log, inputs.topology),
+        "streamed": partial(replay, [later], stream, traces.root, data_dir),
+        "compacted": partial(compact_span_log, traces.spans),
+    }
+
+    summaries = []
+    for label, step in steps.items():
+        snapshot = f"{traces.root}/panels/{label}"
+        if not read_snapshot(spark, snapshot):
+            step()
+            with scratch_scope(spark):
+                stored = traces.current()
+                panels = _panels(stored, query_id, *time_range(now, start, end), now)
+                size = stored.span_log.groupBy().count()
+                publish_snapshot(spark, snapshot, {**panels, "stored_spans": size})
+        parts = read_snapshot(spark, snapshot)
+        charted = parts["span_rate_series"].agg(F.zeroifnull(F.sum("span_count"))).scalar()
+        summaries.append(
+            _panel_summaries(parts).select(
+                F.lit(label).alias("stage"),
+                "*",
+                parts["stored_spans"].scalar().alias("stored_spans"),
+                F.when(F.col("panel") == "span_rate_series", charted).alias("charted_spans"),
+            )
+        )
+    return union_all(summaries)
 
 
 def query_trace_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,17 +261,32 @@ def _look_up(inputs: Inputs, query_id: str, now: datetime) -> query_traces.Query
 
 
 def _roots_of(inputs: Inputs, query_id: str, now: datetime) -> DataFrame:
-    """The root index of one id; links never cross ids, so both logs are filtered first."""
-    log = stage(inputs.span_log.where(is_query() & (own_query_id() == query_id)))
-    events = inputs.query_log.where(F.col("query_id") == query_id)
-    return root_index(log, events, now)
-
-
-def _panel_summary(panel: str, rows: DataFrame) -> DataFrame:
-    time_ms = F.expr(_PANEL_TIME_MS[panel])
-    return rows.agg(
-        F.lit(panel).alias("panel"),
-        F.count("*").alias("row_count"),
-        F.min(time_ms).alias("first_ms"),
-        F.max(time_ms).alias("last_ms"),
+    return query_traces.roots_of_query(inputs.span_log, inputs.query_log, query_id, now)
+
+
+def _panels(
+    inputs: Inputs, query_id: str, start: datetime, end: datetime, now: datetime
+) -> dict[str, DataFrame]:
+    detail = _look_up(inputs, query_id, now).detail()
+    roots = stage(root_index(inputs.span_log, inputs.query_log, now))
+    return {
+        "span_rate_series": dashboard.span_rate_series(inputs.span_log, start, end),
+        "traced_queries": dashboard.traced_queries(roots, start, end),
+        "traced_query": dashboard.traced_query(roots, query_id),
+        "trace_detail": detail,
+        "query_ids": dashboard.query_ids(roots),
+    }
+
+
+def _panel_summaries(panels: Mapping[str, DataFrame]) -> DataFrame:
+    return union_all(
+        [
+            panels[panel].agg(
+                F.lit(panel).alias("panel"),
+                F.count("*").alias("row_count"),
+                F.min(F.expr(time_ms)).alias("first_ms"),
+                F.max(F.expr(time_ms)).alias("last_ms"),
+            )
+            for panel, time_ms in _PANEL_TIME_MS.items()
+        ]
     )

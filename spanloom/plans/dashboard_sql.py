@@ -1,7 +1,7 @@
 """The results of :mod:`spanloom.plans.dashboard` in DuckDB SQL."""
 
 from spanloom import conventions
-from spanloom.plans import defaults
+from spanloom.plans import defaults, structure_sql
 from spanloom.plans import shared_sql as shared
 
 _ID = shared.quoted(defaults.QUERY_ID)
@@ -28,6 +28,25 @@ TRACE_DETAIL = f"""
     {SPANS_OF_QUERY} ORDER BY startTime, traceID, spanID, duration, parentSpanID LIMIT 1000
 """
 
+_TAG_TESTS = " AND ".join(
+    f"""(list_contains(tags, MAP {{'key': '{key}', 'value': '{value}'}})
+         OR serviceTags['{key}'] IS NOT DISTINCT FROM '{value}')"""
+    for key, value in defaults.PANEL_TAGS.items()
+)
+
+FILTER_TRACE_DETAIL = f"""
+    WITH flagged AS MATERIALIZED (
+        SELECT spans.*,
+               operationName = '{conventions.REMOTE_CALL_OPERATION}' AND {_TAG_TESTS} AS is_match,
+               span_id IS NOT NULL AS is_critical
+        FROM ({SPANS_OF_QUERY}) spans LEFT JOIN ({structure_sql.CRITICAL_PATH})
+          ON trace_id = traceID AND span_id = spanID
+    )
+    SELECT 'matches' AS selection, * FROM flagged WHERE is_match
+    UNION ALL SELECT 'critical', * FROM flagged WHERE is_critical
+    UNION ALL SELECT 'both', * FROM flagged WHERE is_match AND is_critical
+"""
+
 QUERY_BOUNDS = f"""
     SELECT min("Start") AS trace_start, max("End") + INTERVAL 1 SECOND AS trace_end
     FROM {shared.ROOTS} WHERE query_id = {_ID}
@@ -82,6 +101,27 @@ DASHBOARD_SNAPSHOT = " UNION ALL ".join(
     ]
 )
 
+_STORED_BY_STAGE = {
+    "loaded": "WHERE finish_date < DATE '2025-02-26'",
+    "streamed": "",
+    "compacted": """QUALIFY row_number() OVER (
+        PARTITION BY trace_id, span_id, parent_span_id, operation_name, start_time_us,
+                     finish_time_us, finish_date, list_sort(map_entries(attribute)), hostname
+    ) = 1""",
+}
+
+LIVE_DASHBOARD = " UNION ALL ".join(
+    shared.over_rows(
+        f"""SELECT '{stage}' AS stage, *, (SELECT count(*) FROM span_log) AS stored_spans,
+                   CASE WHEN panel = 'span_rate_series' THEN (
+                       SELECT count(*) FROM span_log WHERE {shared.STARTS_IN_RANGE}
+                   ) END AS charted_spans
+            FROM ({DASHBOARD_SNAPSHOT})""",
+        span_log=stored,
+    )
+    for stage, stored in _STORED_BY_STAGE.items()
+)
+
 QUERY_TRACE_SIZES = f"""
     SELECT query_id, count(*) AS trace_count, sum(spans)::BIGINT AS span_count,
            min(first_us) AS first_start_us, max(last_us) AS last_finish_us,

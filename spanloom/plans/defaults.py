@@ -7,6 +7,7 @@ DASHBOARD_RANGE = timedelta(hours=3)
 
 QUERY_ID = "ledger-rollup"
 REPORT_QUERY_ID = "o'clock-report"
+PANEL_TAGS = {"server.address": "db-01.trace.example"}
 
 SERVICES = ("edge-router", "kiosk-api", "storefront", "basket", "till", "loadgenerator")
 MATCH_SERVICE = "edge-router"

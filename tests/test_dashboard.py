@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from spanloom.conventions import INITIAL_QUERY_ID
+from spanloom.conventions import INITIAL_QUERY_ID, SERVER_ADDRESS
 from spanloom.functions.times import HOUR_US
 from spanloom.operators import dashboard, query_traces
 from spanloom.operators.span_views import normalize_spans
@@ -14,7 +14,7 @@ from spanloom.plans.defaults import NOW
 from spanloom.sources.readers import Inputs
 from spanloom.sources.sinks import publish_snapshot, read_snapshot
 from tests.support.compare import assert_same_rows, plain_rows
-from tests.support.rows import NOW_US, at, event, frame, query_span, span, trace
+from tests.support.rows import NOW_US, at, event, frame, query_span, span, trace, write_tables
 
 
 def look_up(spark, spans, events=(), query_id="wanted") -> query_traces.QueryLookup:
@@ -40,10 +40,13 @@ def test_traces_match_by_own_linked_or_declared_id(spark):
     assert_same_rows(look_up(spark, spans, events).trace_ids(), [(trace(n),) for n in (1, 2, 3)])
 
 
-def test_lookup_equals_the_same_question_asked_of_the_view(spark, as_if_large, awkward_dir):
+@pytest.mark.parametrize("list_limit", [4096, 2], ids=["few ids", "many ids"])
+def test_lookup_equals_the_same_question_asked_of_the_view(
+    spark, as_if_large, awkward_dir, list_limit
+):
     inputs = Inputs(spark, awkward_dir)
     view = normalize_spans(inputs.span_log, inputs.query_log, now=NOW)
-    lookup = query_traces.QueryLookup(inputs.span_log, inputs.query_log, "p", NOW)
+    lookup = query_traces.QueryLookup(inputs.span_log, inputs.query_log, "p", NOW, list_limit)
     assert_same_rows(lookup.spans(), query_traces.spans_of_query(view, "p"))
     order = ["startTime", "traceID", "spanID", "duration", "parentSpanID"]
     expected = query_traces.trace_detail(view, "p", 50)
@@ -55,6 +58,47 @@ def test_detail_cuts_the_latest_spans_and_is_in_order(spark):
     assert [row.spanID for row in look_up(spark, spans).detail().collect()] == list(range(1, 1001))
 
 
+def test_the_panel_filters_keep_matching_or_critical_spans(spark, tmp_path):
+    to_b = {SERVER_ADDRESS: "b"}
+    spans = [
+        query_span(1, "wanted", 0, finish=9000),
+        span(2, 1, 1000, 8000, "fetch", attributes=to_b),
+        span(3, 1, 2000, 3000, "fetch", host="b"),
+        span(4, 1, 3000, 4000, "fetch"),
+        span(5, 2, 4000, 5000, "read", attributes=to_b),
+    ]
+    folder = write_tables(tmp_path, span_log=spans)
+
+    def kept(**options) -> list[int]:
+        detail = jobs.trace_detail(spark, folder, "wanted", name="fetch", with_tags=to_b, **options)
+        return [row.spanID for row in detail.collect()]
+
+    assert kept() == [1, 2, 3, 4, 5]
+    assert kept(matches_only=True) == [2, 3]
+    assert kept(critical_only=True) == [1, 2, 5]
+    assert kept(matches_only=True, critical_only=True) == [2]
+    assert kept(matches_only=True, service="other") == []
+
+
+def test_sizes_and_details_of_the_slowest_queries(spark):
+    spans = [
+        query_span(1, "slow", 0, finish=900),
+        span(2, 1, 5, 950),
+        query_span(1, "quick", 2, {INITIAL_QUERY_ID: "slow"}, finish=3, in_trace=2),
+        query_span(1, "", 0, finish=9999, in_trace=3),
+    ]
+    log = frame(spark, "span_log", spans)
+    assert_same_rows(
+        query_traces.query_trace_sizes(log, limit=2),
+        [("slow", 2, 3, 0, 950, True), ("quick", 1, 1, 2, 3, False)],
+    )
+    details = query_traces.slow_query_trace_details(log, query_count=1)
+    assert_same_rows(
+        details.select("query_id", "span_rank", "query_duration_us", "span_id", "duration_us"),
+        [("slow", 1, 900, 1, 900), ("slow", 2, 900, 2, 945)],
+    )
+
+
 def test_an_empty_id_is_refused_and_an_unknown_one_finds_nothing(spark):
     with pytest.raises(ValueError, match="must not be empty"):
         look_up(spark, [], query_id="")

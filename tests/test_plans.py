@@ -5,11 +5,13 @@ from datetime import date
 import pytest
 
 from spanloom.conventions import SPANS_VIEW
+from spanloom.operators.query_traces import QueryLookup
 from spanloom.plans.catalog import JOBS
+from spanloom.plans.defaults import NOW, QUERY_ID
 from spanloom.sources.readers import Inputs
 from spanloom.sources.span_store import span_store, spans_finished_between, write_span_log
 from tests.support.compare import assert_same_rows
-from tests.support.plans import final_plan_of, plan_of, scan_details, shuffles
+from tests.support.plans import final_plan_of, jobs_started, plan_of, scan_details, shuffles
 
 
 @pytest.fixture
@@ -24,9 +26,6 @@ def job(spark, sample_dir):
         ("unify_spans", 0),
         ("sample_traces", 0),
         ("match_spans", 0),
-        ("normalize_spans", 1),
-        ("root_queries", 1),
-        ("link_queries_precise", 1),
         ("users_by_last_session", 1),
         ("trace_integrity", 1),
         ("slowest_traces", 1),
@@ -46,8 +45,31 @@ def test_a_time_range_reaches_the_scan_which_reads_one_column(job):
     assert scan_details(series, "ReadSchema") == "ReadSchema: struct<start_time_us:bigint>"
 
 
-def test_the_root_index_scans_each_log_once_with_pushed_filters(job):
-    spans, events = scan_details(job("root_queries"), "PushedFilters").splitlines()
+@pytest.mark.parametrize("threshold", ["-1", "1g"], ids=["nothing is small", "everything is small"])
+@pytest.mark.parametrize("name", ["root_queries", "query_ids", "link_queries_precise"])
+def test_linking_scans_and_shuffles_each_log_once_at_any_size(configure, job, name, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    plan = final_plan_of(job(name))
+    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (2, 1)
+    assert not any(step in plan for step in ("Python", "Arrow", "Cartesian", "NestedLoop"))
+
+
+def test_the_span_view_is_lazy_and_reads_nothing_but_the_input(spark, job, sample_dir):
+    assert jobs_started(spark, lambda: job("normalize_spans")) == 0
+    assert all(sample_dir("sf0.001") in name for name in spark.table(SPANS_VIEW).inputFiles())
+
+
+def test_a_lookup_pushes_its_ids_into_the_scans_and_stages_nothing(spark, job, sample_dir):
+    inputs = Inputs(spark, sample_dir("sf0.001"))
+    fetch = QueryLookup(inputs.span_log, inputs.query_log, QUERY_ID, NOW).logged_spans()
+    assert "In(trace_id" in scan_details(fetch, "PushedFilters") and shuffles(fetch) == 0
+    detail = job("trace_detail")
+    assert "In(query_id" in scan_details(detail, "PushedFilters")
+    assert detail.inputFiles() == inputs.query_log.inputFiles()
+
+
+def test_the_root_index_pushes_its_filters(job):
+    spans, events, *_ = scan_details(job("root_queries"), "PushedFilters").splitlines()
     assert "EqualTo(operation_name,query)" in spans
     assert "GreaterThan(type,1)" in events and "GreaterThan(event_date" in events
 
