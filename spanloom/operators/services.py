@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanloom.functions.spans import busy_us, is_query
 from spanloom.functions.text import ascii_lower
-from spanloom.operators.app_spans import ID_COLUMNS, has_failed
+from spanloom.operators.app_spans import ID_COLUMNS, has_failed, valid_app_spans, with_numeric_ids
 from spanloom.operators.in_task import Columns, codes, group_numbers, map_whole_groups
 from spanloom.operators.skew import GROUP_ROW_LIMIT, lookup, split_oversized
 from spanloom.operators.span_graph import SPAN_KEY, AskParent, per_trace, with_keys
@@ -52,6 +54,39 @@ def _calls_per_trace(spans: DataFrame, ask_parent: AskParent) -> DataFrame:
     )
 
 
+def database_load_by_endpoint(app_spans: DataFrame, log: DataFrame) -> DataFrame:
+    """Per endpoint: the traces that begin there, and the number and time of their queries.
+
+    A trace begins at its earliest valid application span without a parent. All its queries, child
+    queries included, are charged to that span's service and name even if spans between them were
+    lost. Traces without such a span share a row with null names. Repeated rows count once.
+    """
+    endpoint = ["service_name", "span_name"]
+    parentless = app_spans.where(F.col("parent_span_id").isin("", "0" * 16))
+    entries = (
+        with_numeric_ids(valid_app_spans(parentless))
+        .groupBy("trace_id")
+        .agg(F.min(F.struct("started_at", "span_id", *endpoint)).alias("entry"))
+    )
+    loads = (
+        log.where(is_query())
+        .groupBy("trace_id", "span_id")
+        .agg(F.max(busy_us()).alias("query_us"))
+        .groupBy("trace_id")
+        .agg(F.count("*").alias("queries"), F.sum("query_us").alias("query_us"))
+    )
+    return (
+        loads.join(entries, "trace_id", "left")
+        .groupBy(*(F.col("entry")[name].alias(name) for name in endpoint))
+        .agg(
+            F.count("*").alias("trace_count"),
+            F.sum("queries").alias("query_count"),
+            F.sum("query_us").alias("total_query_us"),
+            F.max("queries").alias("max_trace_queries"),
+        )
+    )
+
+
 def error_origins(app_spans: DataFrame) -> DataFrame:
     """Per service: its failed spans, and those where the failure began, having no failed child."""
     failed = _fold_ids(
@@ -107,18 +142,28 @@ def _reach_in_task(chunk: pa.RecordBatch) -> Iterator[Columns]:
     span, parent = ids.reshape(2, -1) + trace * len(distinct)
     service, services = codes(chunk["service_name"])
     rows = pd.DataFrame({"trace": trace, "span": span, "parent": parent, "service": service})
-    rows = rows.drop_duplicates()
-
-    seen: set[tuple[int, int]] = set()
-    found = []
-    reached = rows.assign(upstream=rows["service"])
-    while fresh := set(zip(reached["span"].tolist(), reached["upstream"].tolist())) - seen:
+    rows = rows.drop_duplicates().sort_values("parent", ignore_index=True)
+    span, parent, service = (rows[name].to_numpy() for name in ("span", "parent", "service"))
+
+    # A state is a span together with a service above it. Each is expanded once, at its nearest.
+    seen: set[int] = set()
+    reached_rows, upstreams = [], []
+    states = span * len(services) + service
+    while fresh := set(states.tolist()) - seen:
         seen |= fresh
-        reached = rows.merge(pd.DataFrame(list(fresh), columns=["parent", "upstream"]), on="parent")
-        found.append(reached.assign(steps=len(found) + 1))
-
+        above, upstream = np.divmod(np.fromiter(fresh, np.int64), len(services))
+        first = parent.searchsorted(above)
+        counts = parent.searchsorted(above, "right") - first
+        children = (first - counts.cumsum() + counts).repeat(counts) + np.arange(counts.sum())
+        reached_rows.append(children)
+        upstreams.append(upstream.repeat(counts))
+        states = span[children] * len(services) + upstreams[-1]
+
+    steps = np.arange(1, len(upstreams) + 1).repeat([len(level) for level in upstreams])
     pairs = (
-        pd.concat(found)
+        rows[["trace", "service"]]
+        .take(np.concatenate(reached_rows))
+        .assign(upstream=np.concatenate(upstreams), steps=steps)
         .groupby(["upstream", "service"], as_index=False)
         .agg(min_steps=("steps", "min"), trace_count=("trace", "nunique"))
     )

@@ -14,12 +14,14 @@ from spanloom.operators.trees.hierarchy import flame_graph, span_tree
 from spanloom.operators.trees.self_time import span_self_time
 from spanloom.operators.trees.shapes import trace_shapes
 from spanloom.operators.trees.subtrees import subtree_totals
+from spanloom.operators.trees.threads import query_thread_usage
 
 __all__ = [
     "correct_clock_skew",
     "critical_path",
     "critical_time_by_operation",
     "flame_graph",
+    "query_thread_usage",
     "span_self_time",
     "span_tree",
     "subtree_totals",

@@ -25,14 +25,16 @@ def measure_trees(
     in_task: ForestMeasure,
     with_joins: Callable[[DataFrame], DataFrame],
     tree_limit: int,
+    extras: Sequence[str] = (),
 ) -> DataFrame:
     """Apply a measure to every tree of the log, by the cheapest route that its size allows.
 
     Ordinary traces go to ``in_task`` after one shuffle. An oversized trace is usually a reused
     trace id, so it is taken apart into its trees, which go the same way. Only a single tree of
     more than ``tree_limit`` spans goes to ``with_joins``, with ``root_key`` and ``depth`` known.
+    ``extras`` names further columns of the log that the measure reads.
     """
-    ordinary, oversized = split_traces(keyed_spans(log), tree_limit)
+    ordinary, oversized = split_traces(keyed_spans(log, extras), tree_limit)
     parts = [map_forests(ordinary, ["trace_id"], in_task, schema)]
     if oversized is not None:
         rooted = _isolate_cycles(find_roots(oversized, tree_limit))

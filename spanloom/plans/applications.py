@@ -27,17 +27,21 @@ def search_spans(
     start: datetime | None = None,
     end: datetime | None = None,
     now: datetime = defaults.NOW,
+    trace_ids: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Search by service and time: in ``all`` traces, and in those ``listed`` for a failure."""
+    """Search by service and time: in ``all`` traces, and in the ``listed`` ones.
+
+    Without ``trace_ids``, the list is that of the traces with a failed span.
+    """
     spans = Inputs(spark, data_dir).app_spans
     start, end = defaults.time_range(now, start, end)
-    trace_lists = {"all": None, "listed": spans.where(has_failed())}
+    listed = spans.where(has_failed()) if trace_ids is None else trace_ids
     return union_all(
         [
-            search.search_spans(spans, service_names, start, end, trace_ids).select(
+            search.search_spans(spans, service_names, start, end, traces).select(
                 F.lit(name).alias("search_name"), *_SPAN_COLUMNS, "started_at", "duration_ns"
             )
-            for name, trace_ids in trace_lists.items()
+            for name, traces in {"all": None, "listed": listed}.items()
         ]
     )
 
@@ -49,10 +53,12 @@ def slowest_traces(
     start: datetime | None = None,
     end: datetime | None = None,
     now: datetime = defaults.NOW,
+    trace_ids: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The 100 slowest traces among chosen services in the dashboard's range."""
+    """The 100 slowest traces among chosen services, and traces, in the dashboard's range."""
     spans = Inputs(spark, data_dir).app_spans
-    return search.slowest_traces(spans, service_names, *defaults.time_range(now, start, end))
+    start, end = defaults.time_range(now, start, end)
+    return search.slowest_traces(spans, service_names, start, end, trace_ids)
 
 
 def match_spans(
@@ -90,6 +96,12 @@ def service_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return services.service_dependencies(unify_spans(inputs.app_spans, inputs.span_log))
 
 
+def database_load_by_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster's queries, charged to the application endpoints whose requests caused them."""
+    inputs = Inputs(spark, data_dir)
+    return services.database_load_by_endpoint(inputs.app_spans, inputs.span_log)
+
+
 def service_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The services that each service depends on, directly or through others."""
     return services.service_reach(Inputs(spark, data_dir).app_spans)

@@ -220,3 +220,20 @@ REQUEST_TRACE_COVERAGE = f"""
     )
     GROUP BY client_name
 """
+
+DATABASE_LOAD_BY_ENDPOINT = f"""
+    SELECT service_name, span_name, count(DISTINCT trace_id) AS trace_count,
+           count(*) AS query_count, sum(query_us)::BIGINT AS total_query_us,
+           max(trace_queries) AS max_trace_queries
+    FROM (
+        SELECT trace_id, greatest(max({shared.DURATION_US}), 0) AS query_us,
+               count(*) OVER (PARTITION BY trace_id) AS trace_queries
+        FROM {shared.QUERY_SPANS} GROUP BY trace_id, span_id
+    ) LEFT JOIN (
+        SELECT * FROM {shared.UNIFIED_SPANS} WHERE source = 'app' AND parent_span_id = 0
+        QUALIFY row_number() OVER (
+            PARTITION BY trace_id ORDER BY start_time_us, span_id, service_name, span_name
+        ) = 1
+    ) USING (trace_id)
+    GROUP BY service_name, span_name
+"""

@@ -63,6 +63,11 @@ def subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.subtree_totals(Inputs(spark, data_dir).span_log)
 
 
+def query_thread_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many threads worked for each query, for how long, how many at once and how unevenly."""
+    return trees.query_thread_usage(Inputs(spark, data_dir).span_log)
+
+
 def trace_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Span trees grouped by structure, to tell usual ways of running from rare ones."""
     return trees.trace_shapes(Inputs(spark, data_dir).span_log)

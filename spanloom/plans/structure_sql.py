@@ -192,3 +192,38 @@ CORRECT_CLOCK_SKEW = f"""
            kept.finish_time_us + shift_us AS adjusted_finish_us
     FROM kept LEFT JOIN shifted USING (trace_id, span_id)
 """
+
+QUERY_THREAD_USAGE = f"""
+    {_TREES},
+    work AS (
+        SELECT placed.trace_id, kept.span_id, placed.hostname, placed.thread,
+               placed.start_time_us, placed.finish_time_us
+        FROM placed JOIN kept
+          ON kept.trace_id = placed.trace_id AND kept.hostname = placed.hostname
+         AND kept.span_id = ids[len(ids) - list_position(list_reverse(operations)[2:], 'query')]
+        WHERE placed.thread <> '' AND placed.busy_us > 0
+    ),
+    stretches AS (
+        SELECT *,
+               lead(from_us) OVER (PARTITION BY trace_id, span_id ORDER BY from_us) - from_us AS us
+        FROM (
+            SELECT DISTINCT trace_id, span_id, unnest([start_time_us, finish_time_us]) AS from_us
+            FROM work
+        )
+    ),
+    busy AS (
+        SELECT DISTINCT trace_id, span_id, hostname, thread, from_us, us
+        FROM work JOIN stretches USING (trace_id, span_id)
+        WHERE start_time_us <= from_us AND from_us < finish_time_us
+    )
+    SELECT * FROM (
+        SELECT trace_id, span_id, hostname, count(*) AS thread_count, sum(us)::BIGINT AS busy_us,
+               max(us)::BIGINT AS max_thread_us
+        FROM (SELECT trace_id, span_id, hostname, thread, sum(us) AS us FROM busy GROUP BY ALL)
+        GROUP BY ALL
+    ) JOIN (
+        SELECT trace_id, span_id, sum(us)::BIGINT AS active_us, max(threads) AS peak_threads
+        FROM (SELECT trace_id, span_id, from_us, us, count(*) AS threads FROM busy GROUP BY ALL)
+        GROUP BY ALL
+    ) USING (trace_id, span_id)
+"""

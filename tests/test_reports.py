@@ -1,12 +1,26 @@
 """Hand-worked cases of the reports on nodes, queries and services."""
 
+import pytest
+
+from spanloom import conventions
 from spanloom.conventions import DATABASE_SERVICE, REMOTE_CALL_OPERATION, SERVER_ADDRESS
 from spanloom.functions.times import HOUR_US
-from spanloom.operators import latency, nodes, query_events, services, tags
+from spanloom.operators import (
+    latency,
+    nodes,
+    query_events,
+    requests,
+    search,
+    services,
+    span_views,
+    tags,
+    trees,
+)
 from spanloom.operators.app_spans import unify_spans
+from spanloom.plans import applications
 from spanloom.plans.defaults import NOW
 from tests.support.compare import assert_same_rows, plain_rows
-from tests.support.rows import app_span, at, event, frame, moment, node, span
+from tests.support.rows import app_span, at, event, frame, moment, node, span, trace, write_tables
 
 
 def test_a_start_is_open_until_an_ending_before_the_next_start(spark):
@@ -80,3 +94,145 @@ def test_a_pair_of_tags_stands_out_where_neither_does_alone(spark):
     ]
     patterns = tags.failure_tag_patterns(frame(spark, "app_spans", spans))
     assert_same_rows(patterns, [("v=1", "z=1", "", 4, 4, 2.0)])
+
+
+def test_fanout_counts_each_child_on_each_host_once(spark):
+    endings = [
+        event("root", "root", at(1), kind=4),
+        event("root", "root", at(9)),
+        *[event("child", "root", at(2))] * 2,
+        event("child", "root", at(3), kind=3, host="b"),
+        event("starting", "root", at(4), kind=1),
+        event("orphan", "gone", at(5)),
+    ]
+    assert_same_rows(
+        query_events.query_fanout(frame(spark, "query_log", endings)),
+        [
+            ("root", 2, 2, 1, moment(at(2)), moment(at(3)), 2),
+            ("gone", 1, 1, 0, moment(at(5)), moment(at(5)), None),
+        ],
+    )
+
+
+def test_outcomes_add_up_through_every_grain(spark):
+    events = [event("q", "q", at(1), kind) for kind in (1, 2, 2, 4)]
+    events.append(event("q", "q", at(1), kind=1, host="unlisted"))
+    outcomes = query_events.query_outcomes_by_shard(
+        frame(spark, "query_log", events), frame(spark, "topology", [node("a", 1)])
+    )
+    assert_same_rows(
+        outcomes.drop("event_date"),
+        [
+            ("replica", "01", "01", 1, 1, 0, 1, 0.5),
+            ("replica", "unknown", "unknown", 1, 0, 0, 0, None),
+            ("shard", "01", None, 1, 1, 0, 1, 0.5),
+            ("shard", "unknown", None, 1, 0, 0, 0, None),
+            ("day", None, None, 2, 1, 0, 1, 0.5),
+            ("all", None, None, 2, 1, 0, 1, 0.5),
+        ],
+    )
+
+
+def test_a_sampled_request_without_spans_is_lost(spark):
+    # Headers that are made up for the test; the last two are malformed or absent.
+    headers = [f"00-{1:032x}-{parent:016x}-{flags}" for parent, flags in ((7, "00"), (8, "01"))]
+    sent = [
+        {"request_id": number, "received_at": moment(0), "client_name": None, "traceparent": header}
+        for number, header in enumerate([*headers, headers[0][:-1], None])
+    ]
+    coverage = requests.request_trace_coverage(
+        frame(spark, "client_requests", sent * 2), frame(spark, "span_log", [span(1, 7)])
+    )
+    assert_same_rows(coverage, [(None, 4, 3, 2, 1, 1, 1, 1)])
+
+
+def test_the_catalog_sets_blanks_apart_and_measures_bytes(spark):
+    log = [span(1, attributes={"k": value}) for value in ("b", "b", "a", "a", "éé", "", "", "")]
+    catalog = tags.attribute_catalog(
+        frame(spark, "span_log", log),
+        frame(spark, "app_spans", [app_span(1, span_attributes={"k": None})]),
+    )
+    assert_same_rows(
+        catalog, [("db", "k", 8, 3, 3, 4, "a", 2), ("app_span", "k", 1, 1, 0, None, None, None)]
+    )
+
+
+def test_health_leaves_negative_durations_and_test_load_out_of_latency(spark):
+    spans = [app_span(1, duration_ns=ms * 10**6) for ms in range(1, 21)]
+    spans += [app_span(1, duration_ns=-1, status_code=2)]
+    spans += [app_span(1, service=conventions.TEST_LOAD_SERVICE)]
+    assert_same_rows(
+        latency.service_health_series(frame(spark, "app_spans", spans)),
+        [("shop", "", moment(at(0)), 21, 1, 10.5, 19.0)],
+    )
+
+
+def test_a_trace_is_named_by_its_first_span_and_timed_by_its_longest(spark, tmp_path):
+    spans = [
+        app_span(2, 0, "basket", duration_ns=9 * 10**6),
+        app_span(1, 0, "till", duration_ns=10**6),
+        app_span(1, 0, "till", in_trace=2, duration_ns=5 * 10**6),
+        app_span(2, 1, "unchosen", in_trace=2, duration_ns=70 * 10**6),
+    ]
+    first, second = ((trace(number), moment(at(0)), "till") for number in (1, 2))
+    summary = search.trace_summary(frame(spark, "app_spans", spans))
+    assert_same_rows(summary, [(*first, 9.0), (*second, 70.0)])
+
+    folder = write_tables(tmp_path, app_spans=spans)
+    assert plain_rows(applications.slowest_traces(spark, folder)) == [(*first, 9.0), (*second, 5.0)]
+    listed = applications.slowest_traces(spark, folder, trace_ids=[trace(2)])
+    assert plain_rows(listed) == [(*second, 5.0)]
+    found = applications.search_spans(spark, folder, trace_ids=[trace(2)])
+    assert_same_rows(found.groupBy("search_name").count(), [("all", 3), ("listed", 1)])
+
+
+def test_the_epoch_views_keep_fractions_and_place_listed_hosts(spark):
+    log = frame(spark, "span_log", [span(1, 0, 1_500_250, 1_502_750, host=host) for host in "ax"])
+    topology = frame(spark, "topology", [node("a", 7, "03", "02")])
+    place = ((conventions.SERVER_REPLICA, "02"), (conventions.SERVER_SHARD, "03"))
+    seconds = span_views.spans_epoch_seconds(log, topology)
+    assert_same_rows(
+        seconds.select("Timestamp", "Duration", "ResourceAttributes"),
+        [
+            (1.50025, 0.0025, ((SERVER_ADDRESS, "a"), *place)),
+            (1.50025, 0.0025, ((SERVER_ADDRESS, "x"),)),
+        ],
+    )
+    millis = span_views.spans_epoch_millis(log, topology)
+    assert_same_rows(
+        millis.select("Timestamp", "Duration", "Shard", "Replica"),
+        [(1500.25, 2.5, "7", "a"), (1500.25, 2.5, None, "x")],
+    )
+
+
+def test_queries_are_charged_to_the_earliest_parentless_span_of_their_trace(spark):
+    entries = [app_span(2, 0, "shop"), app_span(1, 0, "late", started_at=moment(at(1)))]
+    queries = [span(7, 99, 0, 10, "query"), span(7, 99, 0, 30, "query"), span(8, 7, 9, 4, "query")]
+    load = services.database_load_by_endpoint(
+        frame(spark, "app_spans", entries),
+        frame(spark, "span_log", [*queries, span(9, 7), span(1, 0, 0, 5, "query", in_trace=2)]),
+    )
+    assert_same_rows(load, [("shop", "serve", 1, 2, 30, 2), (None, None, 1, 1, 5, 1)])
+
+
+@pytest.mark.in_parallel
+@pytest.mark.parametrize("tree_limit", [1000, 2], ids=["in a task", "with joins"])
+def test_threads_work_for_the_nearest_query_on_their_node(spark, tree_limit):
+    def work(number: int, parent: int, start: int, finish: int, thread: str, **others) -> dict:
+        attributes = {conventions.THREAD_NUM: thread}
+        return span(number, parent, start, finish, attributes=attributes, **others)
+
+    spans = [
+        span(1, 0, name="query"),
+        work(2, 1, 0, 10, "1"),
+        work(3, 2, 5, 20, "1"),
+        work(4, 1, 15, 30, "2"),
+        work(5, 1, 30, 31, "3"),
+        work(6, 3, 0, 99, "9", name="query", host="b"),
+        work(7, 6, 50, 54, "1", host="b"),
+        work(8, 6, 50, 99, "4"),
+        span(10, 11, name="query"),
+        work(11, 10, 0, 5, "1"),
+    ]
+    usage = trees.query_thread_usage(frame(spark, "span_log", spans * 2), tree_limit)
+    assert_same_rows(usage.drop("trace_id"), [(1, "a", 3, 36, 20, 31, 2), (6, "b", 1, 4, 4, 4, 1)])
