@@ -16,6 +16,8 @@ _HEADLINE_BONUS = 3.0
 _WORDING_WEIGHT = 0.1
 # An area within the article that has less than this share of its prose is an insert.
 _INSERT_SHARE = 0.25
+_SECTION_SHARE = 0.2
+_LONGEST_NOTICE = 300
 
 
 @dataclass(frozen=True)
@@ -126,26 +128,54 @@ class FilledTemplate:
     def main_text(self, host_weights: Mapping[int, float]) -> str:
         """The blocks of the slot that weighs most on the host, or else on this page."""
         outline, own_weights = self._outline, self.slot_weights()
-        candidates = [area for area, slot in self._slots.items() if area or slot in own_weights]
-        area = max(
-            candidates,
-            key=lambda area: [
-                weights.get(self._slots[area], 0) for weights in (host_weights, own_weights)
-            ],
-            default=0,
-        )
-        region = self._articles[area] or area
-        inside = [token for token in self._texts if region < token < self._ends[region]]
+        weights = {
+            area: (host_weights.get(slot, 0), own_weights.get(slot, 0))
+            for area, slot in self._slots.items()
+            if area or slot in own_weights
+        }
+        if not weights:
+            return ""
+        area = max(weights, key=weights.get)
+        region = self._region(area, weights)
+
+        inside = [token for token in self._texts if token in region]
         data = [token for token in inside if token not in self._wording]
-        if not data and any(outline.kinds[token] == HEADLINE for token in inside):
+        if self._is_one_story(self._wording.intersection(inside), data):
             data = inside
-
         inserts = self._inserts(data, region, area)
         blocks = [token for token in data if token not in inserts]
         if blocks and not any(outline.kinds[token] == HEADLINE for token in blocks):
-            blocks = self._headlines_before(region)[-1:] + blocks
+            blocks = self._headlines_before(region.start)[-1:] + blocks
         return "\n\n".join(outline.texts[token] for token in blocks)
 
+    def _region(self, area: int, weights: Mapping[int, tuple[float, float]]) -> range:
+        """The tokens of the article: its article element, or the area with its further sections.
+
+        Sections are siblings of one kind below the page's own divisions. If the area holds the
+        headline itself, only those of comparable weight count.
+        """
+        outline = self._outline
+        if article := self._articles[area]:
+            return range(article, self._ends[article])
+        has_headline = HEADLINE in outline.kinds[area : self._ends[area]]
+        least = tuple(has_headline * _SECTION_SHARE * weight for weight in weights[area])
+        sections = [
+            other
+            for other, weight in weights.items()
+            if outline.parents[other] == outline.parents[area] != 0
+            and outline.keys[other] == outline.keys[area]
+            and other in self._containers
+            and weight >= least
+        ]
+        return range(min([area, *sections]), self._ends[max([area, *sections])])
+
+    def _is_one_story(self, wording: set[int], data: list[int]) -> bool:
+        """Whether what seems the template's wording is an article that most pages repeat."""
+        fixed, varying = (sum(self._outline.prose[at] for at in part) for part in (wording, data))
+        if any(self._outline.kinds[token] == HEADLINE for token in wording):
+            return fixed > varying
+        return not varying and fixed > _LONGEST_NOTICE
+
     def _is_slot(self, area: int, occurrences: int) -> bool:
         if role := self._template.get(self._outline.keys[area]):
             return role.is_fixed
@@ -165,7 +195,7 @@ class FilledTemplate:
             and token not in self._wording
         ]
 
-    def _inserts(self, data: list[int], region: int, area: int) -> set[int]:
+    def _inserts(self, data: list[int], region: range, area: int) -> set[int]:
         """The texts in the article's region that fill other parts of the template.
 
         These are small slots of bare text, repeated records without a heading that follow the main
@@ -183,12 +213,12 @@ class FilledTemplate:
 
         def is_other_slot(token: int) -> bool:
             other = self._areas[token]
-            if other in (area, region) or outline.kinds[token] == HEADLINE:
+            if other in (area, region.start) or outline.kinds[token] == HEADLINE:
                 return False
             is_bare = outline.parents[token] == other and outline.keys[other] in self._template
             is_in_table = outline.kinds[outline.parents[other]] > AREA
             is_small = sizes[other] < _INSERT_SHARE * sizes[area]
-            return region == 0 or (is_bare and is_small and not is_in_table)
+            return region.start == 0 or (is_bare and is_small and not is_in_table)
 
         inserts = set(filter(is_other_slot, data))
         has_own_prose = any(
@@ -196,7 +226,7 @@ class FilledTemplate:
         )
         main = area if has_own_prose else max(runs, key=runs.get)
         token = 1 + max(token for token in data if self._container(token) == main)
-        while token < self._ends[region]:
+        while token < region.stop:
             if self._is_record(token) and outline.keys[token] != outline.keys[main]:
                 inserts.update(range(token, self._ends[token]))
                 token = self._ends[token]

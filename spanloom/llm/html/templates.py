@@ -1,7 +1,8 @@
 """Deduce each host's template from equivalence classes of tokens, and extract what fills it.
 
-This follows Arasu and Garcia-Molina ("Extracting Structured Data from Web Pages", 2003). Tokens that
-one part of a template writes occur equally often on every page, so they share an occurrence vector.
+This follows Arasu and Garcia-Molina ("Extracting Structured Data from Web Pages", 2003). Tokens
+that one part of a template writes occur equally often on every page, so they share an occurrence
+vector.
 
 1. Each token's vector over its host's pages is summed into a signature, and tokens with equal
    signatures form a class. Classes that few pages have, or that hold no markup, are content.

@@ -35,6 +35,10 @@ LAYOUTS = {
         '<div id="q1"><h1>{title}</h1><div id="q2">{div_body}</div></div>'
         '<div id="q3">{comments}</div><div id="q4">{motto}</div>'
     ),
+    "parts.example": (
+        '<div class="k8"><h1>{title}</h1><section>{lead}</section><div>{blurb}</div>'
+        "<section>{rest}</section></div><div>{comments}</div>"
+    ),
     "inline.example": "<div>{motto}</div><section><h1>{title}</h1>{body}{comments}</section>",
 }
 
@@ -51,6 +55,8 @@ def site_page(layout: str, seed: int) -> tuple[str, str]:
     page = layout.format(
         title=title,
         body="".join(f"<p>{block}</p>" for block in blocks),
+        lead=f"<p>{blocks[0]}</p>",
+        rest="".join(f"<p>{block}</p>" for block in blocks[1:]),
         div_body="".join(f"<div>{block}</div>" for block in blocks),
         menu="".join(f'<a href="/{word}">{word}</a> | ' for word in prose(seed, 30).split()),
         motto=prose("motto", 150),
@@ -78,10 +84,10 @@ def test_templates_tell_articles_from_surroundings_that_have_no_telling_names(sp
     hosts = list(LAYOUTS) * 12
     made = {key: site_page(LAYOUTS[host], 100 + key) for key, host in enumerate(hosts)}
     # A third of each host's pages tell one story, which must not pass for the template.
-    for key in range(len(hosts), 90):
+    for key in range(len(hosts), len(hosts) * 3 // 2):
         page, text = made[key % len(LAYOUTS)]
         made[key] = page.replace("</a>", f"{key}</a>", 1), text
-    rows = [(key, f"https://{hosts[key % 60]}/{key}", page) for key, (page, _) in made.items()]
+    rows = [(key, f"https://{(hosts * 2)[key]}/{key}", page) for key, (page, _) in made.items()]
     pages = spark.createDataFrame(rows, PAGES)
 
     templates = deduce_templates(pages)
