@@ -1,8 +1,8 @@
 """Build a neighbour graph over all vectors by NN-descent (Dong, Charikar and Li, 2011).
 
-A neighbour of a neighbour is likely to be a neighbour. Starting from a random graph, each pass joins
-every node with the vectors of its neighbours in both directions, introduces those to each other,
-and lets each keep the best that it has met. Every pass is written to shared storage.
+A neighbour of a neighbour is likely to be a neighbour. Starting from a random graph, each pass
+joins every node with the vectors of its neighbours in both directions, introduces those to each
+other, and lets each keep the best that it has met. Every pass is written to shared storage.
 
 The graph works on vectors of one byte per component. Results are scored on the original ones.
 """
@@ -63,13 +63,19 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return rows.where(is_finite & F.exists("vector", lambda value: value != 0))
 
 
+def passes_for(n_nodes: int) -> int:
+    """Four passes up to 65,535 nodes, and one more for every doubling."""
+    return max(4, n_nodes.bit_length() - 12)
+
+
 def build_index(
-    embeddings: DataFrame, degree: int = 32, max_passes: int = 4, settled: float = 0.1
+    embeddings: DataFrame, degree: int = 32, max_passes: int | None = None, settled: float = 0.1
 ) -> GraphIndex:
     """Index all :func:`usable_vectors` of the commonest length; of equally common, the longest.
 
-    Each node keeps ``degree`` neighbours. The descent ends after ``max_passes``, or once a pass has
-    replaced less than the share ``settled`` of all neighbours. No rows give an empty index.
+    Each node keeps ``degree`` neighbours. The descent ends once a pass has replaced less than the
+    share ``settled`` of all neighbours, or after ``max_passes``, by default :func:`passes_for` the
+    number of nodes. No rows give an empty index.
     """
     spark, usable = embeddings.sparkSession, stage(usable_vectors(embeddings))
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
@@ -83,6 +89,7 @@ def build_index(
     )
     members = stage(lookup(rows, vectors, ["vector"]).select("node", "vec_id"))
     n_nodes = vectors.count()
+    max_passes = max_passes or passes_for(n_nodes)
     descend = partial(_descend, vectors, n_nodes, dimensions, degree, max_passes, settled)
     return GraphIndex(vectors, members, settle(spark, descend), n_nodes, dimensions)
 
@@ -200,7 +207,8 @@ def _introduce(batches: Batches, dimensions: int) -> Iterator[Columns]:
             ranking = table * scales[start:end]
             for turn in range(min(_INTRODUCTIONS, end - start)):
                 best = ranking.argmax(axis=1)
-                partners[start:end, turn], products[start:end, turn] = start + best, table[rows, best]
+                partners[start:end, turn] = start + best
+                products[start:end, turn] = table[rows, best]
                 ranking[rows, best] = table[rows, best] = -np.inf
 
         scores = products * scales[partners] * scales[:, None]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanloom.llm.ann.arrays import SHORTLIST, as_matrix, keep_best, offers
-from spanloom.llm.ann.graph import GraphIndex, usable_vectors
+from spanloom.llm.ann.graph import GraphIndex, passes_for, usable_vectors
 from spanloom.llm.common.ragged import Ragged
 from spanloom.llm.common.staging import settle, stage
 from spanloom.llm.common.tasks import cuts, map_tasks
@@ -34,7 +34,7 @@ def search(
     k: int = 10,
     beam: int = 384,
     stride: int = 128,
-    max_hops: int = 8,
+    max_hops: int | None = None,
     exclude_self: bool = False,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -43,10 +43,11 @@ def search(
     index's length get no rows. ``exclude_self`` keeps a query from finding the row with its own id.
     The score is the exact inner product, ranks count from 1, and ties go to the smaller id.
 
-    Every hop visits the ``stride`` best unvisited nodes of a beam of ``beam``, until none is left or
-    for ``max_hops``. Larger values find more; :func:`measure_recall` tells how much is found.
+    Every hop visits the ``stride`` best unvisited nodes of a beam of ``beam``, until none is left
+    or for ``max_hops``, which by default grows with the logarithm of the index. Larger values find
+    more; :func:`measure_recall` tells how much is found.
     """
-    asking = _asking(index, queries)
+    asking, max_hops = _asking(index, queries), max_hops or 2 * passes_for(index.n_nodes)
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
 
     def find() -> DataFrame:
