@@ -62,18 +62,18 @@ def log_odds(weights: np.ndarray, featurize: Featurizer, texts: pa.Array) -> np.
     return result
 
 
-def sample_examples(labelled: DataFrame, per_label: int) -> DataFrame:
-    """Stage up to ``per_label`` distinct texts of each ``label``, the same ones on every run.
-
-    Rows are first thinned by the hash of their ``doc_id``, so only the sample's texts are shuffled.
-    """
+def thin_out(labelled: DataFrame, per_label: int) -> DataFrame:
+    """About twice ``per_label`` rows of each ``label``, by the hash of their id and unshuffled."""
     rates = labelled.groupBy("label").agg((2.0 * per_label / F.count("*")).alias("rate"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) / 2**53
+    return lookup(labelled, broadcast_if_small(rates), ["label"]).where(draw < F.col("rate"))
+
+
+def sample_examples(thinned: DataFrame, per_label: int) -> DataFrame:
+    """Stage at most ``per_label`` distinct texts of each ``label``, the same ones on every run."""
     place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text"), "text"))
     return stage(
-        lookup(labelled, broadcast_if_small(rates), ["label"])
-        .where(draw < F.col("rate"))
-        .select("label", "text")
+        thinned.select("label", "text")
         .distinct()
         .withColumn("place", place)
         .where(F.col("place") <= per_label)

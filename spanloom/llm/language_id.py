@@ -25,6 +25,7 @@ from spanloom.llm.common.linear import (
     fit_classifiers,
     log_odds,
     sample_examples,
+    thin_out,
 )
 from spanloom.llm.common.ragged import Ragged
 from spanloom.llm.common.tasks import map_tasks, text_chunks
@@ -63,9 +64,8 @@ def fit_language_model(documents: DataFrame, examples_per_language: int = 2000)
     labelled = documents.where(F.col("lang").isNotNull()).select(
         "doc_id", F.col("lang").cast("string").alias("label"), valid_text()
     )
-    examples = sample_examples(labelled, examples_per_language).where(
-        F.col("text").rlike(r"\p{L}")
-    )
+    sample = sample_examples(thin_out(labelled, examples_per_language), examples_per_language)
+    examples = sample.where(F.col("text").rlike(r"\p{L}"))
     languages = sorted(
         row.label for row in examples.select("label").distinct().take(MAX_LANGUAGES + 1)
     )

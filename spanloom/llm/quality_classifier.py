@@ -24,6 +24,7 @@ from spanloom.llm.common.linear import (
     fit_classifiers,
     log_odds,
     sample_examples,
+    thin_out,
 )
 from spanloom.llm.common.ragged import Ragged
 from spanloom.llm.common.staging import stage
@@ -68,14 +69,13 @@ def fit_quality_model(
     Other and null labels are ignored, and of a document's conflicting labels the lower counts.
     Without any labels, the model has no evidence and a rate of one half.
     """
-    known = (
+    known = stage(
         labels.where(F.col("quality").isin(0, 1))
         .groupBy(long_id())
         .agg(F.min("quality").cast("int").alias("label"))
     )
-    labelled = lookup(
-        documents.select(long_id(), text_bytes()), broadcast_if_small(known), ["doc_id"]
-    )
+    drawn = broadcast_if_small(thin_out(known, examples_per_class))
+    labelled = lookup(documents.select(long_id(), text_bytes()), drawn, ["doc_id"])
     examples = sample_examples(labelled, examples_per_class)
     weights = fit_classifiers(
         examples.withColumn("targets", F.array("label")), _features, 1, _LEARNING_RATE
@@ -90,7 +90,8 @@ def score_quality(
     """For every row, the probability ``score`` that it is good, and whether it is ``kept``.
 
     ``host`` and ``path`` are expressions over ``documents``; :func:`url_levels` derives them from
-    a URL. The result also has ``text_score``, from the text alone, ``host_prior`` and ``path_prior``.
+    a URL. The result also has ``text_score``, from the text alone, ``host_prior`` and
+    ``path_prior``.
 
     A null text counts as empty, and a null host or path as one more group. Repeated rows and rows
     without an id count and are scored like any other. A score equal to the threshold is kept.
