@@ -5,7 +5,8 @@ result is written to the shared checkpoint folder and read again, so a lost exec
 tasks of the running stage. All stages but the last return the columns that they were given.
 
 Rows without a ``doc_id`` go, and of rows that share one the greatest text stays. Null and empty
-texts fail the quality rules. Other nulls and further columns pass through, and no rows give no rows.
+texts fail the quality rules. Other nulls and further columns pass through, and no rows give no
+rows.
 """
 
 from __future__ import annotations
@@ -62,8 +63,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of a data folder."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, apply_stage in STAGES:
-        docs = settle(spark, partial(apply_stage, spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the table ``documents`` of a data folder. Only the last table stays."""
+
+    def last_stage() -> DataFrame:
+        docs = read_corpus_table(spark, sf_dir)
+        for _, apply_stage in STAGES[:-1]:
+            docs = settle(spark, partial(apply_stage, spark, docs, sf_dir))
+        return STAGES[-1][1](spark, docs, sf_dir)
+
+    return settle(spark, last_stage)
