@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,7 +103,7 @@ def encode(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Every row's ``doc_id`` and ``ids``, and the ``text`` that they spell, special tokens included.
+    """Every row's ``doc_id`` and ``ids``, and their ``text`` with special tokens spelled out.
 
     Null and unknown ids are skipped, a null list counts as empty, and bytes that form no character
     become U+FFFD.

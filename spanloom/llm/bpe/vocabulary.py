@@ -93,7 +93,7 @@ class Vocabulary:
         )
 
     def merge(self, words: Ragged) -> Ragged:
-        """Each word's ids: the pair of lowest rank is merged, leftmost first, until none is left."""
+        """Each word's ids: the pair of lowest rank merges, leftmost first, until none is left."""
         is_long = words.lengths > _ARRAY_MERGE_BYTES
         long = Ragged.from_lists([self._merge_long(word) for word in words.take(is_long).split()])
         return Ragged.interleave(is_long, long, self._merge_together(words.take(~is_long)))

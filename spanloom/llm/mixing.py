@@ -35,8 +35,8 @@ def plan_mix(
 ) -> DataFrame:
     """How much of each document goes into a mix of ``budget_ratio`` times the corpus.
 
-    ``weights`` maps each ``source`` to its weight, 0 if it is not named. A sequence is instead dealt
-    in turn to the sources in code point order, null last. No source is taken more than
+    ``weights`` maps each ``source`` to its weight, 0 if it is not named. A sequence is instead
+    dealt in turn to the sources in code point order, null last. No source is taken more than
     ``max_epochs`` times, and what it cannot supply is shared among the others by weight. ``size``
     counts a document's tokens, by default as its words.
 

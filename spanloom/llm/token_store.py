@@ -116,7 +116,7 @@ def write_tokens(
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """Each document's ``doc_id``, its ``start`` in the stream of all ids, ``n_tokens`` and ``ids``."""
+    """Each document's ``doc_id``, ``start`` in the stream of all ids, ``n_tokens`` and ``ids``."""
     return _with_starts(_tokens(spark, path), _shards(spark, path))
 
 

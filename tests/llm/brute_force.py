@@ -21,7 +21,7 @@ def base_measurements(text: str | None) -> tuple[int, ...]:
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = list(zip(found, found[1:], found[2:]))
     counts = Counter(windows)
-    repeated = {at + step for at, seen in enumerate(windows) if counts[seen] > 1 for step in range(3)}
+    repeated = {at + n for at, seen in enumerate(windows) if counts[seen] > 1 for n in range(3)}
     n_symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     return len(found), sum(map(len, found)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -72,7 +72,8 @@ def repeats(texts: Texts, window: int) -> dict[int, tuple[int, list[dict], bytes
             if data[start : start + window] in seen:
                 is_removed[start : start + window] = b"\x01" * window
             seen.add(data[start : start + window])
-        runs = [list(run) for gone, run in groupby(range(len(data)), is_removed.__getitem__) if gone]
+        stretches = groupby(range(len(data)), is_removed.__getitem__)
+        runs = [list(run) for gone, run in stretches if gone]
         spans = [{"start": run[0], "end": run[-1] + 1} for run in runs]
         kept = bytes(byte for byte, gone in zip(data, is_removed) if not gone)
         result[doc_id] = len(data), spans, kept

@@ -12,7 +12,8 @@ from tests.llm.corpora import ODD_TEXTS, by_id, corpus, edited, odd_corpus, pros
 
 def families(seed: int) -> dict[int, str]:
     """Near copies on both sides of any threshold, a chain, cut copies, and a common line."""
-    chance, line, base, drifting = random.Random(seed), prose("line", 12), prose(0, 90), prose(1, 70)
+    chance = random.Random(seed)
+    line, base, drifting = prose("line", 12), prose(0, 90), prose(1, 70)
     texts = [edited(base, number % 7, (seed, number)) for number in range(60)]
     texts += [drifting := edited(drifting, 1, (seed, step)) for step in range(25)]
     texts += [" ".join(base.split()[:length]) for length in range(50, 90, 3)]
@@ -58,7 +59,7 @@ def test_pairs_lose_no_link_between_different_sets(spark, case):
     links = brute_force.links(texts, similarity.shingle_words, similarity.threshold)
     expected = [pair for pair in links if all(class_of[end] == end for end in pair)]
     assert sorted(tuple(row.values()) for row in rows_of(pairs)) == sorted(expected)
-    sets = {key: brute_force.shingles(text, similarity.shingle_words) for key, text in texts.items()}
+    sets = {key: brute_force.shingles(texts[key], similarity.shingle_words) for key in texts}
     assert all(sets[doc_id] == sets[class_id] for doc_id, class_id in class_of.items())
 
 

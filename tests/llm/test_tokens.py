@@ -92,7 +92,8 @@ def test_the_transducer_shares_suffixes_and_knows_only_its_words(tmp_path):
     transducer = Transducer(str(tmp_path / "lexicon"))
     # w, t and m; al; ar; k; ed; ing; and two word ends.
     assert transducer.n_arcs == 3 + 2 + 2 + 1 + 2 + 3 + 2
-    is_known, ids = transducer.look_up(ragged([b"wal", *lexicon, b"wark", b"walkeds", b"", b"\xff"]))
+    words = [b"wal", *lexicon, b"wark", b"walkeds", b"", b"\xff"]
+    is_known, ids = transducer.look_up(ragged(words))
     assert is_known.tolist() == [False] + [True] * 9 + [False] * 4
     assert ids.to_lists().to_pylist() == list(lexicon.values())
 
@@ -131,14 +132,16 @@ def test_the_sample_documents_are_stored_in_order(spark, configure, data_dir, sa
     for doc_id, ids in sorted(sample_ids.items()):
         expected[doc_id] = start, len(ids) + 1, zlib.crc32(np.array([*ids, 2], "<u4"))
         start += len(ids) + 1
-    assert by_id(queries.store_tokens(spark, data_dir), "start", "n_tokens", "ids_crc32") == expected
+    stored = queries.store_tokens(spark, data_dir)
+    assert by_id(stored, "start", "n_tokens", "ids_crc32") == expected
 
 
 def test_odd_rows_are_stored_and_ranges_read_back(spark, configure, tokenizer, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     token_store.write_tokens(odd_corpus(spark), str(tmp_path), end_id=2)
     lists = [[*ids, 2] for ids in library_ids(tokenizer, ODD_TEXTS.values())]
-    assert by_id(token_store.read_tokens(spark, str(tmp_path)), "ids") == dict(zip(ODD_TEXTS, lists))
+    stored = token_store.read_tokens(spark, str(tmp_path))
+    assert by_id(stored, "ids") == dict(zip(ODD_TEXTS, lists))
 
     stream = [number for ids in lists for number in ids]
     for start, end in ((100, 1500), (len(stream) - 5, len(stream) + 5), (10**9, 10**9 + 1)):
