@@ -29,7 +29,7 @@ class Endings:
         self._table.merge_small_folders(["query_id"])
 
     def candidates_for(self, queries: DataFrame, now: datetime | None) -> DataFrame:
-        """The endings of the look-back period with one of the queries' ids, from their first start."""
+        """The recent endings with one of the queries' ids, from their first start on."""
         first_us = F.lit(queries.agg(F.min("start_time_us")).first()[0]).cast("bigint")
         in_time = recent_finished_queries(self._table.read(), now).where(
             (F.col("day") >= utc_date(first_us))

@@ -45,7 +45,7 @@ class QueryModel:
     greatest: float | None
 
     def estimate(self, queries: DataFrame) -> DataFrame:
-        """Add an ``estimate`` of the label, from ``statement``, ``hostname`` and ``start_time_us``."""
+        """Add an ``estimate`` of the label, from each query's statement, host and start."""
         if self.fitted is None:
             return queries.withColumn("estimate", F.lit(self.least).cast("double"))
         scored = self.fitted.transform(queries.withColumn("terms", _terms()))

@@ -99,8 +99,8 @@ class QueryLookup:
     leads in a trace that does not hold the id itself need linking to settle whether it matches. The
     traces are then fetched by id, and only the spans that are returned get linked.
 
-    Up to ``list_limit`` ids are pushed into the scans as a list, and as many rows held in memory, so
-    a lookup writes nothing and shuffles neither log. A more common id takes joins instead.
+    Up to ``list_limit`` ids are pushed into the scans as a list, and as many rows held in memory,
+    so a lookup writes nothing and shuffles neither log. A more common id takes joins instead.
     """
 
     def __init__(
@@ -197,7 +197,8 @@ class QueryLookup:
         if not doubtful.isEmpty():
             names_id = F.when(is_child_query(), F.col("initial_query_id") == wanted)
             linked = attach_ending(doubtful, self._endings_of(doubtful))
-            sure = sure.union(linked.where(names_id.otherwise(F.col("declares"))).select("trace_id"))
+            confirmed = linked.where(names_id.otherwise(F.col("declares")))
+            sure = sure.union(confirmed.select("trace_id"))
         return hold(sure.distinct(), self._list_limit)
 
     def _endings_of(self, queries: DataFrame) -> DataFrame:

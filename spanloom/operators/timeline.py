@@ -69,10 +69,11 @@ def join_next(
     Times are integers. Among right rows of one instant the least by ``values`` wins. Every left
     row appears once, with nulls if nothing follows it.
 
-    Both sides are shuffled once, by key and time slice, so a hot key is spread over its slices. Each
-    slice is scanned from late to early. Rows that find nothing there take the earliest right row of
-    a later slice, which is carried back through one summary row per slice. The plan is lazy and the
-    same at every size. It carries all columns of ``left``, so pass only those that are needed.
+    Both sides are shuffled once, by key and time slice, so a hot key is spread over its slices.
+    Each slice is scanned from late to early. Rows that find nothing there take the earliest right
+    row of a later slice, which is carried back through one summary row per slice. The plan is lazy
+    and the same at every size. It carries all columns of ``left``, so pass only those that are
+    needed.
     """
     others = [name for name in left.columns if name not in keys]
     # Neither column can be null and the rest travels as one, so the optimizer finds nothing to

@@ -119,8 +119,9 @@ def _with_joins(spans: DataFrame) -> DataFrame:
 def _switches(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each instant's ``depth`` of overlap, and a ``step`` of 1 or -1 where work begins or ends."""
     instants = edges.groupBy(*keys, "time_us").agg(F.sum("step").alias("change"))
+    time, change = F.col("time_us"), F.col("change")
     running = aggregate_earlier(
-        instants, keys, F.col("time_us"), F.col("change"), F.sum, name="before", slice_width=SECOND_US
+        instants, keys, time, change, F.sum, name="before", slice_width=SECOND_US
     )
     before = F.zeroifnull("before")
     depth = before + F.col("change")

@@ -141,8 +141,8 @@ class VersionedFolder:
 class Table(VersionedFolder):
     """A table with a declared schema, which includes its partition columns.
 
-    The column ``indexed`` gets Bloom filters, so that a search for some of its values reads only the
-    row groups that hold them.
+    The column ``indexed`` gets Bloom filters, so that a search for some of its values reads only
+    the row groups that hold them.
     """
 
     def __init__(

@@ -36,8 +36,9 @@ _LINKS = schema_of(**_SPAN, **LINK, link_day=DATE)
 class QueryLinks:
     """The current link of every distinct query span, and the endings seen so far.
 
-    Links are partitioned by the day of their ending, with unlinked spans apart, and indexed by query
-    id. An ending can improve only links that are not earlier, so settled history is never opened.
+    Links are partitioned by the day of their ending, with unlinked spans apart, and indexed by
+    query id. An ending can improve only links that are not earlier, so settled history is never
+    opened.
     """
 
     def __init__(self, spark: SparkSession, root: str):

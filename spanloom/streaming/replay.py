@@ -35,8 +35,8 @@ def replay(
     ``checkpoint`` and ``flush_ms``. It stops after every part and resumes from its checkpoint.
 
     The parts and the checkpoint are kept in the ``store``, under the name of their ``source``. A
-    replay that stopped therefore goes on where it was, and a finished one is skipped with a warning.
-    A source whose files have changed since is refused, as part of it would count twice.
+    replay that stopped therefore goes on where it was, and a finished one is skipped with a
+    warning. A source whose files have changed since is refused, as part of it would count twice.
     """
     spark = tables[0].sparkSession
     folder = f"{store}/_replays/{_digest([source.rstrip('/')])}"

@@ -61,8 +61,8 @@ def stream_span_rate(
 class FinalSpanRate(Table):
     """Every span that has arrived, by ``state``, in one table so that each batch moves all at once.
 
-    ``final`` and ``open`` rows are counts of buckets, ``late`` and ``future`` rows single spans. The
-    one ``watermark`` row holds the first bucket that is still open.
+    ``final`` and ``open`` rows are counts of buckets, ``late`` and ``future`` rows single spans.
+    The one ``watermark`` row holds the first bucket that is still open.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -108,7 +108,7 @@ class FinalSpanRate(Table):
         rows = arrived.where("state <> 'open'")
         for part in (
             buckets.withColumn("state", F.when(F.col("t") < first_open, "final").otherwise("open")),
-            batch.sparkSession.range(1).select(first_open.alias("t"), F.expr("'watermark' AS state")),
+            self.spark.range(1).select(first_open.alias("t"), F.expr("'watermark' AS state")),
         ):
             rows = rows.unionByName(part, allowMissingColumns=True)
         self.replace(self.laid_out(rows, ["t"]), open_folders + marks, load)
@@ -126,8 +126,8 @@ def stream_span_rate_watermarked(
     """Emit a bucket once the stream has moved ``lateness_s`` past it; only open buckets are state.
 
     Spark's own watermark follows the single latest row, so one wrong clock would make all others
-    late. This one needs a quorum, and ignores spans dated after their arrival: ``received_at`` if the
-    stream has it, and else the time of their batch.
+    late. This one needs a quorum, and ignores spans dated after their arrival: ``received_at`` if
+    the stream has it, and else the time of their batch.
     """
     advance = partial(table.advance, step_s=step_s, lateness_s=lateness_s)
     return for_each_batch(spans, advance, checkpoint, flush_ms)

@@ -135,7 +135,8 @@ def test_misdated_spans_make_no_other_span_late(spark, feed):
 def test_counted_late_future_and_open_spans_add_up_to_the_input(spark, sample_dir, receipts):
     inputs = Inputs(spark, sample_dir("sf0.01"))
     spans = inputs.span_receipts if receipts else inputs.span_log
-    report = plain_rows(streams.stream_span_rate_watermarked(spark, inputs.folder, receipts=receipts))
+    result = streams.stream_span_rate_watermarked(spark, inputs.folder, receipts=receipts)
+    report = plain_rows(result)
     assert_same_rows([(t, sum(counts)) for t, *counts in report], batch_span_rate(spans))
     counted, late, future, still_open = (sum(column) for column in list(zip(*report))[1:])
     assert 0 < late < counted / 19 and 0 < still_open < counted / 19 and bool(future) == receipts
