@@ -11,14 +11,23 @@ from spanloom.llm.common.staging import stage
 from spanloom.operators.skew import broadcast_if_small, lookup
 
 
+def lookup_by_hash(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """:func:`lookup` for a ``key`` that is a hash already, without a second one in every row.
+
+    The sign does as well to give the join shuffles of its own, in which Spark can split a hot key.
+    """
+    left, right = (side.withColumn("_sign", F.col(key) < 0) for side in (rows, table))
+    return left.join(right, [key, "_sign"], how).drop("_sign")
+
+
 def repeated_only(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs more than once, with that number as ``occurrences``.
+    """The rows whose hash ``key`` occurs more than once, with that number as ``occurrences``.
 
     ``rows`` is read twice. The count is aggregated before its shuffle and the join can be split,
     whereas a window would bring all rows of a key to one task.
     """
     counts = rows.groupBy(key).agg(F.count("*").alias("occurrences"))
-    return lookup(rows, counts.where("occurrences > 1"), [key])
+    return lookup_by_hash(rows, counts.where("occurrences > 1"), key)
 
 
 def prefix_sums(

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from spanloom.llm.common.documents import long_id, one_row_per_id, text_bytes
 from spanloom.llm.common.ragged import Ragged, run_offsets
-from spanloom.llm.common.relations import repeated_only
+from spanloom.llm.common.relations import lookup_by_hash, repeated_only
 from spanloom.llm.common.staging import settle, stage
 from spanloom.llm.common.tasks import group_chunks, map_tasks, text_chunks
 from spanloom.llm.shingles import overlaps, shingle_sets
@@ -35,8 +35,9 @@ from spanloom.operators.components import connected_components
 from spanloom.operators.in_task import Batches, Columns
 from spanloom.operators.skew import broadcast_if_small, lookup
 
-# A prefix is lengthened by this share of the needed overlap, so one shared line does not pass.
-_PREFIX_MARGIN = 20
+# By how many percent prefixes are lengthened: for all documents, so that one shared line does not
+# pass, and once more for the sets that are left, so that a shared passage does not either.
+_FIRST_MARGIN, _SECOND_MARGIN = 50, 150
 _LEADER_VOTES = 5
 # What a set weighs in a tile besides its tokens, which bounds the number of tiny sets in one.
 _SET_WEIGHT = 200
@@ -72,8 +73,22 @@ class Similarity:
         """Whether this overlap can link a set of this size with any set at all."""
         return self.links(overlap, size, overlap)
 
-    def least_overlap(self, size: np.ndarray) -> np.ndarray:
-        return -(-size * self.ratio.numerator // self.ratio.denominator)
+    def prefix(self, sizes: np.ndarray, margin: int) -> tuple[np.ndarray, np.ndarray]:
+        """The length of each set's prefix, and how many of its tokens a partner's prefix must have.
+
+        A set has at most ``size - least_overlap`` tokens that a partner lacks. With ``n`` tokens
+        more, its prefix in hash order holds the first ``n`` that the two have in common.
+        """
+
+        def least_overlap(sizes: np.ndarray) -> np.ndarray:
+            return -(-sizes * self.ratio.numerator // self.ratio.denominator)
+
+        def more(sizes: np.ndarray) -> np.ndarray:
+            overlap = least_overlap(sizes)
+            return np.minimum(overlap, 1 + (sizes - overlap) * margin // 100)
+
+        smallest_partner = least_overlap(sizes)
+        return sizes - smallest_partner + more(sizes), more(smallest_partner)
 
 
 def similarity_components(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -111,7 +126,7 @@ def similar_pairs(
     classes, sets = _partition(one_row_per_id(documents), similarity)
     followed = sets.where("doc_id <> group").select("group").distinct()
     own_groups = lookup(sets.select("doc_id", "group"), followed, ["group"], "left_semi")
-    probes = stage(_qualifying_groups(sets, similarity).unionByName(own_groups))
+    probes = _qualifying_groups(sets, similarity).unionByName(own_groups)
     links = _open_groups(sets, probes, similarity).select(
         "doc_id", F.explode("partners").alias("partner")
     )
@@ -123,7 +138,7 @@ def similar_pairs(
 
 def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
     classes, sets = _partition(documents, similarity)
-    found = _open_groups(sets, stage(_qualifying_groups(sets, similarity)), similarity)
+    found = _open_groups(sets, _qualifying_groups(sets, similarity), similarity)
     edges = sets.select("doc_id", "group").unionByName(found.select("doc_id", "group"))
     labels = stage(connected_components(edges.where("doc_id <> group").toDF("one", "other")))
     least = labels.groupBy("label").agg(F.min("node").alias("component_id"))
@@ -147,9 +162,8 @@ def _partition(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
         )
     )
     filled = sketches.where("n_shingles > 0")
-    distinct = stage(
-        filled.groupBy("digest").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"))
-    )
+    equal = filled.groupBy("digest")
+    distinct = stage(equal.agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies")))
     classes = (
         lookup(filled, distinct, ["digest"])
         .select("doc_id", "n_shingles", "class_id")
@@ -163,27 +177,18 @@ def _partition(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
 
 
 def _sketch(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
-    """Each set's size, its digest, and a prefix of which any partner's shares ``needed`` tokens.
-
-    A set has at most ``size - least_overlap`` tokens that a partner lacks. With ``n`` tokens more,
-    its prefix in hash order holds the first ``n`` that the two have in common.
-    """
-
-    def margin(sizes: np.ndarray) -> np.ndarray:
-        return 1 + similarity.least_overlap(sizes) // _PREFIX_MARGIN
-
+    """Each set's size, its digest, and a prefix of which any partner's shares ``needed`` tokens."""
     for chunk in text_chunks(batches):
         sets = shingle_sets(chunk["text"], similarity.shingle_words)
         sizes = np.array([len(tokens) for tokens in sets])
-        smallest_partner = similarity.least_overlap(sizes)
-        lengths = np.minimum(sizes, sizes - smallest_partner + margin(sizes))
+        lengths, needed = similarity.prefix(sizes, _FIRST_MARGIN)
         prefixes = np.concatenate([tokens[:length] for tokens, length in zip(sets, lengths)])
         yield {
             "doc_id": chunk["doc_id"],
             "n_shingles": sizes,
             "digest": [xxhash.xxh3_128_digest(tokens) for tokens in sets],
             "prefix": Ragged.from_lengths(prefixes, lengths).to_lists(),
-            "needed": margin(smallest_partner),
+            "needed": needed,
         }
 
 
@@ -229,43 +234,62 @@ def _form_groups(texts: DataFrame, leaders: DataFrame, similarity: Similarity) -
         for chunk in text_chunks(batches):
             sets = shingle_sets(chunk["text"], similarity.shingle_words)
             sizes = np.array([len(tokens) for tokens in sets])
+            lengths, needed = similarity.prefix(sizes, _SECOND_MARGIN)
             yield {
                 "doc_id": chunk["doc_id"],
                 "leader": chunk["leader"],
                 "size": sizes,
+                "length": lengths,
+                "needed": needed,
                 "tokens": Ragged.from_lengths(np.concatenate(sets), sizes).to_lists(),
             }
 
     def follow_leaders() -> DataFrame:
         chosen = texts.join(broadcast_if_small(leaders), "doc_id")
-        sets = stage(
-            map_tasks(chosen, tokenize, "doc_id long, leader long, size long, tokens array<long>")
-        )
+        schema = "doc_id long, leader long, size long, length int, needed long, tokens array<long>"
+        sets = stage(map_tasks(chosen, tokenize, schema))
+        followers = sets.where("leader <> doc_id")
         leading = sets.selectExpr("doc_id AS leader", "size AS led_size", "tokens AS led_tokens")
+        leading = leading.join(broadcast_if_small(followers.select("leader").distinct()), "leader")
+
         overlap = F.size(F.array_intersect("tokens", "led_tokens")).cast("long")
         follows = similarity.links(F.col("overlap"), F.col("size"), F.col("led_size"))
-        group = F.when(follows, F.col("leader")).otherwise(F.col("doc_id"))
-        compared = lookup(sets, leading, ["leader"]).withColumn("overlap", overlap)
-        return compared.select("doc_id", group.alias("group"), "size", "tokens")
+        return (
+            lookup(followers, leading, ["leader"])
+            .withColumn("overlap", overlap)
+            .withColumn("leader", F.when(follows, F.col("leader")).otherwise(F.col("doc_id")))
+            .select(sets.columns)
+            .union(sets.where("leader = doc_id"))
+            .withColumnRenamed("leader", "group")
+        )
 
     return settle(texts.sparkSession, follow_leaders)
 
 
-def _outward_tokens(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's tokens that another group has too, if they are enough for a link.
-
-    ``reach`` is their number, and ``standing`` orders the groups from small to large.
-    """
-    postings = sets.select("doc_id", "group", "size", F.explode("tokens").alias("token"))
+def _in_several_groups(sets: DataFrame, tokens: Column) -> DataFrame:
+    """One row for each ``token`` of a set that a set of another group has as well."""
+    postings = sets.select("doc_id", "group", F.explode(tokens).alias("token"))
     crossing = (
         postings.groupBy("token")
         .agg((F.min("group") < F.max("group")).alias("crosses"))
         .where("crosses")
     )
+    return lookup_by_hash(postings.drop("group"), crossing, "token", "left_semi")
+
+
+def _outward_tokens(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set's tokens that another group has too, if they are enough for a link.
+
+    ``reach`` is their number, and ``standing`` orders the groups from small to large. Prefixes are
+    compared first, which spares most sets from having all their tokens shuffled.
+    """
+    in_prefix = _in_several_groups(sets, F.slice("tokens", 1, "length")).groupBy("doc_id").count()
+    passing = stage(in_prefix.join(sets, "doc_id").where("count >= needed").select("doc_id"))
     outward = (
-        lookup(postings, crossing, ["token"], "left_semi")
-        .groupBy("doc_id", "group", "size")
+        _in_several_groups(sets.join(broadcast_if_small(passing), "doc_id"), F.col("tokens"))
+        .groupBy("doc_id")
         .agg(F.collect_list("token").alias("tokens"), F.count("*").alias("reach"))
+        .join(sets.select("doc_id", "group", "size"), "doc_id")
         .where(similarity.suffices(F.col("reach"), F.col("size")))
     )
     standings = sets.groupBy("group").agg(
@@ -336,7 +360,7 @@ def _open_groups(sets: DataFrame, probes: DataFrame, similarity: Similarity) ->
     A group's members and its probing sets are each dealt into parts. A tile is one part of each, so
     neither a large group nor one that many sets probe ends up in a single task.
     """
-    queries = lookup(probes, sets.drop("group"), ["doc_id"])
+    queries = lookup(broadcast_if_small(probes), sets.drop("group"), ["doc_id"])
     n_parts = F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / similarity.tile_tokens)
     member_parts, query_parts = (
         side.groupBy("group").agg(F.least(n_parts, F.count("*")).alias(name))
