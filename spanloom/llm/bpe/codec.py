@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 from pyspark import Broadcast, SparkFiles
@@ -23,8 +24,6 @@ from spanloom.llm.common.documents import long_id, valid_text
 from spanloom.llm.common.ragged import Ragged
 from spanloom.llm.common.tasks import cuts, map_tasks, text_chunks
 from spanloom.operators.in_task import Batches, Columns
-from spanloom.sources.files import Files
-from spanloom.sources.scratch import shared_folder
 
 _CHUNK_BYTES = 2 * 2**20
 _CHUNK_IDS = 2**19
@@ -32,25 +31,19 @@ _CHUNK_IDS = 2**19
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A tokenizer, and the place in shared storage of a transducer compiled for it."""
+    """A tokenizer, and the content of a transducer file that was compiled for it."""
 
     vocabulary: Vocabulary
-    path: str
+    image: bytes
 
 
 def compile_lexicon(
-    documents: DataFrame,
-    tokenizer_path: str | None = None,
-    n_words: int = 100_000,
-    folder: str | None = None,
+    documents: DataFrame, tokenizer_path: str | None = None, n_words: int = 100_000
 ) -> Lexicon:
     """Compile the special tokens and the ``n_words`` most frequent repeated words of all texts.
 
-    Words of equal frequency are taken in byte order. The file is named by its content and put in
-    ``folder``, by default under ``spark.checkpoint.dir``. It must stay there while the session
-    lasts, since executors that start later fetch it.
+    Words of equal frequency are taken in byte order.
     """
-    spark = documents.sparkSession
     vocabulary = Vocabulary.parse(read_tokenizer(tokenizer_path))
     frequent = (
         _count_words(documents, list(vocabulary.special))
@@ -63,14 +56,7 @@ def compile_lexicon(
     ids = vocabulary.merge(Ragged.from_arrow(frequent)).to_lists()
     entries = dict(zip(frequent.to_pylist(), ids.to_pylist()))
     entries.update({content: [number] for content, number in vocabulary.special.items()})
-
-    image = compile_transducer(entries)
-    folder = folder or f"{shared_folder(spark)}/spanloom-lexicons"
-    path = f"{folder}/{hashlib.sha256(image).hexdigest()}.lexicon"
-    files = Files(spark, folder)
-    if not files.exists(path):
-        files.create(path, image)
-    return Lexicon(vocabulary, path)
+    return Lexicon(vocabulary, compile_transducer(entries))
 
 
 def encode(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -81,10 +67,7 @@ def encode(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     ignored, and no rows give no rows.
     """
     spark = documents.sparkSession
-    file_name = lexicon.path.rpartition("/")[2]
-    if not any(added.endswith(file_name) for added in spark.sparkContext.listFiles):
-        spark.sparkContext.addFile(lexicon.path)
-    fields = _share(spark, lexicon.vocabulary)
+    file_name, fields = _distribute(spark, lexicon.image), _share(spark, lexicon.vocabulary)
 
     def encode_all(batches: Batches) -> Iterator[Columns]:
         vocabulary, transducer = Vocabulary(**fields.value), Transducer(SparkFiles.get(file_name))
@@ -138,6 +121,18 @@ def _count_words(documents: DataFrame, special: list[bytes]) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _distribute(spark: SparkSession, image: bytes) -> str:
+    """Have Spark serve a file to every executor, also to later ones, and return its name."""
+    name = f"{hashlib.sha256(image).hexdigest()}.lexicon"
+    if not any(added.endswith(name) for added in spark.sparkContext.listFiles):
+        # Spark's own folder lasts exactly as long as executors may ask for the file.
+        source = Path(SparkFiles.getRootDirectory(), "lexicons", name)
+        source.parent.mkdir(exist_ok=True)
+        source.write_bytes(image)
+        spark.sparkContext.addFile(str(source))
+    return name
+
+
 def _share(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
     """Broadcast the fields alone, so that executors need not have this package installed."""
     return spark.sparkContext.broadcast(vars(vocabulary))
