@@ -46,8 +46,8 @@ class IngestReport:
 
 
 def app_span_store(spark: SparkSession, root: str) -> Table:
-    """The append-only application span table of the store at ``root``."""
-    return Table(spark, f"{root}/spans", APP_SPAN_RECORDS, indexed="TraceId")
+    """The append-only application span table of the store at ``root``, by day of finish."""
+    return Table(spark, f"{root}/spans", APP_SPAN_RECORDS, ["finish_date"], indexed="TraceId")
 
 
 def quarantine(spark: SparkSession, root: str) -> Table:
@@ -65,7 +65,8 @@ def ingest_app_spans(raw: DataFrame, root: str, load: Load | None = None) -> Ing
 
     def insert() -> Row:
         table = app_span_store(spark, root)
-        inserted = table.read(table.append(app_span_records(raw), load))
+        records = table.laid_out(app_span_records(raw), ["End"])
+        inserted = table.read(table.append(records, load))
         return inserted.agg(F.count("*"), F.count_distinct("TraceId")).first()
 
     def reject() -> int:
