@@ -17,7 +17,7 @@ from tests.support import awkward_tables, parallel
 
 @pytest.hookimpl(tryfirst=True)
 def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
-    if not pyfuncitem.get_closest_marker("in_parallel"):
+    if not parallel.takes_part(pyfuncitem):
         return None
     parallel.finish_case(pyfuncitem)
     return True
@@ -66,7 +66,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 @pytest.fixture
 def as_if_large(configure) -> None:
     """Let Spark broadcast nothing unasked, so that joins run as they do on a cluster."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(parallel.NO_BROADCASTS)
 
 
 @pytest.fixture(scope="session")

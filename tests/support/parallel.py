@@ -1,8 +1,9 @@
-"""Run the cases of a parametrized test side by side.
+"""Run the Spark tests of a module side by side.
 
-Queries on tiny tables spend their time being planned, on one core. The cases of a test marked
-``in_parallel`` therefore start together, each in a Spark session of its own, and each is reported
-separately. Apart from ``spark``, their fixtures must have session scope.
+Queries on tiny tables spend their time being planned, on one core. The tests of a module that are
+marked ``in_parallel`` and use ``spark`` therefore start together, each in a session of its own, and
+each is reported separately. Their other fixtures must be shared by the module, or among those that
+:func:`_run` provides.
 """
 
 from __future__ import annotations
@@ -16,21 +17,42 @@ import pytest
 from spanloom.sources.scratch import scratch_scope
 
 _OUTCOME = pytest.StashKey[Future]()
+_OWN_FIXTURES = {"tmp_path", "configure", "as_if_large"}
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def takes_part(case: pytest.Function) -> bool:
+    return bool(case.get_closest_marker("in_parallel")) and "spark" in case.fixturenames
 
 
 def finish_case(case: pytest.Function) -> None:
-    """Raise what the case raised. The first case of a test runs all selected ones."""
+    """Raise what the case raised. The first case of a module runs all selected ones."""
     if _OUTCOME not in case.stash:
         with ThreadPoolExecutor(min(os.cpu_count() or 1, 6)) as pool:
             for sibling in case.session.items:
-                if sibling.function is case.function:
-                    values = {**case.funcargs, **sibling.callspec.params}
-                    sibling.stash[_OUTCOME] = pool.submit(_run, case.function, values)
+                if sibling.module is case.module and takes_part(sibling):
+                    values = _arguments(sibling, case.funcargs["request"])
+                    sibling.stash[_OUTCOME] = pool.submit(_run, sibling.function, values)
     case.stash[_OUTCOME].result()
 
 
+def _arguments(case: pytest.Function, request: pytest.FixtureRequest) -> dict:
+    values = dict(case.callspec.params) if hasattr(case, "callspec") else {}
+    shared = inspect.signature(case.function).parameters.keys() - values.keys() - _OWN_FIXTURES
+    values |= {name: request.getfixturevalue(name) for name in shared}
+    return {**values, "tmp_path": request.getfixturevalue("tmp_path_factory").mktemp("case")}
+
+
 def _run(test, values: dict) -> None:
-    spark = values["spark"].newSession()
-    arguments = {name: values[name] for name in inspect.signature(test).parameters}
+    spark, names = values["spark"].newSession(), inspect.signature(test).parameters
+
+    def configure(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+
+    if "as_if_large" in names:
+        configure(NO_BROADCASTS)
+    values = {**values, "spark": spark, "configure": configure, "as_if_large": None}
     with scratch_scope(spark):
-        test(**{**arguments, "spark": spark})
+        test(**{name: values[name] for name in names})

@@ -12,8 +12,9 @@ from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.rows import event, frame, query_span, span, trace
 
+pytestmark = pytest.mark.in_parallel
+
 
-@pytest.mark.in_parallel
 @pytest.mark.parametrize("edge_limit", [10_000, 0], ids=["finished in a task", "contracted fully"])
 def test_chains_stars_and_odd_ids_match_brute_force(spark, edge_limit):
     chain = Random(2).sample(range(100, 160), 60)

@@ -16,6 +16,8 @@ from spanloom.sources.sinks import publish_snapshot, read_snapshot
 from tests.support.compare import assert_same_rows, plain_rows
 from tests.support.rows import NOW_US, at, event, frame, query_span, span, trace, write_tables
 
+pytestmark = pytest.mark.in_parallel
+
 
 def look_up(spark, spans, events=(), query_id="wanted") -> query_traces.QueryLookup:
     log, query_log = frame(spark, "span_log", spans), frame(spark, "query_log", events)

@@ -13,6 +13,8 @@ from spanloom.plans.defaults import NOW
 from tests.support.compare import plain_rows
 from tests.support.rows import app_span, frame, span, trace
 
+pytestmark = pytest.mark.in_parallel
+
 
 def evaluate(spark, expression, values: list) -> list:
     rows = spark.createDataFrame(pa.table({"value": values}))

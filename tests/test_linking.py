@@ -10,6 +10,8 @@ from spanloom.plans.defaults import NOW
 from tests.support.compare import assert_same_rows, plain_rows
 from tests.support.rows import NOW_US, at, event, frame, moment, query_span, span
 
+pytestmark = pytest.mark.in_parallel
+
 LAST_EXCLUDED_US = NOW_US - 14 * DAY_US + 12 * HOUR_US - 1
 
 

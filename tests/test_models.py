@@ -17,6 +17,8 @@ from spanloom.sources.readers import Inputs
 from tests.support import rows
 from tests.support.compare import assert_same_rows, connect, plain_rows
 
+pytestmark = pytest.mark.in_parallel
+
 SPLIT_US = epoch_us(TRAIN_BEFORE)
 FORECAST_US = epoch_us(FORECAST_FROM)
 
@@ -31,7 +33,6 @@ def area_under_roc(scored: pd.DataFrame) -> float:
     return (rank_sum - failures * (failures + 1) / 2) / failures / (len(scored) - failures)
 
 
-@pytest.mark.in_parallel
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_durations_beat_the_training_median(spark, sample_dir, scale):
     examples = f"""
@@ -50,7 +51,6 @@ def test_durations_beat_the_training_median(spark, sample_dir, scale):
     assert error <= 0.6 * baseline
 
 
-@pytest.mark.in_parallel
 @pytest.mark.parametrize(("scale", "least_area"), [("sf0.01", 0.65), ("sf0.1", 0.75)])
 def test_risk_separates_failures(spark, sample_dir, scale, least_area):
     folder = sample_dir(scale)
@@ -116,7 +116,6 @@ def test_models_give_finite_answers_on_awkward_tables(spark, awkward_dir):
         assert len(answers) and np.isfinite(answers).all() and (answers >= 0).all()
 
 
-@pytest.mark.in_parallel
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
 def test_classes_explain_most_of_the_spread(spark, sample_dir, scale):
     classified = learning.cluster_traces(spark, sample_dir(scale))
@@ -218,16 +217,15 @@ def test_planted_slowdowns_are_found_and_blamed_correctly(spark, tmp_path):
         assert found == tuple(FORECAST_FROM + timedelta(hours=hour) for hour in hours)
 
 
-@pytest.mark.in_parallel
 @pytest.mark.parametrize("factor", [1, 4], ids=["quiet", "all nodes slow"])
-def test_every_slow_node_is_listed_and_quiet_data_raises_no_alarm(spark, tmp_path_factory, factor):
+def test_every_slow_node_is_listed_and_quiet_data_raises_no_alarm(spark, tmp_path, factor):
     random, hosts, log = Random(1), [f"node {number}" for number in range(14)], []
     for number in range(72 * 70):
         hour = number // 70
         start = FORECAST_US + hour * HOUR_US
         length = round(random.lognormvariate(7, 0.3) * (factor if 40 <= hour < 46 else 1))
         log.append(rows.span(1, 0, start, start + length, "query", hosts[number % 14], number))
-    folder = rows.write_tables(tmp_path_factory.mktemp(f"factor-{factor}-"), span_log=log)
+    folder = rows.write_tables(tmp_path, span_log=log)
     causes = learning.rank_slowdown_causes(spark, folder).collect()
     blamed = {row.cause for row in causes if row.cause_kind == "node"}
     assert (blamed, bool(causes)) == ((set(hosts), True) if factor > 1 else (set(), False))

@@ -22,6 +22,8 @@ from spanloom.plans.defaults import NOW
 from tests.support.compare import assert_same_rows, plain_rows
 from tests.support.rows import app_span, at, event, frame, moment, node, span, trace, write_tables
 
+pytestmark = pytest.mark.in_parallel
+
 
 def test_a_start_is_open_until_an_ending_before_the_next_start(spark):
     starts = [event("q", "q", at(second), kind=1) for second in (0, 0, 100.5, 3000)]
@@ -215,7 +217,6 @@ def test_queries_are_charged_to_the_earliest_parentless_span_of_their_trace(spar
     assert_same_rows(load, [("shop", "serve", 1, 2, 30, 2), (None, None, 1, 1, 5, 1)])
 
 
-@pytest.mark.in_parallel
 @pytest.mark.parametrize("tree_limit", [1000, 2], ids=["in a task", "with joins"])
 def test_threads_work_for_the_nearest_query_on_their_node(spark, tree_limit):
     def work(number: int, parent: int, start: int, finish: int, thread: str, **others) -> dict:

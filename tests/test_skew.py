@@ -134,6 +134,7 @@ def test_aggregate_earlier_carries_across_slices(spark):
 
 
 @pytest.mark.parametrize("slice_width", [1, 8, 1000])
+@pytest.mark.in_parallel
 def test_join_next_matches_brute_force(spark, slice_width):
     random = Random(5)
     keys = ["hot"] * 10 + list("abcdefghijklmnopqrst")
@@ -175,6 +176,7 @@ def test_join_next_spreads_a_hot_key_over_all_tasks(spark, configure):
 
 
 @pytest.mark.parametrize("bin_limit", [10_000, 100], ids=["whole bins", "sliced bins"])
+@pytest.mark.in_parallel
 def test_exact_quantiles_match_sorting(spark, bin_limit):
     random = Random(9)
     groups = {
@@ -226,12 +228,14 @@ def test_oversized_traces_give_the_same_result(spark, awkward_dir, table, job):
     assert_same_rows(job(rows, trace_limit=6), job(rows))
 
 
+@pytest.mark.in_parallel
 def test_oversized_traces_give_the_same_dependencies(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
     spans = unify_spans(inputs.app_spans, inputs.span_log)
     assert_same_rows(services.service_dependencies(spans, 14), services.service_dependencies(spans))
 
 
+@pytest.mark.in_parallel
 def test_oversized_traces_are_packed_into_the_same_documents(spark, awkward_dir):
     def documents(trace_limit: int):
         packed = export.export_trace_batches(Inputs(spark, awkward_dir).span_log, 4, trace_limit)
@@ -240,23 +244,14 @@ def test_oversized_traces_are_packed_into_the_same_documents(spark, awkward_dir)
     assert_same_rows(documents(6), documents(1000))
 
 
-@pytest.mark.parametrize("trace_limit", [1000, 5])
-def test_service_reach_follows_a_long_cycle(spark, trace_limit):
-    ring = [
-        app_span(n, n - 1 or 70, {1: "first", 40: "far"}.get(n, "between")) for n in range(1, 71)
-    ]
+@pytest.mark.in_parallel
+@pytest.mark.parametrize("trace_limit", [100_000, 5], ids=["in a task", "with joins"])
+@pytest.mark.parametrize("length", [70, 50_000])
+def test_service_reach_follows_a_long_cycle(spark, length, trace_limit):
+    names = {1: "first", 40: "far"}
+    ring = [app_span(n, n - 1 or length, names.get(n, "between")) for n in range(1, length + 1)]
+    started = monotonic()
     reach = services.service_reach(frame(spark, "app_spans", ring), trace_limit)
     steps = {(upstream, downstream): count for upstream, downstream, count, _ in plain_rows(reach)}
-    assert (steps["first", "far"], steps["far", "first"], len(steps)) == (39, 31, 6)
-
-
-def test_service_reach_walks_a_very_long_chain_in_seconds(spark):
-    services_at = {1: "first", 50_000: "last"}
-    chain = [app_span(n, n - 1, services_at.get(n, "between")) for n in range(1, 50_001)]
-    spans = frame(spark, "app_spans", chain)
-    started = monotonic()
-    reach = plain_rows(services.service_reach(spans))
-    assert monotonic() - started < 30
-    expected = [("first", "between", 1, 1), ("between", "last", 1, 1), ("first", "last", 49_999, 1)]
-    assert_same_rows(reach, expected)
-    assert_same_rows(services.service_reach(spans, trace_limit=1000), expected)
+    assert (steps["first", "far"], steps["far", "first"], len(steps)) == (39, length - 39, 6)
+    assert length > trace_limit or monotonic() - started < 120

@@ -163,7 +163,7 @@ def crashing_stores():
 @pytest.mark.in_parallel
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
 def test_a_stopped_replay_resumes_to_the_uninterrupted_result(
-    spark, awkward_dir, tmp_path_factory, crashing_stores, name
+    spark, awkward_dir, tmp_path, crashing_stores, name
 ):
     def run(store: Path) -> tuple[int, list[tuple], int]:
         for stops in range(3):
@@ -172,10 +172,9 @@ def test_a_stopped_replay_resumes_to_the_uninterrupted_result(
                 return stops, result, quarantine(spark, str(store)).read().count()
         raise AssertionError("the job never finished")
 
-    folder = tmp_path_factory.mktemp(name)
-    _, expected, n_rejected = run(folder / "steady")
+    _, expected, n_rejected = run(tmp_path / "steady")
     for store, is_stopped in (("stop-before", True), ("stop-after", True), ("steady", False)):
-        stops, result, rejected = run(folder / store)
+        stops, result, rejected = run(tmp_path / store)
         assert (stops > 0, rejected) == (is_stopped, n_rejected)
         assert_same_rows(result, expected)
 

@@ -15,6 +15,8 @@ from tests.support.compare import assert_same_rows, plain_rows
 from tests.support.plans import shuffles
 from tests.support.rows import frame, span, trace
 
+pytestmark = pytest.mark.in_parallel
+
 # At 10 most trees count as giants, at 150 only the reused trace id is taken apart.
 ROUTES = {"whole traces": 10_000, "split traces": 150, "joins": 10}
 
@@ -68,7 +70,6 @@ def odd_forest() -> list[dict]:
     return random.sample(log, len(log))
 
 
-@pytest.mark.in_parallel
 @pytest.mark.parametrize("route", ROUTES)
 @pytest.mark.parametrize("measure", trees.__all__)
 def test_matches_brute_force(spark, measure, route):
@@ -77,7 +78,6 @@ def test_matches_brute_force(spark, measure, route):
     assert_same_rows(actual, getattr(brute_force, measure)(brute_force.nodes_of(log)))
 
 
-@pytest.mark.in_parallel
 @pytest.mark.parametrize("run_rows", [1, 3, 10_000])
 def test_roots_do_not_depend_on_where_runs_are_cut(spark, run_rows):
     log = odd_forest()
