@@ -9,6 +9,8 @@ from spanloom.llm.ann.graph import build_index
 from spanloom.llm.ann.search import measure_recall, search
 from tests.llm.corpora import read_rows, rows_of, with_clashes
 
+pytestmark = pytest.mark.in_parallel
+
 
 def nearest(vectors: dict[int, list], query_ids: list[int], k: int) -> dict[tuple, tuple]:
     """The rank and score of each pair of a query and one of its true neighbours."""
@@ -30,7 +32,7 @@ def table(spark, rows: list[tuple]):
     return spark.createDataFrame(pa.table(list(zip(*rows)), schema=schema))
 
 
-def sample_vectors(spark, data_dir):
+def test_the_sample_vectors(spark, data_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in read_rows(data_dir, "embeddings")}
     expected = nearest(vectors, [key for key in vectors if key % 20 == 0], 20)
     found = as_pairs(queries.find_neighbours(spark, data_dir))
@@ -39,7 +41,7 @@ def sample_vectors(spark, data_dir):
     assert all(found[pair][1] == expected[pair][1] for pair in hits)
 
 
-def uneven_lengths_and_a_hot_vector_with_a_narrow_beam(spark, data_dir):
+def test_uneven_lengths_and_a_hot_vector_with_a_narrow_beam(spark):
     chance = np.random.default_rng(0)
     matrix = (chance.normal(size=(4500, 12)) * chance.lognormal(0, 0.3, (4500, 1))).astype("f4")
     matrix[::3] = 2 * matrix[0]
@@ -54,7 +56,7 @@ def uneven_lengths_and_a_hot_vector_with_a_narrow_beam(spark, data_dir):
     assert measure_recall(index, asking, found, 10, exclude_self=True) == pytest.approx(recall)
 
 
-def odd_rows(spark, data_dir):
+def test_odd_rows(spark):
     usable = {0: [1, 0], 1: [1, 0], 2: [0, 1], 3: [0, -1], 4: [-(2.0**100), 1], -5: [2.0**-100, 0]}
     unusable = [None, [], [0, -0.0], [1, None], [1, float("nan")], [float("inf"), 1], [1, 2, 3]]
     rows = [*usable.items(), *enumerate(unusable, 10), (2, [0, 1]), (None, [1, 1])]
@@ -63,17 +65,8 @@ def odd_rows(spark, data_dir):
     assert as_pairs(found) == nearest(usable, list(usable), 20)
 
 
-def only_copies(spark, data_dir):
+def test_only_copies(spark):
     vectors = dict.fromkeys(range(9), [3.0, 4.0])
     embeddings = table(spark, list(vectors.items()))
     found = search(build_index(embeddings), embeddings, k=2, exclude_self=True)
     assert as_pairs(found) == nearest(vectors, list(vectors), 2)
-
-
-@pytest.mark.in_parallel
-@pytest.mark.parametrize(
-    "check",
-    [sample_vectors, uneven_lengths_and_a_hot_vector_with_a_narrow_beam, odd_rows, only_copies],
-)
-def test_search(spark, data_dir, check):
-    check(spark, data_dir)
