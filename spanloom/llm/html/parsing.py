@@ -61,6 +61,8 @@ _MARKUP = re.compile(
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# A number far beyond Unicode, which may be too long for Python to convert.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING_ATTRIBUTE = re.compile("class|id|role|style|hidden", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -99,7 +101,7 @@ def parse(html: str) -> Outline:
     a row end a block.
     """
     reader = _Reader()
-    parts = _MARKUP.split(html)
+    parts = _MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", html))
     for text, slash, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
             reader.read(text)

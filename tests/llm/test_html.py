@@ -122,6 +122,7 @@ def test_classes_must_be_ordered_and_nested():
         ("<article><header><h1>A</h1></header><ul><li>b<li>c</ul></article>", "A\n\nb\n\nc"),
         ("<header><h1>Site</h1></header><main><p>a<p hidden>b<aside>c</aside></main>", "a"),
         ("<article><p>a</p><table><tr><td>longer<td>c</table></article>", "a\n\nlonger\n\nc"),
+        ("a&#" + "9" * 5000, "a\ufffd"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
     ids=lambda value: value[:20],
