@@ -95,9 +95,9 @@ def roots_of_query(
 class QueryLookup:
     """The answers above for one query id, straight from the logs and without building the view.
 
-    One scan finds the leads: spans that name the id, or whose own id has an ending that does. Only
-    leads in a trace that does not hold the id itself need linking to settle whether it matches. The
-    traces are then fetched by id, and only the spans that are returned get linked.
+    One scan finds the leads: spans that name the id, or whose own id has an ending that does.
+    Linking just those settles which traces match. The traces are then fetched by id, and only the
+    spans that are returned get linked.
 
     Up to ``list_limit`` ids are pushed into the scans as a list, and as many rows held in memory,
     so a lookup writes nothing and shuffles neither log. A more common id takes joins instead.
@@ -193,7 +193,7 @@ class QueryLookup:
         leads = hold(leads, self._list_limit)
 
         sure = leads.where("is_sure").select("trace_id")
-        doubtful = hold(lookup(leads, sure.distinct(), ["trace_id"], "left_anti"), self._list_limit)
+        doubtful = leads.where("NOT is_sure <=> true")
         if not doubtful.isEmpty():
             names_id = F.when(is_child_query(), F.col("initial_query_id") == wanted)
             linked = attach_ending(doubtful, self._endings_of(doubtful))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -85,8 +86,7 @@ class KeySet:
 
 def hold(rows: DataFrame, row_limit: int = LISTED_KEYS_LIMIT) -> DataFrame:
     """Compute ``rows`` for repeated use: in memory up to ``row_limit`` of them, else staged."""
-    # A limit before a shuffle is taken in one job, instead of in ever larger trial runs.
-    first = rows.limit(row_limit + 1).coalesce(1).toArrow()
+    first = rows.limit(row_limit + 1).toArrow()
     if len(first) > row_limit:
         return stage(rows)
     return rows.sparkSession.createDataFrame(first, rows.schema)
@@ -105,11 +105,17 @@ def rows_matching(
     if len(first) > list_limit:
         matching = lookup(rows, broadcast_if_small(wanted.distinct()), [column], "left_semi")
         return matching.select(rows.columns)
-    # In hex no value needs escaping, and one expression is far quicker to build than many literals.
-    listed = ", ".join(sorted({f"string(X'{value.encode().hex()}')" for (value,) in first}))
+    # One expression is far quicker to build than thousands of literal columns.
+    listed = ", ".join(sorted({_text_literal(value) for (value,) in first}))
     return rows.where(f"{column} IN ({listed})" if listed else "false")
 
 
+def _text_literal(value: str) -> str:
+    """SQL for any text. What might need escaping is spelled in hex."""
+    is_plain = re.fullmatch(r"[\w-]*", value, re.ASCII)
+    return f"'{value}'" if is_plain else f"CAST(X'{value.encode().hex()}' AS STRING)"
+
+
 def split_oversized(
     rows: DataFrame, keys: Sequence[str], limit: int
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -7,6 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_SLICE_FROM_LATE_TO_EARLY = """
+    PARTITION BY _hash, _key, _slice ORDER BY _time DESC, _event DESC NULLS LAST
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
+"""
+_LATER_SLICES = """
+    PARTITION BY _hash, _key ORDER BY _slice DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+"""
+
 
 def aggregate_earlier(
     points: DataFrame,
@@ -75,49 +83,35 @@ def join_next(
     and the same at every size. It carries all columns of ``left``, so pass only those that are
     needed.
     """
-    others = [name for name in left.columns if name not in keys]
-    # Neither column can be null and the rest travels as one, so the optimizer finds nothing to
-    # filter or prune differently for the summaries, and they read the same shuffle.
-    key = [F.xxhash64(*keys).alias("_hash"), F.struct(*keys).alias("_key")]
-    asking = left.select(*key, left_time.alias("_time"), F.struct(*others).alias("_row"))
-    events = right.withColumn("_time", right_time).select(
-        *key, "_time", F.struct("_time", *values).alias("_event")
-    )
-    place = ["_hash", "_key", "_slice"]
-    time_slice = F.call_function("div", F.col("_time"), F.lit(slice_width))
-    late_to_early = (
-        Window.partitionBy(*place)
-        .orderBy(F.desc("_time"), F.desc_nulls_last("_event"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    scanned = (
-        asking.unionByName(events.where("_time IS NOT NULL"), allowMissingColumns=True)
-        .withColumn("_slice", F.coalesce(time_slice, F.lit(-(2**63))))
-        .select(
-            "*",
-            F.last("_event", ignorenulls=True).over(late_to_early).alias("_nearby"),
-            F.count("_row").over(late_to_early).alias("_asked"),
-        )
+    key, others, wanted = (
+        ", ".join(f"`{name}`" for name in names)
+        for names in (keys, [name for name in left.columns if name not in keys], values)
     )
+    # Neither key column can be null and the rest travels as one, so the optimizer finds nothing to
+    # filter or prune differently for the summaries, and they read the same shuffle.
+    common = [f"xxhash64({key}) AS _hash", f"struct({key}) AS _key", "_time"]
+    common.append(f"coalesce(_time div {slice_width}, {-(2**63)}) AS _slice")
+    asking = left.withColumn("_time", left_time).selectExpr(*common, f"struct({others}) AS _row")
+    events = right.withColumn("_time", right_time).where("_time IS NOT NULL")
+    events = events.selectExpr(*common, f"struct(_time, {wanted}) AS _event")
 
-    later_slices = (
-        Window.partitionBy("_hash", "_key")
-        .orderBy(F.desc("_slice"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    scanned = asking.unionByName(events, allowMissingColumns=True).selectExpr(
+        "*",
+        f"last(_event) IGNORE NULLS OVER ({_SLICE_FROM_LATE_TO_EARLY}) AS _nearby",
+        f"count(_row) OVER ({_SLICE_FROM_LATE_TO_EARLY}) AS _asked",
     )
+    place = ["_hash", "_key", "_slice"]
     carried = (
         scanned.groupBy(*place)
-        .agg(F.min("_event").alias("_first"), F.max("_asked").alias("_asked"))
-        .withColumn("_carried", F.min("_first").over(later_slices))
-        .where("_asked > 0 AND _carried IS NOT NULL")
-        .select(*place, "_carried")
+        .agg(F.expr("min(_event) AS _first"), F.expr("max(_asked) > 0 AS _needed"))
+        .selectExpr(*place, "_needed", f"min(_first) OVER ({_LATER_SLICES}) AS _carried")
+        .where("_needed AND _carried IS NOT NULL")
     )
-    match = F.coalesce("_nearby", "_carried")
     return (
         scanned.where("_row IS NOT NULL")
         .join(carried.hint("merge"), place, "left")
-        .select(
-            *[f"{'_key' if name in keys else '_row'}.{name}" for name in left.columns],
-            *[match[value].alias(value) for value in values],
+        .selectExpr(
+            *[f"{'_key' if name in keys else '_row'}.`{name}`" for name in left.columns],
+            *[f"coalesce(_nearby, _carried).`{name}` AS `{name}`" for name in values],
         )
     )
