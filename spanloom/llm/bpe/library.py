@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
 from spanloom.llm.bpe.pieces import expand, is_sure_boundary, number_pieces
 from spanloom.llm.bpe.vocabulary import Vocabulary, is_plain_byte_level
+from spanloom.llm.common.hashing import scramble
 from spanloom.llm.common.ragged import Ragged, offsets_of
 
 _PIECES_PER_CALL = 64
-# What remembering a piece takes besides its bytes and ids.
-_ENTRY_BYTES = 120
+# Longer pieces, and those of more ids, are rare and not remembered.
+_SLOT_BYTES, _SLOT_IDS = 23, 12
 
 
 def token_lengths(tokenizer: str) -> np.ndarray | None:
@@ -27,29 +30,37 @@ def token_lengths(tokenizer: str) -> np.ndarray | None:
 class LibraryEncoder:
     """Gives the library's ids for whole texts, without special tokens, truncation or padding.
 
-    With :func:`token_lengths`, it remembers the ids of pieces in up to ``memory_bytes``, and then
-    forgets the later half: frequent pieces are met early. Without, it passes whole texts on.
+    With :func:`token_lengths`, it remembers the ids of pieces in a table of fixed size, where each
+    slot holds the last piece that was hashed to it. Without, it passes whole texts on.
     """
 
-    def __init__(self, tokenizer: str, lengths: np.ndarray | None, memory_bytes: int = 96 * 2**20):
+    def __init__(self, tokenizer: str, lengths: np.ndarray | None, slot_bits: int = 21):
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._lengths, self._memory_bytes = lengths, memory_bytes
-        self._places: dict[bytes, int] = {}
-        self._ids = Ragged.from_lists([])
+        self._lengths, self._slot_bits = lengths, slot_bits
+        id_type = np.min_scalar_type(0 if lengths is None else len(lengths))
+        # Both kinds of row end in their length, and no piece is empty.
+        self._pieces = np.zeros((2**slot_bits, _SLOT_BYTES + 1), np.uint8).view(np.uint64)
+        self._ids = np.zeros((2**slot_bits, _SLOT_IDS + 1), id_type)
 
     def encode(self, texts: Ragged) -> Ragged:
         if self._lengths is None:
             return self._ask(texts)
-        self._make_room()
         sequences, pieces = number_pieces(texts)
-        known = self._places
-        keys = pieces.to_binary().to_numpy(zero_copy_only=False)
-        places = np.array([known.setdefault(key, len(known)) for key in keys], np.int64)
-        new_pieces = pieces.take(places >= len(self._ids))
-        self._ids = Ragged.concat([self._ids, self._encode_pieces(new_pieces)])
-        return expand(sequences, self._ids.take(places))
+        keys = _as_rows(pieces, _SLOT_BYTES).view(np.uint64)
+        hashes = reduce(lambda so_far, part: scramble(so_far + part), keys.T, np.uint64(0))
+        slots = (hashes >> np.uint64(64 - self._slot_bits)).view(np.int64)
+        is_known = (self._pieces.take(slots, axis=0) == keys).all(axis=1)
+        known = _from_rows(self._ids.take(slots[is_known], axis=0))
+
+        new = np.flatnonzero(~is_known)
+        new_ids = self._encode_pieces(pieces.take(new))
+        fits = np.flatnonzero((pieces.lengths[new] <= _SLOT_BYTES) & (new_ids.lengths <= _SLOT_IDS))
+        taken, winners = np.unique(slots[new[fits]], return_index=True)
+        self._pieces[taken] = keys[new[fits[winners]]]
+        self._ids[taken] = _as_rows(new_ids, _SLOT_IDS)[fits[winners]]
+        return expand(sequences, Ragged.interleave(is_known, known, new_ids))
 
     def _encode_pieces(self, pieces: Ragged) -> Ragged:
         """Pass pieces on in runs wherever the tokenizer is sure to separate them again."""
@@ -65,11 +76,16 @@ class LibraryEncoder:
             [encode([string], add_special_tokens=False)[0].ids for string in strings]
         )
 
-    def _make_room(self) -> None:
-        kept = len(self._ids)
-        while kept * _ENTRY_BYTES + 8 * self._ids.offsets[kept] > self._memory_bytes:
-            kept //= 2
-        while len(self._places) > kept:
-            self._places.popitem()
-        offsets = self._ids.offsets[: kept + 1]
-        self._ids = Ragged(self._ids.values[: offsets[-1]], offsets)
+
+def _as_rows(sequences: Ragged, width: int) -> np.ndarray:
+    """Each sequence padded or cut to ``width``, then its length, ``width + 1`` if it was cut."""
+    padded = np.pad(sequences.values, (0, width + 1))
+    rows = sliding_window_view(padded, width + 1)[sequences.offsets[:-1]]
+    rows *= np.arange(width + 1) < sequences.lengths[:, None]
+    rows[:, -1] = np.minimum(sequences.lengths, width + 1)
+    return rows
+
+
+def _from_rows(rows: np.ndarray) -> Ragged:
+    is_filled = np.arange(rows.shape[1]) < rows[:, -1:]
+    return Ragged.from_lengths(rows[is_filled].astype(np.int32), rows[:, -1])

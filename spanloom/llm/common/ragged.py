@@ -70,9 +70,10 @@ class Ragged:
 
     def take(self, chosen: np.ndarray) -> Ragged:
         """The sequences at some indices, or under a mask."""
-        starts = self.offsets[:-1][chosen]
-        lengths = self.offsets[1:][chosen] - starts
-        return Ragged.from_lengths(self.values[ranges(starts, lengths)], lengths)
+        indices = np.flatnonzero(chosen) if chosen.dtype == bool else chosen
+        # As binaries they are copied whole, instead of through an index for every value.
+        taken = Ragged.from_arrow(self.to_binary().take(indices))
+        return Ragged(taken.values.view(self.values.dtype), taken.offsets // self.values.itemsize)
 
     def joined(self, offsets: np.ndarray) -> Ragged:
         """Concatenate the sequences from each of ``offsets`` to the next."""
@@ -83,7 +84,8 @@ class Ragged:
         return [self.values[start:end] for start, end in zip(bounds, bounds[1:])]
 
     def to_binary(self) -> pa.LargeBinaryArray:
-        buffers = [pa.py_buffer(np.ascontiguousarray(part)) for part in (self.offsets, self.values)]
+        offsets = np.multiply(self.offsets, self.values.itemsize, dtype=np.int64)
+        buffers = [pa.py_buffer(np.ascontiguousarray(part)) for part in (offsets, self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), [None, *buffers])
 
     def to_lists(self) -> pa.ListArray:

@@ -56,6 +56,9 @@ class Layout:
             "parquet.enable.dictionary": False,
             "parquet.enable.dictionary#ids.list.element": self.encoding == "dictionary",
             "parquet.dictionary.page.size": 4 * 2**20,
+            # No reader filters by the ids themselves.
+            "parquet.column.statistics.enabled#ids.list.element": False,
+            "parquet.size.statistics.enabled": False,
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,

@@ -23,6 +23,8 @@ from spanloom.llm.common.ragged import Ragged
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, odd_corpus, prose, rows_of
 from tests.support.plans import scan_details
 
+pytestmark = pytest.mark.in_parallel
+
 FRAGMENTS = [*" \n\t\r.,'!1é日🙂\x85\xa0 \x1c࢏", "  ", "'s", "'ll", "the", "a", "ing", "Q"]
 TEXTS = st.lists(
     st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join),
@@ -47,7 +49,7 @@ def vocabulary() -> Vocabulary:
 
 @pytest.fixture(scope="module")
 def forgetful_encoder() -> LibraryEncoder:
-    return LibraryEncoder(read_tokenizer(), token_lengths(read_tokenizer()), memory_bytes=5000)
+    return LibraryEncoder(read_tokenizer(), token_lengths(read_tokenizer()), slot_bits=4)
 
 
 @pytest.fixture(scope="module")
