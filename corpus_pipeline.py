@@ -44,8 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and ``ids``, and a digest of the text that they spell."""
-    lexicon = codec.compile_lexicon(docs)
-    return codec.decode(codec.encode(docs, lexicon), lexicon.vocabulary).select(
+    return codec.round_trip(docs, codec.compile_lexicon(docs)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",

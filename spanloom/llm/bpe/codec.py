@@ -66,27 +66,11 @@ def encode(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     ids. Repeated rows and rows without an id are encoded like any other, further columns are
     ignored, and no rows give no rows.
     """
-    spark = documents.sparkSession
-    file_name, fields = _distribute(spark, lexicon.image), _share(spark, lexicon.vocabulary)
-
-    def encode_all(batches: Batches) -> Iterator[Columns]:
-        vocabulary, transducer = Vocabulary(**fields.value), Transducer(SparkFiles.get(file_name))
-        for chunk in text_chunks(batches, chunk_bytes=_CHUNK_BYTES):
-            texts, pieces = number_pieces(Ragged.from_arrow(chunk["text"]))
-            piece_words, words = split_pieces(pieces, vocabulary.special)
-            is_known, known = transducer.look_up(words)
-            ids = Ragged.interleave(is_known, known, vocabulary.merge(words.take(~is_known)))
-            yield {
-                "doc_id": chunk["doc_id"],
-                "ids": expand(texts, expand(piece_words, ids)).to_lists(),
-            }
-
-    texts = documents.select(long_id(), valid_text())
-    return map_tasks(texts, encode_all, "doc_id long, ids array<int>")
+    return _encode(documents, lexicon, and_decode=False)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Every row's ``doc_id`` and ``ids``, and their ``text`` with special tokens spelled out.
+    """Every row's ``doc_id`` and the ``text`` of its ``ids``, with special tokens spelled out.
 
     Null and unknown ids are skipped, a null list counts as empty, and bytes that form no character
     become U+FFFD.
@@ -102,11 +86,37 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                     lists.flatten().fill_null(-1).to_numpy(),
                     lists.value_lengths().fill_null(0).to_numpy(),
                 )
-                texts = vocabulary.decode(ids)
-                yield {"doc_id": batch["doc_id"][start:end], "ids": lists, "text": texts}
+                yield {"doc_id": batch["doc_id"][start:end], "text": vocabulary.decode(ids)}
 
     lists = encoded.select(long_id(), F.col("ids").cast("array<int>"))
-    return map_tasks(lists, decode_all, "doc_id long, ids array<int>, text string")
+    return map_tasks(lists, decode_all, "doc_id long, text string")
+
+
+def round_trip(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The result of :func:`encode`, with the ``text`` that :func:`decode` gives for the ids.
+
+    Both run in one task, where applying one after the other would take two Python workers per core.
+    """
+    return _encode(documents, lexicon, and_decode=True)
+
+
+def _encode(documents: DataFrame, lexicon: Lexicon, and_decode: bool) -> DataFrame:
+    spark = documents.sparkSession
+    file_name, fields = _distribute(spark, lexicon.image), _share(spark, lexicon.vocabulary)
+
+    def encode_all(batches: Batches) -> Iterator[Columns]:
+        vocabulary, transducer = Vocabulary(**fields.value), Transducer(SparkFiles.get(file_name))
+        for chunk in text_chunks(batches, chunk_bytes=_CHUNK_BYTES):
+            texts, pieces = number_pieces(Ragged.from_arrow(chunk["text"]))
+            piece_words, words = split_pieces(pieces, vocabulary.special)
+            is_known, known = transducer.look_up(words)
+            word_ids = Ragged.interleave(is_known, known, vocabulary.merge(words.take(~is_known)))
+            ids = expand(texts, expand(piece_words, word_ids))
+            decoded = {"text": vocabulary.decode(ids)} if and_decode else {}
+            yield {"doc_id": chunk["doc_id"], "ids": ids.to_lists(), **decoded}
+
+    schema = "doc_id long, ids array<int>" + (", text string" if and_decode else "")
+    return map_tasks(documents.select(long_id(), valid_text()), encode_all, schema)
 
 
 def _count_words(documents: DataFrame, special: list[bytes]) -> DataFrame:

@@ -10,9 +10,9 @@ from spanloom.session import setting
 from spanloom.sources.scratch import new_folder, scratch_scope
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now into the shared checkpoint folder, and release their shuffle files."""
-    return _write(rows, new_folder(rows.sparkSession, "stage"))
+def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` now, by default to the checkpoint folder, and release their shuffle files."""
+    return _write(rows, path or new_folder(rows.sparkSession, "stage"))
 
 
 def settle(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

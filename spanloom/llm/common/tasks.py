@@ -27,6 +27,8 @@ def map_tasks(
     def run(batches: Batches) -> Batches:
         for columns in task(batches):
             yield pa.RecordBatch.from_pydict(dict(columns), schema=arrow_schema)
+        # The worker may now idle through steps in which the JVM needs the memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, spark_schema)
 

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.llm.common.documents import long_id, one_row_per_id, text_bytes
+from spanloom.llm.common.staging import stage
 from spanloom.llm.common.tasks import map_tasks, text_chunks
 from spanloom.llm.measurements import MEASUREMENTS, measure
 from spanloom.operators.in_task import Batches, Columns
 from spanloom.operators.skew import broadcast_if_small
-from spanloom.sources.scratch import new_folder
 
 
 @dataclass(frozen=True)
@@ -98,9 +98,7 @@ def write_ledger(
     ledger = map_tasks(documents.select(long_id(), text_bytes()), measure_all, schema).withColumn(
         "failures", sum(map(F.zeroifnull, bits), F.lit(0).cast("long"))
     )
-    path = path or new_folder(documents.sparkSession, "ledger")
-    ledger.write.parquet(path)
-    return documents.sparkSession.read.schema(ledger.schema).parquet(path)
+    return stage(ledger, path)
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:

@@ -105,8 +105,7 @@ def cut_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     documents = read_corpus_table(spark, data_dir)
-    lexicon = codec.compile_lexicon(documents)
-    return codec.decode(codec.encode(documents, lexicon), lexicon.vocabulary).select(
+    return codec.round_trip(documents, codec.compile_lexicon(documents)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
