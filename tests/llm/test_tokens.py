@@ -23,8 +23,6 @@ from spanloom.llm.common.ragged import Ragged
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, odd_corpus, prose, rows_of
 from tests.support.plans import scan_details
 
-pytestmark = pytest.mark.in_parallel
-
 FRAGMENTS = [*" \n\t\r.,'!1é日🙂\x85\xa0 \x1c࢏", "  ", "'s", "'ll", "the", "a", "ing", "Q"]
 TEXTS = st.lists(
     st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join),
@@ -100,6 +98,7 @@ def test_the_transducer_shares_suffixes_and_knows_only_its_words(tmp_path):
     assert ids.to_lists().to_pylist() == list(lexicon.values())
 
 
+@pytest.mark.in_parallel
 def test_the_sample_documents_make_the_round_trip(spark, data_dir, sample_texts, sample_ids):
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
@@ -112,6 +111,7 @@ def test_the_sample_documents_make_the_round_trip(spark, data_dir, sample_texts,
 
 
 @pytest.mark.parametrize("n_words", [0, 500])
+@pytest.mark.in_parallel
 def test_odd_rows_get_the_same_ids_from_any_lexicon(spark, tokenizer, n_words):
     documents = odd_corpus(spark)
     found = rows_of(codec.encode(documents, codec.compile_lexicon(documents, n_words=n_words)))
@@ -120,6 +120,7 @@ def test_odd_rows_get_the_same_ids_from_any_lexicon(spark, tokenizer, n_words):
         assert {"doc_id": doc_id, "ids": ids} in found
 
 
+@pytest.mark.in_parallel
 def test_decoding_broken_lists(spark, tokenizer, vocabulary):
     # Ids that are made up for the test: parts of characters, and ids of no token.
     lists = [(1, [172, 253, 15496, 50256, 127]), (2, None), (3, [None, 15496, 99999, -4])]
@@ -128,6 +129,7 @@ def test_decoding_broken_lists(spark, tokenizer, vocabulary):
     assert by_id(decoded, "text") == {1: expected, 2: "", 3: "Hello"}
 
 
+@pytest.mark.in_parallel
 def test_the_sample_documents_are_stored_in_order(spark, configure, data_dir, sample_ids):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     expected, start = {}, 0
@@ -138,6 +140,7 @@ def test_the_sample_documents_are_stored_in_order(spark, configure, data_dir, sa
     assert by_id(stored, "start", "n_tokens", "ids_crc32") == expected
 
 
+@pytest.mark.in_parallel
 def test_odd_rows_are_stored_and_ranges_read_back(spark, configure, tokenizer, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     token_store.write_tokens(odd_corpus(spark), str(tmp_path), end_id=2)
@@ -151,6 +154,7 @@ def test_odd_rows_are_stored_and_ranges_read_back(spark, configure, tokenizer, t
         assert [number for row in rows_of(parts) for number in row["ids"]] == stream[start:end]
 
 
+# This runs alone, since Parquet writers that are open together share their choice of encoding.
 @pytest.mark.parametrize(
     "encoding, name", [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
 )
