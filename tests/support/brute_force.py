@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -18,6 +18,7 @@ class Node:
     parent_id: int
     name: str
     host: str
+    thread: str
     children: list[Node] = field(default_factory=list)
     is_root: bool = False
 
@@ -42,7 +43,8 @@ def nodes_of(log: Iterable[dict]) -> list[Node]:
     columns = ("finish_time_us", "start_time_us", "parent_span_id", "operation_name", "hostname")
     versions = defaultdict(list)
     for row in log:
-        versions[row["trace_id"], row["span_id"]].append(tuple(row[name] for name in columns))
+        thread = row["attribute"].get(conventions.THREAD_NUM, "")
+        versions[row["trace_id"], row["span_id"]].append((*(row[name] for name in columns), thread))
     nodes = {key: Node(*key, *max(found)) for key, found in versions.items()}
     for node in nodes.values():
         parent = nodes.get((node.trace_id, node.parent_id)) if node.parent_id else None
@@ -69,6 +71,20 @@ def span_tree(nodes: list[Node]) -> list[tuple]:
     return [(*node.key, *places.get(node.key, [None] * 4)) for node in nodes]
 
 
+def query_thread_usage(nodes: list[Node]) -> list[tuple]:
+    busy = defaultdict(set)
+    for *above, node in _all_paths(nodes):
+        queries = [step for step in above if step.name == conventions.QUERY_OPERATION]
+        if node.thread and queries and queries[-1].host == node.host:
+            for microsecond in range(node.start, node.finish):
+                busy[*queries[-1].key, node.host].add((node.thread, microsecond))
+    usage = []
+    for query, cells in busy.items():
+        threads, times = (Counter(column).values() for column in zip(*cells))
+        usage.append((*query, len(threads), len(cells), max(threads), len(times), max(times)))
+    return usage
+
+
 def flame_graph(nodes: list[Node]) -> list[tuple]:
     stacks = defaultdict(list)
     for path in _all_paths(nodes):

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from spanloom.conventions import THREAD_NUM
 from spanloom.functions.ids import span_id_from_key
 from spanloom.operators import trees
 from spanloom.operators.span_graph import keyed_spans, latest_versions
@@ -57,6 +58,8 @@ def odd_forest() -> list[dict]:
         span(2**64 - 1, 1, 2, 3, in_trace=7),
     ]
 
+    for number, row in enumerate(log):
+        row["attribute"] = {THREAD_NUM: ["1", "2", "", "3", "1"][number % 5]}
     for row in random.sample(log, 40):
         log.append(row)
     for row in random.sample(log[:250], 30):
