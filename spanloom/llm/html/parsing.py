@@ -50,7 +50,8 @@ _SURROUNDING_WORDS = frozenset(
     "cookie cookies consent gdpr notice alert modal popup dialog newsletter subscribe signup login "
     "share sharing social byline comment comments reply replies respond discussion".split()
 )
-_QUALIFIERS = frozenset(("has", "with", "without", "no"))
+# Words by which a name tells what an element comes with or is about, and not what it is.
+_QUALIFIERS = frozenset("has with without no category tag topic".split())
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -65,6 +66,7 @@ _MARKUP = re.compile(
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING_ATTRIBUTE = re.compile("class|id|role|style|hidden", re.IGNORECASE)
+_LINK_TARGET = re.compile("href|onclick", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _GENERATED_NAME = re.compile(r"\d[a-zA-Z]")
@@ -153,10 +155,7 @@ class _Reader:
         elif tag in _BLOCKS:
             self._open_block(tag, attributes)
         elif tag not in _WITHOUT_EFFECT and (tag == "a" or not attributes.endswith("/")):
-            _, words, is_hidden = _describe(attributes)
-            outer = self._stack[-1]
-            is_unread = is_hidden or tag in _UNREAD or not words.isdisjoint(_SURROUNDING_WORDS)
-            self._push(tag, outer.block, outer.token, is_unread)
+            self._open_inline(tag, attributes)
 
     def close(self, tag: str) -> None:
         depths = self._depths.get(tag)
@@ -170,29 +169,38 @@ class _Reader:
         self._mute_surroundings()
         return self._outline
 
+    def _open_inline(self, tag: str, attributes: str) -> None:
+        _, words, is_hidden = _describe(attributes, self._block_tag())
+        # Within code, a class such as "comment" only colours the syntax.
+        is_code = self._depths["pre"] or self._depths["code"]
+        is_surrounding = not (is_code or words.isdisjoint(_SURROUNDING_WORDS))
+        is_link = tag == "a" and bool(_LINK_TARGET.search(attributes))
+        outer, is_unread = self._stack[-1], is_hidden or is_surrounding or tag in _UNREAD
+        self._push(tag, outer.block, outer.token, is_unread, is_link)
+
     def _open_block(self, tag: str, attributes: str) -> None:
         self._end_text()
         ended = _IMPLIED_ENDS.get(tag, ())
         while (outer := self._block_tag()) == "p" or outer in ended or outer in _TEXT_KINDS:
             self._pop_to(self._stack[-1].block)
 
-        name, words, is_hidden = _describe(attributes)
+        name, words, is_hidden = _describe(attributes, tag)
         token = self._add(f"<{tag} {name}", _BLOCKS[tag], 0)
         is_page_header = (tag == "header" or "header" in words) and not (
             self._depths["article"] or self._depths["main"] or words & {"article", "entry", "post"}
         )
         if is_page_header or tag in _SURROUNDING_TAGS or words & _SURROUNDING_WORDS:
             self._surrounding.add(token)
-        self._push(tag, len(self._stack), token, is_hidden)
+        self._push(tag, len(self._stack), token, is_hidden, is_link=False)
 
     def _block_tag(self) -> str:
         return self._stack[self._stack[-1].block].tag
 
-    def _push(self, tag: str, block: int, token: int, is_unread: bool) -> None:
+    def _push(self, tag: str, block: int, token: int, is_unread: bool, is_link: bool) -> None:
         outer = self._stack[-1]
         self._depths[tag].append(len(self._stack))
         self._stack.append(
-            _Open(tag, block, token, outer.is_link or tag == "a", outer.is_unread or is_unread)
+            _Open(tag, block, token, outer.is_link or is_link, outer.is_unread or is_unread)
         )
 
     def _pop_to(self, depth: int) -> None:
@@ -240,12 +248,16 @@ def _has_word(text: str) -> bool:
     return any(map(str.isalnum, text))
 
 
-def _describe(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's name within its path, the words that describe it, and whether it is hidden."""
+def _describe(attributes: str, block_tag: str) -> tuple[str, set[str], bool]:
+    """An element's name within its path, the words that describe it, and whether it is hidden.
+
+    The id of a heading is an anchor made from its own words, and describes nothing.
+    """
     if not attributes or not _TELLING_ATTRIBUTE.search(attributes):
         return "", set(), False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = [name for key in ("class", "id", "role") for name in values.get(key, "").split()]
+    keys = ("class", "role") if block_tag in _TEXT_KINDS else ("class", "id", "role")
+    names = [name for key in keys for name in values.get(key, "").split()]
     words: set[str] = set()
     for name in names:
         own = {word.lower() for word in _NAME_WORD.findall(name)}

@@ -122,6 +122,10 @@ def test_classes_must_be_ordered_and_nested():
         ("<article><header><h1>A</h1></header><ul><li>b<li>c</ul></article>", "A\n\nb\n\nc"),
         ("<header><h1>Site</h1></header><main><p>a<p hidden>b<aside>c</aside></main>", "a"),
         ("<article><p>a</p><table><tr><td>longer<td>c</table></article>", "a\n\nlonger\n\nc"),
+        ("<article class='post category-social tag-ads'><p>a</article>", "a"),
+        ("<p>a<h2 id=related-work>B</h2><h2><span id=Side_effects>C</span></h2>", "a\n\nB\n\nC"),
+        ("<p>a<i class=share>b</i><pre>c <i class=comment># d</i></pre>", "a\n\nc # d"),
+        ("<a name=top><p>a</p><ul><li>b<li><a href=/c>c</a></ul>", "a\n\nb"),
         ("a&#" + "9" * 5000, "a\ufffd"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
