@@ -18,6 +18,7 @@ from spanloom.operators.span_views import query_views, register_views
 from spanloom.plans.catalog import JOBS
 from spanloom.plans.defaults import NOW
 from spanloom.session import build_session
+from spanloom.sources.query_index import QueryIndex
 from spanloom.sources.scratch import scratch_scope
 from spanloom.sources.span_store import compact_span_log, span_store
 from spanloom.sources.trace_store import folder_views
@@ -58,11 +59,12 @@ def follow(
 def compact(
     spark: SparkSession, store: str, months: Sequence[int] | None = None, only_new: bool = False
 ) -> None:
-    """Compact an existing span store: all of it, some months such as 202503, or new loads."""
+    """Compact and index a span store: all of it, some months such as 202503, or new loads."""
     table = span_store(spark, store)
     if not table.current().number:
         raise FileNotFoundError(f"there is no span store at {store}")
     compact_span_log(table, months, only_new)
+    QueryIndex(table).update()
 
 
 COMMANDS: dict[str, Callable] = {"sql": sql, "follow": follow, "compact": compact, **JOBS}

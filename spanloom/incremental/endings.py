@@ -21,7 +21,7 @@ class Endings:
     """Partitioned by UTC day and indexed by query id, so a few spans read only a few endings."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = Table(spark, root, schema_of(**ENDING, day=DATE), ["day"], "query_id")
+        self._table = Table(spark, root, schema_of(**ENDING, day=DATE), ["day"], ["query_id"])
 
     def add(self, endings: DataFrame, load: Load) -> None:
         dated = endings.select(*ENDING, utc_date(F.unix_micros("event_time")).alias("day"))

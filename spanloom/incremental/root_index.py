@@ -54,7 +54,7 @@ class RootIndex:
 
     def __init__(self, spark: SparkSession, root: str):
         partitions = ["start_date", "is_root"]
-        self._queries = Table(spark, f"{root}/queries", _QUERIES, partitions, "query_id")
+        self._queries = Table(spark, f"{root}/queries", _QUERIES, partitions, ["query_id"])
         self._endings = Endings(spark, f"{root}/endings")
 
     def read(self) -> DataFrame:

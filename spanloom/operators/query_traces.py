@@ -4,23 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.conventions import INITIAL_QUERY_ID, QUERY_ID
 from spanloom.functions.maps import as_tags
 from spanloom.functions.spans import duration_us, is_child_query, is_query, own_query_id
 from spanloom.functions.times import millisecond_timestamp, utc_date
-from spanloom.operators.linking import (
-    QUERY_KEY,
-    attach_ending,
-    query_spans,
-    recent_finished_queries,
-)
+from spanloom.operators.linking import attach_ending, query_spans, recent_finished_queries
 from spanloom.operators.search import SpanFilter
 from spanloom.operators.skew import (
     LISTED_KEYS_LIMIT,
-    KeySet,
     broadcast_if_small,
     first_per_group,
     hold,
@@ -92,12 +86,31 @@ def roots_of_query(
     return root_index(own_spans, query_log.where(F.col("query_id") == query_id), now)
 
 
+def query_references(log: DataFrame, *extras: Column) -> DataFrame:
+    """What a lookup needs of a span, once for each ``named_id``: its own, and one it declares.
+
+    A query span without an id names '', by which it can be linked like any other.
+    """
+    spans = log.select(
+        "trace_id",
+        "hostname",
+        "start_time_us",
+        own_query_id().alias("query_id"),
+        F.col("attribute")[INITIAL_QUERY_ID].alias("declared_id"),
+        is_query().alias("is_query"),
+        *extras,
+    )
+    named = "array(if(is_query OR query_id <> '', query_id, NULL), declared_id)"
+    return spans.selectExpr(f"explode({named}) AS named_id", "*").where("named_id IS NOT NULL")
+
+
 class QueryLookup:
     """The answers above for one query id, straight from the logs and without building the view.
 
     One scan finds the leads: spans that name the id, or whose own id has an ending that does.
     Linking just those settles which traces match. The traces are then fetched by id, and only the
-    spans that are returned get linked.
+    spans that are returned get linked. Stored ``references``, the log's :func:`query_references`,
+    take the place of the log in that first scan.
 
     Up to ``list_limit`` ids are pushed into the scans as a list, and as many rows held in memory,
     so a lookup writes nothing and shuffles neither log. A more common id takes joins instead.
@@ -110,11 +123,13 @@ class QueryLookup:
         query_id: str,
         now: datetime | None = None,
         list_limit: int = LISTED_KEYS_LIMIT,
+        references: DataFrame | None = None,
     ):
         _require_id(query_id)
         self._log, self._query_id, self._now, self._list_limit = log, query_id, now, list_limit
         self._endings = recent_finished_queries(query_log, now)
-        self._trace_ids = self._find_traces()
+        references = query_references(log) if references is None else references
+        self._trace_ids = self._find_traces(references)
 
     def trace_ids(self) -> DataFrame:
         """The result of :func:`trace_ids_of_query`."""
@@ -174,30 +189,27 @@ class QueryLookup:
             return within.where(F.col("finish_date") == utc_date(F.unix_micros("trace_end")))
         return within
 
-    def _find_traces(self) -> DataFrame:
-        wanted, attributes = self._query_id, F.col("attribute")
-        children = KeySet(
-            self._endings.where(F.col("initial_query_id") == wanted), QUERY_KEY, self._list_limit
-        )
-        is_own, declares = (attributes[key] == wanted for key in (QUERY_ID, INITIAL_QUERY_ID))
-        possible = self._log.where(is_query() | is_own | declares).select(
-            "trace_id",
-            "hostname",
-            "start_time_us",
-            own_query_id().alias("query_id"),
-            declares.alias("declares"),
-            # A link can overrule what a query span declares, but nothing else.
-            (is_own | (declares & ~is_query())).alias("is_sure"),
+    def _find_traces(self, references: DataFrame) -> DataFrame:
+        wanted = self._query_id
+        children = self._endings.where(F.col("initial_query_id") == wanted)
+        leads = rows_matching(
+            references,
+            children.selectExpr("query_id AS named_id"),
+            "named_id",
+            self._list_limit,
+            besides=F.col("named_id") == wanted,
         )
-        leads = children.flag(possible, "is_child").where("is_child OR declares OR is_sure")
-        leads = hold(leads, self._list_limit)
+        is_own, declares = F.col("query_id") == wanted, F.col("declared_id") == wanted
+        # A link can overrule what a query span declares, but nothing else.
+        leads = leads.withColumn("is_sure", is_own | (declares & ~F.col("is_query")))
+        leads = hold(leads.where("is_sure OR is_query"), self._list_limit)
 
         sure = leads.where("is_sure").select("trace_id")
         doubtful = leads.where("NOT is_sure <=> true")
         if not doubtful.isEmpty():
             names_id = F.when(is_child_query(), F.col("initial_query_id") == wanted)
             linked = attach_ending(doubtful, self._endings_of(doubtful))
-            confirmed = linked.where(names_id.otherwise(F.col("declares")))
+            confirmed = linked.where(names_id.otherwise(declares))
             sure = sure.union(confirmed.select("trace_id"))
         return hold(sure.distinct(), self._list_limit)
 

@@ -93,21 +93,27 @@ def hold(rows: DataFrame, row_limit: int = LISTED_KEYS_LIMIT) -> DataFrame:
 
 
 def rows_matching(
-    rows: DataFrame, chosen: DataFrame, column: str, list_limit: int = LISTED_KEYS_LIMIT
+    rows: DataFrame,
+    chosen: DataFrame,
+    column: str,
+    list_limit: int = LISTED_KEYS_LIMIT,
+    besides: Column | None = None,
 ) -> DataFrame:
-    """The rows whose text ``column`` has a value that it also has in ``chosen``.
+    """The rows whose text ``column`` has a value of ``chosen``, or for which ``besides`` holds.
 
     A short list becomes a filter, which reaches Parquet's statistics, dictionaries and Bloom
     filters. A longer one is staged and joined.
     """
+    besides = F.lit(False) if besides is None else besides
     wanted = chosen.select(column).where(F.col(column).isNotNull())
     first = wanted.take(list_limit + 1)
     if len(first) > list_limit:
-        matching = lookup(rows, broadcast_if_small(wanted.distinct()), [column], "left_semi")
+        marked = broadcast_if_small(wanted.distinct().withColumn("_wanted", F.lit(True)))
+        matching = lookup(rows, marked, [column], "left").where(F.col("_wanted") | besides)
         return matching.select(rows.columns)
     # One expression is far quicker to build than thousands of literal columns.
     listed = ", ".join(sorted({_text_literal(value) for (value,) in first}))
-    return rows.where(f"{column} IN ({listed})" if listed else "false")
+    return rows.where(F.expr(f"{column} IN ({listed})" if listed else "false") | besides)
 
 
 def _text_literal(value: str) -> str:

@@ -18,10 +18,10 @@ from spanloom.operators.skew import union_all
 from spanloom.operators.span_views import normalize_spans, root_index
 from spanloom.operators.time_range import divide_by_date, spans_started_between
 from spanloom.plans.defaults import NOW, PANEL_TAGS, QUERY_ID, time_range
+from spanloom.sources.query_index import references_of
 from spanloom.sources.readers import Inputs
 from spanloom.sources.scratch import new_folder, scratch_scope, stage
 from spanloom.sources.sinks import publish_snapshot, read_snapshot
-from spanloom.sources.span_store import compact_span_log
 from spanloom.sources.trace_store import TraceStore
 from spanloom.streaming.ingest import stream_span_log
 from spanloom.streaming.replay import replay
@@ -218,7 +218,7 @@ def live_dashboard(
     steps = {
         "loaded": partial(traces.set_up, earlier, inputs.query_log, inputs.topology),
         "streamed": partial(replay, [later], stream, traces.root, data_dir),
-        "compacted": partial(compact_span_log, traces.spans),
+        "compacted": traces.compact,
     }
 
     summaries = []
@@ -257,7 +257,9 @@ def slow_query_trace_details(
 
 
 def _look_up(inputs: Inputs, query_id: str, now: datetime) -> query_traces.QueryLookup:
-    return query_traces.QueryLookup(inputs.span_log, inputs.query_log, query_id, now)
+    return query_traces.QueryLookup(
+        inputs.span_log, inputs.query_log, query_id, now, references=references_of(inputs)
+    )
 
 
 def _roots_of(inputs: Inputs, query_id: str, now: datetime) -> DataFrame:

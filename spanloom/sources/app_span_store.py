@@ -47,7 +47,7 @@ class IngestReport:
 
 def app_span_store(spark: SparkSession, root: str) -> Table:
     """The append-only application span table of the store at ``root``, by day of finish."""
-    return Table(spark, f"{root}/spans", APP_SPAN_RECORDS, ["finish_date"], indexed="TraceId")
+    return Table(spark, f"{root}/spans", APP_SPAN_RECORDS, ["finish_date"], indexed=["TraceId"])
 
 
 def quarantine(spark: SparkSession, root: str) -> Table:

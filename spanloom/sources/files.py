@@ -39,9 +39,12 @@ class Files:
         self._system.delete(self._path(path), True)
 
     def read_text(self, path: str) -> str:
+        return self.read(path).decode()
+
+    def read(self, path: str) -> bytes:
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

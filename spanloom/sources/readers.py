@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,9 +15,15 @@ from spanloom.sources.tables import find_table
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: StructType, check: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    check: bool = False,
+    folders: Collection[str] | None = None,
 ) -> DataFrame:
-    """Read Parquet files, or the latest version of a stored table, with a declared schema.
+    """Read Parquet files or a stored table with a declared schema.
+
+    A stored table is read in its latest version, or in the one that had the given ``folders``.
 
     Spark fills a column that the files lack with nulls. ``check`` compares the footers of all
     files with the schema first, and refuses input that does not fit.
@@ -24,7 +31,7 @@ def read_table(
     if stored := find_table(spark, path):
         present = [column for column in stored.schema if column.name in schema.names]
         schemas.require_schema(StructType(present), schema)
-        return stored.read().select(schema.names)
+        return stored.read(folders).select(schema.names)
     if check:
         schemas.require_schema(spark.read.parquet(path, mergeSchema=True).schema, schema)
     return spark.read.schema(schema).parquet(path)
@@ -68,9 +75,16 @@ class Inputs:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    @cached_property
+    def span_folders(self) -> list[str] | None:
+        """The folders that make up ``span_log``, if it is a store."""
+        stored = find_table(self.spark, self.path("span_log"))
+        return list(stored.current().folders) if stored else None
+
     @cached_property
     def span_log(self) -> DataFrame:
-        return read_span_log(self.spark, self.path("span_log"), self.check)
+        path = self.path("span_log")
+        return read_table(self.spark, path, schemas.SPAN_LOG, self.check, self.span_folders)
 
     @cached_property
     def query_log(self) -> DataFrame:

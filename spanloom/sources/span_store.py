@@ -26,7 +26,7 @@ def span_store(spark: SparkSession, root: str) -> Table:
     within_store = Inputs(spark, root).path("span_log")
     root = within_store if find_table(spark, within_store) else root
     schema = StructType([*SPAN_LOG, StructField(MONTH, INT)])
-    return Table(spark, root, schema, [MONTH], indexed="trace_id")
+    return Table(spark, root, schema, [MONTH], indexed=["trace_id"])
 
 
 def spans_finished_between(store: Table, first: date, last: date) -> DataFrame:

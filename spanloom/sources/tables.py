@@ -33,6 +33,8 @@ MERGE_FAN_IN = 8
 _WRITE_COLUMN = "write"
 _SEALED = "sealed-"
 _INDEXED_ROW_GROUP_BYTES = 16 * 2**20
+# Halvings from 1 MB down to 1 kB, so that the filter of a small file is small as well.
+_BLOOM_FILTER_SIZES = 11
 _WRITE_BYTES = 32 * 2**10
 
 
@@ -141,7 +143,7 @@ class VersionedFolder:
 class Table(VersionedFolder):
     """A table with a declared schema, which includes its partition columns.
 
-    The column ``indexed`` gets Bloom filters, so that a search for some of its values reads only
+    The ``indexed`` columns get Bloom filters, so that a search for some of their values reads only
     the row groups that hold them.
     """
 
@@ -151,12 +153,12 @@ class Table(VersionedFolder):
         root: str,
         schema: StructType,
         partition_by: Sequence[str] = (),
-        indexed: str | None = None,
+        indexed: Sequence[str] = (),
     ):
         super().__init__(spark, root, schema.simpleString())
         self.schema = schema
         self.partition_by = list(partition_by)
-        self.indexed = indexed
+        self.indexed = list(indexed)
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The rows of the latest version, or of the given folders."""
@@ -169,11 +171,11 @@ class Table(VersionedFolder):
         paths = [f"{self.root}/{name}" for name in folders]
         return reader.parquet(*paths).select(self.schema.names)
 
-    def read_with_folder(self) -> DataFrame:
-        """The rows of a table that has some, each with the name of its ``folder``."""
+    def read_with_folder(self, folders: Collection[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, with the name of each row's ``folder``. There must be a folder."""
         name = f"{_WRITE_COLUMN}=[^/]+" + ("/[^/]+" if self.partition_by else "")
         folder = F.regexp_extract("_metadata.file_path", f".*/({name})/", 1)
-        return Table.read(self).withColumn("folder", F.url_decode(folder))
+        return Table.read(self, folders).withColumn("folder", F.url_decode(folder))
 
     def partitions(self) -> dict[str, list[str]]:
         """The live folders under each value of the first partition column."""
@@ -243,8 +245,10 @@ class Table(VersionedFolder):
         require_schema(rows.schema, self.schema)
         draft = self.draft(label)
         writer = rows.write.partitionBy(*self.partition_by)
+        for column in self.indexed:
+            writer.option(f"parquet.bloom.filter.enabled#{column}", True)
+            writer.option(f"parquet.bloom.filter.candidates.number#{column}", _BLOOM_FILTER_SIZES)
         if self.indexed:
-            writer.option(f"parquet.bloom.filter.enabled#{self.indexed}", True)
             writer.option("parquet.bloom.filter.adaptive.enabled", True)
             writer.option("parquet.block.size", _INDEXED_ROW_GROUP_BYTES)
         writer.parquet(f"{self.root}/{draft}")
@@ -271,7 +275,7 @@ class MergeTable(Table):
         schema: StructType,
         combine: Callable[[DataFrame], DataFrame],
         partition_by: Sequence[str] = (),
-        indexed: str | None = None,
+        indexed: Sequence[str] = (),
     ):
         super().__init__(spark, root, schema, partition_by, indexed)
         self.combine = combine

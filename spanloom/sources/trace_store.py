@@ -16,15 +16,17 @@ from spanloom.conventions import SESSIONS_VIEW
 from spanloom.functions.times import month_number
 from spanloom.operators.sessions import users_by_last_session
 from spanloom.operators.span_views import Views, normalize_spans, register_views, span_views
+from spanloom.sources.query_index import QueryIndex
 from spanloom.sources.readers import Inputs
 from spanloom.sources.schemas import INT, QUERY_LOG, TOPOLOGY
 from spanloom.sources.session_store import replace_sessions, session_store, write_sessions
 from spanloom.sources.sinks import drain
-from spanloom.sources.span_store import ROW_ORDER, span_store, write_span_log
+from spanloom.sources.span_store import ROW_ORDER, compact_span_log, span_store, write_span_log
 from spanloom.sources.tables import Load, Table
 
 _EVENT_MONTH = "event_month"
 _EVENT_ORDER = ["event_date", "query_id"]
+_EVENT_IDS = ["query_id", "initial_query_id"]
 
 
 def folder_views(spark: SparkSession, data_dir: str, now: datetime | None = None) -> Views:
@@ -45,7 +47,8 @@ class TraceStore:
         path = self.current().path
         event_schema = StructType([*QUERY_LOG, StructField(_EVENT_MONTH, INT)])
         self.spans = span_store(spark, path("span_log"))
-        self.events = Table(spark, path("query_log"), event_schema, [_EVENT_MONTH], "query_id")
+        self.query_index = QueryIndex(self.spans)
+        self.events = Table(spark, path("query_log"), event_schema, [_EVENT_MONTH], _EVENT_IDS)
         self.topology = Table(spark, path("topology"), TOPOLOGY)
         self.sessions = session_store(spark, path("user_sessions"))
 
@@ -81,6 +84,7 @@ class TraceStore:
         if log is not None:
             write_span_log(log, self.spans, load)
             self.spans.merge_small_folders(ROW_ORDER)
+            self.query_index.update()
         if query_log is not None:
             events = query_log.withColumn(_EVENT_MONTH, month_number("event_date"))
             self.events.append(self.events.laid_out(events, _EVENT_ORDER), load)
@@ -88,6 +92,11 @@ class TraceStore:
         if sessions is not None:
             write_sessions(sessions, self.sessions, load=load)
 
+    def compact(self) -> None:
+        """Compact the span log, and index the result."""
+        compact_span_log(self.spans)
+        self.query_index.update()
+
     def register_views(self) -> None:
         """Make ``query_views`` answer from this store, as it is at each statement."""
         register_views(self.spark, partial(folder_views, self.spark, self.root, self._now))

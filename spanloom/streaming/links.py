@@ -43,7 +43,7 @@ class QueryLinks:
 
     def __init__(self, spark: SparkSession, root: str):
         self._links = MergeTable(
-            spark, f"{root}/links", _LINKS, _best_links, ["link_day"], indexed="query_id"
+            spark, f"{root}/links", _LINKS, _best_links, ["link_day"], indexed=["query_id"]
         )
         self._endings = Endings(spark, f"{root}/endings")
 

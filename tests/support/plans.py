@@ -10,6 +10,8 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanloom.session import setting
+
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
@@ -50,5 +52,7 @@ def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
         return sum(system.getBytesRead() for system in systems)
 
     before = so_far()
-    action()
+    # Vectored reads, by which Parquet fetches its data pages, are missing from the statistics.
+    with setting(spark, "parquet.hadoop.vectored.io.enabled", "false"):
+        action()
     return so_far() - before

@@ -69,12 +69,7 @@ def merge_links(spark, root: str, log, query_log, load: Load) -> None:
 
 
 @pytest.mark.parametrize("merge", [merge_roots, merge_links])
-def test_a_small_batch_reads_about_as_much_against_ten_times_the_history(
-    spark, configure, tmp_path, merge
-):
-    # Vectored reads bypass the file system's counters.
-    configure({"parquet.hadoop.vectored.io.enabled": "false"})
-
+def test_a_small_batch_reads_about_as_much_against_ten_times_the_history(spark, tmp_path, merge):
     def logs(numbers: range, start: int):
         """Queries of which every tenth never ends."""
         ids = {number: trace(number**9 % 2**128) for number in numbers}

@@ -1,13 +1,18 @@
 """A trace store as the input of jobs and of SQL, while it is being written."""
 
 from spanloom import cli
-from spanloom.conventions import ROOTS_VIEW, SESSIONS_VIEW, SPANS_VIEW
+from spanloom.conventions import INITIAL_QUERY_ID, ROOTS_VIEW, SESSIONS_VIEW, SPANS_VIEW
+from spanloom.operators.query_traces import query_references
 from spanloom.operators.span_views import query_views
 from spanloom.plans import dashboard, stores
+from spanloom.sources.query_index import references_of
+from spanloom.sources.readers import Inputs
+from spanloom.sources.span_store import write_span_log
 from spanloom.sources.trace_store import TraceStore
 from tests.support import rows
 from tests.support.compare import assert_same_rows
-from tests.support.rows import at, event, query_span, span
+from tests.support.plans import bytes_read, scan_details
+from tests.support.rows import at, event, query_span, span, trace
 
 COUNTS = "SELECT " + ", ".join(
     f"(SELECT count(*) FROM {view}) AS {view}" for view in (SPANS_VIEW, ROOTS_VIEW, SESSIONS_VIEW)
@@ -52,3 +57,52 @@ def test_the_views_of_a_setup_show_every_later_load(spark, tmp_path):
     )
     assert_same_rows(query_views(spark, COUNTS), [(2, 1, 2)])
     assert_same_rows(earlier, [(1, 1, 1)])
+
+
+def test_lookups_are_right_however_far_the_index_lags(spark, tmp_path):
+    store = TraceStore(spark, str(tmp_path))
+
+    def check(traces: list[int], scans_log: bool) -> None:
+        found = dashboard.trace_ids_of_query(spark, store.root, "q")
+        assert_same_rows(found, [(trace(number),) for number in traces])
+        files = references_of(store.current()).inputFiles()
+        assert any("query_index" not in name for name in files) == scans_log
+
+    first = [query_span(1, "q", at(1)), query_span(1, "child", at(1), in_trace=2)]
+    events = rows.frame(spark, "query_log", [event("child", "q", at(2))])
+    store.append(rows.frame(spark, "span_log", first), events)
+    check([1, 2], scans_log=False)
+
+    earlier = store.current()
+    assert earlier.span_log.count() == 2
+    flushed = span(1, in_trace=3, attributes={INITIAL_QUERY_ID: "q"})
+    write_span_log(rows.frame(spark, "span_log", [flushed]), store.spans)
+    check([1, 2, 3], scans_log=True)
+
+    store.compact()
+    check([1, 2, 3], scans_log=False)
+    assert len(store.query_index.entries.current().folders) == len(store.spans.current().folders)
+    assert_same_rows(references_of(earlier), query_references(earlier.span_log))
+
+    store.spans.truncate()
+    check([], scans_log=False)
+    store.query_index.update()
+    assert not store.query_index.entries.current().folders
+
+
+def test_the_index_spares_a_lookup_most_of_its_reading(spark, sample_dir, tmp_path):
+    log, store = Inputs(spark, sample_dir("sf0.01")).span_log, TraceStore(spark, str(tmp_path))
+    write_span_log(log, store.spans)
+    store.events.create()
+
+    def cost() -> int:
+        return bytes_read(spark, lambda: dashboard.trace_ids_of_query(spark, store.root, "absent"))
+
+    scanning = cost()
+    store.query_index.update()
+    assert cost() < scanning / 3
+
+    references = references_of(store.current())
+    of_one_id = references.where("named_id = 'q'")
+    assert "EqualTo(named_id,q)" in scan_details(of_one_id, "PushedFilters")
+    assert_same_rows(references, query_references(log))
