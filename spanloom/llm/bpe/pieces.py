@@ -7,6 +7,7 @@ where the pattern is sure to cut, and all further work is done once per distinct
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Collection
 
 import numpy as np
@@ -17,6 +18,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 from spanloom.llm.common.ragged import Ragged
 from spanloom.llm.common.words import is_space
 
+_IS_MARK = np.isin(np.arange(256), list(string.punctuation.encode()))
+# Any ASCII white space, then letters or digits, then any ASCII punctuation marks.
+_SIMPLE_PIECE = r"^[ \t-\r]*(?:\pL+|[0-9]+)[[:punct:]]*$"
+
 
 def is_sure_boundary(data: np.ndarray) -> np.ndarray:
     """For each position of UTF-8 ``data`` and its end, whether a word must start there.
@@ -47,13 +52,14 @@ def number_pieces(texts: Ragged) -> tuple[Ragged, Ragged]:
 def split_pieces(pieces: Ragged, special: Collection[bytes]) -> tuple[Ragged, Ragged]:
     """Each piece as a sequence of word numbers, and the distinct words that the numbers index.
 
-    A special token is a word by itself. Most pieces are one word, and need no splitting.
+    A special token is a word by itself. Most pieces have one run of letters or digits, and are cut
+    by array operations. Only the others go through the tokenizer's own pattern.
     """
     texts = pieces.to_binary().cast(pa.large_string())
     contents = sorted((content.decode() for content in special), key=len, reverse=True)
-    is_word = np.asarray(pc.match_substring_regex(texts, r"^ ?\pL+$"))
+    is_simple = np.asarray(pc.match_substring_regex(texts, _SIMPLE_PIECE))
     for content in contents:
-        is_word = is_word & ~np.asarray(pc.match_substring(texts, content))
+        is_simple = is_simple & ~np.asarray(pc.match_substring(texts, content))
 
     around_special = re.compile(f"({'|'.join(map(re.escape, contents)) or '(?!)'})")
     splitter = ByteLevel(add_prefix_space=False)
@@ -67,13 +73,30 @@ def split_pieces(pieces: Ragged, special: Collection[bytes]) -> tuple[Ragged, Ra
                 words += [part[start:end] for _, (start, end) in splitter.pre_tokenize_str(part)]
         return words
 
-    parts = [split(piece) for piece in texts.filter(~is_word).to_pylist()]
+    cut, bounds = _split_simple(pieces.take(is_simple))
+    parts = [split(piece) for piece in texts.filter(~is_simple).to_pylist()]
     further = pa.array([word for words in parts for word in words], pa.large_string())
-    numbers, words = Ragged.concat([pieces.take(is_word), Ragged.from_arrow(further)]).distinct()
-    n_single = int(is_word.sum())
-    single = Ragged(numbers[:n_single], np.arange(n_single + 1))
-    several = Ragged.from_lengths(numbers[n_single:], np.array([len(words) for words in parts]))
-    return Ragged.interleave(is_word, single, several), words
+    numbers, words = Ragged.concat([cut, Ragged.from_arrow(further)]).distinct()
+    simple = Ragged(numbers[: len(cut)], bounds)
+    others = Ragged.from_lengths(numbers[len(cut) :], np.array([len(words) for words in parts]))
+    return Ragged.interleave(is_simple, simple, others), words
+
+
+def _split_simple(pieces: Ragged) -> tuple[Ragged, np.ndarray]:
+    """The words of pieces that match ``_SIMPLE_PIECE``, and the offsets of each piece's words.
+
+    The last character of white space parts from the rest of it. If it is a plain space it joins the
+    run that follows, and otherwise it is a word of its own.
+    """
+    data = pieces.values
+    blank, is_mark = is_space(data), _IS_MARK.take(data)
+    last_blanks = np.flatnonzero(blank[:-1] & ~blank[1:])
+    begins = np.zeros(len(data) + 1, dtype=bool)
+    begins[1:-1] = is_mark[1:] & ~is_mark[:-1]
+    begins[pieces.offsets] = begins[last_blanks] = True
+    begins[last_blanks[data[last_blanks] != ord(" ")] + 1] = True
+    offsets = np.flatnonzero(begins)
+    return Ragged(data, offsets), np.searchsorted(offsets, pieces.offsets)
 
 
 def expand(sequences: Ragged, meanings: Ragged) -> Ragged:

@@ -3,9 +3,10 @@
 Ids are emitted as early as the bytes read so far determine them. States with the same remaining
 words and outputs are one state, so words share their suffixes as well as their prefixes.
 
-The file is little-endian: the number of arcs and the start state, then the arcs' sorted keys (state
-and label), all of 64 bits; then their targets, the offsets of their outputs and the output ids, all
-of 32 bits. It is searched where it lies, so all workers of a machine share one mapped copy.
+The file is little-endian: the number of arcs and the start state, then the arcs' keys (state and
+label), all of 64 bits; then a hash table of the keys, the arcs' targets, the offsets of their
+outputs and the output ids, all of 32 bits. It is searched where it lies, so all workers of a
+machine share one mapped copy.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from itertools import groupby
 
 import numpy as np
 
+from spanloom.llm.common.hashing import find_keys, n_slots, slot_table
 from spanloom.llm.common.ragged import Ragged
 
 LONGEST_WORD = 64
@@ -44,8 +46,8 @@ def compile_transducer(lexicon: Mapping[bytes, Sequence[int]]) -> bytes:
     targets = [target for arcs in states for _, _, target in arcs]
     outputs = Ragged.from_lists([output for arcs in states for _, output, _ in arcs])
     head = np.array([len(keys), start, *keys], "<i8")
-    tail = np.concatenate([np.array(targets, np.int64), outputs.offsets, outputs.values])
-    return head.tobytes() + tail.astype("<i4").tobytes()
+    tail = [slot_table(head[2:]), np.array(targets, np.int64), outputs.offsets, outputs.values]
+    return head.tobytes() + np.concatenate(tail).astype("<i4").tobytes()
 
 
 class Transducer:
@@ -55,8 +57,9 @@ class Transducer:
         image = np.asarray(np.memmap(path, np.uint8, "r"))
         self.n_arcs, self._start = image[:16].view("<i8").tolist()
         self._keys = image[16 : 16 + 8 * self.n_arcs].view("<i8")
-        self._targets, offsets, ids = np.split(
-            image[16 + 8 * self.n_arcs :].view("<i4"), [self.n_arcs, 2 * self.n_arcs + 1]
+        self._slots, self._targets, offsets, ids = np.split(
+            image[16 + 8 * self.n_arcs :].view("<i4"),
+            np.cumsum([n_slots(self.n_arcs), self.n_arcs, self.n_arcs + 1]),
         )
         self._outputs = Ragged(ids, offsets)
 
@@ -71,14 +74,14 @@ class Transducer:
         walking = np.arange(len(words) if self.n_arcs else 0)
         places, states = labels.offsets[walking], np.full(len(walking), self._start)
         while len(walking):
-            keys = states.astype(np.int64) * _LABELS + labels.values[places]
-            arcs = np.minimum(self._keys.searchsorted(keys), self.n_arcs - 1)
-            exists, ends = self._keys[arcs] == keys, labels.values[places] == _END_OF_WORD
+            read = labels.values.take(places)
+            arcs = find_keys(self._keys, self._slots, states.astype(np.int64) * _LABELS + read)
+            exists, ends = arcs >= 0, read == _END_OF_WORD
             arcs_taken[places] = arcs
             is_known[walking[exists & ends]] = True
-            goes_on = exists & ~ends
-            walking, places = walking[goes_on], places[goes_on] + 1
-            states = self._targets[arcs[goes_on]]
+            going_on = np.flatnonzero(exists & ~ends)
+            walking, places = walking.take(going_on), places.take(going_on) + 1
+            states = self._targets.take(arcs.take(going_on))
 
         paths = Ragged(arcs_taken, labels.offsets).take(is_known)
         return is_known, self._outputs.take(paths.values).joined(paths.offsets)

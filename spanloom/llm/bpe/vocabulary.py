@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from spanloom.llm.bpe.pieces import is_sure_boundary
+from spanloom.llm.common.hashing import find_keys, slot_table
 from spanloom.llm.common.ragged import Ragged, run_offsets
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -52,8 +53,9 @@ def is_plain_byte_level(definition: dict) -> bool:
 class Vocabulary:
     """Plain arrays, so that its fields can be broadcast.
 
-    ``pairs`` holds the sorted keys of the pairs of ids that merge, ``ranks`` the rank of each, and
-    ``merged`` the resulting id by rank.
+    ``pairs`` holds the sorted keys of the pairs of ids that merge, and last a key that stands for
+    all others. ``ranks`` has the rank of each, ``slots`` is their hash table, and ``merged`` gives
+    the resulting id by rank.
     """
 
     tokens: pa.Array
@@ -61,6 +63,7 @@ class Vocabulary:
     byte_ids: np.ndarray
     pairs: np.ndarray
     ranks: np.ndarray
+    slots: np.ndarray
     merged: np.ndarray
 
     @staticmethod
@@ -84,11 +87,14 @@ class Vocabulary:
         ]
         ranks = {ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(merges)}
         ranks[2**63 - 1] = _NO_MERGE
+        pairs, pair_ranks = np.array(sorted(ranks.items())).T.copy()
         return Vocabulary(
             pa.array(tokens, pa.large_binary()),
             special,
             np.array([ids[character] for character in characters]),
-            *np.array(sorted(ranks.items())).T.copy(),
+            pairs,
+            pair_ranks,
+            slot_table(pairs),
             np.array([ids[left + right] for left, right in merges], np.int64),
         )
 
@@ -105,10 +111,13 @@ class Vocabulary:
         texts = Ragged.from_arrow(tokens).joined(ids.offsets)
         return [text.decode(errors="replace") for text in texts.to_binary().to_pylist()]
 
-    def _rank(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
-        keys = left << 32 | right
-        places = self.pairs.searchsorted(keys)
-        return np.where(self.pairs[places] == keys, self.ranks[places], _NO_MERGE)
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self.ranks.take(find_keys(self.pairs, self.slots, left << 32 | right))
+
+    def _rank_of_one(self, left: int, right: int) -> int:
+        key = left << 32 | right
+        place = self.pairs.searchsorted(key)
+        return int(self.ranks[place]) if self.pairs[place] == key else _NO_MERGE
 
     def _merge_together(self, words: Ragged) -> Ragged:
         """Each pass merges one pair in every unfinished word."""
@@ -154,7 +163,7 @@ class Vocabulary:
             preceding[following[at]] = at
             for left in (preceding[at], at):
                 if left >= 0 and following[left] < end:
-                    ranks[left] = int(self._rank(symbols[left], symbols[following[left]]))
+                    ranks[left] = self._rank_of_one(symbols[left], symbols[following[left]])
                     if ranks[left] != _NO_MERGE:
                         heapq.heappush(waiting, (ranks[left], left))
         return [symbol for symbol in symbols if symbol >= 0]

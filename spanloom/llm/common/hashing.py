@@ -1,4 +1,4 @@
-"""64-bit hashes of many values at once, equal in every process."""
+"""64-bit hashes and hash tables for many values at once, equal in every process."""
 
 from __future__ import annotations
 
@@ -34,3 +34,37 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
 def leading_bytes(eight_bytes: np.ndarray, count: int) -> np.ndarray:
     """The first ``count`` bytes, eight at most, of each result of :func:`eight_bytes_at`."""
     return eight_bytes >> np.uint64(64 - 8 * count) if count < 8 else eight_bytes
+
+
+def n_slots(n_keys: int) -> int:
+    """The size of a :func:`slot_table`: a power of two, of which at most a quarter is filled."""
+    return 4 << n_keys.bit_length()
+
+
+def slot_table(keys: np.ndarray) -> np.ndarray:
+    """An open-addressing table of the places of distinct 64-bit keys, with -1 in empty slots."""
+    table = np.full(n_slots(len(keys)), -1, np.int32)
+    waiting, slots = np.arange(len(keys)), _first_slots(keys, table)
+    while len(waiting):
+        is_free = table[slots] < 0
+        table[slots[is_free]] = waiting[is_free]
+        lost = table[slots] != waiting
+        waiting, slots = waiting[lost], (slots[lost] + 1) % len(table)
+    return table
+
+
+def find_keys(keys: np.ndarray, table: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each ``wanted`` among the ``keys`` of a :func:`slot_table`, or -1."""
+    slots = _first_slots(wanted, table)
+    places = table.take(slots).astype(np.int64)
+    probing = np.flatnonzero((places >= 0) & (keys.take(places) != wanted))
+    while len(probing):
+        slots[probing] += 1
+        places[probing] = found = table.take(slots[probing], mode="wrap")
+        probing = probing[(found >= 0) & (keys.take(found) != wanted[probing])]
+    return places
+
+
+def _first_slots(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+    unused_bits = np.uint64(65 - len(table).bit_length())
+    return (keys.view(np.uint64) * _MULTIPLIER >> unused_bits).view(np.int64)

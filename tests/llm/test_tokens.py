@@ -3,6 +3,7 @@
 import hashlib
 import os
 import zlib
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +20,7 @@ from spanloom.llm.bpe.library import LibraryEncoder, token_lengths
 from spanloom.llm.bpe.pieces import expand, number_pieces, split_pieces
 from spanloom.llm.bpe.transducer import Transducer, compile_transducer
 from spanloom.llm.bpe.vocabulary import Vocabulary, read_tokenizer
+from spanloom.llm.common.hashing import find_keys, slot_table
 from spanloom.llm.common.ragged import Ragged
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, odd_corpus, prose, rows_of
 from tests.support.plans import scan_details
@@ -67,6 +69,24 @@ def test_piecewise_encoding_equals_the_library(tokenizer, vocabulary, forgetful_
     assert forgetful_encoder.encode(ragged(texts)).to_lists().to_pylist() == expected
 
 
+def test_every_short_string_is_split_as_the_library_splits_it(tokenizer):
+    texts = ["".join(letters) for letters in product(" \n\x0baé7.'s", repeat=5)]
+    sequences, pieces = number_pieces(ragged(texts))
+    piece_words, words = split_pieces(pieces, [])
+    spelled = [word.decode() for word in words.to_binary().to_pylist()]
+    for text, numbers in zip(texts, expand(sequences, piece_words).to_lists().to_pylist()):
+        places = [place for _, place in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        assert [spelled[number] for number in numbers] == [text[start:end] for start, end in places]
+
+
+@pytest.mark.parametrize("n_keys", [1, 3, 5000])
+def test_a_slot_table_finds_its_keys_and_no_others(n_keys):
+    wanted = np.random.default_rng(n_keys).integers(-(2**63), 2**63, 20_000)
+    keys = wanted[:n_keys]
+    expected = [*range(n_keys), *[-1] * (len(wanted) - n_keys)]
+    assert find_keys(keys, slot_table(keys), wanted).tolist() == expected
+
+
 def test_long_words_merge_like_short_ones(tokenizer, vocabulary):
     words = [prose(seed, 40 * seed).replace(" ", "") for seed in range(6)] + ["=" * 999, "語" * 99]
     assert vocabulary.merge(ragged(words)).to_lists().to_pylist() == library_ids(tokenizer, words)
