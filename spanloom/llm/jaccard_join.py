@@ -136,6 +136,24 @@ def similar_pairs(
     return pairs.distinct(), classes
 
 
+def count_links(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each document's ``class_id`` and ``n_links``, from the results of :func:`similar_pairs`.
+
+    A document links with its own copies and with every copy in a linked class. They are counted by
+    class, so copies are never paired. A document without words or partners has 0.
+    """
+    sizes = classes.groupBy("class_id").agg(F.count("*").alias("copies"))
+    both_ways = pairs.union(pairs.select("other_id", "class_id"))
+    totals = (
+        lookup(both_ways, sizes.withColumnRenamed("class_id", "other_id"), ["other_id"])
+        .select("class_id", "copies")
+        .union(sizes.selectExpr("class_id", "copies - 1"))
+        .groupBy("class_id")
+        .agg(F.sum("copies").alias("n_links"))
+    )
+    return lookup(classes, totals, ["class_id"]).select("doc_id", "class_id", "n_links")
+
+
 def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
     classes, sets = _partition(documents, similarity)
     found = _open_groups(sets, _qualifying_groups(sets, similarity), similarity)

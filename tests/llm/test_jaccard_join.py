@@ -1,6 +1,7 @@
 """The similarity join, against a comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -61,6 +62,9 @@ def test_pairs_lose_no_link_between_different_sets(spark, case):
     assert sorted(tuple(row.values()) for row in rows_of(pairs)) == sorted(expected)
     sets = {key: brute_force.shingles(texts[key], similarity.shingle_words) for key in texts}
     assert all(sets[doc_id] == sets[class_id] for doc_id, class_id in class_of.items())
+    degrees = Counter(end for pair in links for end in pair)
+    counted = by_id(jaccard_join.count_links(pairs, classes), "n_links")
+    assert counted == {doc_id: degrees[doc_id] for doc_id in texts}
 
 
 def test_a_large_family_with_a_common_line_opens_few_groups(spark):
