@@ -15,10 +15,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanloom.llm.ann.arrays import SHORTLIST, as_matrix, keep_best, offers, quantize
+from spanloom.llm.common.artifacts import read_arrays, write_arrays
 from spanloom.llm.common.documents import long_id, one_row_per_id
 from spanloom.llm.common.ragged import Ragged, run_begins, run_offsets
 from spanloom.llm.common.relations import prefix_sums
@@ -29,6 +30,7 @@ from spanloom.operators.skew import lookup
 
 # How many of the others each member of a neighbourhood is introduced to.
 _INTRODUCTIONS = 3
+_TABLES = ("vectors", "members", "links")
 
 
 @dataclass(frozen=True)
@@ -94,6 +96,23 @@ def build_index(
     return GraphIndex(vectors, members, settle(spark, descend), n_nodes, dimensions)
 
 
+def write_index(index: GraphIndex, path: str) -> None:
+    """Keep an index in the new folder ``path``. Its sizes are written last, and complete it."""
+    for table in _TABLES:
+        getattr(index, table).write.parquet(f"{path}/{table}")
+    sizes = {"n_nodes": index.n_nodes, "dimensions": index.dimensions}
+    write_arrays(index.links.sparkSession, f"{path}/sizes.npz", "graph index", **sizes)
+
+
+def read_index(spark: SparkSession, path: str) -> GraphIndex:
+    """The index that :func:`write_index` wrote, ready to be searched."""
+    sizes = read_arrays(spark, f"{path}/sizes.npz", "graph index")
+    return GraphIndex(
+        **{table: spark.read.parquet(f"{path}/{table}") for table in _TABLES},
+        **{name: int(size) for name, size in sizes.items()},
+    )
+
+
 def _descend(
     vectors: DataFrame, n_nodes: int, dimensions: int, degree: int, max_passes: int, settled: float
 ) -> DataFrame:

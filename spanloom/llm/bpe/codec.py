@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from spanloom.llm.bpe.pieces import expand, number_pieces, split_pieces
 from spanloom.llm.bpe.transducer import LONGEST_WORD, Transducer, compile_transducer
 from spanloom.llm.bpe.vocabulary import Vocabulary, read_tokenizer
+from spanloom.llm.common.artifacts import read_arrays, write_arrays
 from spanloom.llm.common.documents import long_id, valid_text
 from spanloom.llm.common.ragged import Ragged
 from spanloom.llm.common.tasks import cuts, map_tasks, text_chunks
@@ -59,6 +60,21 @@ def compile_lexicon(
     return Lexicon(vocabulary, compile_transducer(entries))
 
 
+def write_lexicon(spark: SparkSession, lexicon: Lexicon, path: str) -> None:
+    """Keep a lexicon in the new file ``path``, which spares later corpora the counting pass."""
+    image = np.frombuffer(lexicon.image, np.uint8)
+    write_arrays(spark, path, "lexicon", image=image, tokenizer=_digest(lexicon.vocabulary))
+
+
+def read_lexicon(spark: SparkSession, path: str, tokenizer_path: str | None = None) -> Lexicon:
+    """The lexicon that :func:`write_lexicon` wrote. One of another tokenizer is refused."""
+    arrays = read_arrays(spark, path, "lexicon")
+    vocabulary = Vocabulary.parse(read_tokenizer(tokenizer_path))
+    if str(arrays["tokenizer"]) != _digest(vocabulary):
+        raise ValueError(f"{path} was compiled for another tokenizer")
+    return Lexicon(vocabulary, arrays["image"].tobytes())
+
+
 def encode(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Every row's ``doc_id`` and the ``ids`` of its whole text, as the tokenizers library has them.
 
@@ -131,6 +147,13 @@ def _count_words(documents: DataFrame, special: list[bytes]) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _digest(vocabulary: Vocabulary) -> str:
+    """Equal for tokenizers that give every word the same ids."""
+    tables = (vocabulary.byte_ids, vocabulary.pairs, vocabulary.ranks, vocabulary.merged)
+    special = repr(sorted(vocabulary.special.items())).encode()
+    return hashlib.sha256(np.concatenate(tables).astype("<i8").tobytes() + special).hexdigest()
+
+
 def _distribute(spark: SparkSession, image: bytes) -> str:
     """Have Spark serve a file to every executor, also to later ones, and return its name."""
     name = f"{hashlib.sha256(image).hexdigest()}.lexicon"

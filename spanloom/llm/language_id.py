@@ -14,9 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanloom.llm.common.artifacts import read_arrays, write_arrays
 from spanloom.llm.common.documents import long_id, valid_text
 from spanloom.llm.common.hashing import eight_bytes_at, leading_bytes
 from spanloom.llm.common.linear import (
@@ -80,6 +81,17 @@ def fit_language_model(documents: DataFrame, examples_per_language: int = 2000)
     return LanguageModel(languages, code, _reliability(examples, code, weights), weights)
 
 
+def write_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Keep a model in the new file ``path``, to apply it to later corpora."""
+    write_arrays(spark, path, "language model", **vars(model))
+
+
+def read_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that :func:`write_language_model` wrote."""
+    arrays = read_arrays(spark, path, "language model")
+    return LanguageModel(arrays.pop("languages").tolist(), **arrays)
+
+
 def identify_languages(
     documents: DataFrame, model: LanguageModel, least_lead: float = 0.5
 ) -> DataFrame:

@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanloom.llm.common.artifacts import read_arrays, write_arrays
 from spanloom.llm.common.documents import long_id, null_safe_key, text_bytes
 from spanloom.llm.common.hashing import hash_each
 from spanloom.llm.common.linear import (
@@ -84,6 +85,18 @@ def fit_quality_model(
     return QualityModel(weights, examples.agg(rate).first()[0], known.agg(rate).first()[0])
 
 
+def write_quality_model(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Keep a model in the new file ``path``. Site priors come from each corpus that it scores."""
+    write_arrays(spark, path, "quality model", **vars(model))
+
+
+def read_quality_model(spark: SparkSession, path: str) -> QualityModel:
+    """The model that :func:`write_quality_model` wrote."""
+    arrays = read_arrays(spark, path, "quality model")
+    weights = arrays.pop("weights")
+    return QualityModel(weights, **{name: float(rate) for name, rate in arrays.items()})
+
+
 def score_quality(
     documents: DataFrame, model: QualityModel, host: Column, path: Column, threshold: float = 0.5
 ) -> DataFrame:
