@@ -6,6 +6,7 @@ their links, scores the neighbours and merges them into the beam. No task holds
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -23,17 +24,24 @@ from spanloom.llm.common.tasks import cuts, map_tasks
 from spanloom.operators.in_task import Batches, Columns
 from spanloom.operators.skew import first_per_group, lookup
 
+logger = logging.getLogger(__name__)
+
 _ENTRY_POINTS = 16
 _SCORED_COMPONENTS = 2**18
 _RECALL_BLOCK = 2048
 
 
+def beam_for(n_nodes: int) -> int:
+    """A beam of 384 up to 65,536 nodes, and twice as wide for four times as many."""
+    return math.ceil(384 * math.sqrt(max(1, n_nodes / 2**16)))
+
+
 def search(
     index: GraphIndex,
     queries: DataFrame,
     k: int = 10,
-    beam: int = 384,
-    stride: int = 128,
+    beam: int | None = None,
+    stride: int | None = None,
     max_hops: int | None = None,
     exclude_self: bool = False,
 ) -> DataFrame:
@@ -44,10 +52,13 @@ def search(
     The score is the exact inner product, ranks count from 1, and ties go to the smaller id.
 
     Every hop visits the ``stride`` best unvisited nodes of a beam of ``beam``, until none is left
-    or for ``max_hops``, which by default grows with the logarithm of the index. Larger values find
-    more; :func:`measure_recall` tells how much is found.
+    or for ``max_hops``. By default the beam is :func:`beam_for` the index, the stride is a third of
+    it, and the hops grow with the logarithm of the index. Larger values find more;
+    :func:`measure_recall` tells how much is found, and :func:`search_to_recall` sees to it.
     """
-    asking, max_hops = _asking(index, queries), max_hops or 2 * passes_for(index.n_nodes)
+    asking, max_hops = _asking(index, queries), max_hops or _hops_for(index.n_nodes)
+    beam = beam or beam_for(index.n_nodes)
+    stride = stride or math.ceil(beam / 3)
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
 
     def find() -> DataFrame:
@@ -64,6 +75,40 @@ def search(
     return settle(queries.sparkSession, find)
 
 
+def search_to_recall(
+    index: GraphIndex,
+    queries: DataFrame,
+    k: int = 10,
+    min_recall: float = 0.9,
+    sample_size: int = 500,
+    exclude_self: bool = False,
+) -> DataFrame:
+    """Like :func:`search`, but as wide as it takes to find ``min_recall`` of the true nearest rows.
+
+    All queries are answered. The ``sample_size`` whose ids hash lowest are also compared with every
+    vector. Until their recall, less two standard errors, is enough, the search is repeated with
+    twice the beam and stride and with more hops. Once that beam would hold the whole index, all
+    queries are compared with every vector instead, which is exact.
+    """
+
+    def widen() -> DataFrame:
+        asking = _asking(index, queries)
+        sample = stage(asking.orderBy(F.hash("query_id"), "query_id").limit(sample_size))
+        truth = stage(_compare_all(index, sample, k, exclude_self))
+        beam, hops = beam_for(index.n_nodes), _hops_for(index.n_nodes)
+        while True:
+            found = search(index, queries, k, beam, max_hops=hops, exclude_self=exclude_self)
+            recall, error = _recall(truth, found)
+            logger.info("a beam of %d has recall %.4f, standard error %.4f", beam, recall, error)
+            if recall - 2 * error >= min_recall:
+                return found
+            beam, hops = 2 * beam, hops + _hops_for(index.n_nodes)
+            if beam >= index.n_nodes:
+                return _compare_all(index, stage(asking), k, exclude_self)
+
+    return settle(queries.sparkSession, widen)
+
+
 def measure_recall(
     index: GraphIndex, queries: DataFrame, found: DataFrame, k: int, exclude_self: bool = False
 ) -> float:
@@ -71,7 +116,16 @@ def measure_recall(
 
     Every query is compared with every vector, block by block, so pass a sample of the queries.
     """
-    asking = stage(_asking(index, queries))
+    truth = _compare_all(index, stage(_asking(index, queries)), k, exclude_self)
+    return _recall(truth, found)[0]
+
+
+def _hops_for(n_nodes: int) -> int:
+    return 2 * passes_for(n_nodes)
+
+
+def _compare_all(index: GraphIndex, asking: DataFrame, k: int, exclude_self: bool) -> DataFrame:
+    """Each query's true ``k`` nearest rows."""
     node_blocks, query_blocks = (
         max(1, math.ceil(count / _RECALL_BLOCK)) for count in (index.n_nodes, asking.count())
     )
@@ -100,10 +154,18 @@ def measure_recall(
     )
     blocks = nodes.groupBy("across", "down").cogroup(dealt.groupBy("across", "down"))
     shortlisted = blocks.applyInArrow(best_of_block, "query_id long, node long")
-    truth = _rank_exactly(index, asking, shortlisted, k, exclude_self)
+    return _rank_exactly(index, asking, shortlisted, k, exclude_self)
+
+
+def _recall(truth: DataFrame, found: DataFrame) -> tuple[float, float]:
+    """The share of ``truth`` that was found, and its standard error over the queries."""
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
     matched = truth.join(hits, ["query_id", "vec_id"], "left")
-    return matched.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
+    counts = matched.groupBy("query_id").agg(F.count("hit").alias("hits"), F.count("*").alias("n"))
+    return counts.agg(
+        F.coalesce(F.sum("hits") / F.sum("n"), F.lit(1.0)),
+        F.zeroifnull(F.sqrt(F.try_divide(F.variance(F.col("hits") / F.col("n")), F.count("*")))),
+    ).first()
 
 
 def _asking(index: GraphIndex, queries: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from spanloom.llm import (
     token_store,
 )
 from spanloom.llm.ann.graph import build_index
-from spanloom.llm.ann.search import search
+from spanloom.llm.ann.search import search_to_recall
 from spanloom.llm.bpe import codec
 from spanloom.llm.common.ragged import Ragged
 from spanloom.llm.common.tasks import map_tasks
@@ -132,10 +132,13 @@ def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 nearest other vectors of each vector whose id is divisible by 20."""
+    """The 20 nearest other vectors of each vector whose id is divisible by 20.
+
+    The search is widened until it finds 90% of the true ones for a sample of 500 of these vectors.
+    """
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % 20 == 0)
-    return search(build_index(embeddings), queries, k=20, exclude_self=True)
+    return search_to_recall(build_index(embeddings), queries, k=20, exclude_self=True)
 
 
 def _is_held_out() -> Column:

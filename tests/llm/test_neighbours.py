@@ -1,12 +1,15 @@
 """Graph search, against the inner products of all pairs."""
 
+from dataclasses import replace
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from spanloom.llm import queries
 from spanloom.llm.ann.graph import build_index
-from spanloom.llm.ann.search import measure_recall, search
+from spanloom.llm.ann.search import beam_for, measure_recall, search, search_to_recall
 from tests.llm.corpora import read_rows, rows_of, with_clashes
 
 pytestmark = pytest.mark.in_parallel
@@ -56,6 +59,35 @@ def test_uneven_lengths_and_a_hot_vector_with_a_narrow_beam(spark):
     assert measure_recall(index, asking, found, 10, exclude_self=True) == pytest.approx(recall)
 
 
+def test_the_search_widens_where_the_first_beam_misses_neighbours(session, tmp_path, monkeypatch):
+    matrix = np.random.default_rng(1).normal(size=(6000, 64)).astype("f4")
+    vectors = dict(enumerate(matrix.tolist()))
+    table(session, list(vectors.items())).write.parquet(f"{tmp_path}/embeddings.parquet")
+    # A sparse graph loses neighbours even at this size. On ``session``, no test shares the patch.
+    monkeypatch.setattr(queries, "build_index", partial(build_index, degree=5))
+    found = as_pairs(queries.find_neighbours(session, str(tmp_path)))
+
+    expected = nearest(vectors, list(range(0, 6000, 20)), 20)
+    recall = len(expected.keys() & found.keys()) / len(expected)
+    assert len(found) == len(expected)
+    assert recall >= 0.9
+
+
+def test_the_beam_grows_with_the_index():
+    assert [beam_for(n_nodes) for n_nodes in (0, 2**16, 2**18, 2**20)] == [384, 384, 768, 1536]
+
+
+def test_a_graph_that_leads_nowhere_gives_way_to_the_exact_search(spark):
+    matrix = np.random.default_rng(2).normal(size=(100, 8)).astype("f4")
+    vectors = dict(enumerate(matrix.tolist()))
+    embeddings = table(spark, list(vectors.items()))
+    index = build_index(embeddings, max_passes=1)
+    unlinked = replace(index, links=index.links.limit(0))
+    found = search_to_recall(unlinked, embeddings, k=5, sample_size=10, exclude_self=True)
+    assert as_pairs(found) == nearest(vectors, list(vectors), 5)
+    assert search_to_recall(index, embeddings.limit(0)).isEmpty()
+
+
 def test_odd_rows(spark):
     usable = {0: [1, 0], 1: [1, 0], 2: [0, 1], 3: [0, -1], 4: [-(2.0**100), 1], -5: [2.0**-100, 0]}
     unusable = [None, [], [0, -0.0], [1, None], [1, float("nan")], [float("inf"), 1], [1, 2, 3]]
