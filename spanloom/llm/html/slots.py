@@ -6,6 +6,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from spanloom.llm.html.parsing import AREA, ARTICLE, HEADING, HEADLINE, TEXT, Outline
 
@@ -113,29 +114,26 @@ class FilledTemplate:
             share = _WORDING_WEIGHT if token in self._wording else 1
             runs[self._areas[token], self._container(token)] += share * outline.prose[token]
 
-        data = [token for token in self._texts if token not in self._wording]
-        headline = next((token for token in data if outline.kinds[token] == HEADLINE), None)
-        opening = [] if headline is None else [token for token in data if token >= headline][:3]
-        headed = {self._areas[token] for token in opening}
-
         weights: dict[int, float] = defaultdict(float)
         for (area, _), prose in runs.items():
-            bonus = _ARTICLE_BONUS if self._articles[area] else 1
-            bonus *= _HEADLINE_BONUS if area in headed else 1
-            weights[self._slots[area]] = max(weights[self._slots[area]], bonus * prose)
+            weights[self._slots[area]] = max(weights[self._slots[area]], self._bonus(area) * prose)
         return weights
 
     def main_text(self, host_weights: Mapping[int, float]) -> str:
-        """The blocks of the slot that weighs most on the host, or else on this page."""
+        """The blocks of the slot that weighs most on the host, or else on this page.
+
+        A slot that is too rare to have a weight on the host counts with its weight on this page.
+        """
         outline, own_weights = self._outline, self.slot_weights()
         weights = {
-            area: (host_weights.get(slot, 0), own_weights.get(slot, 0))
+            area: (host_weights.get(slot, own_weights.get(slot, 0)), own_weights.get(slot, 0))
             for area, slot in self._slots.items()
             if area or slot in own_weights
         }
         if not weights:
             return ""
-        area = max(weights, key=weights.get)
+        rare = {area for area in weights if self._slots[area] not in host_weights}
+        area = self._main_area(weights, rare)
         region = self._region(area, weights)
 
         inside = [token for token in self._texts if token in region]
@@ -148,6 +146,38 @@ class FilledTemplate:
             blocks = self._headlines_before(region.start)[-1:] + blocks
         return "\n\n".join(outline.texts[token] for token in blocks)
 
+    def _main_area(self, weights: Mapping[int, tuple[float, float]], rare: set[int]) -> int:
+        """The page's own heaviest area if it is ``rare`` on the host, or else the host's choice.
+
+        Where the host's usual slot plainly holds an article, a rare one competes only if it lies
+        outside and is marked as clearly. Otherwise it is a part of that article, or a long notice.
+        """
+        usual = max((area for area in weights if area not in rare), key=weights.get, default=None)
+        areas = list(weights)
+        if usual is not None and self._is_plain_article(usual, *weights[usual]):
+            inside, bonus = self._region(usual, weights) if usual else (), self._bonus(usual)
+            rivals = {area for area in rare if area not in inside and self._bonus(area) >= bonus}
+            areas = [area for area in areas if area not in rare or area in rivals]
+        heaviest = max(areas, key=lambda area: weights[area][1])
+        return heaviest if heaviest in rare else max(areas, key=weights.get)
+
+    def _is_plain_article(self, area: int, host_weight: float, own_weight: float) -> bool:
+        """Whether an area is marked as the article, and outweighs a notice by both weights."""
+        bonus = self._bonus(area)
+        return bonus > 1 and min(host_weight, own_weight) > bonus * _LONGEST_NOTICE
+
+    def _bonus(self, area: int) -> float:
+        bonus = _ARTICLE_BONUS if self._articles[area] else 1
+        return bonus * (_HEADLINE_BONUS if area in self._headed else 1)
+
+    @cached_property
+    def _headed(self) -> set[int]:
+        """The areas of the page's own headline and of the two texts that follow it."""
+        data = [token for token in self._texts if token not in self._wording]
+        headline = next((token for token in data if self._outline.kinds[token] == HEADLINE), None)
+        opening = [] if headline is None else [token for token in data if token >= headline][:3]
+        return {self._areas[token] for token in opening}
+
     def _region(self, area: int, weights: Mapping[int, tuple[float, float]]) -> range:
         """The tokens of the article: its article element, or the area with its further sections.
 

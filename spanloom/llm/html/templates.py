@@ -63,6 +63,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     slots by its own markup. Of slots that weigh the same, the first is taken. Null or empty HTML
     and pages without an article give an empty text. Repeated rows and rows without an id are
     extracted like any other, further columns are ignored, and no rows give no rows.
+
+    The slots of a layout that is too rare for the template are weighed on the page itself. Its
+    article is kept, along with any fixed wording or insert that only this layout puts inside it.
     """
 
     def extract(batches: Batches) -> Iterator[Columns]:

@@ -103,6 +103,37 @@ def test_templates_tell_articles_from_surroundings_that_have_no_telling_names(sp
     assert set(parents.values()) - {None} <= parents.keys()
 
 
+def on_one_host(spark, layouts: list[str]) -> list[tuple[str, str]]:
+    """The extracted and the true text of one page of each layout."""
+    made = [site_page(layout, key) for key, layout in enumerate(layouts)]
+    rows = [(key, f"https://mixed.example/{key}", page) for key, (page, _) in enumerate(made)]
+    found = by_id(extract_main_text(spark.createDataFrame(rows, PAGES)), "text")
+    return [(found[key], text) for key, (_, text) in enumerate(made)]
+
+
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_a_layout_of_one_page_in_twenty_keeps_its_article(spark, tag):
+    usual = LAYOUTS["classes.example"]
+    rare = usual.replace('<div class="k3">', f'<{tag} class="k9">')
+    rare = rare.replace("friend.</p></div>", f"friend.</p></{tag}>")
+    texts = on_one_host(spark, [rare] * 5 + [usual] * 95)
+    assert all(found == text for found, text in texts[5:])
+    for key, (found, text) in enumerate(texts[:5]):
+        inserts = {prose((key, "blurb"), 6), "Tell a friend."}
+        assert [part for part in found.split("\n\n") if part not in inserts] == text.split("\n\n")
+
+
+def test_rare_slots_neither_displace_nor_shorten_an_article(spark):
+    part = "<section><h1>{title}</h1>{body}</section>"
+    usual = f'<div class="k2">{{motto}}</div><div class="k8">{part}</div>'
+    long, ending = prose("long", 2000), prose("ending", 200)
+    with_notice = f'{usual}<div class="k9"><p>{long}</p></div>'
+    with_ending = usual.replace(part, f"{part}<section><p>{ending}</p></section>")
+    (found, text), *others = on_one_host(spark, [with_ending, with_notice] + [usual] * 38)
+    assert all(found == text for found, text in others)
+    assert found == f"{text}\n\n{ending}"
+
+
 def test_classes_must_be_ordered_and_nested():
     template = {key: Role(1, key, 10, True, False) for key in (1, 2, 3, 4)}
     template |= {key: Role(2, key, 5, False, False) for key in (7, 8)}
