@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from spanloom.sources.scratch import stage, stage_sized
 # The largest group that one task is asked to handle. Larger ones are spread over many.
 GROUP_ROW_LIMIT = 100_000
 
+# The rows that a task gets on average when it is handed whole groups.
+TASK_ROWS = 100_000
+
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 LISTED_KEYS_LIMIT = 4096
 RANKING_SALTS = 256
@@ -136,6 +140,17 @@ def split_oversized(
     return oversized.select(rows, inside=False), oversized.select(rows)
 
 
+def spread_groups(rows: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame:
+    """Shuffle whole groups into enough partitions to average at most ``task_rows`` rows each.
+
+    Left to itself, Spark makes a fixed number of partitions and merges them by compressed size,
+    which is a small share of what sorts and hash tables over them take in memory. Counting the
+    rows costs one pass, and lets more input mean more tasks instead of larger ones.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(ceil(rows.count() / task_rows), cores), *keys)
+
+
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str = "rank"
 ) -> DataFrame:

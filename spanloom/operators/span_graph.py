@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanloom.functions.ids import span_id_to_key
-from spanloom.operators.skew import GROUP_ROW_LIMIT, lookup, split_oversized
+from spanloom.operators.skew import GROUP_ROW_LIMIT, lookup, split_oversized, spread_groups
 from spanloom.sources.scratch import stage
 
 SPAN_KEY = ["trace_id", "span_key"]
@@ -60,11 +60,12 @@ def per_trace(
     """Run a job that relates keyed spans to their parents, and never looks beyond a trace.
 
     The job gets spans and a function that adds, under ``parent``, an aggregate over the rows of
-    each span's parent. Ordinary traces are shuffled once, after which that function and any
-    grouping that includes the trace stay local. Oversized traces are spread by span instead.
+    each span's parent. Ordinary traces are shuffled once, into tasks whose size does not grow with
+    the log, after which that function and any grouping that includes the trace stay local.
+    Oversized traces are spread by span instead.
     """
     ordinary, oversized = split_oversized(spans, ["trace_id"], trace_limit)
-    result = job(ordinary.repartition("trace_id"), _ask_parent_nearby)
+    result = job(spread_groups(ordinary, ["trace_id"]), _ask_parent_nearby)
     if oversized is not None:
         result = result.unionByName(job(stage(oversized), _ask_parent_by_join))
     return result

@@ -22,6 +22,7 @@ from spanloom.operators.skew import (
     number_rows,
     rows_matching,
     split_oversized,
+    spread_groups,
 )
 from spanloom.operators.timeline import aggregate_earlier, join_next
 from spanloom.sources.readers import Inputs
@@ -205,6 +206,39 @@ def test_exact_quantiles_match_sorting(spark, bin_limit):
     )
 
 
+@pytest.fixture
+def many_calls(spark, configure):
+    """150,000 made-up traces of one call from node a to b, in a session with too few partitions."""
+    configure({"spark.sql.shuffle.partitions": "1"})
+    return spark.range(300_000).selectExpr(
+        "string(id div 2) AS trace_id",
+        "CAST(id % 2 + 1 AS decimal(20,0)) AS span_id",
+        "CAST(id % 2 AS decimal(20,0)) AS parent_span_id",
+        "'step' AS operation_name",
+        "id AS start_time_us",
+        "id + 10 AS finish_time_us",
+        "if(id % 2 = 0, 'a', 'b') AS hostname",
+    )
+
+
+def task_sizes(rows, size: str = "count(*)") -> list[int]:
+    return [row[1] for row in rows.groupBy(F.spark_partition_id()).agg(F.expr(size)).collect()]
+
+
+@pytest.mark.parametrize("rows_per_core", [0, 2000, 8000])
+def test_more_groups_mean_more_tasks_and_not_larger_ones(spark, rows_per_core):
+    count = rows_per_core * spark.sparkContext.defaultParallelism
+    spread = spread_groups(spark.range(count).selectExpr("id div 2 AS key"), ["key"], 1000)
+    sizes = task_sizes(spread)
+    assert sum(sizes) == count and all(size < 1300 for size in sizes)
+    assert sum(task_sizes(spread, "count(DISTINCT key)")) == count // 2
+
+
+def test_traces_are_audited_in_tasks_of_bounded_size(many_calls):
+    sizes = task_sizes(traces.trace_integrity(many_calls), "sum(row_count)")
+    assert sum(sizes) == 300_000 and max(sizes) < 110_000
+
+
 def test_whole_groups_never_splits_a_group_or_loses_a_row():
     keys = sorted(Random(1).choices([0, 1, 2, 2, 2, 2, 3, 4, 5], k=200))
     batches = pa.table({"key": keys}).to_batches(7)
