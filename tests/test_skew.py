@@ -26,6 +26,7 @@ from spanloom.operators.skew import (
 )
 from spanloom.operators.timeline import aggregate_earlier, join_next
 from spanloom.sources.readers import Inputs
+from spanloom.sources.scratch import stage
 from tests.support.compare import assert_same_rows, plain_rows
 from tests.support.plans import final_plan_of, plan_of
 from tests.support.rows import app_span, frame
@@ -239,6 +240,18 @@ def test_traces_are_audited_in_tasks_of_bounded_size(many_calls):
     assert sum(sizes) == 300_000 and max(sizes) < 110_000
 
 
+def test_calls_between_nodes_are_found_in_tasks_of_bounded_size(many_calls, monkeypatch):
+    sizes = []
+
+    def measure_and_stage(calls):
+        sizes.extend(task_sizes(calls))
+        return stage(calls)
+
+    monkeypatch.setattr(nodes, "stage", measure_and_stage)
+    assert_same_rows(nodes.node_call_skew(many_calls), [("a", "b", 150_000, 150_000, 1.0)])
+    assert sum(sizes) == 150_000 and max(sizes) < 55_000
+
+
 def test_whole_groups_never_splits_a_group_or_loses_a_row():
     keys = sorted(Random(1).choices([0, 1, 2, 2, 2, 2, 3, 4, 5], k=200))
     batches = pa.table({"key": keys}).to_batches(7)
