@@ -96,7 +96,8 @@ def test_roots_do_not_depend_on_where_runs_are_cut(spark, run_rows):
 
 def test_shapes_of_sample_traces_match_brute_force(spark, sample_dir):
     path = f"{sample_dir('sf0.01')}/span_log.parquet"
-    nodes = brute_force.nodes_of(pq.read_table(path).drop_columns("attribute").to_pylist())
+    log = pq.read_table(path).to_pylist()
+    nodes = brute_force.nodes_of({**row, "attribute": dict(row["attribute"])} for row in log)
     assert_same_rows(trees.trace_shapes(spark.read.parquet(path)), brute_force.trace_shapes(nodes))
 
 
