@@ -18,6 +18,7 @@ from spanloom.operators.skew import union_all
 from spanloom.operators.span_views import normalize_spans, root_index
 from spanloom.operators.time_range import divide_by_date, spans_started_between
 from spanloom.plans.defaults import NOW, PANEL_TAGS, QUERY_ID, time_range
+from spanloom.sources.files import LOG_COMPRESSION
 from spanloom.sources.query_index import references_of
 from spanloom.sources.readers import Inputs
 from spanloom.sources.scratch import new_folder, scratch_scope, stage
@@ -270,7 +271,8 @@ def _panels(
     inputs: Inputs, query_id: str, start: datetime, end: datetime, now: datetime
 ) -> dict[str, DataFrame]:
     detail = _look_up(inputs, query_id, now).detail()
-    roots = stage(root_index(inputs.span_log, inputs.query_log, now))
+    shown = root_index(inputs.span_log, inputs.query_log, now).drop("TraceId")
+    roots = stage(shown, compression=LOG_COMPRESSION)
     return {
         "span_rate_series": dashboard.span_rate_series(inputs.span_log, start, end),
         "traced_queries": dashboard.traced_queries(roots, start, end),

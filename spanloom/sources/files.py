@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Logs consist largely of random ids in hex, which Snappy, the default codec, hardly shrinks.
+LOG_COMPRESSION = "zstd"
+
 
 class Files:
     """The Hadoop file system that holds ``location``."""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.operators.query_traces import query_references
+from spanloom.sources.files import LOG_COMPRESSION
 from spanloom.sources.readers import Inputs
 from spanloom.sources.schemas import FLAG, LONG, TEXT, schema_of
 from spanloom.sources.tables import ConcurrentChange, Table, find_table
@@ -41,7 +42,8 @@ class QueryIndex:
 
     def __init__(self, spans: Table):
         self._spans = spans
-        self.entries = Table(spans.spark, f"{spans.root}/query_index", _ENTRIES, [_SOURCE], _KEY)
+        root = f"{spans.root}/query_index"
+        self.entries = Table(spans.spark, root, _ENTRIES, [_SOURCE], _KEY, LOG_COMPRESSION)
 
     def update(self) -> None:
         """Index new folders and forget replaced ones. Gives way to a concurrent update."""

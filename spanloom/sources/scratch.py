@@ -62,9 +62,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             Files(spark, folder).remove(folder)
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once, and return them as a table."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, "stage"))
+def stage(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute ``rows`` now, once, and return them as a table, written with Parquet ``options``."""
+    return _write_and_read(rows, new_folder(rows.sparkSession, "stage"), **options)
 
 
 def stage_sized(rows: DataFrame) -> tuple[DataFrame, int]:

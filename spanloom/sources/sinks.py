@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
 from spanloom.session import run_together
+from spanloom.sources.files import LOG_COMPRESSION
 from spanloom.sources.schemas import INT, LONG, TEXT, schema_of
 from spanloom.sources.tables import VersionedFolder
 
@@ -45,7 +46,7 @@ def publish_snapshot(spark: SparkSession, root: str, parts: Mapping[str, DataFra
     location = VersionedFolder(spark, root)
     draft = location.draft()
     writes = [
-        partial(rows.write.parquet, f"{location.root}/{draft}/{name}")
+        partial(rows.write.parquet, f"{location.root}/{draft}/{name}", compression=LOG_COMPRESSION)
         for name, rows in parts.items()
     ]
     run_together(spark, writes)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from spanloom.functions.times import month_number
+from spanloom.sources.files import LOG_COMPRESSION
 from spanloom.sources.readers import Inputs
 from spanloom.sources.schemas import INT, SPAN_LOG, require_schema
 from spanloom.sources.tables import ConcurrentChange, Load, Table, find_table, is_sealed
@@ -26,7 +27,7 @@ def span_store(spark: SparkSession, root: str) -> Table:
     within_store = Inputs(spark, root).path("span_log")
     root = within_store if find_table(spark, within_store) else root
     schema = StructType([*SPAN_LOG, StructField(MONTH, INT)])
-    return Table(spark, root, schema, [MONTH], indexed=["trace_id"])
+    return Table(spark, root, schema, [MONTH], indexed=["trace_id"], compression=LOG_COMPRESSION)
 
 
 def spans_finished_between(store: Table, first: date, last: date) -> DataFrame:
@@ -54,9 +55,20 @@ def write_span_log(log: DataFrame, store: Table, load: Load | None = None) -> No
 
 
 def distinct_spans(log: DataFrame) -> DataFrame:
-    """Drop rows that equal another in all columns; the order of attributes does not count."""
-    entries = log.withColumn("attribute", F.sort_array(F.map_entries("attribute")))
-    return entries.distinct().withColumn("attribute", F.map_from_entries("attribute"))
+    """Drop rows that equal another in all columns; the order of attributes does not count.
+
+    Repeats are found by a sort that begins with the store's order. Spans that are partitioned by
+    that order need no further shuffle, and come out sorted for writing.
+    """
+    stored_order = [name for name in (MONTH, *ROW_ORDER) if name in log.columns]
+    copies = Window.partitionBy(*stored_order, *log.drop(*stored_order).columns).orderBy(*ROW_ORDER)
+    return (
+        log.withColumn("attribute", F.sort_array(F.map_entries("attribute")))
+        .withColumn("_copy", F.row_number().over(copies))
+        .where("_copy = 1")
+        .drop("_copy")
+        .withColumn("attribute", F.map_from_entries("attribute"))
+    )
 
 
 def compact_span_log(
@@ -80,7 +92,7 @@ def compact_span_log(
 
 def _rewrite(store: Table, folders: list[str]) -> None:
     while folders:
-        spans = distinct_spans(store.read(folders)).repartitionByRange(*ROW_ORDER)
+        spans = distinct_spans(store.read(folders).repartitionByRange(*ROW_ORDER))
         try:
             store.replace(spans.sortWithinPartitions(MONTH, *ROW_ORDER), folders, seal=True)
             return

@@ -144,7 +144,7 @@ class Table(VersionedFolder):
     """A table with a declared schema, which includes its partition columns.
 
     The ``indexed`` columns get Bloom filters, so that a search for some of their values reads only
-    the row groups that hold them.
+    the row groups that hold them. ``compression`` replaces the session's codec for new files.
     """
 
     def __init__(
@@ -154,11 +154,13 @@ class Table(VersionedFolder):
         schema: StructType,
         partition_by: Sequence[str] = (),
         indexed: Sequence[str] = (),
+        compression: str | None = None,
     ):
         super().__init__(spark, root, schema.simpleString())
         self.schema = schema
         self.partition_by = list(partition_by)
         self.indexed = list(indexed)
+        self.compression = compression
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The rows of the latest version, or of the given folders."""
@@ -251,7 +253,7 @@ class Table(VersionedFolder):
         if self.indexed:
             writer.option("parquet.bloom.filter.adaptive.enabled", True)
             writer.option("parquet.block.size", _INDEXED_ROW_GROUP_BYTES)
-        writer.parquet(f"{self.root}/{draft}")
+        writer.parquet(f"{self.root}/{draft}", compression=self.compression)
         if not self.partition_by:
             return [] if self.read([draft]).isEmpty() else [draft]
         entries = self.files.names(f"{self.root}/{draft}")

@@ -16,6 +16,7 @@ from spanloom.conventions import SESSIONS_VIEW
 from spanloom.functions.times import month_number
 from spanloom.operators.sessions import users_by_last_session
 from spanloom.operators.span_views import Views, normalize_spans, register_views, span_views
+from spanloom.sources.files import LOG_COMPRESSION
 from spanloom.sources.query_index import QueryIndex
 from spanloom.sources.readers import Inputs
 from spanloom.sources.schemas import INT, QUERY_LOG, TOPOLOGY
@@ -48,7 +49,9 @@ class TraceStore:
         event_schema = StructType([*QUERY_LOG, StructField(_EVENT_MONTH, INT)])
         self.spans = span_store(spark, path("span_log"))
         self.query_index = QueryIndex(self.spans)
-        self.events = Table(spark, path("query_log"), event_schema, [_EVENT_MONTH], _EVENT_IDS)
+        self.events = Table(
+            spark, path("query_log"), event_schema, [_EVENT_MONTH], _EVENT_IDS, LOG_COMPRESSION
+        )
         self.topology = Table(spark, path("topology"), TOPOLOGY)
         self.sessions = session_store(spark, path("user_sessions"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spanloom.sources.files import Files
+from spanloom.sources.files import LOG_COMPRESSION, Files
 from spanloom.sources.readers import read_stream
 
 logger = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def replay(
         own_copy = uuid.uuid4().hex
         for index, table in enumerate(tables):
             parts = _with_delivery(table, deliveries).write.partitionBy("delivery")
-            parts.parquet(f"{folder}/{own_copy}/pending/{index}")
+            parts.parquet(f"{folder}/{own_copy}/pending/{index}", compression=LOG_COMPRESSION)
             files.make_folder(f"{folder}/{own_copy}/inbox/{index}")
         files.create_text(f"{folder}/plan", f"{own_copy} {contents}")
 

@@ -14,9 +14,10 @@ from spanloom.sources import app_span_store, node_logs, session_store, span_stor
 from spanloom.sources.readers import Inputs, read_span_log
 from spanloom.sources.schemas import APP_SPANS, SchemaMismatch
 from spanloom.sources.tables import Load, Table, VersionedFolder
-from spanloom.sources.trace_store import set_up_store
+from spanloom.sources.trace_store import TraceStore, set_up_store
 from tests.support import rows
 from tests.support.compare import assert_same_rows, plain_rows
+from tests.support.plans import shuffles
 
 
 @pytest.fixture
@@ -106,6 +107,33 @@ def test_compaction_leaves_alone_what_it_need_not_rewrite(spark, spans):
     assert_same_rows(spans.read().select("span_id"), [(1,), (2,)])
 
 
+def test_compaction_drops_repeats_and_orders_spans_in_one_shuffle(spark, spans, monkeypatch):
+    tagged = rows.span(1, attributes={"a": "1", "b": "2"})
+    reordered = rows.span(1, attributes={"b": "2", "a": "1"})
+    kept = [tagged, rows.span(1), rows.span(1, host="b"), rows.span(2, finish=5)]
+    for load in ([*kept, tagged], [reordered, *kept]):
+        span_store.write_span_log(rows.frame(spark, "span_log", load), spans)
+    counts, replace = [], spans.replace
+
+    def count_and_replace(compacted, *arguments, **options):
+        counts.append(shuffles(compacted))
+        replace(compacted, *arguments, **options)
+
+    monkeypatch.setattr(spans, "replace", count_and_replace)
+    span_store.compact_span_log(spans)
+    assert_same_rows(spans.read().drop("finish_month"), rows.frame(spark, "span_log", kept))
+    assert_files_sorted(spans, span_store.ROW_ORDER)
+    assert counts == [1]
+
+
+def test_both_logs_and_their_index_are_compressed_with_zstd(spark, inputs, tmp_path):
+    store = TraceStore(spark, str(tmp_path))
+    store.append(inputs.span_log, inputs.query_log)
+    for table in (store.spans, store.events, store.query_index.entries):
+        columns = [pq.read_metadata(path).row_group(0).column(0) for path in files_of(table)]
+        assert {column.compression for column in columns} == {"ZSTD"}
+
+
 def test_sessions_are_sharded_sorted_and_replaced(spark, inputs, tmp_path):
     table = session_store.session_store(spark, str(tmp_path))
     for _ in range(2):
