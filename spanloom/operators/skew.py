@@ -19,6 +19,7 @@ GROUP_ROW_LIMIT = 100_000
 TASK_ROWS = 100_000
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
+COUNTED_BUCKETS = 2**16
 LISTED_KEYS_LIMIT = 4096
 RANKING_SALTS = 256
 
@@ -140,6 +141,19 @@ def split_oversized(
     return oversized.select(rows, inside=False), oversized.select(rows)
 
 
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """Like :func:`split_oversized`, for keys that are about as many as the rows.
+
+    Counting each key would take hash tables that grow with the input, so a fixed number of hash
+    buckets is counted instead. A large group takes the small groups of its bucket with it.
+    """
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(COUNTED_BUCKETS)))
+    ordinary, crowded = split_oversized(bucketed, ["_bucket"], limit)
+    return ordinary.drop("_bucket"), None if crowded is None else crowded.drop("_bucket")
+
+
 def spread_groups(rows: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame:
     """Shuffle whole groups into enough partitions to average at most ``task_rows`` rows each.
 

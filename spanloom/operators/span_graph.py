@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanloom.functions.ids import span_id_to_key
-from spanloom.operators.skew import GROUP_ROW_LIMIT, lookup, split_oversized, spread_groups
+from spanloom.operators.skew import (
+    GROUP_ROW_LIMIT,
+    broadcast_if_small,
+    lookup,
+    split_crowded,
+    split_oversized,
+    spread_groups,
+)
 from spanloom.sources.scratch import stage
 
 SPAN_KEY = ["trace_id", "span_key"]
 PARENT_KEY = ["trace_id", "parent_key"]
+_ABOUT_KEY = ["trace_id", "_about"]
 
 # Among rows of one span, the greatest by these columns counts.
 _VERSION_ORDER = ["finish_time_us", "start_time_us", "parent_key", "operation_name", "hostname"]
@@ -62,32 +71,52 @@ def per_trace(
     The job gets spans and a function that adds, under ``parent``, an aggregate over the rows of
     each span's parent. Ordinary traces are shuffled once, into tasks whose size does not grow with
     the log, after which that function and any grouping that includes the trace stay local.
-    Oversized traces are spread by span instead.
+    Oversized traces are spread by span instead, into tasks of the same size.
     """
     ordinary, oversized = split_oversized(spans, ["trace_id"], trace_limit)
     result = job(spread_groups(ordinary, ["trace_id"]), _ask_parent_nearby)
     if oversized is not None:
-        result = result.unionByName(job(stage(oversized), _ask_parent_by_join))
+        by_span = _spread_by_span(stage(oversized), trace_limit)
+        result = result.unionByName(job(by_span, partial(_ask_parent_afar, limit=trace_limit)))
     return result
 
 
+def _spread_by_span(spans: DataFrame, limit: int) -> DataFrame:
+    """If one span has too many rows for a task, deal rows evenly, to be combined as they group."""
+    _, crowded = split_crowded(spans, SPAN_KEY, limit)
+    return spread_groups(spans, SPAN_KEY if crowded is None else [])
+
+
 def _ask_parent_nearby(spans: DataFrame, aggregate: Aggregate, fact: Column) -> DataFrame:
-    """Each row appears once under its own key, to answer, and once under its parent's, to ask."""
-    about_one_span = Window.partitionBy("trace_id", "_about")
-    answer = aggregate(F.when(F.col("_asks") == 0, fact)).over(about_one_span)
-    return (
-        spans.select("*", F.posexplode(F.array("span_key", "parent_key")).alias("_asks", "_about"))
-        .withColumn("parent", answer)
-        .where("_asks = 1")
-        .drop("_asks", "_about")
-    )
+    return _answer_in_window(_in_both_roles(spans), aggregate, fact)
+
 
+def _ask_parent_afar(spans: DataFrame, aggregate: Aggregate, fact: Column, limit: int) -> DataFrame:
+    """Shuffle each parent to its children, unless they are too many: those look it up instead.
 
-def _ask_parent_by_join(spans: DataFrame, aggregate: Aggregate, fact: Column) -> DataFrame:
-    answers = spans.groupBy("trace_id", F.col("span_key").alias("parent_key")).agg(
-        aggregate(fact).alias("parent")
+    A plain join would be sized by compressed bytes, and might broadcast whole traces.
+    """
+    roles = _in_both_roles(stage(spans)).where(
+        "_asks = 1 OR (trace_id IS NOT NULL AND span_key IS NOT NULL)"
     )
-    return lookup(spans, answers, PARENT_KEY, "left")
+    ordinary, crowded = split_crowded(roles, _ABOUT_KEY, limit)
+    answered = _answer_in_window(spread_groups(ordinary, _ABOUT_KEY), aggregate, fact)
+    if crowded is None:
+        return answered
+    answers = crowded.where("_asks = 0").groupBy(*_ABOUT_KEY).agg(aggregate(fact).alias("parent"))
+    looked_up = lookup(crowded.where("_asks = 1"), broadcast_if_small(answers), _ABOUT_KEY, "left")
+    return answered.unionByName(looked_up.select(answered.columns))
+
+
+def _in_both_roles(spans: DataFrame) -> DataFrame:
+    """Each row appears once under its own key, to answer, and once under its parent's, to ask."""
+    keys = F.array("span_key", "parent_key")
+    return spans.select("*", F.posexplode(keys).alias("_asks", "_about"))
+
+
+def _answer_in_window(roles: DataFrame, aggregate: Aggregate, fact: Column) -> DataFrame:
+    answer = aggregate(F.when(F.col("_asks") == 0, fact)).over(Window.partitionBy(*_ABOUT_KEY))
+    return roles.withColumn("parent", answer).where("_asks = 1").drop("_asks", "_about")
 
 
 def join_parents(spans: DataFrame, how: str = "inner") -> DataFrame:

@@ -252,6 +252,53 @@ def test_calls_between_nodes_are_found_in_tasks_of_bounded_size(many_calls, monk
     assert sum(sizes) == 150_000 and max(sizes) < 55_000
 
 
+@pytest.mark.parametrize(
+    ("caller", "median"), [("id", 1.0), ("1", 149_999.0)], ids=["many callers", "one caller"]
+)
+def test_calls_of_an_oversized_trace_are_found_in_tasks_of_bounded_size(
+    spark, configure, monkeypatch, caller, median
+):
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.files.maxPartitionBytes": "4m"})
+    # One made-up trace with 150,000 calls from node a to b.
+    log = spark.range(300_000).selectExpr(
+        "'reused' AS trace_id",
+        "CAST(id + 1 AS decimal(20,0)) AS span_id",
+        f"CAST(if(id % 2 = 0, 0, {caller}) AS decimal(20,0)) AS parent_span_id",
+        "'step' AS operation_name",
+        "id AS start_time_us",
+        "id + 10 AS finish_time_us",
+        "if(id % 2 = 0, 'a', 'b') AS hostname",
+    )
+    sizes = []
+
+    def measure_and_stage(calls):
+        sizes.extend(task_sizes(calls))
+        return stage(calls)
+
+    monkeypatch.setattr(nodes, "stage", measure_and_stage)
+    assert_same_rows(nodes.node_call_skew(log), [("a", "b", 150_000, 150_000, median)])
+    assert sum(sizes) == 150_000 and max(sizes) < 55_000
+
+
+@pytest.mark.in_parallel
+@pytest.mark.parametrize("copies", [1, 20])
+def test_oversized_traces_count_copies_once_and_link_no_null_ids(spark, copies):
+    spans = [
+        (1, 0, "step", 0, 100, "a"),
+        (1, 0, "step", 0, 50, "superseded"),
+        (2, 1, "step", 10, 20, "b"),
+        (3, 1, "step", 90, 111, "b"),
+        (4, 9, "step", 0, 1, "orphan"),
+        (None, 0, "step", 0, 1, "no id"),
+    ]
+    log = table_of(
+        spark,
+        "trace_id span_id parent_span_id operation_name start_time_us finish_time_us hostname",
+        [(trace, *span) for trace in ("reused", None) for span in spans] * copies,
+    )
+    assert_same_rows(nodes.node_call_skew(log, trace_limit=5), [("a", "b", 2, 1, -35.0)])
+
+
 def test_whole_groups_never_splits_a_group_or_loses_a_row():
     keys = sorted(Random(1).choices([0, 1, 2, 2, 2, 2, 3, 4, 5], k=200))
     batches = pa.table({"key": keys}).to_batches(7)
